@@ -1,0 +1,60 @@
+"""A count-based baseline that answers chat prompts, for use where no language model is supplied."""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tallyforge.functions.text import words
+from tallyforge.operators.chat import last_turn
+from tallyforge.operators.relational import lookup
+from tallyforge.runtime import local_table, sql
+
+SMOOTHING = 0.1
+
+
+@dataclass(frozen=True)
+class ReplyModel:
+    """Multinomial naive Bayes from the words and word pairs of a question to a whole reply.
+
+    It is a floor for a tuned language model to beat, and lets the evaluation job run from end to end.
+    """
+
+    replies: list[str]
+    terms: dict[str, int]
+    log_priors: np.ndarray
+    log_likelihoods: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: DataFrame, n_replies: int = 128, n_terms: int = 8192) -> "ReplyModel":
+        """Count terms per `answer` over all rows' `question`. The two sizes are those of the model."""
+        pairs = "transform(found, (word, i) -> concat(coalesce(get(found, i - 1), ''), ' ', word))"
+        tokenised = examples.selectExpr("answer", f"{words('question')} AS found")
+        occurrences = tokenised.selectExpr("answer", f"explode(concat(found, {pairs})) AS term")
+        replies, terms = _commonest(examples, "answer", n_replies), _commonest(occurrences, "term", n_terms)
+        counted = occurrences.groupBy("answer", "term").count()
+        for column, kept in (("answer", replies), ("term", terms)):
+            numbers = local_table(examples.sparkSession, enumerate(kept), f"{column}_no int, {column} string")
+            counted = lookup(counted, numbers, [column], spread_by=["answer", "term"], how="inner")
+        counts = np.full((len(terms), len(replies)), SMOOTHING)
+        for term_no, answer_no, count in counted.select("term_no", "answer_no", "count").collect():
+            counts[term_no, answer_no] += count
+        positions = {term: term_no for term_no, term in enumerate(terms)}
+        return cls(list(replies), positions, np.log(list(replies.values())), np.log(counts / counts.sum(axis=0)))
+
+    def __call__(self, prompts: Sequence[str], max_new_tokens: int) -> list[str]:
+        """The likeliest reply to the last turn of each prompt. A token is a word or a single other character."""
+        return ["".join(re.findall(r"\w+|\W", self._reply(prompt))[:max_new_tokens]) for prompt in prompts]
+
+    def _reply(self, prompt: str) -> str:
+        found = [word.lower() for word in re.findall(r"[^\W_]+", last_turn(prompt))]
+        found += [f"{before} {word}" for before, word in zip(["", *found], found)]
+        evidence = self.log_likelihoods[[self.terms[term] for term in found if term in self.terms]].sum(axis=0)
+        return self.replies[(self.log_priors + evidence).argmax()] if self.replies else ""
+
+
+def _commonest(df: DataFrame, column: str, k: int) -> dict[str, int]:
+    ranked = f"SELECT {column}, count(*) AS n FROM df GROUP BY {column} ORDER BY n DESC, {column} LIMIT {k}"
+    return dict(sql(ranked, df=df).collect())
