@@ -1,6 +1,5 @@
 """The families of binary classifiers that model selection compares, and the settings that tuning draws."""
 
-import math
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -78,12 +77,13 @@ class LogRange(NamedTuple):
     low: float
     high: float
 
-    def draw(self, random: np.random.Generator) -> float:
-        """One number within the bounds."""
-        value = math.exp(random.uniform(math.log(self.low), math.log(self.high)))
+    def at(self, share: float) -> float:
+        """The number that lies that share of the way from the lower bound to the upper one."""
+        value = self.low * (self.high / self.low) ** share
         return round(value) if isinstance(self.low, int) else value
 
 
+_STRIDES = np.sqrt([13, 2, 3, 7, 11, 19, 29, 31])
 _SPLIT_CHOICES = {"criterion": ["gini", "entropy"], "splitter": ["best", "random"]}
 
 # The families that are tuned, with the range or the choices of each setting.
@@ -114,10 +114,15 @@ SEARCH_SPACES: dict[str, Mapping] = {
 
 
 def draw_trial(trial_id: int, seed: int) -> tuple[str, dict]:
-    """The family and settings of a trial. Families take turns, and a draw does not depend on the budget."""
-    family = list(SEARCH_SPACES)[trial_id % len(SEARCH_SPACES)]
-    random = np.random.default_rng([seed, trial_id])
+    """The family and settings of a trial. Families take turns, and a draw does not depend on the budget.
+
+    From a seeded random start, each setting moves on by an irrational share of its range. Every draw is
+    uniform, but a family's trials cover its ranges more evenly than independent ones would.
+    """
+    turn, family_no = divmod(trial_id, len(SEARCH_SPACES))
+    family, spaces = list(SEARCH_SPACES.items())[family_no]
+    shares = (np.random.default_rng([seed, family_no]).random(len(_STRIDES)) + turn * _STRIDES) % 1
     return family, {
-        name: space.draw(random) if isinstance(space, LogRange) else space[random.integers(len(space))]
-        for name, space in SEARCH_SPACES[family].items()
+        name: space.at(share) if isinstance(space, LogRange) else space[int(share * len(space))]
+        for (name, space), share in zip(spaces.items(), shares.tolist())
     }

@@ -11,6 +11,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,15 @@ from tallyforge.functions.literals import array
 from tallyforge.models.blocks import Block, Blocks
 from tallyforge.models.stages import from_state, sigmoid, storable, to_state
 from tallyforge.models.training import Fit, TrainingSet
-from tallyforge.models.trees import TARGET, WEIGHT, Grid, SplitRules, Tree, grow
+from tallyforge.models.trees import TARGET, WEIGHT, Grid, SplitRules, Tree, bundle_features, grow
 from tallyforge.operators.batches import to_numpy
-from tallyforge.runtime import materialize_with_total, sql
+from tallyforge.runtime import concurrently, materialize_with_total, sql
 
-# The contingency table is broadcast only if it holds at most this many numbers (64 MB).
-MAX_BROADCAST_VALUES = 1 << 23
+# The contingency table is broadcast only if it holds at most this many numbers (128 MB).
+MAX_BROADCAST_VALUES = 1 << 24
 TREES_PER_TASK = 13
+CONCURRENT_FITS = 8
+LABELS = ("negatives", "positives")
 
 
 @storable
@@ -126,20 +129,24 @@ class AdaBoost:
 def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Forest]:
     """Fit tree ensembles from one aggregation of the training rows."""
     grid = Grid.around(data.sample())
-    counts = array(
-        array(f"count_if(label = {label} AND fold = {fold})" for fold in range(data.folds)) for label in (0, 1)
+    counts = ", ".join(
+        f"{array(f'count_if(label = {label} AND fold = {fold})' for fold in range(data.folds))} AS {name}"
+        for label, name in enumerate(LABELS)
     )
     binned = data.rows.selectExpr(f"{grid.bins('features')} AS bins", "label", "fold")
-    cells, size = materialize_with_total(sql(f"SELECT bins, {counts} AS by_fold FROM b GROUP BY bins", b=binned))
+    cells, size = materialize_with_total(sql(f"SELECT bins, {counts} FROM binned GROUP BY bins", binned=binned))
     values = size * (data.width + 2 * data.folds)
-    if 0 < values <= MAX_BROADCAST_VALUES:
+    if values <= MAX_BROADCAST_VALUES:
         return _fit_in_tasks(cells, grid, fits, data.seed)
+
+    def fit_by_scans(fit: Fit) -> Forest:
+        with blocks.working_copy() as copy:
+            copy.update(partial(bundle_features, grid))
+            return _fit_one(copy, grid, fit, [data.seed, 0])
+
     with Blocks.pack(cells.selectExpr("*", "bins AS cell"), "cell", values, effort=8) as blocks:
-        forests = []
-        for fit in fits:
-            with blocks.working_copy() as copy:
-                forests.append(_fit_one(copy, grid, fit, [data.seed, 0]))
-        return forests
+        waves = batched((partial(fit_by_scans, fit) for fit in fits), CONCURRENT_FITS)
+        return [forest for wave in waves for forest in concurrently(data.spark, *wave)]
 
 
 class _BroadcastCells:
@@ -158,9 +165,10 @@ class _BroadcastCells:
 def _fit_in_tasks(cells: DataFrame, grid: Grid, fits: Sequence[Fit], seed: int) -> list[Forest]:
     """Spread the fits over the cluster. Bagged trees are independent, so large forests are shared out too."""
     spark, table = cells.sparkSession, cells.toArrow()
-    bins = to_numpy(table["bins"]).astype(int)
+    bins = to_numpy(table["bins"]).reshape(-1, len(grid.first_bin))
     order = np.lexsort(bins.T[::-1])
-    shared = spark.sparkContext.broadcast({"bins": bins[order], "by_fold": to_numpy(table["by_fold"])[order]})
+    block = {"bins": bins[order], **{label: to_numpy(table[label])[order] for label in LABELS}}
+    shared = spark.sparkContext.broadcast(block | bundle_features(grid, block))
     pieces = []
     for fit_no, (learner, held_out) in enumerate(fits):
         step = TREES_PER_TASK if isinstance(learner, Bagging) else learner.trees
@@ -185,8 +193,8 @@ def _fit_in_tasks(cells: DataFrame, grid: Grid, fits: Sequence[Fit], seed: int)
 
 def _fit_one(cells: Blocks, grid: Grid, fit: Fit, seed: Sequence[int]) -> Forest:
     def outside_fold(block: Block) -> Block:
-        seen = np.arange(block["by_fold"].shape[2]) != fit.held_out
-        return {"counts": np.ascontiguousarray(block["by_fold"][:, :, seen].sum(axis=2).T, float)}
+        seen = np.arange(block["positives"].shape[1]) != fit.held_out
+        return {"counts": np.array([block[label] @ seen for label in LABELS], float)}
 
     cells.update(outside_fold)
     forest = fit.learner.fit(cells, grid, np.random.default_rng(seed))

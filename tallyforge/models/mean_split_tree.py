@@ -1,12 +1,13 @@
-"""A decision tree for 0/1 labels that splits features at their mean. A level is two grouped aggregations."""
+"""A decision tree for 0/1 labels that splits features at their mean. A level is one grouped aggregation."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyforge.functions.literals import array, is_in, literal, recode
+from tallyforge.functions.literals import array, literal, recode
 from tallyforge.functions.numeric import below
 from tallyforge.runtime import sql
 
@@ -14,10 +15,11 @@ GINI_TIE = 1e-12
 
 
 class Counts(NamedTuple):
-    """How many rows there are, and how many of them have label 1."""
+    """How many rows there are, how many of them have label 1, and the mean of each of their features."""
 
-    rows: int
-    positives: int
+    rows: int = 0
+    positives: int = 0
+    means: Sequence[float] = ()
 
     @property
     def majority(self) -> int:
@@ -78,28 +80,35 @@ class MeanSplitTree:
         yield from self.outline(feature_names, 2 * node + 1)
 
 
-def mean_splits(rows: DataFrame, width: int) -> dict[int, list[Split]]:
-    """For each `node` of rows with `features` and a `label`: the split at every feature's mean."""
-    values = [f"features[{i}]" for i in range(width)]
-    averages = array(f"avg({value})" for value in values)
-    means = dict(sql(f"SELECT node, {averages} FROM placed GROUP BY node", placed=rows).collect())
+def plant(rows: DataFrame, width: int) -> MeanSplitTree:
+    """The tree that holds all rows, which have `width` `features` and a `label`, in its root."""
+    return MeanSplitTree({1: Counts(*rows.selectExpr(*_count_aggregates(width)).first())})
+
+
+def mean_splits(rows: DataFrame, tree: MeanSplitTree, leaves: Sequence[int]) -> dict[int, list[Split]]:
+    """For each of some leaves that has rows: the split at every feature's mean.
+
+    The same aggregation gives the means on either side, which are the thresholds of the next level.
+    """
+    means = {leaf: tree.counts[leaf].means for leaf in leaves if tree.counts[leaf].rows}
     if not means:
         return {}
-    sides = [below(value, f"means[{i}]") for i, value in enumerate(values)]
     counted = sql(
         f"""
-        SELECT node, count(*), sum(label), {array(f"count_if({low})" for low in sides)},
-               {array(f"count_if({low} AND label = 1)" for low in sides)}
-        FROM (SELECT *, {recode("node", means)} AS means FROM placed) GROUP BY node
+        WITH placed AS (
+            SELECT *, map_from_arrays({literal(means)}, {literal(means.values())})[leaf] AS means
+            FROM (SELECT features, label, {tree.leaf()} AS leaf FROM examples)
+        )
+        SELECT leaf, feature, {below("features[feature]", "mean")} AS is_low,
+               {", ".join(_count_aggregates(len(tree.counts[1].means)))}
+        FROM placed LATERAL VIEW posexplode(means) AS feature, mean GROUP BY ALL
         """,
-        placed=rows,
+        examples=rows,
     )
+    sides = defaultdict(Counts, {row[:3]: Counts(*row[3:]) for row in counted.collect()})
     return {
-        node: [
-            Split(i, means[node][i], Counts(low, low_ones), Counts(n - low, ones - low_ones))
-            for i, (low, low_ones) in enumerate(zip(lows, lows_positive))
-        ]
-        for node, n, ones, lows, lows_positive in counted.collect()
+        leaf: [Split(i, mean, sides[leaf, i, True], sides[leaf, i, False]) for i, mean in enumerate(own)]
+        for leaf, own in means.items()
     }
 
 
@@ -121,24 +130,16 @@ def grow_tree(
     A node stays a leaf if it is pure, or if its best split leaves under `min_side` rows on a side. The children
     of a split whose impurity is at most `pure_enough` stay leaves too.
     """
-    tree, frontier = MeanSplitTree({1: Counts(0, 0)}), [1]
-    while frontier and frontier[0] < 2**depth:
-        placed = rows.selectExpr("features", "label", f"{tree.leaf()} AS node").where(is_in("node", frontier))
-        frontier = list(_split_nodes(tree, mean_splits(placed, width), min_side, pure_enough))
+    tree, frontier = plant(rows, width), [1]
+    for _ in range(depth):
+        candidates, frontier = mean_splits(rows, tree, frontier), []
+        for node, splits in candidates.items():
+            best = next(iter(rank_splits(splits)), None)
+            if best and tree.counts[node].impurity and min(best.lower.rows, best.upper.rows) >= min_side:
+                tree.splits[node], tree.counts[2 * node], tree.counts[2 * node + 1] = best, best.lower, best.upper
+                frontier += [2 * node, 2 * node + 1] if best.gini > pure_enough else []
     return tree
 
 
-def _split_nodes(
-    tree: MeanSplitTree, candidates: Mapping[int, Sequence[Split]], min_side: int, pure_enough: float
-) -> Iterator[int]:
-    """Add each node's best split to the tree, and yield the children that may be split in turn."""
-    for node, splits in sorted(candidates.items()):
-        tree.counts[node] = Counts(*map(sum, zip(splits[0].lower, splits[0].upper)))
-        best = next(iter(rank_splits(splits)), None)
-        if best is None or not tree.counts[node].impurity or min(best.lower.rows, best.upper.rows) < min_side:
-            continue
-        tree.splits[node] = best
-        for child, counts in ((2 * node, best.lower), (2 * node + 1, best.upper)):
-            tree.counts[child] = counts
-            if counts.impurity and best.gini > pure_enough:
-                yield child
+def _count_aggregates(width: int) -> list[str]:
+    return ["count(*)", "count_if(label = 1)", array(f"avg(features[{i}])" for i in range(width))]

@@ -12,6 +12,7 @@ from tallyforge.models.blocks import Block, Blocks
 from tallyforge.models.stages import storable
 
 MAX_BINS = 32
+MAX_BUNDLE_CODES = 256
 
 # Three amounts are summed per node and bin. A leaf's value is its target divided by its weight.
 ROWS, WEIGHT, TARGET = range(3)
@@ -140,26 +141,48 @@ def grow(
 ) -> list[Sapling]:
     """Grow one tree per function in `amounts`, which gives the rows, weight and target of each cell of a block.
 
-    All the trees gain a level with each scan.
+    The blocks must have been through `bundle_features`. All the trees gain a level with each scan.
     """
     saplings = [Sapling() for _ in amounts]
     for _ in range(rules.depth):
         growing = [(sapling, of) for sapling, of in zip(saplings, amounts) if sapling.is_open]
         work = [(sapling.tree, sapling.first_open, of) for sapling, of in growing]
-        histograms = cells.reduce(partial(_histograms, work, len(grid.values))) if work else None
+        histograms = cells.reduce(partial(_histograms, work)) if work else None
         for (sapling, _), histogram in zip(growing, histograms or ()):
             sapling.split(histogram, grid, rules, random)
     return saplings
 
 
-def _histograms(work: Sequence[tuple], n_bins: int, block: Block) -> list[np.ndarray]:
-    bins, histograms = block["bins"], []
+def bundle_features(grid: Grid, block: Block) -> Block:
+    """Recode a block's `bins` so that features with few combinations, such as indicators, share one column.
+
+    A histogram then touches a few `codes` per cell instead of every feature, and the 0/1 matrix `code_bins`
+    turns sums per code back into sums per bin.
+    """
+    bins, bundles = block["bins"], []
+    for feature in np.argsort(np.bincount(grid.feature), kind="stable"):
+        members, code = bundles[-1] if bundles else ([], 0)
+        combinations, joint = np.unique(code * len(grid.values) + bins[:, feature], return_inverse=True)
+        if len(combinations) <= MAX_BUNDLE_CODES:
+            bundles[-1:] = [([*members, feature], joint)]
+        else:
+            bundles.append(([feature], np.unique(bins[:, feature], return_inverse=True)[1]))
+    starts = np.cumsum([0, *(code.max(initial=0) + 1 for _, code in bundles)])
+    codes = np.array([start + code for start, (_, code) in zip(starts, bundles)])
+    code_bins = np.zeros((starts[-1], len(grid.values)))
+    for own, (members, _) in zip(codes, bundles):
+        code_bins[own[:, None], bins[:, members]] = 1
+    return {"codes": codes, "code_bins": code_bins}
+
+
+def _histograms(work: Sequence[tuple], block: Block) -> list[np.ndarray]:
+    codes, code_bins, histograms = block["codes"], block["code_bins"], []
     for tree, first_open, amounts in work:
-        # Rows in finished leaves all land in slot 0, which is then dropped.
-        slots = len(tree.left) - first_open + 1
-        index = (np.maximum(tree.leaves(bins) - first_open + 1, 0)[:, None] * n_bins + bins).ravel()
-        sums = [np.bincount(index, amount.repeat(bins.shape[1]), slots * n_bins) for amount in amounts(block)]
-        histograms.append(np.reshape(sums, (3, slots, n_bins))[:, 1:])
+        # Cells in finished leaves all land in slot 0, which is then dropped.
+        size = (len(tree.left) - first_open + 1) * len(code_bins)
+        index = (np.maximum(tree.leaves(block["bins"]) - first_open + 1, 0) * len(code_bins) + codes).ravel()
+        sums = (np.bincount(index, np.concatenate([amount] * len(codes)), size) for amount in amounts(block))
+        histograms.append(np.array([by_code.reshape(-1, len(code_bins))[1:] @ code_bins for by_code in sums]))
     return histograms
 
 

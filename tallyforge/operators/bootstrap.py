@@ -14,7 +14,7 @@ from tallyforge.functions.literals import leading, literal, names
 from tallyforge.functions.numeric import is_finite
 from tallyforge.operators.batches import to_arrow, to_numpy
 from tallyforge.operators.relational import lookup
-from tallyforge.runtime import materialize, sql
+from tallyforge.runtime import heavy_groups, materialize_with_total, sql
 
 VALUES_PER_SHARD = 2048
 
@@ -23,7 +23,7 @@ def mean_intervals(
     df: DataFrame, value: str, by: Sequence[str], resamples: int = 1000, level: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Per group: `n`, the exact `total`, and the percentile interval `low` to `high` of the mean."""
-    counted = materialize(
+    counted, distinct = materialize_with_total(
         sql(
             f"""
             SELECT struct({names(*by)}) AS grp, double({value}) AS x, count(*) AS copies
@@ -46,19 +46,16 @@ def mean_intervals(
         return pa.table({"grp": shard["grp"][:1], "n": [copies.sum()], "total": [copies @ x], **sums})
 
     group_type = counted.schema["grp"].dataType.simpleString()
-    partial_sums = sharded.groupBy("grp", "stream").applyInArrow(
+    partial_sums = heavy_groups(sharded, ["grp", "stream"], distinct // VALUES_PER_SHARD).applyInArrow(
         resample, f"grp {group_type}, n bigint, total double, sums array<double>, sizes array<double>"
     )
     tail = (1 - level) / 2
     return sql(
         f"""
         WITH resampled AS (
-            SELECT grp.*, n, total, mean
-            FROM (
-                SELECT grp, sum(n) AS n, sum(total) AS total, try_divide(sum(part), sum(sizes[i])) AS mean
-                FROM partial_sums LATERAL VIEW posexplode(sums) AS i, part
-                GROUP BY grp, i
-            )
+            SELECT {leading(by)} sum(n) AS n, sum(total) AS total, try_divide(sum(part), sum(sizes[i])) AS mean
+            FROM (SELECT grp.*, * FROM partial_sums) LATERAL VIEW posexplode(sums) AS i, part
+            GROUP BY {leading(by)} i
         )
         SELECT {leading(by)} max(n) AS n, max(total) AS total,
                percentile(mean, {literal(tail)}) AS low, percentile(mean, {literal(1 - tail)}) AS high

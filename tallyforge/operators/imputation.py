@@ -1,5 +1,6 @@
 """Missing values: what to do about each column, and fills taken from similar rows."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -7,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import leading, literal, names, quote, recode
 from tallyforge.functions.numeric import finite
+from tallyforge.operators.ordering import running_totals
 from tallyforge.operators.profiling import per_column
-from tallyforge.operators.quantiles import quantiles
-from tallyforge.operators.relational import lookup
-from tallyforge.runtime import sql
+from tallyforge.operators.relational import LookupTable
+from tallyforge.runtime import materialize, sql
 
 
 def missing_report(
@@ -50,67 +51,125 @@ class Peers:
     upper: float | None = 10.0
 
 
-def peer_modes(df: DataFrame, key: str, column: str, peers: Peers) -> DataFrame:
-    """For each row whose `column` is null: its `key`, `n_peers`, and as `fill` their commonest value.
-
-    The smallest value wins a tie.
-    """
+@dataclass(frozen=True)
+class PeerFills:
+    """The fills of one column, worked out once per probe: a distinct combination of `same` and `near` values."""
+
+    column: str
+    peers: Peers
+    by_probe: LookupTable
+
+    def fill(self, df: DataFrame, key: str) -> DataFrame:
+        """Fill the column's nulls, and add how many peers they had as `n_peers` (null for other rows)."""
+        column = quote(self.column)
+        probed = df.selectExpr("*", f"struct({leading(self.peers.same)} {_near(self.peers)} AS near) AS probe")
+        matched = self.by_probe.attach_to(probed, spread_by=[key])
+        filled = {name: quote(name) for name in df.columns} | {
+            self.column: f"coalesce({column}, fill)",
+            "n_peers": f"if({column} IS NULL, coalesce(peer_count, 0), NULL)",
+        }
+        return matched.selectExpr(*(f"{value} AS {quote(name)}" for name, value in filled.items()))
+
+
+def peer_modes(df: DataFrame, column: str, peers: Peers) -> PeerFills:
+    """The commonest value among the peers of each row that lacks one. The smallest wins a tie."""
+    cells = _donor_cells(df, column, peers).withColumnRenamed("value", "unit")
     modes = sql(
-        """
-        SELECT probe, sum(copies) AS n, min_by(value, struct(-copies, value)) AS fill
-        FROM (SELECT probe, value, sum(copies) AS copies FROM offers GROUP BY ALL)
-        GROUP BY probe
+        f"""
+        SELECT struct({leading(peers.same)} near) AS probe, sum(in_band) AS peer_count,
+               min_by(unit, struct(-in_band, unit)) AS fill
+        FROM counts GROUP BY {leading(peers.same)} near
         """,
-        offers=_offers(df, column, peers),
+        counts=_count_in_bands(cells, _probes(df, column, peers), peers),
     )
-    return _fills(df, key, column, peers, modes)
+    return PeerFills(column, peers, LookupTable(modes, ["probe"]))
 
 
-def peer_medians(df: DataFrame, key: str, column: str, peers: Peers) -> DataFrame:
-    """For each row whose `column` is null: its `key`, `n_peers`, and as `fill` their exact median."""
-    medians = quantiles(_offers(df, column, peers), "value", ["probe"], {"fill": 0.5}, weight="copies")
-    return _fills(df, key, column, peers, medians)
+def peer_medians(df: DataFrame, column: str, peers: Peers) -> PeerFills:
+    """The exact median among the peers of each row that lacks a value.
 
+    A group's n donor cells are cut, in order of value, into about sqrt(n) units. Counting a probe's peers per
+    unit shows which unit holds its median, and the probe is joined to the cells of that unit alone.
+    """
+    same = leading(peers.same)
+    cells = _donor_cells(df, column, peers).selectExpr("*", "1 AS cell")
+    cells = running_totals(cells, peers.same, ["value", "at"], ["cell"])
+    cells = materialize(cells.selectExpr("*", "cell_before DIV ceil(sqrt(cell_total)) AS unit"))
+    medians = sql(
+        f"""
+        WITH placed AS (
+            SELECT *, sum(in_band) OVER (PARTITION BY {same} near ORDER BY unit) - in_band AS earlier,
+                   sum(in_band) OVER (PARTITION BY {same} near) AS n
+            FROM counts
+        ), central AS (
+            SELECT {same} near, n, value, copies,
+                   earlier + sum(copies) OVER (PARTITION BY {same} near, unit ORDER BY value, at) AS through
+            FROM placed JOIN cells USING ({same} unit)
+            WHERE earlier <= n DIV 2 AND earlier + in_band > (n - 1) DIV 2 AND at >= low AND at <= high
+        )
+        SELECT struct({same} near) AS probe, n AS peer_count,
+               (min(value) FILTER (WHERE through > (n - 1) DIV 2)
+                + max(value) FILTER (WHERE through - copies <= n DIV 2)) / 2 AS fill
+        FROM central GROUP BY {same} near, n
+        """,
+        counts=_count_in_bands(cells, _probes(df, column, peers), peers),
+        cells=cells,
+    )
+    return PeerFills(column, peers, LookupTable(medians, ["probe"]))
 
-def _probe(peers: Peers) -> str:
-    """What decides a row's peers. Rows that agree in it get the same fill, so it is worked out once."""
-    return f"struct({leading(peers.same)} double({finite(quote(peers.near))}) AS _near)"
 
+def _near(peers: Peers) -> str:
+    return f"double({finite(quote(peers.near))})"
 
-def _offers(df: DataFrame, column: str, peers: Peers) -> DataFrame:
-    """The values that the peers of each distinct probe hold, with their numbers of `copies`.
 
-    Both sides are reduced to distinct values before they meet, and the `near` axis is cut into stretches as
-    long as the band, so that a probe is joined to two stretches and not to its whole group.
-    """
-    lower = literal(float("-inf") if peers.lower is None else float(peers.lower))
-    upper = literal(float("inf") if peers.upper is None else float(peers.upper))
-    bounded = None not in (peers.lower, peers.upper) and peers.lower < peers.upper
+def _donor_cells(df: DataFrame, column: str, peers: Peers) -> DataFrame:
+    """Equal donors counted together. Those without a `near` value lie `at` NaN, which sorts above infinity."""
+    complete = " AND ".join(f"{quote(name)} IS NOT NULL" for name in (*peers.same, column))
+    return sql(
+        f"""
+        SELECT {leading(peers.same)} coalesce({_near(peers)}, double('nan')) AS at, {quote(column)} AS value,
+               count(*) AS copies
+        FROM df WHERE ({peers.among}) AND {complete} GROUP BY ALL
+        """,
+        df=df,
+    )
 
-    def stretch(position: str) -> str:
-        return f"floor(({position}) / ({upper} - {lower}))" if bounded else f"if({position} IS NULL, NULL, 0L)"
 
-    same_group = " AND ".join(f"probe.{quote(name)} = d.{quote(name)}" for name in peers.same)
+def _probes(df: DataFrame, column: str, peers: Peers) -> DataFrame:
+    """The distinct probes, each with the band from `low` to `high` in which its peers lie."""
+    lower = literal(-math.inf if peers.lower is None else float(peers.lower))
+    upper = literal(math.inf if peers.upper is None else float(peers.upper))
     return sql(
         f"""
-        WITH probes AS (
-            SELECT probe, explode_outer(sequence(
-                {stretch(f"probe._near + {lower}")}, {stretch(f"probe._near + {upper}")})) AS stretch
-            FROM (SELECT DISTINCT {_probe(peers)} AS probe FROM df WHERE {quote(column)} IS NULL)
-        ), donors AS (
-            SELECT {names(*peers.same)}, _near, {quote(column)} AS value, count(*) AS copies
-            FROM df LATERAL VIEW explode(array_distinct(array(double({finite(quote(peers.near))}), NULL))) AS _near
-            WHERE ({peers.among}) AND {quote(column)} IS NOT NULL GROUP BY ALL
-        )
-        SELECT probe, value, copies
-        FROM probes JOIN donors AS d ON {same_group} AND stretch <=> {stretch("d._near")}
-        WHERE probe._near IS NULL OR (d._near >= probe._near + {lower} AND d._near <= probe._near + {upper})
+        SELECT *, coalesce(near + {lower}, double('-inf')) AS low, coalesce(near + {upper}, double('nan')) AS high
+        FROM (SELECT DISTINCT {leading(peers.same)} {_near(peers)} AS near FROM df WHERE {quote(column)} IS NULL)
         """,
         df=df,
     )
 
 
-def _fills(df: DataFrame, key: str, column: str, peers: Peers, by_probe: DataFrame) -> DataFrame:
-    lacking = df.where(f"{quote(column)} IS NULL").selectExpr(quote(key), f"{_probe(peers)} AS probe")
-    filled = lookup(lacking, by_probe, ["probe"], spread_by=[key])
-    return filled.selectExpr(quote(key), "fill", "coalesce(n, 0) AS n_peers")
+def _count_in_bands(cells: DataFrame, probes: DataFrame, peers: Peers) -> DataFrame:
+    """How many donors of each `unit` lie in each probe's band, where there are any.
+
+    A band join would pair every probe with every peer. Instead the bands' ends are sorted in among the donors,
+    and a count is the difference between the running totals at its two ends.
+    """
+    same = leading(peers.same)
+    events = sql(
+        f"""
+        SELECT {same} unit, at, 0 AS side, copies, NULL AS near, NULL AS low, NULL AS high FROM cells
+        UNION ALL
+        SELECT {same} unit, if(side < 0, low, high), side, 0, near, low, high
+        FROM probes JOIN (SELECT DISTINCT {same} unit FROM cells) USING ({names(*peers.same)})
+        LATERAL VIEW explode(array(-1, 1)) AS side
+        """,
+        cells=cells,
+        probes=probes,
+    )
+    return sql(
+        f"""
+        SELECT {same} near, low, high, unit, sum(side * copies_before) AS in_band
+        FROM totals WHERE side != 0 GROUP BY ALL HAVING in_band > 0
+        """,
+        totals=running_totals(events, [*peers.same, "unit"], ["at", "side"], ["copies"]),
+    )

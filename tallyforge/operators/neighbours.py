@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.arrays import ordered_list, pad_right
 from tallyforge.functions.literals import quote
 from tallyforge.operators.batches import to_lists, to_numpy, with_batch_columns
-from tallyforge.operators.relational import concat, lookup, top_per_group
+from tallyforge.operators.relational import LookupTable, concat, top_per_group
 from tallyforge.operators.sampling import fixed_sample
-from tallyforge.runtime import materialize, materialize_with_total, sql
+from tallyforge.runtime import heavy_groups, materialize, materialize_with_total, sql
 
 CELL_ROWS = 512
 TILE_ROWS = 2048
@@ -188,6 +188,7 @@ class _Index:
             """,
             placed=both,
         )
+        layout = LookupTable(tiling, ["width", "cell"])
         tiles = sql(
             """
             SELECT id, vector, team, label, reach, asks, width, cell,
@@ -195,10 +196,11 @@ class _Index:
                        AS tile
             FROM tiled LATERAL VIEW explode(sequence(0L, if(asks, across, down) - 1)) AS copy
             """,
-            tiled=lookup(both, tiling, ["width", "cell"], spread_by=["id"], how="inner"),
+            tiled=layout.attach_to(both, spread_by=["id"], how="inner"),
         )
-        k = self.k
-        return tiles.groupBy("width", "cell", "tile").applyInArrow(lambda tile: _match_tile(tile, k), MATCH_SCHEMA)
+        k, (n_tiles,) = self.k, layout.rows.selectExpr("coalesce(sum(down * across), 0)").first()
+        grouped = heavy_groups(tiles, ["width", "cell", "tile"], n_tiles)
+        return grouped.applyInArrow(lambda tile: _match_tile(tile, k), MATCH_SCHEMA)
 
     def _best(self, matches: DataFrame) -> DataFrame:
         return top_per_group(matches, ["id"], "rounded, neighbour_id", self.k)

@@ -42,25 +42,37 @@ def running_totals(df: DataFrame, by: Sequence[str], order_by: Sequence[str], am
     group like any other.
     """
     ranges = materialize(df.repartitionByRange(*by, *order_by).selectExpr("*", "spark_partition_id() AS _range"))
+    in_order = f"ORDER BY {names(*order_by)} ROWS UNBOUNDED PRECEDING"
 
     def each(template: str) -> str:
         return ", ".join(template.format(x=amount) for amount in amounts)
 
+    if ranges.rdd.getNumPartitions() <= 1:
+        # Adaptive execution found that all rows fit in one range, so there are no offsets to add.
+        return sql(
+            f"""
+            SELECT {names(*df.columns)},
+                   {each("(sum({x}) OVER so_far) - {x} AS {x}_before, sum({x}) OVER whole AS {x}_total")}
+            FROM ranges
+            WINDOW so_far AS (PARTITION BY {names(*by)} {in_order}), whole AS (PARTITION BY {names(*by)})
+            """,
+            ranges=ranges,
+        )
     same_range = " AND ".join(f"r.{quote(key)} <=> o.{quote(key)}" for key in (*by, "_range"))
     return sql(
         f"""
         WITH offsets AS (
             SELECT {leading(by)} _range,
-                   {each("sum(sum({x})) OVER earlier - sum({x}) AS {x}_offset")},
+                   {each("(sum(sum({x})) OVER earlier) - sum({x}) AS {x}_offset")},
                    {each("sum(sum({x})) OVER whole AS {x}_total")}
             FROM ranges GROUP BY {leading(by)} _range
             WINDOW earlier AS (PARTITION BY {names(*by)} ORDER BY _range), whole AS (PARTITION BY {names(*by)})
         ), shifted AS (
-            SELECT r.*, {each("{x}_offset, {x}_total")} FROM ranges AS r JOIN offsets AS o ON {same_range}
+            SELECT r.*, {each("{x}_offset, {x}_total")} FROM ranges AS r LEFT JOIN offsets AS o ON {same_range}
         )
         SELECT {names(*df.columns)}, {each("{x}_offset - {x} + sum({x}) OVER so_far AS {x}_before, {x}_total")}
         FROM shifted
-        WINDOW so_far AS (PARTITION BY {leading(by)} _range ORDER BY {names(*order_by)} ROWS UNBOUNDED PRECEDING)
+        WINDOW so_far AS (PARTITION BY {leading(by)} _range {in_order})
         """,
         ranges=ranges,
     )

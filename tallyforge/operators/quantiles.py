@@ -10,18 +10,16 @@ from tallyforge.operators.ordering import running_totals
 from tallyforge.runtime import sql
 
 
-def quantiles(
-    df: DataFrame, value: str, by: Sequence[str], probabilities: Mapping[str, float], weight: str = "1"
-) -> DataFrame:
+def quantiles(df: DataFrame, value: str, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
     """Per group with a finite value: their count `n`, and a column for each named probability.
 
-    Quantiles are exact, interpolated linearly at position q * (n - 1). A row counts `weight` times. Spark's
-    own `percentile` keeps all of a group's distinct values in one task's memory; here they stay spread out.
+    Quantiles are exact, interpolated linearly at position q * (n - 1). Spark's own `percentile` keeps all of
+    a group's distinct values in one task's memory; here they stay spread out.
     """
     columns = ", ".join(f"{_interpolate(literal(q))} AS {quote(name)}" for name, q in probabilities.items())
     return sql(
         f"SELECT {leading(by)} n, {columns} FROM ranked GROUP BY {leading(by)} n",
-        ranked=_rank_values(df, value, by, weight),
+        ranked=_rank_values(df, value, by),
     )
 
 
@@ -66,11 +64,11 @@ def percentile_rank(value: str, score: float) -> str:
     return f"try_divide(({under} + {up_to} + int({up_to} > {under})) * 50D, count({value}))"
 
 
-def _rank_values(df: DataFrame, value: str, by: Sequence[str], weight: str = "1") -> DataFrame:
+def _rank_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Each group's distinct values, with the first and last position, from 0, that their copies take."""
     counted = sql(
         f"""
-        SELECT {leading(by)} double({value}) AS _value, sum({weight}) AS copies
+        SELECT {leading(by)} double({value}) AS _value, count(*) AS copies
         FROM df WHERE {is_finite(value)} GROUP BY ALL
         """,
         df=df,

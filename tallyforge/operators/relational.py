@@ -14,23 +14,34 @@ MAX_BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 64
 
 
+class LookupTable:
+    """A table with few rows per key, to be joined to rows in which a key may repeat any number of times.
+
+    It is computed once and measured. A small one is broadcast, and the rows are not shuffled at all. Otherwise
+    the rows are salted, and each table row is copied only to the salts at which its key occurs: a hot key
+    spreads over all tasks, and a rare key is hardly copied.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        row_bytes = f"octet_length(string(struct(*))) + {ROW_OVERHEAD_BYTES}"
+        self.rows, self.bytes = materialize_with_total(table, row_bytes)
+
+    def attach_to(self, df: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+        """Join the table to `df`, whose `spread_by` columns vary among the rows of a key and give the salt."""
+        if self.bytes <= MAX_BROADCAST_BYTES:
+            return df.join(self.rows.hint("broadcast"), self.keys, how)
+        salts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = df.selectExpr("*", f"pmod(xxhash64({names(*spread_by)}), {salts}) AS _salt")
+        copies = salted.select(*self.keys, "_salt").distinct().join(self.rows, self.keys)
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
 def lookup(
     df: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a table that has few rows per key, however often a key repeats in `df`.
-
-    The table is computed once and measured. A small one is broadcast, and `df` is not shuffled at all.
-    Otherwise `df` is salted by a hash of its `spread_by` columns, and each table row is copied only to the
-    salts at which its key occurs: a hot key spreads over all tasks, and a rare key is hardly copied.
-    """
-    keys = list(keys)
-    table, size = materialize_with_total(table, f"octet_length(string(struct(*))) + {ROW_OVERHEAD_BYTES}")
-    if size <= MAX_BROADCAST_BYTES:
-        return df.join(table.hint("broadcast"), keys, how)
-    salts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.selectExpr("*", f"pmod(xxhash64({names(*spread_by)}), {salts}) AS _salt")
-    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    """Join `df` to a `LookupTable` that is used only once."""
+    return LookupTable(table, keys).attach_to(df, spread_by, how)
 
 
 def concat(*frames: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ stored, and a task that is run again after a failure decides exactly as it did b
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -24,7 +24,7 @@ def digest(key: str, seed: int | None = None) -> str:
     return f"md5(string({quote(key)}))" if seed is None else f"md5(concat('{seed}:', {quote(key)}))"
 
 
-def holdout_sizes(n: int, shares: Sequence[Fraction]) -> list[int]:
+def holdout_sizes(n: int, shares: Iterable[Fraction]) -> list[int]:
     """Take each share, rounded up, from what the earlier ones left; the last size is the remainder."""
     sizes = []
     for share in shares:
@@ -37,10 +37,8 @@ def fold_sizes(n: int, folds: int) -> list[int]:
     return [n // folds + (fold < n % folds) for fold in range(folds)]
 
 
-def with_exact_parts(
-    df: DataFrame, key: str, sizes: Callable[[int], Mapping], name: str, seed: int | None = None
-) -> DataFrame:
-    """Cut the digest order of a unique key into consecutive parts of exact sizes.
+def exact_parts(df: DataFrame, key: str, sizes: Callable[[int], Mapping], seed: int | None = None) -> str:
+    """An expression that cuts the digest order of a unique key into consecutive parts of exact sizes.
 
     `sizes` maps the row count to {part label: size}. The rows are neither sorted nor shuffled: a few scans of
     the key find the digests at which parts begin, and the label is then a comparison with those constants.
@@ -48,30 +46,24 @@ def with_exact_parts(
     digests = df.selectExpr(f"{digest(key, seed)} AS digest")
     histogram = _count_prefixes(digests, [""], DIGITS_PER_SCAN)
     parts = sizes(sum(histogram.values()))
-    filled = {label: size for label, size in parts.items() if size} or dict([next(iter(parts.items()))])
-    *earlier, last = filled
-    starts = _digests_at(digests, histogram, list(accumulate(filled[label] for label in earlier)))
+    *earlier, last = [label for label, size in parts.items() if size] or list(parts)[-1:]
+    starts = _digests_at(digests, histogram, list(accumulate(parts[label] for label in earlier)))
     label = literal(last)
     for part, next_start in reversed(list(zip(earlier, starts))):
-        label = f"if(_digest < '{next_start}', {literal(part)}, {label})"
-    hashed = df.selectExpr("*", f"{digest(key, seed)} AS _digest")
-    return hashed.selectExpr("* EXCEPT (_digest)", f"{label} AS {quote(name)}")
+        label = f"if({digest(key, seed)} < '{next_start}', {literal(part)}, {label})"
+    return label
 
 
-def holdout_split(
-    df: DataFrame,
-    key: str,
-    shares: Mapping[str, Fraction],
-    rest: str = "train",
-    name: str = "subset",
-    seed: int | None = None,
-) -> DataFrame:
-    """Label rows with held-out subsets of exact sizes. Each share is taken from what the earlier ones left."""
+def holdout_label(
+    df: DataFrame, key: str, shares: Mapping[str, Fraction], rest: str = "train", seed: int | None = None
+) -> str:
+    """An expression for each row's subset. Sizes are exact; each share is taken from what the earlier left."""
+    return exact_parts(df, key, lambda n: dict(zip([*shares, rest], holdout_sizes(n, shares.values()))), seed)
 
-    def sizes(n: int) -> dict[str, int]:
-        return dict(zip([*shares, rest], holdout_sizes(n, list(shares.values()))))
 
-    return with_exact_parts(df, key, sizes, name, seed)
+def holdout_split(df: DataFrame, key: str, shares: Mapping[str, Fraction], seed: int | None = None) -> DataFrame:
+    """Add a `subset` that is one of the held-out `shares`, or else 'train'."""
+    return df.selectExpr("*", f"{holdout_label(df, key, shares, seed=seed)} AS subset")
 
 
 def holdout_with_folds(df: DataFrame, key: str, share: Fraction, folds: int, seed: int | None = None) -> DataFrame:
@@ -81,8 +73,7 @@ def holdout_with_folds(df: DataFrame, key: str, share: Fraction, folds: int, see
         held_out, rest = holdout_sizes(n, [share])
         return {None: held_out} | dict(enumerate(fold_sizes(rest, folds)))
 
-    parts = with_exact_parts(df, key, sizes, "_fold", seed)
-    return parts.selectExpr("* EXCEPT (_fold)", "int(_fold) AS fold")
+    return df.selectExpr("*", f"int({exact_parts(df, key, sizes, seed)}) AS fold")
 
 
 def consecutive_folds(df: DataFrame, key: str, folds: int) -> DataFrame:

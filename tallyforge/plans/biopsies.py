@@ -1,7 +1,7 @@
 """Biopsy measurements: statistics of a labelled feature matrix, and the classic small learners on it."""
 
 from fractions import Fraction
-from itertools import islice, product
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from tallyforge.functions.arrays import linear, vector
 from tallyforge.functions.literals import literal
 from tallyforge.functions.numeric import all_finite, indicator, signed
 from tallyforge.models import gaussian, mean_split_tree
-from tallyforge.models.blocks import Blocks
 from tallyforge.models.least_squares import least_squares
-from tallyforge.models.linear import LinearModel, MarginLearner, fit_margin_models, logistic_descent
+from tallyforge.models.linear import LinearModel, MarginLearner, fit_margin_models
+from tallyforge.models.logistic_descent import logistic_descent
 from tallyforge.models.moments import Moments, grouped_moments
 from tallyforge.models.selection import fold_accuracies, mean_and_deviation
 from tallyforge.models.training import Fit, TrainingSet
@@ -20,7 +20,7 @@ from tallyforge.operators import distributions, metrics, profiling
 from tallyforge.operators.batches import to_numpy, with_batch_columns
 from tallyforge.operators.neighbours import majority_vote, nearest_neighbours
 from tallyforge.operators.sampling import consecutive_folds, holdout_split, stratified_folds
-from tallyforge.runtime import local_table, materialize, materialize_with_total, sql
+from tallyforge.runtime import local_table, materialize, sql
 from tallyforge.sources.delimited import read_positional
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import SCHEMAS, read_table
@@ -107,8 +107,8 @@ def class_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gini_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how well a split at their mean separates the classes."""
-    rows = _samples(spark, data_dir).selectExpr("*", "1 AS node")
-    splits = mean_split_tree.mean_splits(rows, len(FEATURES)).get(1, [])
+    rows = _samples(spark, data_dir)
+    splits = mean_split_tree.mean_splits(rows, mean_split_tree.plant(rows, len(FEATURES)), [1]).get(1, [])
     places = {split.feature: place for place, split in enumerate(mean_split_tree.rank_splits(splits), start=1)}
     return local_table(
         spark,
@@ -238,11 +238,10 @@ def neighbour_vote(spark: SparkSession, data_dir: str, output: str | None = None
 
 def descend_logistic(spark: SparkSession, data_dir: str, epochs: int = 100, rate: float = 0.1) -> DataFrame:
     """Fit a logistic model of radius and texture by gradient descent, with its loss and accuracy per epoch."""
-    samples, size = materialize_with_total(_samples(spark, data_dir, ("radius", "texture")))
-    rows = holdout_split(samples, KEY, {"test": FIFTH}).selectExpr("* EXCEPT (subset)", f"{TRAIN} AS is_train")
-    with Blocks.pack(rows, KEY, 4 * size) as blocks:
-        history = islice(logistic_descent(blocks, (0, 0), rate), epochs + 1)
-        trace = [(epoch, *weights, *scores) for epoch, (weights, *scores) in enumerate(history)]
+    samples = materialize(_samples(spark, data_dir, ("radius", "texture")))
+    rows = holdout_split(samples, KEY, {"test": FIFTH}).selectExpr("*", f"{KEY} AS id", f"int({TEST}) AS fold")
+    history = logistic_descent(TrainingSet(rows, width=2, folds=2), (0, 0), rate, epochs)
+    trace = [(epoch, *weights, *scores) for epoch, (weights, *scores) in enumerate(history)]
     return local_table(
         spark,
         trace,

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.functions.literals import literal, quote, recode
+from tallyforge.functions.literals import literal, recode
 from tallyforge.functions.numeric import bin_number, finite, indicator
 from tallyforge.functions.text import name_title
 from tallyforge.operators import distributions, imputation, profiling
@@ -12,7 +12,7 @@ from tallyforge.operators.correlation import correlation_matrix
 from tallyforge.operators.encoding import CategoryEncoder, with_expressions
 from tallyforge.operators.quantiles import quantiles
 from tallyforge.operators.relational import lookup, with_group_size
-from tallyforge.operators.sampling import holdout_split, stratified_folds
+from tallyforge.operators.sampling import holdout_label, stratified_folds
 from tallyforge.runtime import concurrently, materialize, sql
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
@@ -134,22 +134,21 @@ def group_features(spark: SparkSession, data_dir: str, output: str | None = None
 def impute_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ports with the commonest among training passengers of the same sex, class and similar age."""
     people = _passengers(spark, data_dir)
-    fills = imputation.peer_modes(people, KEY, "embarked", SIMILAR_PASSENGERS)
-    return people.join(fills, KEY, "left").selectExpr(KEY, "coalesce(embarked, fill) AS embarked", "n_peers")
+    ports = imputation.peer_modes(people, "embarked", SIMILAR_PASSENGERS)
+    return ports.fill(people, KEY).select(KEY, "embarked", "n_peers")
 
 
 def impute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing prices with the median among training passengers of the same sex, class and similar age."""
     people = _grouped_passengers(spark, data_dir)
-    people = materialize(people.select(KEY, "subset", "sex", "pclass", "age", "price"))
-    fills = imputation.peer_medians(people, KEY, "price", SIMILAR_PASSENGERS)
-    return people.join(fills, KEY, "left").selectExpr(KEY, "coalesce(price, fill) AS price", "n_peers")
+    prices = imputation.peer_medians(people, "price", SIMILAR_PASSENGERS)
+    return prices.fill(people, KEY).select(KEY, "price", "n_peers")
 
 
 def impute_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages with the training median by sex, class and, where it is frequent, title."""
     people = _passengers(spark, data_dir).selectExpr("*", f"{name_title('full_name')} AS title")
-    return _with_filled_ages(people).select(KEY, "title", "age", "basis")
+    return _with_filled_ages(people).selectExpr(KEY, "title", "filled_age AS age", "basis")
 
 
 def _with_filled_ages(people: DataFrame) -> DataFrame:
@@ -167,9 +166,9 @@ def _with_filled_ages(people: DataFrame) -> DataFrame:
     medians = quantiles(donors, "age", ["cohort"], {"median_age": 0.5})
     members = titled.selectExpr("*", "struct(sex, pclass, common_title) AS cohort")
     return lookup(members, medians, ["cohort"], [KEY]).selectExpr(
-        *(quote(column) for column in people.columns if column != "age"),
+        *people.columns,
         "CASE WHEN age IS NOT NULL THEN 'given' WHEN common_title IS NULL THEN 'class' ELSE 'title' END AS basis",
-        "coalesce(age, median_age) AS age",
+        "coalesce(age, median_age) AS filled_age",
     )
 
 
@@ -221,26 +220,23 @@ def assign_folds(spark: SparkSession, data_dir: str, folds: int = 10, seed: int
 
 def feature_table(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Every passenger's `stage`, `label` and model features. Only training rows lend values to others."""
-    columns = [KEY, "subset", "survived", "sex", "pclass", "age", "embarked", "shared_ticket", "price", "family_no"]
-    people = _grouped_passengers(spark, data_dir).selectExpr(*columns, f"{name_title('full_name')} AS title")
-    people = materialize(people)
-    filled, stages, *fills = concurrently(
+    people = _grouped_passengers(spark, data_dir).selectExpr("*", f"{name_title('full_name')} AS title")
+    people = materialize(people.drop("full_name", "ticket", "cabin"))
+    filled, split, *from_peers = concurrently(
         spark,
         lambda: _with_filled_ages(people),
-        lambda: holdout_split(people.where(LABELLED).select(KEY), KEY, VALIDATION, "fit", "stage", seed),
-        lambda: imputation.peer_medians(people, KEY, "price", SIMILAR_PASSENGERS),
-        lambda: imputation.peer_modes(people, KEY, "embarked", SIMILAR_PASSENGERS),
-        lambda: imputation.peer_modes(people, KEY, "family_no", SIMILAR_PASSENGERS),
+        lambda: holdout_label(people.where(LABELLED), KEY, VALIDATION, "fit", seed),
+        lambda: imputation.peer_medians(people, "price", SIMILAR_PASSENGERS),
+        lambda: imputation.peer_modes(people, "embarked", SIMILAR_PASSENGERS),
+        lambda: imputation.peer_modes(people, "family_no", SIMILAR_PASSENGERS),
     )
-    for column, fill in zip(["price", "embarked", "family_no"], fills):
-        filled = filled.join(fill, KEY, "left").selectExpr(
-            f"* EXCEPT ({column}, fill, n_peers)", f"coalesce({column}, fill) AS {column}"
-        )
-    return filled.join(stages, KEY, "left").selectExpr(
+    for fills in from_peers:
+        filled = fills.fill(filled, KEY)
+    return filled.selectExpr(
         KEY,
-        f"coalesce(stage, if({TRAIN}, 'unlabelled', 'test')) AS stage",
+        f"CASE WHEN {LABELLED} THEN {split} WHEN {TRAIN} THEN 'unlabelled' ELSE 'test' END AS stage",
         f"if({LABELLED}, survived, NULL) AS label",
-        *(f"{expression} AS {name}" for name, expression in MODEL_FEATURES.items()),
+        *(f"{expression} AS {name}" for name, expression in (MODEL_FEATURES | {"age": "filled_age"}).items()),
     )
 
 

@@ -7,10 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+GROUPS_PER_TASK = 16
+
 
 class TooLargeError(ValueError):
     """Something that has to fit in one process, such as a vocabulary, is larger than its bound."""
@@ -64,6 +66,15 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
+def heavy_groups(df: DataFrame, keys: Sequence[str], groups: int) -> GroupedData:
+    """Group rows for work that is heavy next to their size, given about how many groups there are.
+
+    Left alone, adaptive execution would size the tasks by bytes and pack many such groups into one.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(min(max(cores, groups // GROUPS_PER_TASK), 64 * cores), *keys).groupBy(*keys)
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is meant to be small, and fail instead of cutting it short if it is not."""
     rows = df.limit(limit + 1).collect()
