@@ -77,7 +77,7 @@ def parse_string_list(text: str) -> str:
 def python_string(text: str) -> str:
     """The text as a Python string literal, in double quotes only where that saves escaping."""
     escaped = text
-    for plain, escape in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r"), ("\t", r"\t")):
+    for plain, escape in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r"), ("\t", r"\t"), ("\0", r"\x00")):
         escaped = f"replace({escaped}, {literal(plain)}, {literal(escape)})"
     single, double = literal("'"), literal('"')
     return f"""if(contains({text}, {single}) AND NOT contains({text}, {double}),

@@ -60,7 +60,7 @@ class Bagging:
         def amounts(seed: int, block: Block) -> tuple[np.ndarray, ...]:
             counts = block["counts"]
             if self.resample:
-                counts = np.random.default_rng([seed, *block["bins"][0]]).poisson(counts).astype(float)
+                counts = np.random.default_rng([seed, *block["bins"][:1].flat]).poisson(counts).astype(float)
             return counts.sum(axis=0), counts.sum(axis=0), counts[1]
 
         per_tree = [partial(amounts, seed) for seed in random.integers(1 << 62, size=self.trees)]

@@ -319,3 +319,21 @@ def least_squares_designs(spark: SparkSession, data_dir: str, output: str | None
     return local_table(
         spark, table, "design string, term_no int, coefficient double, design_rank int, n bigint, mse double"
     )
+
+
+JOBS = (
+    ingest_matrix,
+    normality,
+    class_moments,
+    gini_splits,
+    grow_mean_split_tree,
+    naive_bayes,
+    linear_discriminant,
+    quadratic_discriminant,
+    cross_validation,
+    neighbour_vote,
+    descend_logistic,
+    linear_svm,
+    search_logistic,
+    least_squares_designs,
+)

@@ -34,3 +34,6 @@ def corpus_token_masks(spark: SparkSession, data_dir: str, output: str | None =
         turns = turns.selectExpr("conv_id", "turn", "said.role", "said.content AS text")
         examples = tokenise_chats(turns, Vocabulary.byte_level())
         return out.store("corpus_tokens", examples, maxRecordsPerFile=instructions.ROWS_PER_SHARD)
+
+
+JOBS = (token_masks, padded_batches, corpus_token_masks)

@@ -16,3 +16,6 @@ def sentence_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.explode_centrality(ranked, "doc_id").selectExpr(
         "doc_id", "sentence_no", "degree", "component_size", "centrality", "centrality / n_sentences AS probability"
     )
+
+
+JOBS = (sentence_centrality,)

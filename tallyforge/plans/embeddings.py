@@ -24,3 +24,6 @@ def approximate_neighbours(
     """About the `k` nearest other vectors of every vector, searching only as widely as `recall` requires."""
     found = neighbours.approximate_neighbours(_vectors(spark, data_dir), k, recall, seed)
     return found.selectExpr("id AS vec_id", "place", "neighbour_id", "distance")
+
+
+JOBS = (nearest_neighbours, approximate_neighbours)

@@ -163,3 +163,6 @@ def generate_labels(
         judged = out.store("generated_labels", replies.selectExpr("*", "labels <=> expected AS is_right"))
         out.report("generation_accuracy", judged.selectExpr("count(*) AS n", "avg(int(is_right)) AS accuracy"))
         return judged
+
+
+JOBS = (records, corpus, extract_reply_labels, generate_labels)

@@ -209,3 +209,16 @@ def similarity_training(
         scored = materialize(tuned.transform(encoded).drop("features"))
         out.write("results/tuned_similarity", evaluate_similarity(scored.where("subset = 'test'")))
         return scored.withColumnRenamed("similarity", "tuned_similarity")
+
+
+JOBS = (
+    column_audit,
+    key_audit,
+    length_profile,
+    sentence_vectors,
+    sentence_clusters,
+    summaries,
+    training_batches,
+    similarity_evaluation,
+    similarity_training,
+)

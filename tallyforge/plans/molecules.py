@@ -228,3 +228,6 @@ def score_new_molecules(
         new = molecules.where(NEW).selectExpr("*", "double(NULL) AS predicted_score")
         scored = LinearRegressionStage.load(model).transform(new) if model else new
         return out.store("new_molecule_scores", scored.select("mol_name", "predicted_score"))
+
+
+JOBS = (ingest_files, update_molecules, element_counts, docking_scores, descriptors, train_ridge, score_new_molecules)

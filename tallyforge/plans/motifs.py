@@ -6,7 +6,7 @@ from tallyforge.functions.literals import literal
 from tallyforge.functions.numeric import below
 from tallyforge.models import convnet
 from tallyforge.models.networks import NetworkLearner
-from tallyforge.models.stages import ModelStage, Panel, with_predictions
+from tallyforge.models.stages import with_predictions
 from tallyforge.models.training import TrainingSet
 from tallyforge.models.validated_networks import fit_validated_networks
 from tallyforge.operators.intervals import with_span_numbers
@@ -244,3 +244,16 @@ def motif_fragments(spark: SparkSession, data_dir: str, output: str | None = Non
         out.write("filter_hits", hits)
         out.write("top_filters", top)
         return out.store("motif_fragments", fragments, ["tier"]).drop("bonds")
+
+
+JOBS = (
+    encode_strings,
+    network_scores,
+    train_network,
+    score_tiers,
+    filter_hits,
+    top_filters,
+    shared_filters,
+    motif_spans,
+    motif_fragments,
+)

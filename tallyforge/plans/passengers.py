@@ -22,6 +22,7 @@ TRAIN = "subset = 'train'"
 LABELLED = f"{TRAIN} AND survived IN (0, 1)"
 VALIDATION = {"val": Fraction(1, 4)}
 SEED = 17
+FEATURE_TABLE = "passenger_features"
 
 CLASSES = (3, 2, 1)
 PORTS = ("C", "Q", "S")
@@ -244,4 +245,21 @@ def preprocess(spark: SparkSession, data_dir: str, output: str | None = None, se
     """From the raw lists to the 14 model features: imputed, encoded, split and stored by stage."""
     with Outputs(spark, output) as out:
         out.report("missing_values", _report_missing(read_table(spark, data_dir, "passengers"), out))
-        return out.store("passenger_features", feature_table(spark, data_dir, seed), ["stage"])
+        return out.store(FEATURE_TABLE, feature_table(spark, data_dir, seed), ["stage"])
+
+
+JOBS = (
+    ingest_lists,
+    explore,
+    missing_report,
+    group_features,
+    impute_ports,
+    impute_prices,
+    impute_ages,
+    survival_rates,
+    survival_histograms,
+    outliers,
+    encode_categories,
+    assign_folds,
+    preprocess,
+)

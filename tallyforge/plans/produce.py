@@ -227,3 +227,22 @@ def descent_variants(spark: SparkSession, data_dir: str, epochs: int = 1000, eve
             steps = islice(enumerate(descend(moments, (2, 2, 0), **settings)), 0, epochs + 1, every)
             trace += [(method, epoch, *weights, loss) for epoch, (weights, loss) in steps]
     return local_table(spark, trace, "method string, epoch int, t0 double, t1 double, t2 double, loss double")
+
+
+JOBS = (
+    market_report,
+    describe_reports,
+    head_tail,
+    bag_mismatches,
+    monthly_profile,
+    monthly_intervals,
+    price_density,
+    price_boxes,
+    price_letter_values,
+    approximate_volume_quantiles,
+    split_reports,
+    amount_correlations,
+    price_features,
+    price_network,
+    descent_variants,
+)

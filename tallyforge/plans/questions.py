@@ -218,3 +218,6 @@ def tag_spans(readings: DataFrame) -> DataFrame:
 def spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly label each question with tagged spans for its entity and its filter values."""
     return tag_spans(materialize(read_readings(spark, data_dir)))
+
+
+JOBS = (statements, nested_statements, catalog_audit, entity_conflicts, labels, mention_rates, spans)

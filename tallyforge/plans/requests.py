@@ -117,3 +117,6 @@ def prepare_service(
             lambda: store_ticket_counts(spark, data_dir, out),
         )
         return scores
+
+
+JOBS = (records, features, prepare_service)

@@ -225,3 +225,6 @@ def sequence_classifier(
         head = ModelStage.of(history[-1], "probabilities array<double>", "encoding")
         out.save("sequence_classifier", head)
         return _evaluate(head.transform(windows.where(TEST)), classes, windows, out, "sequence_classifier")
+
+
+JOBS = (window_tensors, window_encodings, class_balance, confusion_report, kernel_classifier, sequence_classifier)

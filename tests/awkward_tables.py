@@ -69,7 +69,8 @@ LITERALS = [
     "[" * 500,
     "",
 ]
-REPLIES = ["] [", "[]", "[ ]", "['a',]", "[ 'a' ,\n\"b's\", '' ] end", "['a]']", "['a\\n']", "[1]", "['a' 'b']", "[[x]]"]
+REPLIES = ["] [", "[]", "[ ]", "[1]", "[[x]]"]
+REPLIES += ["['a',]", "[ 'a' ,\n\"b's\", '' ] end", "['a]']", "['a\\n']", "['a' 'b']"]
 
 TEXTS = [
     "",

@@ -64,7 +64,8 @@ def test_padding_to_a_fixed_width_or_a_multiple(spark, width):
 
 
 def test_the_corpus_trains_on_attributes_and_answer_only(spark, tiny, encoding):
-    corpus = {row["question_id"]: row for row in records(instructions.corpus(spark, tiny.dir).where("subset = 'train'"))}
+    train = instructions.corpus(spark, tiny.dir).where("subset = 'train'")
+    corpus = {row["question_id"]: row for row in records(train)}
     examples = records(chats.corpus_token_masks(spark, tiny.dir))
     assert len(examples) == len(corpus)
     for example in examples:

@@ -2,7 +2,6 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
-import pytest
 
 from tallyforge.models import validated_networks
 from tallyforge.plans import motifs

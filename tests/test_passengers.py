@@ -89,7 +89,8 @@ def test_exploration_uses_pearson_among_normal_columns(spark, tiny, tmp_path):
 
 
 def test_categories_are_encoded_with_the_training_levels(spark, tables):
-    shared = {r["passenger_id"]: r["shared_ticket"] for r in tables.query(passengers_sql.GROUP_FEATURES_SQL).to_pylist()}
+    groups = tables.query(passengers_sql.GROUP_FEATURES_SQL).to_pylist()
+    shared = {row["passenger_id"]: row["shared_ticket"] for row in groups}
     people = [row | {"shared_ticket": shared[row["passenger_id"]]} for row in tables.rows("passengers")]
     expected = []
     for column in ("sex", "embarked", "pclass", "shared_ticket"):
