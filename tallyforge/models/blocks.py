@@ -17,11 +17,13 @@ from tallyforge.runtime import materialize
 Block = dict[str, np.ndarray]
 Kernel = Callable[[Block], object]
 
+# Blocks this short keep a kernel's intermediate arrays in the processor's cache.
+BLOCK_ROWS = 1024
 # At most this many partial results meet in one place; more are first merged on the executors.
 FAN_IN = 64
 # A partition gets at least the first amount of work, so that it outweighs the cost of a task, and holds at most
 # the second number of values (128 MB).
-MIN_PARTITION_WORK = 1 << 19
+MIN_PARTITION_WORK = 1 << 21
 MAX_PARTITION_VALUES = 1 << 24
 UPDATES_PER_CHECKPOINT = 16
 
@@ -36,9 +38,9 @@ def add(left, right):
 
 
 def scan(df: DataFrame, kernel: Kernel, combine: Callable = add):
-    """Apply `kernel` to each batch of numeric columns and combine the results. None for an empty table."""
+    """Apply `kernel` to each block of numeric columns and combine the results. None for an empty table."""
     tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
-    return _reduce(df.coalesce(tasks), tasks, lambda batches: map(kernel, map(_as_block, batches)), combine)
+    return _reduce(df.coalesce(tasks), tasks, lambda batches: map(kernel, _as_blocks(batches, BLOCK_ROWS)), combine)
 
 
 class Blocks:
@@ -55,17 +57,17 @@ class Blocks:
         self.partitions = partitions
 
     @classmethod
-    def pack(cls, df: DataFrame, key: str, values: int, effort: float = 1) -> "Blocks":
-        """Pack all columns but the unique `key`.
+    def pack(cls, df: DataFrame, key: str, values: int, effort: float = 1, rows: int = BLOCK_ROWS) -> "Blocks":
+        """Pack all columns but the unique `key` into blocks of at most that many `rows`.
 
         `values` is about how many numbers the table holds, and `effort` the work that a scan spends on each,
         relative to one small model. Together they decide how many tasks a scan is worth.
         """
         cores = df.sparkSession.sparkContext.defaultParallelism
         busy = min(math.ceil(values * effort / MIN_PARTITION_WORK), cores)
-        partitions = max(busy, math.ceil(values / MAX_PARTITION_VALUES), 1)
+        partitions = max(busy, math.ceil(values / MAX_PARTITION_VALUES), 2)
         ordered = df.repartition(partitions, key).sortWithinPartitions(key).drop(key)
-        return cls(ordered.mapInArrow(lambda batches: _pack(map(_as_block, batches)), "block binary"), partitions)
+        return cls(ordered.mapInArrow(lambda batches: _pack(_as_blocks(batches, rows)), "block binary"), partitions)
 
     def __enter__(self) -> Self:
         return self
@@ -103,8 +105,10 @@ class Blocks:
         return read
 
 
-def _as_block(batch: pa.RecordBatch) -> Block:
-    return {name: to_numpy(column) for name, column in zip(batch.column_names, batch.columns)}
+def _as_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[Block]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield dict(zip(batch.column_names, map(to_numpy, batch.slice(start, rows).columns)))
 
 
 def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:

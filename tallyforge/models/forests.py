@@ -29,6 +29,7 @@ from tallyforge.runtime import concurrently, materialize_with_total, sql
 MAX_BROADCAST_VALUES = 1 << 24
 TREES_PER_TASK = 13
 CONCURRENT_FITS = 8
+CELLS_PER_BLOCK = 10_000
 LABELS = ("negatives", "positives")
 
 
@@ -144,7 +145,7 @@ def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Forest]:
             copy.update(partial(bundle_features, grid))
             return _fit_one(copy, grid, fit, [data.seed, 0])
 
-    with Blocks.pack(cells.selectExpr("*", "bins AS cell"), "cell", values, effort=8) as blocks:
+    with Blocks.pack(cells.selectExpr("*", "bins AS cell"), "cell", values, effort=8, rows=CELLS_PER_BLOCK) as blocks:
         waves = batched((partial(fit_by_scans, fit) for fit in fits), CONCURRENT_FITS)
         return [forest for wave in waves for forest in concurrently(data.spark, *wave)]
 

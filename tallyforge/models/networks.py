@@ -9,10 +9,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyforge.models.blocks import Block, scan
+from tallyforge.models.blocks import BLOCK_ROWS, Block, scan
 from tallyforge.models.stages import sigmoid, storable
 from tallyforge.models.training import Fit, TrainingSet
 
+ROWS_BETWEEN_AVERAGES = 10_000
+
 # Each activation, and its slope as a function of its own output.
 ACTIVATIONS = {
     "relu": (lambda z: np.maximum(z, 0), lambda a: a > 0),
@@ -149,7 +151,9 @@ def train_networks(data: TrainingSet, fits: Sequence[Fit]) -> list[list[Network]
     """Train all the networks together. For each, return its state at the start and after every epoch."""
     histories = [[_start(data, learner, held_out)] for learner, held_out in fits]
     states = [Adam(history[0].parameters) for history in histories]
-    with data.blocks(effort=sum(len(state.parameters) for state in states) / (32 * data.width)) as blocks:
+    effort = sum(len(state.parameters) for state in states) / (32 * data.width)
+    rows = ROWS_BETWEEN_AVERAGES if any(fit.learner.batch_rows for fit in fits) else BLOCK_ROWS
+    with data.blocks(effort, rows) as blocks:
         for epoch in range(max(fit.learner.epochs for fit in fits) if data.size else 0):
             running = [i for i, fit in enumerate(fits) if epoch < fit.learner.epochs]
             work = [(fits[i], histories[i][-1], states[i]) for i in running]

@@ -1,6 +1,7 @@
 """Fitted models as `pyspark.ml` stages that can be saved, loaded and chained."""
 
 import dataclasses
+from collections.abc import Sequence
 from typing import Protocol
 
 import numpy as np
@@ -12,6 +13,7 @@ from tallyforge.operators.encoding import FittedStage
 
 # Inputs are held within this size, so that one absurd value gives an extreme output and never NaN.
 LARGEST_FEATURE = 1e100
+PREDICTION_ROWS = 1536
 
 _MODEL_TYPES: dict[str, type] = {}
 
@@ -74,13 +76,18 @@ class ModelStage(FittedStage):
         return with_predictions(dataset, self.model, self.learned["output"], self.learned["features"])
 
 
-def with_predictions(df: DataFrame, model: Predictor, output: str, features: str = "features") -> DataFrame:
-    """Add the column `output`, given as name and type, with the model's prediction for each row."""
+def with_predictions(
+    df: DataFrame, model: Predictor, output: str, features: str = "features", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The `keep` columns (by default all) and the model's prediction as `output`, given as name and type."""
 
     def predict(rows: pa.Array) -> list[np.ndarray]:
-        return [model.predict(to_numpy(rows).clip(-LARGEST_FEATURE, LARGEST_FEATURE))]
+        x = to_numpy(rows).clip(-LARGEST_FEATURE, LARGEST_FEATURE)
+        # Matrix libraries sum in an order that depends on the shape. One fixed shape gives equal rows equal bits.
+        return [model.predict(np.pad(x, ((0, PREDICTION_ROWS - len(x)), (0, 0))))[: len(x)]]
 
-    return with_batch_columns(df, predict, [f"cast({features} AS array<double>)"], output)
+    inputs = [f"cast({features} AS array<double>)"]
+    return with_batch_columns(df, predict, inputs, output, keep, batch_rows=PREDICTION_ROWS)
 
 
 @storable

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,24 @@ class WordVectors:
 
 def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine of each pair of rows; 0 if either is a zero vector."""
-    return np.einsum("ij,ij->i", unit_rows(left), unit_rows(right)).clip(-1, 1)
+    return np.vecdot(unit_rows(left), unit_rows(right)).clip(-1, 1)
+
+
+class _Mapped(NamedTuple):
+    """Corrected vectors m = v + low @ up, held through their short projections so that m is never formed."""
+
+    plain: np.ndarray
+    low: np.ndarray
+    plain_back: np.ndarray
+    back: np.ndarray
+
+    def dot(self, other: "_Mapped") -> np.ndarray:
+        correction = np.vecdot(self.plain_back, other.low) + np.vecdot(self.low, other.back)
+        return np.vecdot(self.plain, other.plain) + correction
+
+    def inverse_length(self) -> np.ndarray:
+        squared = self.dot(self)
+        return np.where(squared > 0, squared, np.inf) ** -0.5
 
 
 @storable
@@ -89,20 +107,25 @@ class PairSimilarity:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The similarity of each row's two halves."""
-        return cosines(*(side + side @ self.down @ self.up for side in np.hsplit(x, 2)))
+        left, right = map(self._map, np.hsplit(x, 2))
+        return (left.dot(right) * left.inverse_length() * right.inverse_length()).clip(-1, 1)
 
     def gradient(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The gradient of the summed squared error, for `down` transposed and for `up`."""
-        sides = np.hsplit(x, 2)
-        mapped = [side + side @ self.down @ self.up for side in sides]
-        units = [unit_rows(side) for side in mapped]
-        cosine, total = np.einsum("ij,ij->i", *units)[:, None], 0.0
-        for side, vectors, own, other in zip(sides, mapped, units, units[::-1]):
-            length = np.einsum("ij,ij->i", vectors, own)[:, None]
-            pull = (other - cosine * own) * (2 * (cosine - y[:, None]) / np.where(length > 0, length, np.inf))
-            total = total + np.stack([(pull @ self.up.T).T @ side, (side @ self.down).T @ pull])
+        left, right = map(self._map, np.hsplit(x, 2))
+        both_lengths = left.inverse_length() * right.inverse_length()
+        cosine, total = left.dot(right) * both_lengths, 0.0
+        towards = (2 * (cosine - y) * both_lengths)[:, None]
+        for own, other in ((left, right), (right, left)):
+            shrink = (2 * (cosine - y) * cosine * own.inverse_length() ** 2)[:, None]
+            for_down, for_up = towards * other.back - shrink * own.back, towards * other.low - shrink * own.low
+            total += np.stack([for_down.T @ own.plain, for_up.T @ own.plain + for_up.T @ own.low @ self.up])
         return total
 
+    def _map(self, vectors: np.ndarray) -> _Mapped:
+        low, plain_back = vectors @ self.down, vectors @ self.up.T
+        return _Mapped(vectors, low, plain_back, plain_back + low @ (self.up @ self.up.T))
+
 
 def tune_similarity(pairs: TrainingSet, epochs: int, rank: int = 16, rate: float = 0.02) -> list[PairSimilarity]:
     """Lower the mean squared difference between cosine and label. Returns the model after each epoch's scan."""

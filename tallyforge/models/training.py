@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyforge.models.blocks import Block, Blocks
+from tallyforge.models.blocks import BLOCK_ROWS, Block, Blocks
 from tallyforge.models.moments import Moments, grouped_moments
 from tallyforge.operators.batches import to_numpy
 from tallyforge.operators.sampling import fixed_sample
@@ -37,9 +37,9 @@ class TrainingSet:
         self._summaries: dict[str, object] = {}
         self._locks = {name: threading.Lock() for name in ("features", "classes", "labels", "sample")}
 
-    def blocks(self, effort: float = 1) -> Blocks:
+    def blocks(self, effort: float = 1, rows: int = BLOCK_ROWS) -> Blocks:
         """The rows as cached blocks, for use in a `with` statement."""
-        return Blocks.pack(self.rows, "id", self.size * self.width, effort)
+        return Blocks.pack(self.rows, "id", self.size * self.width, effort, rows)
 
     def feature_moments(self, held_out: int = NO_FOLD) -> Moments | None:
         """The moments of the features outside one fold."""

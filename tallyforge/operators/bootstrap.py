@@ -4,6 +4,7 @@ In a Poisson bootstrap each row enters a resample a Poisson(1) number of times.
 between tasks, and the copies of a value can be drawn together, since their total is Poisson(copies).
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,11 +13,15 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import leading, literal, names
 from tallyforge.functions.numeric import is_finite
-from tallyforge.operators.batches import to_arrow, to_numpy
+from tallyforge.operators.batches import to_numpy
 from tallyforge.operators.relational import lookup
 from tallyforge.runtime import heavy_groups, materialize_with_total, sql
 
-VALUES_PER_SHARD = 2048
+VALUES_PER_SHARD = 8192
+VALUES_PER_STRIP = 128
+
+# How many of 65,536 even steps Poisson(1) spends at 0, 1, 2... Looking up a step is much faster than a general draw.
+_UNIT_POISSON_STEPS = np.diff(np.round(np.cumsum([0] + [65536 / math.e / math.factorial(k) for k in range(12)])))
 
 
 def mean_intervals(
@@ -41,9 +46,11 @@ def mean_intervals(
         shard = shard.sort_by("x")
         x, copies = to_numpy(shard["x"]), to_numpy(shard["copies"])
         random = np.random.default_rng(shard["stream"][0].as_py() % (1 << 64))
-        draws = random.poisson(copies, (resamples, len(x))).astype(float)
-        sums = {"sums": to_arrow((draws @ x)[None]), "sizes": to_arrow(draws.sum(axis=1)[None])}
-        return pa.table({"grp": shard["grp"][:1], "n": [copies.sum()], "total": [copies @ x], **sums})
+        strips = np.array_split(np.arange(len(x)), len(x) // VALUES_PER_STRIP + 1)
+        amounts = np.array([x, np.ones(len(x))])
+        sums, sizes = sum(amounts[:, strip] @ _poisson(random, copies[strip], resamples) for strip in strips)
+        totals = {"grp": shard["grp"][:1], "n": [copies.sum()], "total": [copies @ x]}
+        return pa.table(totals | {"sums": [sums], "sizes": [sizes]})
 
     group_type = counted.schema["grp"].dataType.simpleString()
     partial_sums = heavy_groups(sharded, ["grp", "stream"], distinct // VALUES_PER_SHARD).applyInArrow(
@@ -63,3 +70,11 @@ def mean_intervals(
         """,
         partial_sums=partial_sums,
     )
+
+
+def _poisson(random: np.random.Generator, copies: np.ndarray, resamples: int) -> np.ndarray:
+    """How often each value enters each resample."""
+    unit_quantiles = np.arange(len(_UNIT_POISSON_STEPS), dtype=np.uint8).repeat(_UNIT_POISSON_STEPS.astype(int))
+    draws = unit_quantiles.take(random.integers(65536, size=(len(copies), resamples))).astype(float)
+    draws[copies > 1] = random.poisson(copies[copies > 1, None], ((copies > 1).sum(), resamples))
+    return draws

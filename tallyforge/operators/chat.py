@@ -75,24 +75,28 @@ def tokenise_chats(turns: DataFrame, vocabulary: Vocabulary, max_tokens: int = 5
 
     complete = turns.where("turn IS NOT NULL AND role IS NOT NULL AND text IS NOT NULL")
     inputs = [f"concat(role, {literal('\n')})", "text"]
-    encoded = materialize(apply_model(complete, load, inputs, "head array<int>, body array<int>", batch_rows=2048))
+    encoded = materialize(
+        apply_model(complete, load, inputs, "head array<int>, body array<int>", batch_rows=2048).selectExpr(
+            "* EXCEPT (head, body)",
+            "size(head) AS role_tokens",
+            "size(head) + size(body) + 1 AS turn_tokens",
+            f"slice(concat(head, body, array({vocabulary.end_id})), 1, {max_tokens}) AS ids",
+        )
+    )
     # A turn has at least two tokens, so later turns cannot reach the input. They still count in the totals.
     opening = top_per_group(encoded, ["conv_id"], "turn, role, text", (max_tokens + 1) // 2)
     return sql(
         f"""
         WITH totals AS (
-            SELECT conv_id, int(sum(size(head) + size(body) + 1)) AS n_tokens,
-                   count_if(role = 'assistant') AS n_replies
+            SELECT conv_id, int(sum(turn_tokens)) AS n_tokens, count_if(role = 'assistant') AS n_replies
             FROM encoded GROUP BY conv_id
         ), placed AS (
-            SELECT conv_id, place, role, concat(head, body, array({vocabulary.end_id})) AS ids,
-                   sum(size(head) + size(body) + 1) OVER (PARTITION BY conv_id ORDER BY place) AS turn_end,
-                   size(body) + 1 AS text_tokens
+            SELECT *, sum(turn_tokens) OVER (PARTITION BY conv_id ORDER BY place) - turn_tokens AS turn_start
             FROM opening
         ), joined AS (
             SELECT conv_id, slice(flatten({ordered_list("ids", "place")}), 1, {max_tokens}) AS input_ids,
-                   sort_array(collect_list(if(role = 'assistant', turn_end - text_tokens, NULL))) AS reply_starts
-            FROM placed WHERE turn_end - size(ids) < {max_tokens} GROUP BY conv_id
+                   sort_array(collect_list(if(role = 'assistant', turn_start + role_tokens, NULL))) AS reply_starts
+            FROM placed WHERE turn_start < {max_tokens} GROUP BY conv_id
         )
         SELECT conv_id, n_tokens, input_ids,
                transform(input_ids, (id, i) -> if(i < boundary, {IGNORED}, id)) AS labels,

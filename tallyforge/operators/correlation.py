@@ -17,56 +17,49 @@ def pearson(x: str, y: str) -> str:
     return f"if({varies}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"
 
 
-def correlations(df: DataFrame, key: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and pair of columns that share a row: `col_a`, `col_b`, `n`, `pearson` and `spearman`.
+def correlation_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per pair of columns of a table with a unique `key`: `col_a`, `col_b`, `n`, `pearson` and `spearman`.
 
     Only rows where both values are finite count, and ranks are taken anew within those rows, with ties
     sharing their mean rank. Still each column is sorted only once: its distinct values carry one count per
     partner column, and the running totals of those counts are its ranks against every partner.
-
-    `key` tells the rows of a group apart, and the `by` columns must not be null.
     """
     columns = sorted(columns)
     values = [f"double({quote(column)})" for column in columns]
     partners = [f"with_{i}" for i in range(len(columns))]
     cells = df.selectExpr(
-        *map(quote, by),
         f"{quote(key)} AS _row",
         f"{array(map(is_finite, values))} AS present",
         f"posexplode({array(map(finite, values))}) AS (column_no, value)",
     ).where("value IS NOT NULL")
     counts = ", ".join(f"count_if(present[{i}]) AS {partner}" for i, partner in enumerate(partners))
-    counted = sql(f"SELECT {leading(by)} column_no, value, {counts} FROM cells GROUP BY ALL", cells=cells)
+    counted = sql(f"SELECT column_no, value, {counts} FROM cells GROUP BY ALL", cells=cells)
     # Both sides of the join below are plain shuffles, so adaptive execution splits a much repeated value.
-    return sql(
+    found = sql(
         f"""
         WITH ranks AS (
-            SELECT {leading(by)} column_no, value,
+            SELECT column_no, value,
                    {array(f"{partner}_before + ({partner} + 1) / 2" for partner in partners)} AS rank_with
             FROM totals
         ), ranked_rows AS (
-            SELECT {leading(by)} collect_list(struct(column_no, value, rank_with)) AS row_cells
-            FROM cells JOIN ranks USING ({leading(by)} column_no, value)
-            GROUP BY {leading(by)} _row
+            SELECT collect_list(struct(column_no, value, rank_with)) AS row_cells
+            FROM (SELECT * FROM cells JOIN ranks USING (column_no, value) DISTRIBUTE BY _row)
+            GROUP BY _row
         ), column_pairs AS (
-            SELECT {leading(by)} a.column_no AS i, b.column_no AS j, a.value AS x, b.value AS y,
+            SELECT a.column_no AS i, b.column_no AS j, a.value AS x, b.value AS y,
                    a.rank_with[b.column_no] AS x_rank, b.rank_with[a.column_no] AS y_rank
             FROM ranked_rows LATERAL VIEW explode(row_cells) AS a LATERAL VIEW explode(row_cells) AS b
             WHERE a.column_no < b.column_no
         )
-        SELECT {leading(by)} {literal(columns)}[i] AS col_a, {literal(columns)}[j] AS col_b, count(*) AS n,
+        SELECT {literal(columns)}[i] AS col_a, {literal(columns)}[j] AS col_b, count(*) AS n,
                {pearson("x", "y")} AS pearson, {pearson("x_rank", "y_rank")} AS spearman
-        FROM column_pairs GROUP BY {leading(by)} i, j
+        FROM column_pairs GROUP BY i, j
         """,
         cells=cells,
-        totals=running_totals(counted, [*by, "column_no"], ["value"], partners),
+        totals=running_totals(counted, ["column_no"], ["value"], partners),
     )
-
-
-def correlation_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """`correlations` of a whole table, with a row also for each pair that never occurs together."""
-    pairs = local_table(df.sparkSession, combinations(sorted(columns), 2), "col_a string, col_b string")
-    return pairs.join(correlations(df, key, columns), ["col_a", "col_b"], "left").fillna(0, "n")
+    pairs = local_table(df.sparkSession, combinations(columns, 2), "col_a string, col_b string")
+    return pairs.join(found, ["col_a", "col_b"], "left").fillna(0, "n")
 
 
 def label_correlations(df: DataFrame, value: str, label: str, by: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order_by: Sequence[str], am
         return ", ".join(template.format(x=amount) for amount in amounts)
 
     if ranges.rdd.getNumPartitions() <= 1:
-        # Adaptive execution found that all rows fit in one range, so there are no offsets to add.
+        # Adaptive execution found the rows so few that they make one range, so there are no offsets to add.
         return sql(
             f"""
             SELECT {names(*df.columns)},

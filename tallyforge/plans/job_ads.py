@@ -187,8 +187,8 @@ def similarity_evaluation(spark: SparkSession, data_dir: str, output: str | None
 def _validation_scores(val: DataFrame, candidates: Sequence[PairSimilarity]) -> dict[int, float | None]:
     """The Spearman correlation with the label after each epoch from 1, all from one scan and one sort."""
     epochs = list(range(1, len(candidates) + 1))
-    scored = with_predictions(val, Panel(epochs, list(candidates)), "by_epoch array<double>")
-    cells = scored.selectExpr("label", "posexplode(by_epoch) AS (i, similarity)")
+    scored = with_predictions(val, Panel(epochs, list(candidates)), "by_epoch array<double>", keep=["label"])
+    cells = materialize(scored).selectExpr("label", "posexplode(by_epoch) AS (i, similarity)")
     found = {row.i + 1: row.spearman for row in label_correlations(cells, "similarity", "label", ["i"]).collect()}
     return {epoch: found.get(epoch) for epoch in epochs}
 

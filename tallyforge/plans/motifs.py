@@ -82,6 +82,17 @@ def network_scores(spark: SparkSession, data_dir: str, output: str | None = None
         return out.store("network_scores", scored.drop("pixels"))
 
 
+def score_new_molecules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the molecules of the set 'new' with the network. One without a usable string gets a null score."""
+    records = mol2.read_records(read_table(spark, data_dir, "mol2_files").where(molecules.NEW))
+    names = materialize(molecules.kept_records(records).select("mol_name").distinct())
+    strings = _strings(spark, data_dir).where(convnet.fits("smiles"))
+    wanted = spread(strings.join(names, "mol_name", "left_semi"), source=strings)
+    scored = _network(spark, data_dir).transform(wanted, "smiles", keep=["mol_name"]).drop("peaks", "pixels")
+    with Outputs(spark, output) as out:
+        return out.store("new_molecule_network_scores", names.join(scored, "mol_name", "left"))
+
+
 def train_network(
     spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 20, seed: int = 7
 ) -> DataFrame:
@@ -107,25 +118,32 @@ def train_network(
             f"by_head[coalesce(fold, {data.folds})] AS predicted",
         )
         scored = materialize(scored)
-        errors = regression_errors(scored, "score", "predicted", ["subset", "fold"])
-        overall = [f"{function}(mae) OVER (PARTITION BY subset)" for function in ("avg", "stddev_pop")]
-        out.report("network_errors", errors.selectExpr("*", f"{overall[0]} AS mean_mae", f"{overall[1]} AS std_mae"))
+        errors = regression_errors(scored, "score", "predicted", ["subset", "fold"]).selectExpr(
+            "*",
+            "avg(mae) OVER (PARTITION BY subset) AS mean_mae",
+            "stddev_pop(mae) OVER (PARTITION BY subset) AS std_mae",
+        )
+        out.report("network_errors", errors)
         return scored
 
 
-def with_tiers(scored: DataFrame, column: str = "score") -> DataFrame:
-    """Add the binding `tier`: inhibitors score below the 5th percentile, weak inhibitors below the mean."""
+def with_tiers(scored: DataFrame, column: str = "score", inclusive: bool = False) -> DataFrame:
+    """Add the binding `tier`: inhibitors score below the 5th percentile, weak inhibitors below the mean.
+
+    With `inclusive`, a score that equals a limit falls in the better tier.
+    """
     pooled = scored.selectExpr("0 AS pool", f"{column} AS value")
-    cuts, (mean,) = concurrently(
+    percentile, (mean,) = concurrently(
         scored.sparkSession,
         lambda: quantiles(pooled, "value", ["pool"], {"cut": INHIBITOR_SHARE}).first(),
         lambda: pooled.selectExpr("avg(value)").first(),
     )
-    return scored.selectExpr(
-        "*",
-        f"""CASE WHEN {below(column, literal(cuts.cut if cuts else None))} THEN {INHIBITOR}
-                 WHEN {below(column, literal(mean))} THEN {WEAK_INHIBITOR} ELSE {NON_INHIBITOR} END AS tier""",
+    strong, weak = (
+        f"NOT {below(limit, column)}" if inclusive else below(column, limit)
+        for limit in (literal(percentile.cut if percentile else None), literal(mean))
     )
+    tier = f"CASE WHEN {strong} THEN {INHIBITOR} WHEN {weak} THEN {WEAK_INHIBITOR} ELSE {NON_INHIBITOR} END"
+    return scored.selectExpr("*", f"{tier} AS tier")
 
 
 def score_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +151,11 @@ def score_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_tiers(_scored_strings(spark, data_dir)).drop("smiles")
 
 
+def predicted_tiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Sort all molecules, docked or not, into binding tiers by the score that the network predicts."""
+    return with_tiers(network_scores(spark, data_dir, output).drop("peaks"), "predicted_score", inclusive=True)
+
+
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
     network, tiered = concurrently(
         spark, lambda: _network(spark, data_dir), lambda: with_tiers(_scored_strings(spark, data_dir))
@@ -249,8 +272,10 @@ def motif_fragments(spark: SparkSession, data_dir: str, output: str | None = Non
 JOBS = (
     encode_strings,
     network_scores,
+    score_new_molecules,
     train_network,
     score_tiers,
+    predicted_tiers,
     filter_hits,
     top_filters,
     shared_filters,

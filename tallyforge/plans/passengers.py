@@ -15,7 +15,7 @@ from tallyforge.operators.relational import lookup, with_group_size
 from tallyforge.operators.sampling import holdout_label, stratified_folds
 from tallyforge.runtime import concurrently, materialize, sql
 from tallyforge.sources.outputs import Outputs
-from tallyforge.sources.tables import read_table
+from tallyforge.sources.tables import read_passenger_lists, read_table
 
 KEY = "passenger_id"
 TRAIN = "subset = 'train'"
@@ -86,7 +86,7 @@ def _grouped_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the lists, such as `passengers/train.csv` and `passengers/test.csv`, into one stored table."""
-    lists = read_table(spark, data_dir, "passengers")
+    lists = read_passenger_lists(spark, f"{data_dir}/passengers")
     labelled = with_expressions(lists, {"survived": f"if({TRAIN}, survived, NULL)"})
     with Outputs(spark, output) as out:
         return out.store("passengers.parquet", labelled, ["subset"])

@@ -187,7 +187,7 @@ def _no_predictions(spark: SparkSession) -> DataFrame:
 
 
 def kernel_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, landmarks: int = 256, seed: int = 0
+    spark: SparkSession, data_dir: str, output: str | None = None, landmarks: int = 128, seed: int = 0
 ) -> DataFrame:
     """Fit one radial-kernel support vector classifier per activity on the features, and predict test windows."""
     windows = _named_windows(spark, data_dir)

@@ -10,13 +10,8 @@ from tallyforge.functions.numeric import finite
 from tallyforge.operators.relational import concat, conform
 from tallyforge.sources import files
 
-# RFC 4180: inner quotes are doubled, backslashes and outer spaces are data, values may span lines.
-CSV_OPTIONS = {
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# RFC 4180: inner quotes are doubled, and backslashes and outer spaces are data.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -24,13 +19,19 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(path, header=True, **CSV_OPTIONS).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV with a header. Columns are found by name, extra ones are ignored, and a missing one is an error."""
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
+    """CSV with a header. Columns are found by name, extra ones are ignored, and a missing one is an error.
+
+    Without a `schema`, types are inferred at the price of one more scan. Files whose values may span lines
+    cannot be split, so turn `multi_line` off where each record is one line.
+    """
+    if schema is None:
+        return spark.read.csv(path, header=True, inferSchema=True, multiLine=multi_line, **CSV_OPTIONS)
     declared = StructType.fromDDL(schema)
     header = read_header(spark, path)
     if missing := set(declared.names) - set(header):
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    return conform(_read_typed(spark, path, header, declared), declared)
+    return conform(_read_typed(spark, path, header, declared, multi_line), declared)
 
 
 def read_csv_subsets(spark: SparkSession, folder: str, schema: str, optional: Collection[str] = ()) -> DataFrame:
@@ -48,14 +49,14 @@ def read_csv_subsets(spark: SparkSession, folder: str, schema: str, optional: Co
         if missing := expected - set(header):
             raise ValueError(f"the subsets differ in their columns: {path} lacks {sorted(missing)}")
         subset = path.rpartition("/")[2].removesuffix(".csv")
-        rows = _read_typed(spark, path, header, declared).drop("subset")
+        rows = _read_typed(spark, path, header, declared, multi_line=True).drop("subset")
         subsets.append(rows.selectExpr("*", f"{literal(subset)} AS subset"))
     return conform(concat(*subsets), declared)
 
 
 def read_positional(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headerless CSV with one record per line, so that large files split. Unreadable fields become null."""
-    return spark.read.csv(path, schema=schema, **{**CSV_OPTIONS, "multiLine": False})
+    return spark.read.csv(path, schema=schema, **CSV_OPTIONS)
 
 
 def blanks_to_null(df: DataFrame) -> DataFrame:
@@ -64,10 +65,10 @@ def blanks_to_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(*(f"{cleaners.get(kind, str)(quote(name))} AS {quote(name)}" for name, kind in df.dtypes))
 
 
-def _read_typed(spark: SparkSession, path: str, header: list[str], declared: StructType) -> DataFrame:
+def _read_typed(spark: SparkSession, path: str, header: list[str], declared: StructType, multi_line: bool) -> DataFrame:
     layout = StructType()
     for name in header:
         layout.add(name, declared[name].dataType if name in declared.names else "string")
     # Spark can compare every file's header with the layout, unless it had to make up a name for a blank one.
     has_blank_name = any(name == f"_c{position}" for position, name in enumerate(header))
-    return spark.read.csv(path, schema=layout, header=True, enforceSchema=has_blank_name, **CSV_OPTIONS)
+    return spark.read.csv(path, layout, header=True, enforceSchema=has_blank_name, multiLine=multi_line, **CSV_OPTIONS)

@@ -34,6 +34,9 @@ SCHEMAS = {
     "model_weights": "tensor string, row_no bigint, token string, weights array<double>",
 }
 
+# These hold no free text, so a large CSV file of them can be read in parallel splits.
+ONE_LINE_TABLES = ("produce_prices", "biopsies", "molecule_strings")
+
 
 def read_passenger_lists(spark: SparkSession, folder: str) -> DataFrame:
     """`train.csv`, `test.csv` and any other lists in a folder. Only the label may be absent from a list."""
@@ -61,7 +64,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
     if files.exists(spark, f"{path}.csv"):
-        return delimited.read_csv(spark, f"{path}.csv", SCHEMAS[name])
+        return delimited.read_csv(spark, f"{path}.csv", SCHEMAS[name], multi_line=name not in ONE_LINE_TABLES)
     if name in FOLDER_READERS and files.exists(spark, path):
         return FOLDER_READERS[name](spark, path)
     raise FileNotFoundError(f"{data_dir} holds no table {name}")

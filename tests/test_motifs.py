@@ -31,6 +31,19 @@ def test_network_scores(spark, tables):
     assert_rows(motifs.network_scores(spark, tables.dir), expected)
 
 
+def test_new_molecules_keep_their_row_even_without_a_score(spark, tables):
+    scores = {name: score for name, (_, score) in network_outputs(tables).items()}
+    expected = [(name, scores.get(name)) for mol_set, name in latest_records(tables) if mol_set == "new"]
+    assert_rows(motifs.score_new_molecules(spark, tables.dir), expected)
+
+
+def test_predicted_tiers(spark, tables):
+    scores = {name: score for name, (_, score) in network_outputs(tables).items()}
+    cut, mean = np.percentile(list(scores.values()), 5), np.mean(list(scores.values()))
+    expected = [(name, s, 10 if s <= cut else 5 if s <= mean else 1) for name, s in scores.items()]
+    assert_rows(motifs.predicted_tiers(spark, tables.dir), expected)
+
+
 def hits_by_hand(tables) -> list[tuple]:
     tiers = {row["mol_name"]: row["tier"] for row in tables.query(SCORE_TIERS_SQL).to_pylist()}
     activations = np.array([network_outputs(tables)[name][0] for name in tiers])
