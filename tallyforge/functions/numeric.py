@@ -27,8 +27,8 @@ def all_finite(values: Sequence[str]) -> str:
 
 def parse_decimal(text: str) -> str:
     """A finite decimal number, or null. Unlike a cast it refuses 'NaN', 'inf', '1d' and hexadecimal."""
-    pattern = literal(rf"\A{DECIMAL_PATTERN}\z")
-    return f"if({text} RLIKE {pattern}, {finite(f'try_cast({text} AS double)')}, NULL)"
+    pattern, number = literal(rf"\A{DECIMAL_PATTERN}\z"), finite(f"try_cast({text} AS double)")
+    return f"if({text} RLIKE {pattern}, {number}, NULL)"
 
 
 def parse_id(text: str) -> str:

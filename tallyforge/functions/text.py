@@ -3,11 +3,15 @@
 White space means space, tab, CR and LF throughout. Lengths and positions count code points.
 """
 
+from collections.abc import Callable
+
 from tallyforge.functions.literals import literal
 from tallyforge.functions.numeric import DECIMAL_PATTERN
 
+LINE_FEED = literal("\n")
 SPACE = r"[ \t\r\n]"
 NOT_SPACE = r"[^ \t\r\n]"
+SENTENCE_BREAK = rf"(?<=[.!?]){SPACE}+"
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 QUOTED_PATTERN = r"""(?:'[^'\\]*+'|"[^"\\]*+")"""
 
@@ -30,8 +34,7 @@ def parse_numbers(text: str, count: int) -> str:
 
 def sentences(text: str) -> str:
     """The text cut wherever white space follows '.', '!' or '?'. Null or blank text has no sentences."""
-    pieces = f"split({strip(f"coalesce({text}, '')")}, {literal(rf'(?<=[.!?]){SPACE}+')})"
-    return f"array_remove({pieces}, '')"
+    return f"array_remove(split(coalesce({strip(text)}, ''), {literal(SENTENCE_BREAK)}), '')"
 
 
 def words(text: str) -> str:
@@ -79,12 +82,12 @@ def python_string(text: str) -> str:
     escaped = text
     for plain, escape in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r"), ("\t", r"\t"), ("\0", r"\x00")):
         escaped = f"replace({escaped}, {literal(plain)}, {literal(escape)})"
-    single, double = literal("'"), literal('"')
+    single, double, escaped_single = literal("'"), literal('"'), literal("\\'")
     return f"""if(contains({text}, {single}) AND NOT contains({text}, {double}),
                   concat({double}, {escaped}, {double}),
-                  concat({single}, replace({escaped}, {single}, {literal(r"\'")}), {single}))"""
+                  concat({single}, replace({escaped}, {single}, {escaped_single}), {single}))"""
 
 
-def python_list(items: str) -> str:
-    """An array of rendered items as a Python list literal."""
-    return f"concat('[', array_join({items}, ', '), ']')"
+def python_list(items: str, render: Callable[[str], str] = python_string) -> str:
+    """An array as a Python list literal. `render` turns the expression of one item into that of its text."""
+    return f"concat('[', array_join(transform({items}, item -> {render('item')}), ', '), ']')"

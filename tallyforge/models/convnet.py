@@ -34,6 +34,12 @@ def channels(text: str, symbols: Sequence[str]) -> str:
     return pad_right(known, str(POSITIONS), -1)
 
 
+def matrix_bytes(channel_numbers: str, width: int) -> str:
+    """A Spark expression: the 0/1 input matrix, row by row at one byte per cell, as tensor libraries read it."""
+    row = f"rpad(if(channel < 0, X'', lpad(X'01', channel + 1, X'00')), {width}, X'00')"
+    return f"binary(array_join(transform({channel_numbers}, channel -> string({row})), ''))"
+
+
 @dataclass(frozen=True)
 class ConvNet:
     """Two blocks of convolution, rectifier, scaling and averaging; a maximum per filter; a dense head."""

@@ -130,12 +130,7 @@ class AdaBoost:
 def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Forest]:
     """Fit tree ensembles from one aggregation of the training rows."""
     grid = Grid.around(data.sample())
-    counts = ", ".join(
-        f"{array(f'count_if(label = {label} AND fold = {fold})' for fold in range(data.folds))} AS {name}"
-        for label, name in enumerate(LABELS)
-    )
-    binned = data.rows.selectExpr(f"{grid.bins('features')} AS bins", "label", "fold")
-    cells, size = materialize_with_total(sql(f"SELECT bins, {counts} FROM binned GROUP BY bins", binned=binned))
+    cells, size = materialize_with_total(_contingency_table(data, grid))
     values = size * (data.width + 2 * data.folds)
     if values <= MAX_BROADCAST_VALUES:
         return _fit_in_tasks(cells, grid, fits, data.seed)
@@ -150,6 +145,16 @@ def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Forest]:
         return [forest for wave in waves for forest in concurrently(data.spark, *wave)]
 
 
+def _contingency_table(data: TrainingSet, grid: Grid) -> DataFrame:
+    negatives, positives = (
+        array(f"count_if(label = {label} AND fold = {fold})" for fold in range(data.folds)) for label in (0, 1)
+    )
+    return sql(
+        f"SELECT bins, {negatives} AS negatives, {positives} AS positives FROM binned GROUP BY bins",
+        binned=data.rows.selectExpr(f"{grid.bins('features')} AS bins", "label", "fold"),
+    )
+
+
 class _BroadcastCells:
     """The contingency table inside a task, with the same two methods as partitioned `Blocks`."""
 

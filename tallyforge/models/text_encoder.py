@@ -27,7 +27,7 @@ NEGLIGIBLE = 1e-12
 
 def encoder_input(text: str) -> str:
     """A Spark expression for the words of a text that the encoder reads. Null text has none."""
-    return f"slice({words(f"coalesce({text}, '')")}, 1, {INPUT_WORDS})"
+    return f"slice(coalesce({words(text)}, array()), 1, {INPUT_WORDS})"
 
 
 @dataclass(frozen=True)

@@ -40,10 +40,9 @@ class Grid:
 
     def bins(self, features: str) -> str:
         """A Spark expression for the bin of each element of an array column."""
-        return array(
-            f"{first} + {bin_number(f'{features}[{i}]', self.values[self.feature == i][:-1])}"
-            for i, first in enumerate(self.first_bin)
-        )
+        edges = (values[:-1] for values in np.split(self.values, self.first_bin[1:]))
+        numbers = (bin_number(f"{features}[{i}]", own) for i, own in enumerate(edges))
+        return array(f"{first} + {number}" for first, number in zip(self.first_bin, numbers))
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,12 @@
 
 import hashlib
 import json
+from collections.abc import Sequence
+from itertools import batched
 from statistics import median_high
+from typing import NamedTuple
 
-from tallyforge.models.networks import NetworkLearner, loss_curves, train_networks
+from tallyforge.models.networks import EpochLoss, Network, NetworkLearner, loss_curves, train_networks
 from tallyforge.models.stages import Panel, from_state, to_state
 from tallyforge.models.training import NO_FOLD, Fit, TrainingSet
 from tallyforge.runtime import local_table
@@ -16,25 +19,39 @@ FIT_SCHEMA = """
     losses array<struct<epoch: int, train_loss: double, val_loss: double>>"""
 
 
-def fit_validated_networks(data: TrainingSet, learner: NetworkLearner, out: Outputs, name: str) -> Panel:
+class KeptFit(NamedTuple):
+    """A network as it was after its best epoch."""
+
+    epoch: int
+    network: Network
+
+
+def fit_validated_networks(
+    data: TrainingSet, learner: NetworkLearner, out: Outputs, name: str, fits_at_once: int = 6
+) -> Panel:
     """A network per held-out fold, followed by one fitted on all rows.
 
     A fold's network is that of its best validation epoch. The last has no rows to validate on, so it stops at
     the median of the folds' best epochs. Each fit is saved with its losses per epoch under a fingerprint of the
-    rows and settings, and fits that are already there are not trained again.
+    rows and settings, and fits that are already there are not trained again. Training more `fits_at_once` needs
+    fewer scans; training fewer loses less when the job is stopped.
     """
     folder = f"{name}/{data.fingerprint()}-{hashlib.sha256(repr(learner).encode()).hexdigest()[:8]}"
     saved = files.read_complete(data.spark, f"{out.path(folder)}/*", FIT_SCHEMA).collect()
-    networks = {fit.held_out: from_state(json.loads(fit.network)) for fit in saved}
-    best_epochs = {fit.held_out: fit.best_epoch for fit in saved}
+    kept = {fit.held_out: KeptFit(fit.best_epoch, from_state(json.loads(fit.network))) for fit in saved}
     wanted = [*range(data.folds), NO_FOLD]
-    if missing := [held_out for held_out in wanted if held_out not in networks]:
-        histories = dict(zip(missing, train_networks(data, [Fit(learner, held_out) for held_out in missing])))
+    for wave in batched([held_out for held_out in wanted if held_out not in kept], fits_at_once):
+        histories = dict(zip(wave, train_networks(data, [Fit(learner, held_out) for held_out in wave])))
         for held_out, curve in loss_curves(data.rows, histories).items():
-            validated = [(point.held_out, point.epoch) for point in curve[1:] if point.held_out is not None]
-            best = min(validated)[1] if validated else median_high(best_epochs.values() or [0])
-            best_epochs[held_out], networks[held_out] = best, histories[held_out][best]
-            row = (held_out, best, json.dumps(to_state(networks[held_out])), list(map(tuple, curve)))
+            epoch = best_epoch(curve) or median_high([fit.epoch for fit in kept.values()] or [0])
+            kept[held_out] = KeptFit(epoch, histories[held_out][epoch])
+            row = (held_out, epoch, json.dumps(to_state(kept[held_out].network)), list(map(tuple, curve)))
             fit_name = "all_rows" if held_out == NO_FOLD else f"fold_{held_out}"
             out.write(f"{folder}/{fit_name}", local_table(data.spark, [row], FIT_SCHEMA))
-    return Panel(wanted, [networks[held_out] for held_out in wanted])
+    return Panel(wanted, [kept[held_out].network for held_out in wanted])
+
+
+def best_epoch(curve: Sequence[EpochLoss]) -> int | None:
+    """The trained epoch with the lowest held-out loss, the earliest on a tie; None if nothing was held out."""
+    validated = [(point.held_out, point.epoch) for point in curve if point.epoch and point.held_out is not None]
+    return min(validated)[1] if validated else None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.arrays import ordered_list, pad_left
 from tallyforge.functions.literals import literal
+from tallyforge.functions.text import LINE_FEED
 from tallyforge.operators.inference import apply_model
 from tallyforge.operators.ordering import with_batches
 from tallyforge.operators.relational import top_per_group
@@ -27,7 +28,7 @@ def turn(role: str, content: str) -> str:
 
 def render(turns: str) -> str:
     """A Spark expression for an array of turns as one prompt."""
-    rendered = f"concat({literal(TURN_START)}, t.role, {literal('\n')}, t.content, {literal(TURN_END)})"
+    rendered = f"concat({literal(TURN_START)}, t.role, {LINE_FEED}, t.content, {literal(TURN_END)})"
     return f"array_join(transform({turns}, t -> {rendered}), '')"
 
 
@@ -74,7 +75,7 @@ def tokenise_chats(turns: DataFrame, vocabulary: Vocabulary, max_tokens: int = 5
         return lambda *columns: list(map(encode, columns))
 
     complete = turns.where("turn IS NOT NULL AND role IS NOT NULL AND text IS NOT NULL")
-    inputs = [f"concat(role, {literal('\n')})", "text"]
+    inputs = [f"concat(role, {LINE_FEED})", "text"]
     encoded = materialize(
         apply_model(complete, load, inputs, "head array<int>, body array<int>", batch_rows=2048).selectExpr(
             "* EXCEPT (head, body)",

@@ -122,9 +122,10 @@ def widen(df: DataFrame, keys: Sequence[str], position: str, columns: Sequence[s
     """
     place = quote(position)
     slots = min((df.selectExpr(f"max({place})").first()[0] or 0) + 1, width)
+    suffixes = ["", *(f"_{slot}" for slot in range(1, slots))]
     cells = ", ".join(
-        f"max(if({place} % {width} = {i}, {quote(column)}, NULL)) AS {quote(f'{column}_{i}' if i else column)}"
-        for i in range(slots)
+        f"max(if({place} % {width} = {slot}, {quote(column)}, NULL)) AS {quote(column + suffix)}"
+        for slot, suffix in enumerate(suffixes)
         for column in columns
     )
     first_position = f"{place} - {place} % {width} AS first_position"

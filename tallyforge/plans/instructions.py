@@ -1,6 +1,7 @@
 """Instruction data for a model that names the entities a question is about, and the evaluation of its replies."""
 
 from collections.abc import Callable, Sequence
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -70,22 +71,27 @@ def records(spark: SparkSession, data_dir: str, output: str | None = None, seed:
     return built
 
 
+def _attribute_text(attribute: str) -> str:
+    layout = "{'attribute_type': %s, 'attribute_value': %s, 'start_position': %d, 'end_position': %d}"
+    tag, value = python_string(f"{attribute}.attribute_type"), python_string(f"{attribute}.attribute_value")
+    return f"format_string({literal(layout)}, {tag}, {value}, {attribute}.start_position, {attribute}.end_position)"
+
+
 def with_turns(built: DataFrame, entities: Sequence[str], opening: Sequence[str] = OPENING_TURNS) -> DataFrame:
     """Add each record's `labels`, its `answer`, and the `turns` of its chat, which for evaluation stop early."""
-    fixed = [
-        chat.turn(("user", "assistant")[i % 2], literal(content.format(entities="\n".join(entities))))
-        for i, content in enumerate(opening)
-    ]
-    layout = "{'attribute_type': %s, 'attribute_value': %s, 'start_position': %d, 'end_position': %d}"
-    texts = f"{python_string('a.attribute_type')}, {python_string('a.attribute_value')}"
-    attribute = f"format_string({literal(layout)}, {texts}, a.start_position, a.end_position)"
-    attributes = f"coalesce({python_list(f'transform(attributes, a -> {attribute})')}, '')"
-    closing = [("assistant", attributes), ("user", literal(ASK_FOR_ENTITIES)), ("assistant", "answer")]
-    asked, answered = array([*fixed, chat.turn("user", "question")]), array(chat.turn(*each) for each in closing)
+    contents = [*(literal(content.format(entities="\n".join(entities))) for content in opening), "question"]
+    asked = array(map(chat.turn, cycle(["user", "assistant"]), contents))
+    answered = array(
+        [
+            chat.turn("assistant", f"coalesce({python_list('attributes', _attribute_text)}, '')"),
+            chat.turn("user", literal(ASK_FOR_ENTITIES)),
+            chat.turn("assistant", "answer"),
+        ]
+    )
     return built.selectExpr(
         "*",
         "array_compact(array(entity_type, entity_type2)) AS labels",
-        f"{python_list(f'transform(labels, name -> {python_string("name")})')} AS answer",
+        f"{python_list('labels')} AS answer",
         f"if({TRAIN}, concat({asked}, {answered}), {asked}) AS turns",
     )
 

@@ -51,8 +51,10 @@ MASSES = {
     "I": 126.904473,
 }
 
+# The ridge model reads these descriptors and the element counts, each also squared.
 RIDGE_DESCRIPTORS = ("tpsa", "mol_w", "num_heteroatoms", "num_rings", "first_charge", "heavy_share")
 UNCOUNTED_ELEMENTS = ("H", "I", "Br")
+# The penalties that cross-validation chooses from.
 ALPHAS = (1e-8, 1e-7, 1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1, 1.0, 5.0, 10.0, 20.0)
 FOLDS, TEST_SHARE = 5, Fraction(1, 5)
 INFLUENTIAL = 1.0

@@ -60,12 +60,9 @@ def encode_strings(spark: SparkSession, data_dir: str, output: str | None = None
         strings=spread(_strings(spark, data_dir)),
     )
     kept, width = encoded.where("status = 'kept'"), len(symbols)
-    # A matrix is stored row by row with one byte per cell, which is how tensor libraries read it fastest.
-    matrix_rows = f"transform(channels, c -> rpad(if(c < 0, X'', lpad(X'01', c + 1, X'00')), {width}, X'00'))"
-    matrix = f"binary(array_join(cast({matrix_rows} AS array<string>), '')) AS matrix"
     with Outputs(spark, output) as out:
-        shape = f"array({convnet.POSITIONS}, {width}) AS shape"
-        out.write("molecule_matrices", kept.selectExpr("mol_name", shape, matrix))
+        shape, matrix = literal([convnet.POSITIONS, width]), convnet.matrix_bytes("channels", width)
+        out.write("molecule_matrices", kept.selectExpr("mol_name", f"{shape} AS shape", f"{matrix} AS matrix"))
         out.report("rejected_strings", encoded.where("status != 'kept'").select("mol_name", "n_chars", "status"))
         out.report("longest_string", kept.selectExpr("max(n_chars) AS n_chars"))
     return encoded

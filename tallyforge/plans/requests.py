@@ -35,6 +35,7 @@ class Field(NamedTuple):
         return is_in(self.key.lower(), self.allowed) if self.allowed else f"{self.key.lower()} IS NOT NULL"
 
 
+# The input rules of the service, in the order in which errors are listed.
 FIELDS = (
     Field("Pclass", "double", CLASSES),
     Field("Sex", "string", SEXES),

@@ -26,6 +26,7 @@ WINDOW = ("study_id", "subset", "line_no")
 TRAIN, TEST = "subset = 'train'", "subset = 'test'"
 N_FEATURES = 24
 N_STEPS = 32
+# The file kinds of the six raw signals, in channel order.
 CHANNELS = ("body_acc_x", "body_acc_y", "body_acc_z", "body_gyro_x", "body_gyro_y", "body_gyro_z")
 ID = parse_id(strip("line_text"))
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import literal
 from tallyforge.functions.numeric import parse_decimal, parse_id
-from tallyforge.functions.text import fields, strip
+from tallyforge.functions.text import LINE_FEED, fields, strip
 from tallyforge.runtime import spread, sql
 
 SECTION_MARK = "\n@<TRIPOS>"
+NON_BLANK_LINE = r"\n[ \t\r]*+([^\n]+)"
 
 # Which record survives when a file repeats a name, given the number of `copies` and whether it `is_last`.
 REPEAT_POLICIES = {
@@ -36,16 +37,15 @@ def read_records(files: DataFrame, source: DataFrame | None = None) -> DataFrame
     `defect` says why a record is broken, and is null for a sound one. If `files` is the result of a join,
     `source` is the scan behind it.
     """
-    text = f"concat({literal('\n')}, replace(mol2_text, ',', ''))"
+    text = f"concat({LINE_FEED}, replace(mol2_text, ',', ''))"
     pieces = files.selectExpr(
         "file_id", "mol_set", f"posexplode(split({text}, {literal(SECTION_MARK + 'MOLECULE')})) AS (piece, record)"
     )
-    declared = fields(f"split_part(record, {literal('\n')}, 3)")
     return sql(
         f"""
         WITH parsed AS (
-            SELECT file_id, mol_set, piece - 1 AS record_no, {declared} AS declared,
-                   {strip(f"split_part(record, {literal('\n')}, 2)")} AS mol_name,
+            SELECT file_id, mol_set, piece - 1 AS record_no, {fields(_line("record", 3))} AS declared,
+                   {_line("record", 2)} AS mol_name,
                    {_section_lines("ATOM")} AS atom_lines, {_section_lines("BOND")} AS bond_lines
             FROM (SELECT *, split(record, {literal(SECTION_MARK)}) AS sections FROM pieces)
         )
@@ -92,8 +92,12 @@ def mark_repeats(records: DataFrame, policy: str = "toggle") -> DataFrame:
     )
 
 
+def _line(text: str, number: int) -> str:
+    """A line of the text, counted from 1 and trimmed."""
+    return strip(f"split_part(substring_index({text}, {LINE_FEED}, {number}), {LINE_FEED}, {number})")
+
+
 def _section_lines(title: str) -> str:
     """The non-blank lines of the sections with that title."""
-    titled = f"filter(sections, section -> {strip(f'substring_index(section, {literal("\n")}, 1)')} = '{title}')"
-    line = literal(r"\n[ \t\r]*+([^\n]+)")
-    return f"flatten(transform({titled}, section -> regexp_extract_all(section, {line}, 1)))"
+    titled = f"filter(sections, section -> {_line('section', 1)} = '{title}')"
+    return f"flatten(transform({titled}, section -> regexp_extract_all(section, {literal(NON_BLANK_LINE)}, 1)))"

@@ -23,6 +23,7 @@ HOT_VALUES = {
     "embeddings": {"embedding": [0.125] * 64},
 }
 
+# Request bodies made up for the tests, most of them broken on purpose.
 RECORD = '"Pclass": 1, "Sex": "female", "Age": 30, "SibSp": 0, "Parch": 2.0, "Ticket": "GROUP 1", "Fare": 1e1'
 BODIES = [
     f'{{{RECORD}, "Embarked": "C"}}',
@@ -50,6 +51,7 @@ BODIES = [
     " ",
 ]
 
+# Readings and model replies made up for the tests, many of them broken on purpose.
 FILTER = "{'type': 'filter', 'parameters': {'name': %r, 'operator': 'equals', 'value': %s}}"
 LITERALS = [
     " {'entityType': 'Memo', 'statements': [%s, %s]}\n" % (FILTER % ("a.b", "-1.5"), FILTER % ("a.b", "true")),
@@ -151,6 +153,7 @@ EXTRA_ROWS = {
         (99, "train", "y", 1, "1"),
     ]
     + [(1, "test", f"body_{sensor}_{axis}", 900, "0.1 " * 32) for sensor in ("acc", "gyro") for axis in "xyz"],
+    # Chat turns made up for the tests.
     "conversations": [(900, 0, "user", "assistant\n<|endoftext|>"), (900, 1, "assistant", ""), (901, 0, "user", "Hi")]
     + [(902, turn // 2, "assistant" if turn in (5, 290) else "", "") for turn in range(300)]
     + [(903, 0, "assistant", "Yes")] * 3,
