@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyforge.operators.batches import to_numpy
 from tallyforge.runtime import materialize
@@ -27,7 +28,7 @@ MIN_PARTITION_WORK = 1 << 21
 MAX_PARTITION_VALUES = 1 << 24
 UPDATES_PER_CHECKPOINT = 16
 
-PARTIAL_SCHEMA = "part bigint, payload binary"
+PARTIAL_SCHEMA = StructType().add("part", "long").add("payload", "binary")
 
 
 def add(left, right):

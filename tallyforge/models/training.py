@@ -11,7 +11,6 @@ from tallyforge.models.blocks import BLOCK_ROWS, Block, Blocks
 from tallyforge.models.moments import Moments, grouped_moments
 from tallyforge.operators.batches import to_numpy
 from tallyforge.operators.sampling import fixed_sample
-from tallyforge.runtime import materialize_with_total
 
 NO_FOLD = -1
 SAMPLE_ROWS = 2048
@@ -27,15 +26,21 @@ class Fit(NamedTuple):
 class TrainingSet:
     """Rows with a unique `id`, `width` finite `features`, a `label` and a `fold` from 0.
 
-    The summaries that trainers need are computed when first asked for, and then shared.
+    The summaries that trainers need are computed when first asked for, and then shared. Each takes a scan, so
+    the rows should come straight from a stored table or a checkpoint.
     """
 
     def __init__(self, rows: DataFrame, width: int, folds: int = 1, seed: int = 0):
         fold = "fold" if folds > 1 else "0 AS fold"
-        self.rows, self.size = materialize_with_total(rows.selectExpr("id", "features", "label", fold))
+        self.rows = rows.selectExpr("id", "features", "label", fold)
         self.spark, self.width, self.folds, self.seed = rows.sparkSession, width, folds, seed
         self._summaries: dict[str, object] = {}
-        self._locks = {name: threading.Lock() for name in ("features", "classes", "labels", "sample")}
+        self._locks = {name: threading.Lock() for name in ("size", "features", "classes", "labels", "sample")}
+
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return self._once("size", self.rows.count)
 
     def blocks(self, effort: float = 1, rows: int = BLOCK_ROWS) -> Blocks:
         """The rows as cached blocks, for use in a `with` statement."""

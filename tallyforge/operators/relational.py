@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from tallyforge.functions.literals import literal, names, quote
 from tallyforge.runtime import materialize_with_total, sql
@@ -24,7 +24,7 @@ class LookupTable:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        row_bytes = f"octet_length(string(struct(*))) + {ROW_OVERHEAD_BYTES}"
+        row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
         self.rows, self.bytes = materialize_with_total(table, row_bytes)
 
     def attach_to(self, df: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
@@ -130,3 +130,10 @@ def widen(df: DataFrame, keys: Sequence[str], position: str, columns: Sequence[s
     )
     first_position = f"{place} - {place} % {width} AS first_position"
     return sql(f"SELECT {names(*keys)}, {first_position}, {cells} FROM df GROUP BY ALL", df=df)
+
+
+def _field_bytes(field: StructField) -> str:
+    """An expression for about how much room a column takes in one row."""
+    if isinstance(field.dataType, NumericType):
+        return "8"
+    return f"8 + coalesce(octet_length(string({quote(field.name)})), 0)"

@@ -66,7 +66,7 @@ def _as_vectors(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
 
 
 def _split_samples(spark: SparkSession, data_dir: str, test_share: Fraction) -> DataFrame:
-    return holdout_split(materialize(_samples(spark, data_dir)), KEY, {"test": test_share})
+    return holdout_split(_samples(spark, data_dir), KEY, {"test": test_share})
 
 
 def ingest_matrix(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
@@ -238,7 +238,7 @@ def neighbour_vote(spark: SparkSession, data_dir: str, output: str | None = None
 
 def descend_logistic(spark: SparkSession, data_dir: str, epochs: int = 100, rate: float = 0.1) -> DataFrame:
     """Fit a logistic model of radius and texture by gradient descent, with its loss and accuracy per epoch."""
-    samples = materialize(_samples(spark, data_dir, ("radius", "texture")))
+    samples = _samples(spark, data_dir, ("radius", "texture"))
     rows = holdout_split(samples, KEY, {"test": FIFTH}).selectExpr("*", f"{KEY} AS id", f"int({TEST}) AS fold")
     history = logistic_descent(TrainingSet(rows, width=2, folds=2), (0, 0), rate, epochs)
     trace = [(epoch, *weights, *scores) for epoch, (weights, *scores) in enumerate(history)]

@@ -222,11 +222,12 @@ def score_new_molecules(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Score the molecules of the set 'new' with the ridge model saved at `model`, by default one trained now."""
-    molecules = materialize(_describe(spark, data_dir))
+    molecules = _describe(spark, data_dir)
     with Outputs(spark, output) as out:
-        if model is None and not _fit_ridge(molecules, out).isEmpty():
-            model = out.path(RIDGE_MODEL)
-        out.wait()
+        if model is None:
+            molecules = materialize(molecules)
+            model = None if _fit_ridge(molecules, out).isEmpty() else out.path(RIDGE_MODEL)
+            out.wait()
         new = molecules.where(NEW).selectExpr("*", "double(NULL) AS predicted_score")
         scored = LinearRegressionStage.load(model).transform(new) if model else new
         return out.store("new_molecule_scores", scored.select("mol_name", "predicted_score"))

@@ -11,19 +11,24 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The ids that a stream has seen are kept on disk and not on the executors' heaps.
+    # Recording the Python call site of every column expression costs a dozen JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# On a cluster, the ids that a stream has seen are kept on disk and not on the executors' heaps.
+CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression costs a dozen JVM calls each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tallyforge").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        for key, value in CLUSTER_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark

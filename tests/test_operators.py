@@ -45,6 +45,13 @@ def test_running_totals_spread_one_group_over_many_tasks(spark):
     assert largest_share(totals.where("amount_before >= 0")) < 0.6
 
 
+def test_operators_leave_a_callers_cache_in_place(spark):
+    cached = spark.range(10).cache()
+    ordering.head_and_tail(cached, {"id": True}, 1)
+    assert cached.storageLevel.useMemory
+    cached.unpersist()
+
+
 def test_positions_run_through_all_partitions(spark):
     assert_rows(ordering.with_position(spark.range(1000), "id DESC"), [(i, 999 - i) for i in range(1000)])
 
