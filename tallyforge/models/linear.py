@@ -4,7 +4,7 @@ They are fitted by Newton's method. A step is one scan that sums the loss, gradi
 unfinished fit, and about ten steps suffice, however many folds and settings are being tried.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,6 +16,9 @@ from tallyforge.models.blocks import Block
 from tallyforge.models.stages import sigmoid, storable
 from tallyforge.models.training import Fit, TrainingSet
 
+# The hinge's corner shrinks by this factor whenever a fit has nearly settled.
+SHARPENING = 2
+
 
 @storable
 @dataclass(frozen=True)
@@ -73,8 +76,8 @@ class MarginLearner:
     """Minimises `c` times the summed loss plus a penalty on the weights; the intercept is free.
 
     `loss` is 'logistic' or 'hinge'. `penalty` is 'l2' (half the squared norm), 'l1' or 'none'. The hinge's
-    corner is smoothed, ever less as the fit goes on, down to a width of `corner`. Rows labelled `positive`
-    are set against all others.
+    corner is smoothed, ever less, until that adds at most the share `smoothing` to the objective. Rows labelled
+    `positive` are set against all others.
     """
 
     loss: str = "logistic"
@@ -82,7 +85,7 @@ class MarginLearner:
     penalty: str = "l2"
     kernel: RadialKernel | None = None
     positive: int = 1
-    corner: float = 1 / 8
+    smoothing: float = 0.05
     max_steps: int = 100
     tolerance: float = 1e-5
 
@@ -92,25 +95,47 @@ def fit_margin_models(data: TrainingSet, fits: Sequence[Fit]) -> list[LinearMode
     kernels = {(learner.kernel, held_out) for learner, held_out in fits}
     bases = {(kernel, held_out): _radial_basis(data, kernel, held_out) for kernel, held_out in kernels}
     searches = [_Newton(learner, fold, bases[learner.kernel, fold], data.width) for learner, fold in fits]
-    with data.blocks(effort=sum(len(search.weights) for search in searches) / data.width) as blocks:
-        while unfinished := [search for search in searches if not search.finished]:
+    # Fits that read the same rows through the same basis are put side by side, so a scan prepares those once.
+    in_scan_order = sorted(searches, key=lambda search: (search.held_out, repr(search.learner.kernel)))
+    with data.blocks(effort=sum(len(search.trial) for search in searches) / data.width) as blocks:
+        while unfinished := [search for search in in_scan_order if not search.finished]:
             sums = blocks.reduce(partial(_newton_sums, [search.probe() for search in unfinished]))
             if sums is None:
                 break
-            for search, (loss, gradient, hessian) in zip(unfinished, sums):
-                search.advance(loss, gradient, hessian)
-    return [LinearModel(search.weights[1:], search.weights[0], search.basis) for search in searches]
+            for search, own in zip(unfinished, sums):
+                search.advance(*own)
+    return [search.model() for search in searches]
+
+
+class _Terms(NamedTuple):
+    """A loss at each signed margin, its two derivatives, and how much of it is due to smoothing."""
+
+    loss: np.ndarray
+    slope: np.ndarray
+    curvature: np.ndarray
+    excess: np.ndarray | float = 0.0
+
+
+def _logistic_terms(margin: np.ndarray) -> _Terms:
+    miss = sigmoid(-margin)
+    return _Terms(np.logaddexp(0, -margin), -miss, miss * (1 - miss))
+
+
+def _hinge_terms(corner: float, margin: np.ndarray) -> _Terms:
+    """A hyperbola that approaches the hinge as `corner` shrinks."""
+    short = 1 - margin
+    root = np.sqrt(short * short + corner * corner)
+    return _Terms((short + root) / 2, -(1 + short / root) / 2, (corner / root) ** 2 / root / 2, (root - abs(short)) / 2)
 
 
 class _Probe(NamedTuple):
-    """Where a scan evaluates one fit. Both losses are width * softplus((offset - margin) / width)."""
+    """What a scan needs in order to evaluate one fit."""
 
     weights: np.ndarray
     basis: RadialBasis | None
     held_out: int
     positive: int
-    offset: float
-    width: float
+    terms: Callable[[np.ndarray], _Terms]
 
 
 def _newton_sums(probes: Sequence[_Probe], block: Block) -> list:
@@ -122,52 +147,73 @@ def _newton_sums(probes: Sequence[_Probe], block: Block) -> list:
             design = np.c_[np.ones(len(x)), probe.basis.expand(x) if probe.basis else x]
             design_of = (id(probe.basis), probe.held_out)
         sign = np.where(block["label"][seen] == probe.positive, 1.0, -1.0)
-        shortfall = (probe.offset - sign * (design @ probe.weights)) / probe.width
-        pull = sigmoid(shortfall)
-        bent = design * np.sqrt(pull * (1 - pull) / probe.width)[:, None]
-        sums.append((probe.width * np.logaddexp(0, shortfall).sum(), -(sign * pull) @ design, bent.T @ bent))
+        terms = probe.terms(sign * (design @ probe.weights))
+        bent = design * np.sqrt(terms.curvature)[:, None]
+        sums.append((terms.loss.sum(), (sign * terms.slope) @ design, bent.T @ bent, np.sum(terms.excess)))
     return sums
 
 
+class _Point(NamedTuple):
+    """Weights, intercept first, with the objective and its gradient there."""
+
+    weights: np.ndarray
+    objective: float = np.inf
+    gradient: np.ndarray | None = None
+
+
 class _Newton:
-    """The state of one damped Newton search. The intercept comes first among the weights."""
+    """One damped Newton search: the `best` point so far, and the `trial` weights for the next scan."""
 
     def __init__(self, learner: MarginLearner, held_out: int, basis: RadialBasis | None, features: int):
         self.learner, self.held_out, self.basis = learner, held_out, basis
         norm = basis.expand(basis.landmarks) if basis else np.eye(features)
         self.l2 = np.pad(norm, (1, 0)) * (learner.penalty == "l2") / learner.c
         self.l1 = np.r_[0.0, np.ones(len(norm))] * (learner.penalty == "l1") / learner.c
-        self.weights = self.trial = np.zeros(len(norm) + 1)
-        self.width, self.final_width = 1.0, learner.corner if learner.loss == "hinge" else 1.0
-        self.objective, self.steps, self.finished = np.inf, 0, False
+        self.trial = np.zeros(len(norm) + 1)
+        self.best = _Point(self.trial)
+        self.corner = 1.0 if learner.loss == "hinge" else 0.0
+        self.steps, self.finished = 0, False
 
     def probe(self) -> _Probe:
-        offset = float(self.learner.loss == "hinge")
-        return _Probe(self.trial, self.basis, self.held_out, self.learner.positive, offset, self.width)
+        terms = partial(_hinge_terms, self.corner) if self.learner.loss == "hinge" else _logistic_terms
+        return _Probe(self.trial, self.basis, self.held_out, self.learner.positive, terms)
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def model(self) -> LinearModel:
+        return LinearModel(self.best.weights[1:], self.best.weights[0], self.basis)
+
+    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray, excess: float) -> None:
+        """Take in the sums at the trial weights, and choose the next ones."""
         self.steps += 1
         self.finished = self.steps > self.learner.max_steps
-        objective = loss + self._penalty(self.trial)
-        if objective > self.objective:
-            self.trial = self.weights + (self.trial - self.weights) / 3
+        smooth_gradient = gradient + self.l2 @ self.trial
+        here = _Point(self.trial, loss + self._penalty(self.trial), smooth_gradient + self.l1 * np.sign(self.trial))
+        if here.objective > self.best.objective:
+            self.trial = _retreat(self.best, here)
             return
-        self.weights, self.objective = self.trial, objective
         curvature = hessian + self.l2
-        curvature = curvature + np.diag(1e-10 * curvature.diagonal() + 1e-12)
-        pull = curvature @ self.weights - gradient - self.l2 @ self.weights
-        self.trial = _minimise_quadratic(curvature, pull, self.l1, self.weights)
-        step = self.trial - self.weights
-        gain = objective - (loss + gradient @ step + step @ hessian @ step / 2 + self._penalty(self.trial))
-        if self.width > self.final_width:
-            self.width = max(self.width / 2, self.final_width) if gain < 0.05 * objective else self.width
-        elif self.steps > 1 and gain <= self.learner.tolerance * objective + 1e-9:
+        curvature += np.diag(1e-10 * curvature.diagonal() + 1e-12)
+        self.best = here
+        self.trial = _minimise_quadratic(curvature, curvature @ here.weights - smooth_gradient, self.l1, here.weights)
+        step = self.trial - here.weights
+        gain = here.objective - (loss + gradient @ step + step @ hessian @ step / 2 + self._penalty(self.trial))
+        if excess > self.learner.smoothing * here.objective:
+            self.corner /= SHARPENING if gain < 0.05 * here.objective else 1
+        elif self.steps > 1 and gain <= self.learner.tolerance * here.objective:
             self.finished = True
+        self.finished |= here.objective < 1e-9
 
     def _penalty(self, weights: np.ndarray) -> float:
         return weights @ self.l2 @ weights / 2 + self.l1 @ np.abs(weights)
 
 
+def _retreat(start: _Point, end: _Point) -> np.ndarray:
+    """After a step that went too far: the weights at which the tangents at its two ends cross."""
+    step = end.weights - start.weights
+    falling, rising = start.gradient @ step, end.gradient @ step
+    share = (rising - end.objective + start.objective) / max(rising - falling, 1e-300)
+    return start.weights + np.clip(share, 1e-6, 0.5) * step
+
+
 def _minimise_quadratic(curvature: np.ndarray, pull: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Minimise w'Cw / 2 - pull . w + l1 . |w| by feature-sign search (Lee, Battle, Raina and Ng, 2006)."""
     weights, signs = start, np.sign(start) * (l1 > 0)

@@ -253,7 +253,7 @@ def linear_svm(spark: SparkSession, data_dir: str, penalty: float = 1e-4) -> Dat
     """Fit a linear support vector classifier: minimise mean hinge loss plus `penalty` times the squared norm."""
     samples = _split_samples(spark, data_dir, FIFTH)
     data = TrainingSet(samples.where(TRAIN).withColumnRenamed(KEY, "id"), len(FEATURES))
-    learner = MarginLearner("hinge", c=1 / (2 * penalty * max(data.size, 1)), corner=2**-9, tolerance=1e-4)
+    learner = MarginLearner("hinge", c=1 / (2 * penalty * max(data.size, 1)), smoothing=0.005, tolerance=1e-4)
     (model,) = fit_margin_models(data, [Fit(learner)])
 
     def objective(fitted: LinearModel) -> str:
