@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.arrays import ordered_list, pad_right
-from tallyforge.functions.literals import quote
+from tallyforge.functions.literals import literal, quote
 from tallyforge.operators.batches import to_lists, to_numpy, with_batch_columns
 from tallyforge.operators.relational import LookupTable, concat, top_per_group
 from tallyforge.operators.sampling import fixed_sample
@@ -32,6 +32,7 @@ MAX_SAMPLE_VALUES = 1 << 25
 CALIBRATION_QUERIES = 400
 # Squared distances that agree to this many decimals tie, and the lower id comes first.
 TIE_DECIMALS = 9
+TIE_SLACK = 2 * 10.0**-TIE_DECIMALS
 
 MATCH_SCHEMA = "id bigint, neighbour_id bigint, neighbour_label int, squared double, rounded double, reach double"
 
@@ -141,14 +142,15 @@ class _Index:
 
     def search(self, queries: DataFrame, reach: float) -> DataFrame:
         """The best matches of each query in its own cell and those within `reach` times its squared bound."""
-        at_home = materialize(self._at_home(queries.selectExpr(*self.columns, "0D AS reach")))
+        unbounded = queries.selectExpr(*self.columns, "0D AS reach", "double('inf') AS bound")
+        at_home = materialize(self._at_home(unbounded))
         first = self._best(self._match(at_home))
         if not self.cells.depth:
             return first
         first = materialize(first)
         bounded = sql(
             f"""
-            SELECT id, vector, team, cell AS home, coalesce(squared + 2e-{TIE_DECIMALS}, double('inf')) AS bound
+            SELECT id, vector, team, cell AS home, coalesce(squared + {literal(TIE_SLACK)}, bound) AS bound
             FROM at_home LEFT JOIN (SELECT id, squared FROM found WHERE place = {self.k}) USING (id)
             """,
             at_home=at_home,
@@ -174,7 +176,7 @@ class _Index:
         routed = with_batch_columns(
             bounded, visits, [self.coordinates, "bound"], "cell array<int>, reach array<double>", batch_rows=256
         )
-        requests = routed.selectExpr("id", "vector", "team", "home", "inline(arrays_zip(cell, reach))")
+        requests = routed.selectExpr("id", "vector", "team", "home", "bound", "inline(arrays_zip(cell, reach))")
         return requests.where("cell != home").drop("home")
 
     def _match(self, requests: DataFrame) -> DataFrame:
@@ -191,7 +193,7 @@ class _Index:
         layout = LookupTable(tiling, ["width", "cell"])
         tiles = sql(
             """
-            SELECT id, vector, team, label, reach, asks, width, cell,
+            SELECT id, vector, team, label, reach, bound, asks, width, cell,
                    if(asks, pmod(xxhash64(id), down) * across + copy, copy * across + pmod(xxhash64(id), across))
                        AS tile
             FROM tiled LATERAL VIEW explode(sequence(0L, if(asks, across, down) - 1)) AS copy
@@ -206,18 +208,28 @@ class _Index:
         return top_per_group(matches, ["id"], "rounded, neighbour_id", self.k)
 
 
+def _shortlist(asking: pa.Table, offered: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (query, row) pairs that may be among a query's `k` best, by a matrix product with room for its error."""
+    points = to_numpy(offered["vector"])
+    q, p = to_numpy(asking["vector"]) - points[0], points - points[0]
+    q_norms, p_norms = np.vecdot(q, q), np.vecdot(p, p)
+    slack = TIE_SLACK + 1e-12 * (q_norms + p_norms.max())
+    # Squared distances less the query's own squared norm; NaN, which passes no comparison, bars a pair.
+    rough = q @ (-2 * p.T)
+    rough += p_norms
+    rough[to_numpy(asking["team"])[:, None] == to_numpy(offered["team"])] = np.nan
+    close = rough <= (to_numpy(asking["bound"]) - q_norms + slack)[:, None]
+    if (crowded := close.sum(axis=1) > k).any():
+        kth_best = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
+        close[crowded] = rough[crowded] <= (kth_best + slack[crowded])[:, None]
+    return np.nonzero(close)
+
+
 def _match_tile(tile: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` best rows in a tile. A matrix product shortlists them; differences then measure them."""
+    """Each query's `k` best rows in a tile, as far as they are within its bound, with exact distances."""
     asking, offered = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
     queries, points = to_numpy(asking["vector"]), to_numpy(offered["vector"])
-    q, p = queries - points[0], points - points[0]
-    q_norms, p_norms = (q * q).sum(axis=1), (p * p).sum(axis=1)
-    rough = p_norms - 2 * q @ p.T
-    allowed = to_numpy(asking["team"])[:, None] != to_numpy(offered["team"])
-    rough[~allowed] = np.inf
-    last, slack = min(k, len(points)) - 1, 2 * 10.0**-TIE_DECIMALS + 1e-12 * (q_norms + p_norms.max())
-    cutoff = np.partition(rough, last, axis=1)[:, last] + slack
-    row, column = np.nonzero(allowed & (rough <= cutoff[:, None]))
+    row, column = _shortlist(asking, offered, k)
     squared = ((queries[row] - points[column]) ** 2).sum(axis=1)
     rounded = squared.round(TIE_DECIMALS)
     order = np.lexsort((to_numpy(offered["id"])[column], rounded, row))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.operators.chat import Vocabulary, pad_batches, tokenise_chats
+from tallyforge.operators.chat import END_OF_TEXT, Vocabulary, pad_batches, tokenise_chats
 from tallyforge.plans import instructions
 from tallyforge.runtime import spread
 from tallyforge.sources.outputs import Outputs
@@ -13,26 +13,41 @@ def _conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "conversations"))
 
 
-def token_masks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def token_masks(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tokenizer: str | None = None,
+    end_id: int = END_OF_TEXT,
+) -> DataFrame:
     """Tokenise chats, and mask the labels so that only the closing assistant exchange is trained on."""
-    examples = tokenise_chats(_conversations(spark, data_dir), Vocabulary.byte_level())
+    examples = tokenise_chats(_conversations(spark, data_dir), Vocabulary.load(tokenizer, end_id))
     with Outputs(spark, output) as out:
         return out.store("chat_tokens", examples, maxRecordsPerFile=instructions.ROWS_PER_SHARD)
 
 
-def padded_batches(spark: SparkSession, data_dir: str, batch_size: int = 4) -> DataFrame:
+def padded_batches(
+    spark: SparkSession, data_dir: str, batch_size: int = 4, tokenizer: str | None = None, end_id: int = END_OF_TEXT
+) -> DataFrame:
     """Collate tokenised chats into batches padded on the left, with attention masks and loss labels."""
-    vocabulary = Vocabulary.byte_level()
-    return pad_batches(tokenise_chats(_conversations(spark, data_dir), vocabulary), batch_size, vocabulary.end_id)
-
-
-def corpus_token_masks(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:
+    examples = tokenise_chats(_conversations(spark, data_dir), Vocabulary.load(tokenizer, end_id))
+    return pad_batches(examples, batch_size, pad_id=end_id)
+
+
+def corpus_token_masks(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tokenizer: str | None = None,
+    end_id: int = END_OF_TEXT,
+    seed: int = 0,
+) -> DataFrame:
     """Tokenise the training chats of the instruction corpus, so that attributes and answer are trained on."""
     with Outputs(spark, output) as out:
         train = instructions.build_chats(spark, data_dir, out, seed).where(instructions.TRAIN)
         turns = spread(train).selectExpr("question_id AS conv_id", "posexplode(turns) AS (turn, said)")
         turns = turns.selectExpr("conv_id", "turn", "said.role", "said.content AS text")
-        examples = tokenise_chats(turns, Vocabulary.byte_level())
+        examples = tokenise_chats(turns, Vocabulary.load(tokenizer, end_id))
         return out.store("corpus_tokens", examples, maxRecordsPerFile=instructions.ROWS_PER_SHARD)
 
 

@@ -97,9 +97,7 @@ def train_network(
 
     A training molecule is predicted by the head that never saw its fold, a test molecule by one fitted on all.
     """
-    network, scored = concurrently(
-        spark, lambda: _network(spark, data_dir), lambda: _scored_strings(spark, data_dir)
-    )
+    network, scored = _network(spark, data_dir), _scored_strings(spark, data_dir)
     split = holdout_with_folds(scored, "mol_name", molecules.TEST_SHARE, molecules.FOLDS, seed)
     rows = materialize(network.transform(spread(split), "smiles", keep=["mol_name", "score", "fold"]))
     examples = rows.selectExpr("mol_name AS id", "peaks AS features", "score AS label", "fold")
@@ -124,8 +122,8 @@ def train_network(
         return scored
 
 
-def with_tiers(scored: DataFrame, column: str = "score", inclusive: bool = False) -> DataFrame:
-    """Add the binding `tier`: inhibitors score below the 5th percentile, weak inhibitors below the mean.
+def binding_tier(scored: DataFrame, column: str = "score", inclusive: bool = False) -> str:
+    """An expression for each row's tier: inhibitors score below the 5th percentile, weak ones below the mean.
 
     With `inclusive`, a score that equals a limit falls in the better tier.
     """
@@ -139,26 +137,29 @@ def with_tiers(scored: DataFrame, column: str = "score", inclusive: bool = False
         f"NOT {below(limit, column)}" if inclusive else below(column, limit)
         for limit in (literal(percentile.cut if percentile else None), literal(mean))
     )
-    tier = f"CASE WHEN {strong} THEN {INHIBITOR} WHEN {weak} THEN {WEAK_INHIBITOR} ELSE {NON_INHIBITOR} END"
-    return scored.selectExpr("*", f"{tier} AS tier")
+    return f"CASE WHEN {strong} THEN {INHIBITOR} WHEN {weak} THEN {WEAK_INHIBITOR} ELSE {NON_INHIBITOR} END"
 
 
 def score_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the docked molecules into inhibitors, weak inhibitors and non-inhibitors."""
-    return with_tiers(_scored_strings(spark, data_dir)).drop("smiles")
+    scored = _scored_strings(spark, data_dir)
+    return scored.selectExpr("mol_name", "score", f"{binding_tier(scored)} AS tier")
 
 
 def predicted_tiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort all molecules, docked or not, into binding tiers by the score that the network predicts."""
-    return with_tiers(network_scores(spark, data_dir, output).drop("peaks"), "predicted_score", inclusive=True)
+    scored = network_scores(spark, data_dir, output).drop("peaks")
+    return scored.selectExpr("*", f"{binding_tier(scored, 'predicted_score', inclusive=True)} AS tier")
 
 
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    network, tiered = concurrently(
-        spark, lambda: _network(spark, data_dir), lambda: with_tiers(_scored_strings(spark, data_dir))
+    network, scored = _network(spark, data_dir), _scored_strings(spark, data_dir)
+    activations, tier = concurrently(
+        spark,
+        lambda: materialize(network.transform(spread(scored), "smiles", keep=["mol_name", "score"])),
+        lambda: binding_tier(scored),
     )
-    activations = materialize(network.transform(spread(tiered), "smiles", keep=["mol_name", "tier"]))
-    responses = activations.selectExpr("mol_name", "tier", "pixels", "posexplode(peaks) AS (filter_no, peak)")
+    responses = activations.selectExpr("*", f"{tier} AS tier", "posexplode(peaks) AS (filter_no, peak)")
     usual = sql("SELECT filter_no, avg(peak) AS mean, stddev_pop(peak) AS std FROM r GROUP BY ALL", r=responses)
     standardised = lookup(responses, usual, ["filter_no"], spread_by=["mol_name"]).selectExpr(
         "mol_name",
@@ -237,13 +238,13 @@ def motif_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def motif_fragments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From molecules, scores and the network to the fragments that drive each binding tier."""
     records = mol2.read_records(read_table(spark, data_dir, "mol2_files").where(molecules.LIBRARY))
-    structures = molecules.latest_molecules(molecules.kept_records(records, f"{mol2.BONDS} AS all_bonds"))
+    structures = molecules.latest_molecules(molecules.kept_records(records, "bond_lines"))
     hits = _hits(spark, data_dir)
     top = materialize(rank_filters(hits))
     fragments = sql(
         f"""
         WITH located AS (
-            SELECT mol_name, span_no, tier, lo, hi, all_bonds,
+            SELECT mol_name, span_no, tier, lo, hi, {mol2.BONDS} AS all_bonds,
                    substr(left(smiles, hi + 1), greatest(lo, 0) + 1) AS fragment,
                    regexp_count(left(smiles, lo), '{HEAVY_ATOM}') AS first_atom,
                    regexp_count(left(smiles, hi + 1), '{HEAVY_ATOM}') AS end_atom

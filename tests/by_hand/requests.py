@@ -1,6 +1,7 @@
 """Scoring requests, unpacked with Python's own JSON parser."""
 
 import json
+from collections import Counter
 
 from tests.support import Tables
 
@@ -52,3 +53,15 @@ def errors(record: tuple) -> list[str]:
 
 def verdicts(tables: Tables) -> list[tuple]:
     return [(*record[:2], not errors(record), errors(record)) for record in request_records(tables)]
+
+
+def model_features(tables: Tables) -> list[tuple]:
+    valid = [record for record in request_records(tables) if not errors(record)]
+    listed = Counter(row["ticket"] for row in tables.rows("passengers"))
+    together, expected = Counter((record[0], record[8]) for record in valid), []
+    for request_id, number, _, pclass, sex, age, sibsp, parch, ticket, fare, port in valid:
+        shared, family = listed[ticket] + together[request_id, ticket], sibsp + parch
+        features = [sex == "male", age, shared > 1, fare / shared, *(pclass == level for level in (3, 2, 1))]
+        features += [*(port == level for level in "CQS"), family == 0, family == 1, family in (2, 3), family >= 4]
+        expected.append((request_id, number, shared, list(map(float, features))))
+    return expected

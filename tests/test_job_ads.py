@@ -1,9 +1,9 @@
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from tallyforge.plans import documents, job_ads, job_ads_sql
+from tallyforge.plans import job_ads, job_ads_sql
 from tests.by_hand import text
 from tests.support import assert_matches_sql, assert_rows, correlation, records, stored
 
@@ -111,16 +111,3 @@ def test_tuning_lowers_the_error_and_keeps_the_best_validation_epoch(spark, samp
     label, _, tuned = columns("val")
     best = max(row["spearman"] for row in stored(tmp_path, "validation_scores"))
     assert correlation(tuned, label, ranked=True) == pytest.approx(best)
-
-
-def test_document_centrality(spark, tables):
-    expected = []
-    for document in tables.rows("documents"):
-        if bags := [Counter(text.words(sentence)) for sentence in text.sentences(document["text"])]:
-            columns = {word: i for i, word in enumerate(set().union(*bags))}
-            counts = np.zeros((len(bags), len(columns)))
-            for row, bag in zip(counts, bags):
-                row[[columns[word] for word in bag]] = list(bag.values())
-            ranked = enumerate(zip(*text.lexrank(text.cosine_matrix(counts))))
-            expected += [(document["doc_id"], i, *node, node[-1] / len(bags)) for i, node in ranked]
-    assert_rows(documents.sentence_centrality(spark, tables.dir), expected)

@@ -74,6 +74,16 @@ def test_moments_merge_across_partitions_and_groups_without_losing_digits(spark)
     assert merged.variance == pytest.approx(X.var(axis=0))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_updated_blocks_survive_the_loss_of_everything_cached(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
+    with training_set(spark).blocks() as packed:
+        for step in range(1, 4):
+            packed.update(lambda block: {"features": block["features"] + 1})
+            assert packed.reduce(lambda block: block["features"].sum()) == (X + step).sum()
+            spark.catalog.clearCache()
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_distributed_epochs_equal_adam_on_one_machine(spark):
     learner = NetworkLearner((4,), "squared", epochs=3, rate=0.01, biased=False, start_range=1.0)

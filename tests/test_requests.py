@@ -1,5 +1,3 @@
-from collections import Counter
-
 import pytest
 
 from tallyforge.plans import requests
@@ -7,26 +5,14 @@ from tests.by_hand import requests as by_hand
 from tests.support import assert_rows
 
 
-def features_by_hand(tables) -> list[tuple]:
-    valid = [record for record in by_hand.request_records(tables) if not by_hand.errors(record)]
-    listed = Counter(row["ticket"] for row in tables.rows("passengers"))
-    together, expected = Counter((record[0], record[8]) for record in valid), []
-    for request_id, number, _, pclass, sex, age, sibsp, parch, ticket, fare, port in valid:
-        shared, family = listed[ticket] + together[request_id, ticket], sibsp + parch
-        features = [sex == "male", age, shared > 1, fare / shared, *(pclass == level for level in (3, 2, 1))]
-        features += [*(port == level for level in "CQS"), family == 0, family == 1, family in (2, 3), family >= 4]
-        expected.append((request_id, number, shared, list(map(float, features))))
-    return expected
-
-
 def test_records(spark, tables):
     assert_rows(requests.records(spark, tables.dir), by_hand.request_records(tables), tolerance=0)
 
 
 def test_features(spark, tables):
-    assert_rows(requests.features(spark, tables.dir), features_by_hand(tables))
+    assert_rows(requests.features(spark, tables.dir), by_hand.model_features(tables))
 
 
 @pytest.mark.usefixtures("cluster_like")
 def test_features_when_spread_out(spark, awkward):
-    assert_rows(requests.features(spark, awkward.dir), features_by_hand(awkward))
+    assert_rows(requests.features(spark, awkward.dir), by_hand.model_features(awkward))

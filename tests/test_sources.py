@@ -7,6 +7,7 @@ from tallyforge import cli
 from tallyforge.plans import biopsies, passengers
 from tallyforge.runtime import local_table, shared_folder
 from tallyforge.sources import docking, text_files
+from tallyforge.sources.delimited import read_csv
 from tallyforge.sources.merged_table import MergedTable
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
@@ -37,6 +38,11 @@ def test_lists_are_united_by_column_name(spark, tmp_path):
         passengers.ingest_lists(spark, str(tmp_path))
 
 
+def test_types_are_inferred_without_a_schema(spark, tmp_path):
+    (tmp_path / "list.csv").write_bytes(TRAIN_CSV.encode("utf-8-sig"))
+    assert read_csv(spark, str(tmp_path / "list.csv")).select("passenger_id", "fare").first() == (1, 7.5)
+
+
 def test_a_headerless_matrix_is_read_by_position(spark, tmp_path):
     nine = ",1" * 9
     (tmp_path / "matrix.csv").write_text(f"1,M,2{nine}\n2,m,2{nine}\n3,,2{nine}\n4,B,oops{nine}\n5,B{nine}\n")

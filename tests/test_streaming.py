@@ -13,9 +13,8 @@ from tallyforge.plans.requests import prepare_service
 from tallyforge.plans.survival import ENSEMBLE
 from tallyforge.streaming import docking, requests
 from tallyforge.streaming.inbox import Inbox
-from tests.by_hand.requests import verdicts
+from tests.by_hand.requests import model_features, verdicts
 from tests.support import assert_matches_sql, assert_rows, stored
-from tests.test_requests import features_by_hand
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ def test_scoring_stream_equals_scoring_all_at_once(spark, tables, tmp_path):
     table = tables.arrow("score_requests")
     replay(table, tmp_path / "in", lambda inbox: requests.start_scoring(spark, inbox, model_dir, output), True)
 
-    valid = features_by_hand(tables)
+    valid = model_features(tables)
     x = np.array([features for *_, features in valid])
     probabilities = ModelStage.load(f"{model_dir}/{ENSEMBLE}").model.predict(x).mean(axis=1)
     expected = [(*r[:2], [], p, "survived" if p > 0.5 else "not survived") for r, p in zip(valid, probabilities)]
