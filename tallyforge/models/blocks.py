@@ -48,7 +48,7 @@ class Blocks:
     """A table packed into dense matrices and cached on the executors, for algorithms that scan it many times.
 
     Rows are placed and ordered by their key, so results do not depend on how the input was stored. The cache
-    keeps its lineage, so a lost executor only costs a recomputation. Leaving the `with` block frees it.
+    is backed by a checkpoint, from which a lost executor's share is read again. Leaving the `with` block frees it.
     """
 
     def __init__(self, packed: DataFrame, partitions: int, cached: bool = True):
@@ -68,7 +68,8 @@ class Blocks:
         busy = min(math.ceil(values * effort / MIN_PARTITION_WORK), cores)
         partitions = max(busy, math.ceil(values / MAX_PARTITION_VALUES), 2)
         ordered = df.repartition(partitions, key).sortWithinPartitions(key).drop(key)
-        return cls(ordered.mapInArrow(lambda batches: _pack(_as_blocks(batches, rows)), "block binary"), partitions)
+        packed = ordered.mapInArrow(lambda batches: _pack(_as_blocks(batches, rows)), "block binary")
+        return cls(materialize(packed), partitions)
 
     def __enter__(self) -> Self:
         return self

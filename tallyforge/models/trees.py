@@ -115,20 +115,24 @@ class Sapling:
         gain = _purity(left, rules.criterion) + _purity(right, rules.criterion) - _purity(total, rules.criterion)
         gain[~_candidates(np.minimum(left[ROWS], right[ROWS]), grid, rules, random)] = -np.inf
         chosen = np.flatnonzero(gain.max(axis=1) > 1e-12 * total[WEIGHT, :, 0])
-        cut, size = gain[chosen].argmax(axis=1), len(self.tree.left)
-
-        self.sums[:, self.first_open :] = total[:, :, 0]
+        cut = gain[chosen].argmax(axis=1)
         children = np.stack([left[:, chosen, cut], right[:, chosen, cut]], axis=2).reshape(3, -1)
-        self.sums = np.hstack([self.sums, children])
-        new = np.arange(size, size + 2 * len(chosen))
-        feature = np.concatenate([self.tree.feature, np.zeros_like(new)])
-        threshold = np.concatenate([self.tree.threshold, np.full(len(new), np.inf)])
-        pointer = np.concatenate([self.tree.left, new])
-        parents = self.first_open + chosen
-        feature[parents], threshold[parents], pointer[parents] = grid.feature[cut], cut, new[::2]
-        value = self.sums[TARGET] / np.maximum(self.sums[WEIGHT], 1e-12)
-        self.tree = Tree(self.tree.depth + bool(len(new)), feature, threshold, pointer, value)
+        self.sums = np.hstack([self.sums[:, : self.first_open], total[:, :, 0], children])
+        self._branch(self.first_open + chosen, grid.feature[cut], cut)
+
+    def _branch(self, parents: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> None:
+        """Give each parent two new leaves, which become the open nodes."""
+        old, size = self.tree, len(self.tree.left)
+        leaves = np.arange(size, size + 2 * len(parents))
         self.first_open = size
+        self.tree = Tree(
+            depth=old.depth + bool(len(parents)),
+            feature=np.concatenate([old.feature, np.zeros_like(leaves)]),
+            threshold=np.concatenate([old.threshold, np.full(len(leaves), np.inf)]),
+            left=np.concatenate([old.left, leaves]),
+            value=self.sums[TARGET] / np.maximum(self.sums[WEIGHT], 1e-12),
+        )
+        self.tree.feature[parents], self.tree.threshold[parents], self.tree.left[parents] = features, cuts, leaves[::2]
 
 
 def grow(

@@ -24,7 +24,7 @@ def sql(query: str, **frames: DataFrame) -> DataFrame:
     bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in frames)
     escaped = query.replace("{", "{{").replace("}", "}}")
     # Spark drops its temporary views afterwards, and with them the cache of any frame that is passed directly.
-    shielded = {name: frame.select("*") if frame.is_cached else frame for name, frame in frames.items()}
+    shielded = {name: frame.where("true") if frame.is_cached else frame for name, frame in frames.items()}
     return spark.sql(f"WITH {bindings} SELECT * FROM ({escaped})", **shielded)
 
 
