@@ -26,6 +26,8 @@ FAN_IN = 64
 # the second number of values (128 MB).
 MIN_PARTITION_WORK = 1 << 21
 MAX_PARTITION_VALUES = 1 << 24
+# Handing a value from the cache to Python costs about as much as this many small models spend on it.
+TRANSFER_EFFORT = 4
 UPDATES_PER_CHECKPOINT = 16
 
 PARTIAL_SCHEMA = StructType().add("part", "long").add("payload", "binary")
@@ -65,7 +67,7 @@ class Blocks:
         relative to one small model. Together they decide how many tasks a scan is worth.
         """
         cores = df.sparkSession.sparkContext.defaultParallelism
-        busy = min(math.ceil(values * effort / MIN_PARTITION_WORK), cores)
+        busy = min(math.ceil(values * (effort + TRANSFER_EFFORT) / MIN_PARTITION_WORK), cores)
         partitions = max(busy, math.ceil(values / MAX_PARTITION_VALUES), 2)
         ordered = df.repartition(partitions, key).sortWithinPartitions(key).drop(key)
         packed = ordered.mapInArrow(lambda batches: _pack(_as_blocks(batches, rows)), "block binary")
