@@ -33,7 +33,7 @@ def with_component_count(df: DataFrame, nodes: str, sources: str, targets: str,
         ids, *ends = ((_parents(lists) << 33) + to_numpy(lists.flatten()) for lists in id_lists)
         known = np.isin(ends[0], ids) & np.isin(ends[1], ids)
         a, b = (np.searchsorted(np.sort(ids), end[known]) for end in ends)
-        is_root = _connect(np.arange(len(ids)), a, b) == np.arange(len(ids))
+        is_root = connect(np.arange(len(ids)), a, b) == np.arange(len(ids))
         return [np.bincount(_parents(id_lists[0])[is_root], minlength=len(id_lists[0]))]
 
     absent = ((nodes, -(1 << 31) - 1), (sources, -(1 << 31) - 2), (targets, -(1 << 31) - 2))
@@ -57,7 +57,7 @@ def with_overlap_centrality(df: DataFrame, sentence_words: str, keep: Sequence[s
         unit = counts / np.sqrt(np.bincount(sentence, counts * counts))[sentence]
         _, first, term = np.unique(text_of[sentence] * vocabulary + word, return_index=True, return_inverse=True)
         degree = 1 + np.bincount(sentence, unit * (np.bincount(term, unit)[term] - unit), len(sentences))
-        return _centralities(texts, degree, _connect(np.arange(len(sentences)), sentence, sentence[first][term]))
+        return _centralities(texts, degree, connect(np.arange(len(sentences)), sentence, sentence[first][term]))
 
     return with_batch_columns(df, rank, [sentence_words], CENTRALITY_SCHEMA, keep, batch_rows=256)
 
@@ -105,11 +105,7 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(norms > 0, norms, 1.0)
 
 
-def _parents(lists: pa.ListArray) -> np.ndarray:
-    return np.arange(len(lists)).repeat(to_numpy(lists.value_lengths().fill_null(0)))
-
-
-def _connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Given the lowest node of each node's component, the same after adding the edges from `a` to `b`."""
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
@@ -119,6 +115,10 @@ def _connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _parents(lists: pa.ListArray) -> np.ndarray:
+    return np.arange(len(lists)).repeat(to_numpy(lists.value_lengths().fill_null(0)))
+
+
 def _cosine_graph(units: np.ndarray, threshold: float | None) -> tuple[np.ndarray, np.ndarray]:
     n = len(units)
     degree, root, nonzero = np.zeros(n), np.arange(n), units.any(axis=1)
@@ -129,7 +129,7 @@ def _cosine_graph(units: np.ndarray, threshold: float | None) -> tuple[np.ndarra
         weights = np.maximum(weights, 0.0)
         weights[np.arange(len(strip)), strip] = 1.0
         row, column = np.nonzero(weights)
-        degree[strip], root = weights.sum(axis=1), _connect(root, strip[row], column)
+        degree[strip], root = weights.sum(axis=1), connect(root, strip[row], column)
     return degree, root
 
 
