@@ -145,14 +145,16 @@ def _repeats_among_distinct(texts: DataFrame, window: int, gram: int, crowd: int
 def _sort_by_anchor(cut: DataFrame, window: int, batch_rows: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "anchor", max(batch_rows // 4, 1)):
-            lead = batch["lead"].to_numpy()
-            least, most = repeated_leads(*flat_bytes(batch["data"]), lead, batch["anchor"].to_numpy(), window)
-            anchor_at = batch["start"].to_numpy() + lead
-            spans = {"owner": batch["owner"], "start": anchor_at - most, "stop": anchor_at - least + window}
+            start, stop, lead, anchors = (batch[name].to_numpy() for name in ("start", "stop", "lead", "anchor"))
+            data, offsets = flat_bytes(batch["data"])
+            least, most = repeated_leads(data, offsets, lead, anchors, window)
+            spans = {"owner": batch["owner"], "start": start + lead - most, "stop": start + lead - least + window}
             yield pa.record_batch(spans).filter(most >= 0)
+            is_periodic = stop - start > np.diff(offsets)
+            yield pa.record_batch(spans | {"start": start, "stop": stop}).filter(is_periodic)
 
-    dealt = cut.select("owner", "start", "lead", "anchor", "data").repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(search, "owner binary, start bigint, stop bigint")
+    dealt = cut.select("owner", "start", "stop", "lead", "anchor", "data").repartition("anchor")
+    return dealt.sortWithinPartitions("anchor").mapInArrow(search, "owner binary, start bigint, stop bigint")
 
 
 def repeated_leads(
