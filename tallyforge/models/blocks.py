@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallyforge.functions.literals import quote
 from tallyforge.operators.batches import to_numpy
 from tallyforge.runtime import materialize
 
@@ -42,61 +43,62 @@ def add(left, right):
 
 def scan(df: DataFrame, kernel: Kernel, combine: Callable = add):
     """Apply `kernel` to each block of numeric columns and combine the results. None for an empty table."""
-    tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
-    return _reduce(df.coalesce(tasks), tasks, lambda batches: map(kernel, _as_blocks(batches, BLOCK_ROWS)), combine)
+    partials = _partials(df, lambda batches: map(kernel, _as_blocks(batches, BLOCK_ROWS)), combine)
+    return _gather(partials, partials.rdd.getNumPartitions(), combine)
 
 
 class Blocks:
     """A table packed into dense matrices and cached on the executors, for algorithms that scan it many times.
 
-    Rows are placed and ordered by their key, so results do not depend on how the input was stored. The cache
-    is backed by a checkpoint, from which a lost executor's share is read again. Leaving the `with` block frees it.
+    A hash of its key, the `lot`, decides a row's block and its place there, so results depend neither on how the
+    input was stored nor on the number of cores. The cache is backed by a checkpoint, from which a lost executor's
+    share is read again. Leaving the `with` block frees it.
     """
 
-    def __init__(self, packed: DataFrame, partitions: int, cached: bool = True):
-        self._packed = packed.persist() if cached else packed
-        self._cached = cached
+    def __init__(self, packed: DataFrame, partitions: int):
+        self._packed = packed.persist()
         self._updates: list[Kernel] = []
         self.partitions = partitions
 
     @classmethod
-    def pack(cls, df: DataFrame, key: str, values: int, effort: float = 1, rows: int = BLOCK_ROWS) -> "Blocks":
-        """Pack all columns but the unique `key` into blocks of at most that many `rows`.
+    def pack(cls, df: DataFrame, key: str, size: int, width: int, effort: float = 1, rows: int = BLOCK_ROWS) -> Self:
+        """Pack the `size` rows of a table with a unique `key` into blocks of about that many `rows`.
 
-        `values` is about how many numbers the table holds, and `effort` the work that a scan spends on each,
-        relative to one small model. Together they decide how many tasks a scan is worth.
+        `width` is about how many numbers a row holds, and `effort` the work that a scan spends on each, relative to
+        one small model. Together they decide how many tasks a scan is worth.
         """
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        busy = min(math.ceil(values * (effort + TRANSFER_EFFORT) / MIN_PARTITION_WORK), cores)
-        partitions = max(busy, math.ceil(values / MAX_PARTITION_VALUES), 2)
-        ordered = df.repartition(partitions, key).sortWithinPartitions(key).drop(key)
-        packed = ordered.mapInArrow(lambda batches: _pack(_as_blocks(batches, rows)), "block binary")
-        return cls(materialize(packed), partitions)
+        cores, blocks = df.sparkSession.sparkContext.defaultParallelism, max(math.ceil(size / rows), 1)
+        busy = min(math.ceil(size * width * (effort + TRANSFER_EFFORT) / MIN_PARTITION_WORK), cores)
+        partitions = min(max(busy, math.ceil(size * width / MAX_PARTITION_VALUES), 2), blocks)
+
+        def pack_block(block: pa.Table) -> pa.Table:
+            block = block.drop_columns("block_no").sort_by("lot")
+            return pa.Table.from_batches(_pack([dict(zip(block.column_names, map(to_numpy, block.columns)))]))
+
+        dealt = df.selectExpr("*", f"xxhash64({quote(key)}) AS lot", f"int(pmod(lot, {blocks})) AS block_no").drop(key)
+        grouped = dealt.repartitionById(partitions, "block_no").groupBy("block_no")
+        return cls(materialize(grouped.applyInArrow(pack_block, "block binary")), partitions)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        if self._cached:
-            self._packed.unpersist()
+        self._packed.unpersist()
 
     def reduce(self, kernel: Kernel, combine: Callable = add):
         """One Spark job: apply `kernel` to every block and combine the results. None for an empty table."""
         read = self._reader()
-        return _reduce(self._packed, self.partitions, lambda batches: map(kernel, read(batches)), combine)
-
-    def working_copy(self) -> "Blocks":
-        """The same rows, for a caller that wants to `update` them without disturbing others."""
-        return Blocks(self._packed, self.partitions, cached=False)
+        partials = _partials(self._packed, lambda batches: map(kernel, read(batches)), combine)
+        return _gather(partials, self.partitions, combine)
 
-    def update(self, kernel: Callable[[Block], Block]) -> None:
+    def update(self, kernel: Callable[[Block], Block], fold_in: bool = False) -> None:
         """Add or replace arrays in every block. Scans replay the updates until a checkpoint folds them in."""
         self._updates.append(kernel)
-        if len(self._updates) == UPDATES_PER_CHECKPOINT:
+        if fold_in or len(self._updates) == UPDATES_PER_CHECKPOINT:
             read = self._reader()
             folded = materialize(self._packed.mapInArrow(lambda batches: _pack(read(batches)), "block binary"))
-            self.__exit__()
-            self._packed, self._cached, self._updates = folded.persist(), True, []
+            self._packed.unpersist()
+            self._packed, self._updates = folded.persist(), []
 
     def _reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Block]]:
         updates = tuple(self._updates)
@@ -123,8 +125,8 @@ def _load(payload: pa.BinaryScalar):
     return pickle.loads(payload.as_buffer())
 
 
-def _reduce(df: DataFrame, partitions: int, results: Callable[[Iterable], Iterator], combine: Callable):
-    """Combine results within each partition and then up a tree, always in partition order."""
+def _partials(df: DataFrame, results: Callable[[Iterable], Iterator], combine: Callable) -> DataFrame:
+    """The results of each partition, combined into one row."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = results(batch for batch in batches if batch.num_rows)
@@ -132,12 +134,17 @@ def _reduce(df: DataFrame, partitions: int, results: Callable[[Iterable], Iterat
             payload = pickle.dumps(reduce(combine, pending, first))
             yield pa.record_batch({"part": [TaskContext.get().partitionId()], "payload": [payload]})
 
+    return df.mapInArrow(per_partition, PARTIAL_SCHEMA)
+
+
+def _gather(partials: DataFrame, partitions: int, combine: Callable):
+    """Combine the partitions' results up a tree, always in partition order."""
+
     def per_branch(branch: pa.Table) -> pa.Table:
         branch = branch.sort_by("part")
         payload = pickle.dumps(reduce(combine, map(_load, branch["payload"])))
         return pa.table({"part": branch["branch"][:1], "payload": [payload]})
 
-    partials = df.mapInArrow(per_partition, PARTIAL_SCHEMA)
     while partitions > FAN_IN:
         branches = partials.selectExpr("*", f"part DIV {FAN_IN} AS branch").groupBy("branch")
         partials, partitions = branches.applyInArrow(per_branch, PARTIAL_SCHEMA), math.ceil(partitions / FAN_IN)

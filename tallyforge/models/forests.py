@@ -1,36 +1,41 @@
 """Tree ensembles for 0/1 labels: bagging, extremely randomised trees, gradient boosting and AdaBoost.
 
-A histogram tree cannot tell apart rows that fall in the same bins. So Spark first reduces the training set to
-a contingency table: one cell per combination of bins, with its label counts per fold. For tables of mostly
-categorical features that table stays small however many rows there are. If its measured size allows, it is
-broadcast and the fits of a search run as parallel tasks. Otherwise the cells stay partitioned, and each level
-of a tree is one scan. Both ways run the same learners.
+The training rows stay partitioned. Each level of a tree is one distributed aggregate, which all folds, trials and
+bagged trees of a search share. Bin edges are exact quantiles of the rows that a fit may see. Chance goes by the seed,
+the tree's number and the row's key, so a model does not depend on partitions, or on what is fitted beside it.
 """
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from tallyforge.functions.literals import array
+from tallyforge.functions.literals import literal
 from tallyforge.models.blocks import Block, Blocks
-from tallyforge.models.stages import from_state, sigmoid, storable, to_state
+from tallyforge.models.stages import sigmoid, storable
 from tallyforge.models.training import Fit, TrainingSet
-from tallyforge.models.trees import TARGET, WEIGHT, Grid, SplitRules, Tree, bundle_features, grow
-from tallyforge.operators.batches import to_numpy
-from tallyforge.runtime import concurrently, materialize_with_total, sql
-
-# The contingency table is broadcast only if it holds at most this many numbers (128 MB).
-MAX_BROADCAST_VALUES = 1 << 24
-TREES_PER_TASK = 13
-CONCURRENT_FITS = 8
-CELLS_PER_BLOCK = 10_000
-LABELS = ("negatives", "positives")
+from tallyforge.models.trees import (
+    TARGET,
+    WEIGHT,
+    Grid,
+    Sapling,
+    Scans,
+    SplitRules,
+    Tree,
+    combine_answers,
+    side_by_side,
+)
+from tallyforge.operators.bootstrap import unit_poisson
+from tallyforge.operators.ordering import running_totals
+from tallyforge.runtime import sql
+
+ROWS_PER_BLOCK = 4096
+
+# A forest grows this many trees at once, which bounds the sums that one scan returns.
+TREES_PER_SCAN = 20
 
 
 @storable
@@ -55,17 +60,19 @@ class Bagging:
     trees: int = 1
     resample: bool = False
 
-    def fit(self, cells: Blocks, grid: Grid, random: np.random.Generator) -> Forest:
+    def fit(self, grid: Grid | None, seed: int, add_votes: Callable[[Tree], None]) -> Scans[Forest]:
         """Grow the trees side by side."""
+        resample = self.resample
 
-        def amounts(seed: int, block: Block) -> tuple[np.ndarray, ...]:
-            counts = block["counts"]
-            if self.resample:
-                counts = np.random.default_rng([seed, *block["bins"][:1].flat]).poisson(counts).astype(float)
-            return counts.sum(axis=0), counts.sum(axis=0), counts[1]
+        def amounts(number: int, block: Block) -> tuple[np.ndarray, ...]:
+            rows = unit_poisson(block["lot"], [seed, number]) if resample else np.ones(len(block["lot"]))
+            return rows, rows, rows * block["label"]
 
-        per_tree = [partial(amounts, seed) for seed in random.integers(1 << 62, size=self.trees)]
-        return Forest([sapling.tree for sapling in grow(cells, per_tree, grid, self.rules, random)])
+        trees: list[Tree] = []
+        for numbers in batched(range(self.trees), TREES_PER_SCAN):
+            growing = [Sapling(partial(amounts, number), self.rules, [seed, number]).grow(grid) for number in numbers]
+            trees += [sapling.tree for sapling in (yield from side_by_side(growing))]
+        return Forest(trees)
 
 
 @dataclass(frozen=True)
@@ -76,20 +83,20 @@ class GradientBoosting:
     trees: int = 100
     rate: float = 0.1
 
-    def fit(self, cells: Blocks, grid: Grid, random: np.random.Generator) -> Forest:
+    def fit(self, grid: Grid | None, seed: int, add_votes: Callable[[Tree], None]) -> Scans[Forest]:
         """Grow the trees one after another, from the log odds of the labels."""
-        totals = cells.reduce(lambda block: block["counts"].sum(axis=1))
-        start = 0.0 if totals is None else float(np.log(max(totals[1], 0.5) / max(totals[0], 0.5)))
+        ((negatives, positives),) = yield [lambda block: np.bincount(block["label"], minlength=2)]
+        start = float(np.log(max(positives, 0.5) / max(negatives, 0.5)))
 
-        def amounts(counts: np.ndarray, vote: np.ndarray) -> tuple[np.ndarray, ...]:
-            rows, p = counts.sum(axis=0), sigmoid(start + vote)
-            return rows, rows * p * (1 - p), counts[1] - rows * p
+        def amounts(block: Block) -> tuple[np.ndarray, ...]:
+            p = sigmoid(start + block["vote"])
+            return np.ones(len(p)), p * (1 - p), block["label"] - p
 
         trees: list[Tree] = []
-        for _ in range(self.trees):
-            cells.update(partial(_reweigh, trees[-1] if trees else None, amounts))
-            tree = grow(cells, [_current_amounts], grid, self.rules, random)[0].tree
+        for number in range(self.trees):
+            tree = (yield from Sapling(amounts, self.rules, [seed, number]).grow(grid)).tree
             trees.append(replace(tree, value=self.rate * tree.value))
+            add_votes(trees[-1])
         return Forest(trees, start)
 
 
@@ -102,17 +109,16 @@ class AdaBoost:
     rate: float = 1.0
     variant: str = "SAMME.R"
 
-    def fit(self, cells: Blocks, grid: Grid, random: np.random.Generator) -> Forest:
+    def fit(self, grid: Grid | None, seed: int, add_votes: Callable[[Tree], None]) -> Scans[Forest]:
         """Grow the trees one after another, stopping at one that is perfect or no better than chance."""
 
-        def amounts(counts: np.ndarray, vote: np.ndarray) -> tuple[np.ndarray, ...]:
-            weights = counts * np.exp(np.clip(np.outer([0.5, -0.5], vote), -200, 200))
-            return counts.sum(axis=0), weights.sum(axis=0), weights[1]
+        def amounts(block: Block) -> tuple[np.ndarray, ...]:
+            weights = np.exp(np.clip((0.5 - block["label"]) * block["vote"], -200, 200))
+            return np.ones(len(weights)), weights, weights * block["label"]
 
         trees: list[Tree] = []
-        for _ in range(self.trees):
-            cells.update(partial(_reweigh, trees[-1] if trees else None, amounts))
-            (sapling,) = grow(cells, [_current_amounts], grid, self.rules, random)
+        for number in range(self.trees):
+            sapling = yield from Sapling(amounts, self.rules, [seed, number]).grow(grid)
             leaves = sapling.sums[:, np.isinf(sapling.tree.threshold)]
             wrong, weight = np.minimum(leaves[TARGET], leaves[WEIGHT] - leaves[TARGET]).sum(), leaves[WEIGHT].sum()
             if wrong >= weight * (0.5 - 1e-12):
@@ -122,95 +128,88 @@ class AdaBoost:
                 share = np.where(share > 0.5, 1 - wrong / weight, wrong / weight)
             share = np.clip(share, 1e-9, 1 - 1e-9)
             trees.append(replace(sapling.tree, value=self.rate * np.log(share / (1 - share))))
+            add_votes(trees[-1])
             if wrong <= 1e-12 * weight:
                 break
         return Forest(trees, 0.0)
 
 
 def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Forest]:
-    """Fit tree ensembles from one aggregation of the training rows."""
-    grid = Grid.around(data.sample())
-    cells, size = materialize_with_total(_contingency_table(data, grid))
-    values = size * (data.width + 2 * data.folds)
-    if values <= MAX_BROADCAST_VALUES:
-        return _fit_in_tasks(cells, grid, fits, data.seed)
-
-    def fit_by_scans(fit: Fit) -> Forest:
-        with blocks.working_copy() as copy:
-            copy.update(partial(bundle_features, grid))
-            return _fit_one(copy, grid, fit, [data.seed, 0])
-
-    with Blocks.pack(cells.selectExpr("*", "bins AS cell"), "cell", values, effort=8, rows=CELLS_PER_BLOCK) as blocks:
-        waves = batched((partial(fit_by_scans, fit) for fit in fits), CONCURRENT_FITS)
-        return [forest for wave in waves for forest in concurrently(data.spark, *wave)]
-
-
-def _contingency_table(data: TrainingSet, grid: Grid) -> DataFrame:
-    negatives, positives = (
-        array(f"count_if(label = {label} AND fold = {fold})" for fold in range(data.folds)) for label in (0, 1)
-    )
-    return sql(
-        f"SELECT bins, {negatives} AS negatives, {positives} AS positives FROM binned GROUP BY bins",
-        binned=data.rows.selectExpr(f"{grid.bins('features')} AS bins", "label", "fold"),
+    """Fit tree ensembles together. One that has no rows to learn from gives every row the probability 0.5."""
+    grids = quantile_grids(data, {(fit.held_out, fit.learner.rules.bins) for fit in fits})
+    new_trees: list[tuple[int, Tree]] = []
+
+    def fit_one(number: int, fit: Fit) -> Scans[Forest]:
+        binning = fit.held_out, fit.learner.rules.bins
+        if binning not in grids:
+            return Forest([], 0.0)
+        scans = fit.learner.fit(grids[binning], data.seed, lambda tree: new_trees.append((number, tree)))
+        answers = None
+        try:
+            while True:
+                answers = yield [(number, binning, question) for question in scans.send(answers)]
+        except StopIteration as end:
+            return end.value
+
+    with data.blocks(effort=4 * len(fits), rows=ROWS_PER_BLOCK) as blocks:
+        blocks.update(partial(_encode, grids), fold_in=True)
+        return _answer_all(side_by_side([fit_one(*numbered) for numbered in enumerate(fits)]), blocks, new_trees)
+
+
+def quantile_grids(data: TrainingSet, binnings: Collection[tuple[int, int]]) -> dict[tuple[int, int], Grid]:
+    """For each held-out fold and number of bins, the grid of all other rows; none if there are no such rows.
+
+    A feature with few distinct values gets a bin for each, and any other gets bins of about equal population.
+    """
+    cells = data.rows.selectExpr("fold", "posexplode(features) AS (feature, value)")
+    counted = sql(
+        f"""
+        SELECT binning[0] AS held_out, binning[1] AS bins, feature, value, sum(n) AS n, 1 AS kind
+        FROM (SELECT fold, feature, value, count(*) AS n FROM cells GROUP BY ALL)
+        LATERAL VIEW explode({literal(sorted(binnings))}) AS binning
+        WHERE fold != binning[0] GROUP BY binning, feature, value
+        """,
+        cells=cells,
     )
-
-
-class _BroadcastCells:
-    """The contingency table inside a task, with the same two methods as partitioned `Blocks`."""
-
-    def __init__(self, block: Block):
-        self.block = block
-
-    def reduce(self, kernel: Callable[[Block], object]) -> object:
-        return kernel(self.block)
-
-    def update(self, kernel: Callable[[Block], Block]) -> None:
-        self.block = self.block | kernel(self.block)
-
-
-def _fit_in_tasks(cells: DataFrame, grid: Grid, fits: Sequence[Fit], seed: int) -> list[Forest]:
-    """Spread the fits over the cluster. Bagged trees are independent, so large forests are shared out too."""
-    spark, table = cells.sparkSession, cells.toArrow()
-    bins = to_numpy(table["bins"]).reshape(-1, len(grid.first_bin))
-    order = np.lexsort(bins.T[::-1])
-    block = {"bins": bins[order], **{label: to_numpy(table[label])[order] for label in LABELS}}
-    shared = spark.sparkContext.broadcast(block | bundle_features(grid, block))
-    pieces = []
-    for fit_no, (learner, held_out) in enumerate(fits):
-        step = TREES_PER_TASK if isinstance(learner, Bagging) else learner.trees
-        for first in range(0, learner.trees, step):
-            pieces.append((fit_no, first, Fit(replace(learner, trees=min(step, learner.trees - first)), held_out)))
-    tasks = min(len(pieces), spark.sparkContext.defaultParallelism)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task_no in (number for batch in batches for number in batch["id"].to_pylist()):
-            for fit_no, first, fit in pieces[task_no::tasks]:
-                state = json.dumps(to_state(_fit_one(_BroadcastCells(shared.value), grid, fit, [seed, first])))
-                yield pa.record_batch({"fit_no": [fit_no], "tree_no": [first], "state": [state]})
-
-    grown = spark.range(0, tasks, 1, tasks).mapInArrow(run, "fit_no bigint, tree_no bigint, state string")
-    forests: dict[int, Forest] = {}
-    for fit_no, _, state in sorted(grown.collect()):
-        piece = from_state(json.loads(state))
-        forests[fit_no] = Forest(forests[fit_no].trees + piece.trees) if fit_no in forests else piece
-    shared.unpersist()
-    return list(forests.values())
-
-
-def _fit_one(cells: Blocks, grid: Grid, fit: Fit, seed: Sequence[int]) -> Forest:
-    def outside_fold(block: Block) -> Block:
-        seen = np.arange(block["positives"].shape[1]) != fit.held_out
-        return {"counts": np.array([block[label] @ seen for label in LABELS], float)}
-
-    cells.update(outside_fold)
-    forest = fit.learner.fit(cells, grid, np.random.default_rng(seed))
-    return replace(forest, trees=[tree.on_values(grid) for tree in forest.trees])
-
-
-def _reweigh(newest: Tree | None, amounts: Callable, block: Block) -> Block:
-    vote = block["vote"] + newest.predict(block["bins"]) if newest else np.zeros(len(block["bins"]))
-    return {"vote": vote, "amounts": amounts(block["counts"], vote)}
-
-
-def _current_amounts(block: Block) -> Sequence[np.ndarray]:
-    return block["amounts"]
+    ranked = running_totals(counted, ["held_out", "bins", "feature"], ["value"], ["n", "kind"])
+    last_in_bin = ranked.where("kind_total <= bins OR (n_before + n) * bins DIV n_total > n_before * bins DIV n_total")
+    edges = defaultdict(lambda: [[] for _ in range(data.width)])
+    for held_out, bins, feature, value in sorted(last_in_bin.select("held_out", "bins", "feature", "value").collect()):
+        edges[held_out, bins][feature].append(value)
+    return {binning: Grid.of(own) for binning, own in edges.items()}
+
+
+def _answer_all[Result](scans: Scans[Result], blocks: Blocks, new_trees: list) -> Result:
+    """Run one Spark job per batch of questions, after entering the votes of the trees finished since the last."""
+    answers = None
+    try:
+        while True:
+            questions = scans.send(answers)
+            if new_trees:
+                blocks.update(partial(_add_votes, new_trees.copy()))
+                new_trees.clear()
+            answers = blocks.reduce(partial(_answer, questions), combine_answers)
+    except StopIteration as end:
+        return end.value
+
+
+def _encode(grids: dict[tuple[int, int], Grid], block: Block) -> Block:
+    x, fold = block["features"], block["fold"]
+    return {f"encoded {binning}": grid.encode(x[fold != binning[0]]) for binning, grid in grids.items()}
+
+
+def _add_votes(new_trees: Sequence[tuple[int, Tree]], block: Block) -> Block:
+    x = block["features"]
+    return {f"vote {number}": block.get(f"vote {number}", 0) + tree.predict(x) for number, tree in new_trees}
+
+
+def _answer(questions: Sequence[tuple], block: Block) -> list:
+    """Put each question to the rows that its fit may see."""
+    outside, answers = {}, []
+    for number, binning, question in questions:
+        seen = block["fold"] != binning[0]
+        if binning not in outside:
+            outside[binning] = {name: block[name][seen] for name in ("features", "label", "lot")}
+        vote = block.get(f"vote {number}", np.zeros(len(seen)))[seen]
+        answers.append(question(outside[binning] | {"encoded": block[f"encoded {binning}"], "vote": vote}))
+    return answers

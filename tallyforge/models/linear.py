@@ -92,6 +92,18 @@ class MarginLearner:
 
 def fit_margin_models(data: TrainingSet, fits: Sequence[Fit]) -> list[LinearModel]:
     """Fit all the models together, one scan per Newton step."""
+    return [search.model() for search in _search_together(data, fits)]
+
+
+def fit_with_evidence(data: TrainingSet, fits: Sequence[Fit]) -> list[tuple[LinearModel, float]]:
+    """Logistic models with an 'l2' penalty, each with the logarithm of its labels' marginal likelihood.
+
+    The penalty is read as a normal prior of variance `c`, and the weights are integrated out by Laplace's method.
+    """
+    return [(search.model(), search.log_evidence()) for search in _search_together(data, fits)]
+
+
+def _search_together(data: TrainingSet, fits: Sequence[Fit]) -> list["_Newton"]:
     kernels = {(learner.kernel, held_out) for learner, held_out in fits}
     bases = {(kernel, held_out): _radial_basis(data, kernel, held_out) for kernel, held_out in kernels}
     searches = [_Newton(learner, fold, bases[learner.kernel, fold], data.width) for learner, fold in fits]
@@ -104,7 +116,7 @@ def fit_margin_models(data: TrainingSet, fits: Sequence[Fit]) -> list[LinearMode
                 break
             for search, own in zip(unfinished, sums):
                 search.advance(*own)
-    return [search.model() for search in searches]
+    return searches
 
 
 class _Terms(NamedTuple):
@@ -170,7 +182,7 @@ class _Newton:
         self.l2 = np.pad(norm, (1, 0)) * (learner.penalty == "l2") / learner.c
         self.l1 = np.r_[0.0, np.ones(len(norm))] * (learner.penalty == "l1") / learner.c
         self.trial = np.zeros(len(norm) + 1)
-        self.best = _Point(self.trial)
+        self.best, self.best_hessian = _Point(self.trial), np.zeros_like(self.l2)
         self.corner = 1.0 if learner.loss == "hinge" else 0.0
         self.steps, self.finished = 0, False
 
@@ -181,6 +193,14 @@ class _Newton:
     def model(self) -> LinearModel:
         return LinearModel(self.best.weights[1:], self.best.weights[0], self.basis)
 
+    def log_evidence(self) -> float:
+        precisions, axes = np.linalg.eigh(self.l2[1:, 1:])
+        # Near-equal landmarks leave directions that neither the prior nor the data can tell apart.
+        distinct = precisions > 1e-10 * precisions.max()
+        whitening = axes[:, distinct] / np.sqrt(precisions[distinct])
+        sharpening = np.linalg.eigvalsh(whitening.T @ self.best_hessian[1:, 1:] @ whitening)
+        return float(-self.best.objective - np.log1p(sharpening.clip(0)).sum() / 2)
+
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray, excess: float) -> None:
         """Take in the sums at the trial weights, and choose the next ones."""
         self.steps += 1
@@ -192,7 +212,7 @@ class _Newton:
             return
         curvature = hessian + self.l2
         curvature += np.diag(1e-10 * curvature.diagonal() + 1e-12)
-        self.best = here
+        self.best, self.best_hessian = here, hessian
         self.trial = _minimise_quadratic(curvature, curvature @ here.weights - smooth_gradient, self.l1, here.weights)
         step = self.trial - here.weights
         gain = here.objective - (loss + gradient @ step + step @ hessian @ step / 2 + self._penalty(self.trial))

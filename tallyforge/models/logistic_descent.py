@@ -1,16 +1,13 @@
 """Logistic regression by plain full-batch gradient descent, with the scores of every epoch."""
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from tallyforge.models.blocks import Block
+from tallyforge.functions.literals import array, literal
 from tallyforge.models.training import TrainingSet
-
-# A scan looks as many epochs ahead as keeps a task within about this many multiplications.
-WORK_PER_TASK = 1 << 23
+from tallyforge.runtime import materialize
 
 
 class DescentEpoch(NamedTuple):
@@ -23,43 +20,25 @@ class DescentEpoch(NamedTuple):
 
 
 def logistic_descent(data: TrainingSet, start: Sequence[float], rate: float, epochs: int) -> list[DescentEpoch]:
-    """Descend on the mean cross-entropy of fold 0, without intercept, and test on fold 1.
-
-    Steps follow one another, so each would need its own scan. While tasks are short, a scan instead evaluates
-    guesses for many coming epochs, and Newton's method corrects the whole path at once. An epoch is accepted
-    only if its guess is exactly where the step from the previous one leads, so the result is that of stepping.
-    """
-    history: list[DescentEpoch] = []
-    with data.blocks() as blocks:
-        ahead = WORK_PER_TASK * blocks.partitions // (max(data.size, 1) * data.width**2)
-        path = [np.array(start, float)]
-        while len(history) <= epochs:
-            length = min(ahead + 1, epochs + 1 - len(history))
-            guesses = np.array([*path, *[path[-1]] * length][:length])
-            totals = blocks.reduce(partial(_sums, guesses))
-            if totals is None or not totals[0][0]:
-                break
-            (n, n_test), gradients, hessians, losses, rights = totals
-            path = [guesses[0]]
-            for guess, gradient, hessian in zip(guesses, gradients, hessians):
-                path.append(path[-1] - rate * (gradient + hessian @ (path[-1] - guess)) / n)
-            for guess, loss, (right, right_in_test) in zip(guesses, losses, rights):
-                if not np.allclose(guess, path[0], rtol=1e-14, atol=1e-16, equal_nan=True):
-                    break
-                test_accuracy = right_in_test / n_test if n_test else None
-                history.append(DescentEpoch(path.pop(0), loss / n, right / n, test_accuracy))
+    """Descend on the mean cross-entropy of fold 0, without intercept, and test on fold 1. An epoch is one aggregate."""
+    rows, weights, history = materialize(data.rows.drop("id")), np.array(start, float), []
+    is_right = "int((p > 0.5) = (label = 1))"
+    slopes = array(f"avg((p - label) * features[{i}]) FILTER (WHERE fold = 0)" for i in range(data.width))
+    while len(history) <= epochs:
+        # Weights that stay in an array are not written into generated code, so all epochs share one compiled plan.
+        margin = f"aggregate(zip_with(features, {literal(weights)}, (x, w) -> x * w), 0D, (total, x) -> total + x)"
+        gradient, loss, *accuracies = (
+            rows.selectExpr("*", f"1 / (1 + exp(-{margin})) AS p", "least(greatest(p, 1e-15), 1 - 1e-15) AS clipped")
+            .selectExpr(
+                slopes,
+                "avg(-ln(if(label = 1, clipped, 1 - clipped))) FILTER (WHERE fold = 0)",
+                f"avg({is_right}) FILTER (WHERE fold = 0)",
+                f"avg({is_right}) FILTER (WHERE fold = 1)",
+            )
+            .collect()[0]
+        )
+        if loss is None:
+            break
+        history.append(DescentEpoch(weights, loss, *accuracies))
+        weights = weights - rate * np.array(gradient)
     return history
-
-
-def _sums(guesses: np.ndarray, block: Block) -> list[np.ndarray]:
-    """The sizes of the two folds, and per guess the gradient, Hessian, loss and right predictions per fold."""
-    x, positive, folds = block["features"], block["label"] == 1, np.eye(2)[block["fold"]]
-    p, train = np.exp(-np.logaddexp(0, -guesses @ x.T)), folds[:, 0]
-    clipped = np.clip(p, 1e-15, 1 - 1e-15)
-    return [
-        folds.sum(axis=0),
-        (p - positive) * train @ x,
-        (p * (1 - p) * train)[:, None] * x.T @ x,
-        -np.log(np.where(positive, clipped, 1 - clipped)) @ train,
-        ((p > 0.5) == positive) @ folds,
-    ]

@@ -13,7 +13,10 @@ from tallyforge.models.blocks import BLOCK_ROWS, Block, scan
 from tallyforge.models.stages import sigmoid, storable
 from tallyforge.models.training import Fit, TrainingSet
 
-ROWS_BETWEEN_AVERAGES = 10_000
+ROWS_BETWEEN_AVERAGES = 2048
+
+# Training has converged once this many epochs have brought no gain.
+PATIENCE = 4
 
 # Each activation, and its slope as a function of its own output.
 ACTIVATIONS = {
@@ -104,9 +107,10 @@ class NetworkLearner:
     """The shape of a network and how to train it with Adam.
 
     Without `batch_rows`, an epoch is one step on the exact gradient over all rows. With it, every block takes
-    mini-batch steps from the epoch's weights and the results are averaged (Zinkevich et al., 2010), at a rate
-    that falls to zero; that needs far fewer scans. Weights start uniform within `start_range`, by default
-    Glorot's. With `centre_labels`, the output's bias starts at the mean label.
+    mini-batch steps from the epoch's weights and the results are averaged (Zinkevich et al., 2010), which needs
+    far fewer scans. With a `tolerance`, training stops on a `Plateau`, and `epochs` is only its limit. Weights
+    start uniform within `start_range`, by default Glorot's. With `centre_labels`, the output's bias starts at the
+    mean label.
     """
 
     hidden: tuple[int, ...]
@@ -121,6 +125,32 @@ class NetworkLearner:
     batch_rows: int | None = None
     start_range: float | None = None
     centre_labels: bool = False
+    tolerance: float | None = None
+
+
+class Plateau:
+    """Watches a training loss. An epoch stalls unless it lowers the best loss by `tolerance` times the first."""
+
+    def __init__(self, tolerance: float | None):
+        self.tolerance = tolerance
+        self.losses: list[float] = []
+        self.stalls = 0
+
+    def observe(self, loss: float) -> None:
+        """Take in one more epoch's loss. Without a tolerance, no epoch stalls."""
+        if self.tolerance is not None and self.losses:
+            self.stalls += not loss < min(self.losses) - self.tolerance * self.losses[0]
+        self.losses.append(loss)
+
+    @property
+    def pace(self) -> float:
+        """The share of the learning rate to use; every stall halves it."""
+        return 0.5**self.stalls
+
+    @property
+    def is_reached(self) -> bool:
+        """Whether training has converged."""
+        return self.stalls >= PATIENCE
 
 
 class Adam(NamedTuple):
@@ -153,16 +183,20 @@ def train_networks(data: TrainingSet, fits: Sequence[Fit]) -> list[list[Network]
     states = [Adam(history[0].parameters) for history in histories]
     effort = sum(len(state.parameters) for state in states) / (32 * data.width)
     rows = ROWS_BETWEEN_AVERAGES if any(fit.learner.batch_rows for fit in fits) else BLOCK_ROWS
+    plateaus = [Plateau(learner.tolerance) for learner, _ in fits]
     with data.blocks(effort, rows) as blocks:
         for epoch in range(max(fit.learner.epochs for fit in fits) if data.size else 0):
-            running = [i for i, fit in enumerate(fits) if epoch < fit.learner.epochs]
-            work = [(fits[i], histories[i][-1], states[i]) for i in running]
-            for i, (n, sums) in zip(running, blocks.reduce(partial(_epoch_sums, work, epoch, data.seed))):
+            running = [i for i, fit in enumerate(fits) if epoch < fit.learner.epochs and not plateaus[i].is_reached]
+            if not running:
+                break
+            work = [(fits[i], histories[i][-1], states[i], plateaus[i].pace) for i in running]
+            for i, (n, loss, sums) in zip(running, blocks.reduce(partial(_epoch_sums, work, epoch, data.seed))):
                 learner = fits[i].learner
                 if n and learner.batch_rows:
                     states[i] = Adam(*(part / n for part in sums))
                 elif n:
-                    states[i] = states[i].step(sums / n, learner.rate)
+                    states[i] = states[i].step(sums / n, learner.rate * plateaus[i].pace)
+                plateaus[i].observe(loss / max(n, 1))
                 histories[i].append(replace(histories[i][-1], parameters=states[i].parameters))
     return histories
 
@@ -203,18 +237,19 @@ def _start(data: TrainingSet, learner: NetworkLearner, held_out: int) -> Network
     return Network(sizes, learner.activation, learner.loss, learner.biased, np.concatenate(parts), centre, scale)
 
 
-def _epoch_sums(work: Sequence[tuple[Fit, Network, Adam]], epoch: int, seed: int, block: Block) -> list:
+def _epoch_sums(work: Sequence[tuple[Fit, Network, Adam, float]], epoch: int, seed: int, block: Block) -> list:
     sums = []
-    for (learner, held_out), network, state in work:
+    for (learner, held_out), network, state, pace in work:
         seen = block["fold"] != held_out
         x, y = block["features"][seen], block["label"][seen]
+        loss = 0.0 if learner.tolerance is None else network.losses(x, y).sum()
         if not learner.batch_rows:
-            sums.append((len(x), network.gradient(x, y, learner.penalty)))
+            sums.append((len(x), loss, network.gradient(x, y, learner.penalty)))
             continue
         order = np.random.default_rng([seed, epoch]).permutation(len(x))
         for start in range(0, len(x), learner.batch_rows):
             batch = order[start : start + learner.batch_rows]
             gradient = replace(network, parameters=state.parameters).gradient(x[batch], y[batch], learner.penalty)
-            state = state.step(gradient / len(batch), learner.rate * (1 - epoch / learner.epochs))
-        sums.append((len(x), [len(x) * part for part in state]))
+            state = state.step(gradient / len(batch), learner.rate * pace)
+        sums.append((len(x), loss, [len(x) * part for part in state]))
     return sums

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.text import words
 from tallyforge.models.blocks import Block
-from tallyforge.models.networks import Adam
+from tallyforge.models.networks import Adam, Plateau
 from tallyforge.models.stages import storable
 from tallyforge.models.training import TrainingSet
 from tallyforge.operators.batches import to_numpy, with_batch_columns
@@ -60,6 +60,15 @@ class WordVectors:
         outputs = "n_known int, vector array<double>"
         return with_batch_columns(df, self.encode, [encoder_input(text)], outputs, batch_rows=1024)
 
+    def with_similarity(self, df: DataFrame, left: str, right: str, keep: Sequence[str]) -> DataFrame:
+        """Add the cosine of two texts as `similarity`. Their vectors never leave the task."""
+
+        def compare(*texts: pa.ListArray) -> list[np.ndarray]:
+            return [cosines(*(self.encode(side)[1] for side in texts))]
+
+        inputs = [encoder_input(left), encoder_input(right)]
+        return with_batch_columns(df, compare, inputs, "similarity double", keep, batch_rows=1024)
+
     def with_pair_features(self, df: DataFrame, left: str, right: str, keep: Sequence[str]) -> DataFrame:
         """Add `features`, the vectors of two texts end to end, and their cosine as `base_similarity`."""
 
@@ -110,6 +119,10 @@ class PairSimilarity:
         left, right = map(self._map, np.hsplit(x, 2))
         return (left.dot(right) * left.inverse_length() * right.inverse_length()).clip(-1, 1)
 
+    def correct(self, vectors: np.ndarray) -> np.ndarray:
+        """The corrected vectors, whose cosines `predict` gives."""
+        return vectors + vectors @ self.down @ self.up
+
     def gradient(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The gradient of the summed squared error, for `down` transposed and for `up`."""
         left, right = map(self._map, np.hsplit(x, 2))
@@ -127,17 +140,25 @@ class PairSimilarity:
         return _Mapped(vectors, low, plain_back, plain_back + low @ (self.up @ self.up.T))
 
 
-def tune_similarity(pairs: TrainingSet, epochs: int, rank: int = 16, rate: float = 0.02) -> list[PairSimilarity]:
-    """Lower the mean squared difference between cosine and label. Returns the model after each epoch's scan."""
+def tune_similarity(
+    pairs: TrainingSet, epochs: int, rank: int = 16, rate: float = 0.02, tolerance: float = 5e-3
+) -> list[PairSimilarity]:
+    """Lower the mean squared difference between cosine and label, until it converges or for at most `epochs`.
+
+    Returns the model after each epoch's scan.
+    """
 
-    def gradient(model: PairSimilarity, block: Block) -> np.ndarray:
-        return model.gradient(block["features"], block["label"])
+    def sums(model: PairSimilarity, block: Block) -> tuple[float, np.ndarray]:
+        x, y = block["features"], block["label"]
+        return ((model.predict(x) - y) ** 2).sum(), model.gradient(x, y)
 
-    width = pairs.width // 2
+    width, plateau = pairs.width // 2, Plateau(tolerance)
     down = np.random.default_rng(pairs.seed).normal(0, width**-0.5, (rank, width))
     state, history = Adam(np.stack([down, np.zeros_like(down)])), [PairSimilarity(down.T, np.zeros_like(down))]
     with pairs.blocks() as blocks:
-        for _ in range(epochs if pairs.size else 0):
-            state = state.step(blocks.reduce(partial(gradient, history[-1])) / pairs.size, rate)
+        while pairs.size and len(history) <= epochs and not plateau.is_reached:
+            loss, gradient = blocks.reduce(partial(sums, history[-1]))
+            plateau.observe(loss / pairs.size)
+            state = state.step(gradient / pairs.size, rate * plateau.pace)
             history.append(PairSimilarity(state.parameters[0].T, state.parameters[1]))
     return history[1:] or history

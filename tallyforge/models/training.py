@@ -44,7 +44,7 @@ class TrainingSet:
 
     def blocks(self, effort: float = 1, rows: int = BLOCK_ROWS) -> Blocks:
         """The rows as cached blocks, for use in a `with` statement."""
-        return Blocks.pack(self.rows, "id", self.size * self.width, effort, rows)
+        return Blocks.pack(self.rows, "id", self.size, self.width, effort, rows)
 
     def feature_moments(self, held_out: int = NO_FOLD) -> Moments | None:
         """The moments of the features outside one fold."""
@@ -67,7 +67,7 @@ class TrainingSet:
         return seen.mean[0] if seen else 0.0
 
     def sample(self, held_out: int = NO_FOLD) -> np.ndarray:
-        """The features of a bounded random sample outside one fold, from which bins and landmarks are chosen."""
+        """The features of a bounded random sample outside one fold, from which kernel landmarks are chosen."""
 
         def draw() -> Block:
             table = fixed_sample(self.rows, "id", SAMPLE_ROWS, self.seed).select("features", "fold").toArrow()

@@ -1,57 +1,74 @@
-"""Decision trees grown a level at a time from histograms of binned features."""
+"""Decision trees grown a level at a time from sums over partitioned rows.
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+Growing is written as a generator. It yields the questions that it needs answered about all rows, each a function of
+one block, and is sent the answers combined over the blocks. So any number of trees can share each scan.
+"""
+
+from collections.abc import Callable, Generator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 
-from tallyforge.functions.literals import array
-from tallyforge.functions.numeric import bin_number
-from tallyforge.models.blocks import Block, Blocks
+from tallyforge.models.blocks import Block
 from tallyforge.models.stages import storable
 
-MAX_BINS = 32
 MAX_BUNDLE_CODES = 256
 
-# Three amounts are summed per node and bin. A leaf's value is its target divided by its weight.
+# Gains this close to the best count as equal, so that the order of a sum cannot decide between two splits.
+TIE = 1e-9
+
+# Three amounts are summed per node. A leaf's value is its target divided by its weight.
 ROWS, WEIGHT, TARGET = range(3)
 
+type Amounts = Callable[[Block], Sequence[np.ndarray]]
+type Scans[Result] = Generator[list, list, Result]
+
 
 @dataclass(frozen=True)
 class Grid:
-    """The bins of all features, numbered through. A bin is named by its largest sampled value."""
+    """The bins of all features, numbered through. A bin is named by its largest value."""
 
     values: np.ndarray
     feature: np.ndarray
     first_bin: np.ndarray
 
     @classmethod
-    def around(cls, sample: np.ndarray) -> "Grid":
-        """A bin per distinct value of a feature that has few, else bins of about equal population."""
-        per_feature = []
-        for column in sample.T:
-            values = np.unique(column) if len(column) else np.zeros(1)
-            if len(values) > MAX_BINS:
-                values = np.unique(np.quantile(column, np.arange(1, MAX_BINS + 1) / MAX_BINS, method="lower"))
-            per_feature.append(values if len(values) > 1 else np.r_[values, values + 1])
-        sizes = [len(values) for values in per_feature]
-        return cls(np.concatenate(per_feature), np.arange(len(sizes)).repeat(sizes), np.cumsum([0, *sizes[:-1]]))
-
-    def bins(self, features: str) -> str:
-        """A Spark expression for the bin of each element of an array column."""
-        edges = (values[:-1] for values in np.split(self.values, self.first_bin[1:]))
-        numbers = (bin_number(f"{features}[{i}]", own) for i, own in enumerate(edges))
-        return array(f"{first} + {number}" for first, number in zip(self.first_bin, numbers))
+    def of(cls, edges: Sequence[Sequence[float]]) -> "Grid":
+        """The grid with the given rising upper edges per feature."""
+        sizes = [len(own) for own in edges]
+        return cls(np.concatenate(edges), np.arange(len(sizes)).repeat(sizes), np.cumsum([0, *sizes[:-1]]))
+
+    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows as a few `codes`, in which features with few combinations, such as indicators, share one number.
+
+        A histogram then touches those instead of every feature. The second array says which bins each code holds.
+        """
+        edges = np.split(self.values, self.first_bin[1:])
+        bins = self.first_bin + np.column_stack([np.searchsorted(own[:-1], column) for own, column in zip(edges, x.T)])
+        bundles = []
+        for feature in np.argsort(np.bincount(self.feature), kind="stable"):
+            members, code = bundles[-1] if bundles else ([], 0)
+            combinations, joint = np.unique(code * len(self.values) + bins[:, feature], return_inverse=True)
+            if len(combinations) <= MAX_BUNDLE_CODES:
+                bundles[-1:] = [([*members, feature], joint)]
+            else:
+                bundles.append(([feature], np.unique(bins[:, feature], return_inverse=True)[1]))
+        starts = np.cumsum([0, *(code.max(initial=0) + 1 for _, code in bundles)])
+        codes = np.array([start + code for start, (_, code) in zip(starts, bundles)], np.int32)
+        code_bins = np.zeros((starts[-1], len(self.values)), bool)
+        for own, (members, _) in zip(codes, bundles):
+            code_bins[own[:, None], bins[:, members]] = True
+        return codes, code_bins
 
 
 @dataclass(frozen=True)
 class SplitRules:
     """How a tree grows.
 
-    `criterion` is 'gini', 'entropy' or 'squared_error'. A split looks at all features, or at a randomly drawn
-    number or share of `features`. With the `splitter` 'random' it tries one uniform threshold for each, and
-    with 'best' all of them.
+    `criterion` is 'gini', 'entropy' or 'squared_error'. A split looks at all features that vary in its node, or at a
+    randomly drawn number or share of `features`. With the `splitter` 'best' it tries the edges of up to `bins` bins
+    per feature, and with 'random' one threshold drawn uniformly between the node's lowest and highest value.
     """
 
     depth: int
@@ -59,6 +76,7 @@ class SplitRules:
     splitter: str = "best"
     features: int | float | None = None
     min_leaf: int = 1
+    bins: int = 32
 
 
 @storable
@@ -77,7 +95,7 @@ class Tree:
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf that each row ends in."""
-        flat, row_start, node = x.ravel(), np.arange(len(x)) * x.shape[1], np.zeros(len(x), int)
+        flat, row_start, node = x.ravel(), np.arange(0, x.size, x.shape[1]), np.zeros(len(x), int)
         for _ in range(self.depth):
             node = self.left[node] + (flat[row_start + self.feature[node]] > self.threshold[node])
         return node
@@ -86,43 +104,58 @@ class Tree:
         """The value of each row's leaf."""
         return self.value[self.leaves(x)]
 
-    def on_values(self, grid: Grid) -> "Tree":
-        """This tree, which was grown on bin numbers, with thresholds in the features' own units."""
-        inner = np.isfinite(self.threshold)
-        edges = grid.values[np.where(inner, self.threshold, 0).astype(int)]
-        return replace(self, threshold=np.where(inner, edges, np.inf))
-
 
 class Sapling:
-    """A tree on bin numbers that is still growing, with the three sums of each of its nodes."""
+    """A tree that is still growing, with the three sums of each of its nodes and its own source of chance."""
 
-    def __init__(self):
+    def __init__(self, amounts: Amounts, rules: SplitRules, seed: Sequence[int]):
+        self.amounts, self.rules, self.random = amounts, rules, np.random.default_rng(seed)
         self.tree = Tree(0, np.zeros(1, int), np.full(1, np.inf), np.zeros(1, int), np.zeros(1))
         self.sums = np.zeros((3, 1))
         self.first_open = 0
 
-    @property
-    def is_open(self) -> bool:
-        """Whether some node has yet to be considered for a split."""
-        return self.first_open < len(self.tree.left)
+    def grow(self, grid: Grid | None) -> Scans["Sapling"]:
+        """Grow to the full depth. A level takes one scan over the bins of `grid`, or two with random thresholds."""
+        while self.tree.depth < self.rules.depth and self.first_open < len(self.tree.left):
+            yield from self._split_at_random() if self.rules.splitter == "random" else self._split_at_best(grid)
+        return self
 
-    def split(self, histogram: np.ndarray, grid: Grid, rules: SplitRules, random: np.random.Generator) -> None:
-        """Split the open nodes, given their sums as [amount, node, bin]."""
+    def _split_at_best(self, grid: Grid) -> Scans[None]:
+        (histogram,) = yield [partial(_histogram, self.tree, self.first_open, self.amounts)]
         running = histogram.cumsum(axis=2)
         left = running - (running - histogram)[:, :, grid.first_bin[grid.feature]]
         total = histogram[:, :, grid.feature == 0].sum(axis=2, keepdims=True)
-        right = total - left
-        gain = _purity(left, rules.criterion) + _purity(right, rules.criterion) - _purity(total, rules.criterion)
-        gain[~_candidates(np.minimum(left[ROWS], right[ROWS]), grid, rules, random)] = -np.inf
-        chosen = np.flatnonzero(gain.max(axis=1) > 1e-12 * total[WEIGHT, :, 0])
-        cut = gain[chosen].argmax(axis=1)
+        varies = np.logical_or.reduceat((left[ROWS] > 0) & (left[ROWS] < total[ROWS]), grid.first_bin, axis=1)
+        drawn = np.zeros_like(varies)
+        np.put_along_axis(drawn, self._draw_features(varies), True, axis=1)
+        self._split(left * drawn[:, grid.feature], total, *np.broadcast_arrays(grid.feature, grid.values, left[0])[:2])
+
+    def _split_at_random(self) -> Scans[None]:
+        ((low, high),) = yield [partial(_ranges, self.tree, self.first_open, self.amounts)]
+        features = self._draw_features(low < high)
+        low, high = (np.take_along_axis(bound, features, axis=1) for bound in (low, high))
+        thresholds = low + self.random.random(low.shape) * (high - low)
+        (sums,) = yield [partial(_side_sums, self.tree, self.first_open, self.amounts, features, thresholds)]
+        self._split(sums[..., 0], sums[:, :, :1].sum(axis=3), features, thresholds)
+
+    def _draw_features(self, varies: np.ndarray) -> np.ndarray:
+        """The features that each open node may split on. Those that vary there are drawn first."""
+        width, wanted = varies.shape[1], self.rules.features or 1.0
+        count = wanted if isinstance(wanted, int) else max(int(wanted * width), 1)
+        return np.sort((self.random.random(varies.shape) - varies).argsort(axis=1)[:, :count])
+
+    def _split(self, left: np.ndarray, total: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> None:
+        """Give the open nodes their best candidates, whose sums on the `left` are laid out [amount, node, cut]."""
+        right, criterion = total - left, self.rules.criterion
+        gain = _purity(left, criterion) + _purity(right, criterion) - _purity(total, criterion)
+        gain[np.minimum(left[ROWS], right[ROWS]) < self.rules.min_leaf] = -np.inf
+        best = gain.max(axis=1)
+        chosen = np.flatnonzero(best > 1e-12 * total[WEIGHT, :, 0])
+        cut = (gain[chosen] >= (1 - TIE) * best[chosen, None]).argmax(axis=1)
         children = np.stack([left[:, chosen, cut], right[:, chosen, cut]], axis=2).reshape(3, -1)
         self.sums = np.hstack([self.sums[:, : self.first_open], total[:, :, 0], children])
-        self._branch(self.first_open + chosen, grid.feature[cut], cut)
 
-    def _branch(self, parents: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> None:
-        """Give each parent two new leaves, which become the open nodes."""
-        old, size = self.tree, len(self.tree.left)
+        old, parents, size = self.tree, self.first_open + chosen, len(self.tree.left)
         leaves = np.arange(size, size + 2 * len(parents))
         self.first_open = size
         self.tree = Tree(
@@ -132,61 +165,69 @@ class Sapling:
             left=np.concatenate([old.left, leaves]),
             value=self.sums[TARGET] / np.maximum(self.sums[WEIGHT], 1e-12),
         )
-        self.tree.feature[parents], self.tree.threshold[parents], self.tree.left[parents] = features, cuts, leaves[::2]
-
-
-def grow(
-    cells: Blocks,
-    amounts: Sequence[Callable[[Block], Sequence[np.ndarray]]],
-    grid: Grid,
-    rules: SplitRules,
-    random: np.random.Generator,
-) -> list[Sapling]:
-    """Grow one tree per function in `amounts`, which gives the rows, weight and target of each cell of a block.
-
-    The blocks must have been through `bundle_features`. All the trees gain a level with each scan.
-    """
-    saplings = [Sapling() for _ in amounts]
-    for _ in range(rules.depth):
-        growing = [(sapling, of) for sapling, of in zip(saplings, amounts) if sapling.is_open]
-        work = [(sapling.tree, sapling.first_open, of) for sapling, of in growing]
-        histograms = cells.reduce(partial(_histograms, work)) if work else None
-        for (sapling, _), histogram in zip(growing, histograms or ()):
-            sapling.split(histogram, grid, rules, random)
-    return saplings
-
-
-def bundle_features(grid: Grid, block: Block) -> Block:
-    """Recode a block's `bins` so that features with few combinations, such as indicators, share one column.
-
-    A histogram then touches a few `codes` per cell instead of every feature, and the 0/1 matrix `code_bins`
-    turns sums per code back into sums per bin.
-    """
-    bins, bundles = block["bins"], []
-    for feature in np.argsort(np.bincount(grid.feature), kind="stable"):
-        members, code = bundles[-1] if bundles else ([], 0)
-        combinations, joint = np.unique(code * len(grid.values) + bins[:, feature], return_inverse=True)
-        if len(combinations) <= MAX_BUNDLE_CODES:
-            bundles[-1:] = [([*members, feature], joint)]
-        else:
-            bundles.append(([feature], np.unique(bins[:, feature], return_inverse=True)[1]))
-    starts = np.cumsum([0, *(code.max(initial=0) + 1 for _, code in bundles)])
-    codes = np.array([start + code for start, (_, code) in zip(starts, bundles)])
-    code_bins = np.zeros((starts[-1], len(grid.values)))
-    for own, (members, _) in zip(codes, bundles):
-        code_bins[own[:, None], bins[:, members]] = 1
-    return {"codes": codes, "code_bins": code_bins}
-
-
-def _histograms(work: Sequence[tuple], block: Block) -> list[np.ndarray]:
-    codes, code_bins, histograms = block["codes"], block["code_bins"], []
-    for tree, first_open, amounts in work:
-        # Cells in finished leaves all land in slot 0, which is then dropped.
-        size = (len(tree.left) - first_open + 1) * len(code_bins)
-        index = (np.maximum(tree.leaves(block["bins"]) - first_open + 1, 0) * len(code_bins) + codes).ravel()
-        sums = (np.bincount(index, np.concatenate([amount] * len(codes)), size) for amount in amounts(block))
-        histograms.append(np.array([by_code.reshape(-1, len(code_bins))[1:] @ code_bins for by_code in sums]))
-    return histograms
+        self.tree.feature[parents], self.tree.threshold[parents] = features[chosen, cut], thresholds[chosen, cut]
+        self.tree.left[parents] = leaves[::2]
+
+
+def side_by_side[Result](tasks: Sequence[Scans[Result]]) -> Scans[list[Result]]:
+    """Let several generators share their scans, and return their results in order."""
+    results, answers = {}, dict.fromkeys(range(len(tasks)))
+    while True:
+        asked = {}
+        for number, answer in answers.items():
+            try:
+                asked[number] = tasks[number].send(answer)
+            except StopIteration as end:
+                results[number] = end.value
+        if not asked:
+            return [results[number] for number in range(len(tasks))]
+        replies = iter((yield [question for questions in asked.values() for question in questions]))
+        answers = {number: [next(replies) for _ in questions] for number, questions in asked.items()}
+
+
+def combine_answers(left: list, right: list) -> list:
+    """The answers for two sets of rows together: sums add up, and ranges widen."""
+    return [
+        (np.minimum(a[0], b[0]), np.maximum(a[1], b[1])) if isinstance(a, tuple) else a + b for a, b in zip(left, right)
+    ]
+
+
+def _open_slots(tree: Tree, first_open: int, block: Block) -> tuple[np.ndarray, int]:
+    """Each row's open node from 1, or 0 in a finished leaf, and the number of these slots."""
+    return np.maximum(tree.leaves(block["features"]) - first_open + 1, 0), len(tree.left) - first_open + 1
+
+
+def _histogram(tree: Tree, first_open: int, amounts: Amounts, block: Block) -> np.ndarray:
+    """The amounts as [amount, open node, bin]."""
+    codes, code_bins = block["encoded"]
+    slot, slots = _open_slots(tree, first_open, block)
+    index, size = (slot * len(code_bins) + codes).ravel(), slots * len(code_bins)
+    by_code = np.array([np.bincount(index, np.concatenate([amount] * len(codes)), size) for amount in amounts(block)])
+    return by_code.reshape(3, slots, -1)[:, 1:] @ code_bins.astype(float)
+
+
+def _ranges(tree: Tree, first_open: int, amounts: Amounts, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and the highest values, each as [open node, feature]."""
+    slot, slots = _open_slots(tree, first_open, block)
+    slot *= amounts(block)[ROWS] > 0
+    sizes = np.bincount(slot, minlength=slots)
+    x, starts = block["features"][slot.argsort()], (sizes.cumsum() - sizes)[sizes > 0]
+    low, high = np.full((2, slots, x.shape[1]), [[[np.inf]], [[-np.inf]]])
+    low[sizes > 0], high[sizes > 0] = np.minimum.reduceat(x, starts), np.maximum.reduceat(x, starts)
+    return low[1:], high[1:]
+
+
+def _side_sums(
+    tree: Tree, first_open: int, amounts: Amounts, features: np.ndarray, thresholds: np.ndarray, block: Block
+) -> np.ndarray:
+    """The amounts as [amount, open node, candidate, side]."""
+    slot, slots = _open_slots(tree, first_open, block)
+    x, per_row = block["features"], amounts(block)
+    flat, row_start = x.ravel(), np.arange(0, x.size, x.shape[1])
+    candidates = zip(features.T, thresholds.T)
+    sides = (2 * slot + (flat[row_start + feature[slot - 1]] > cut[slot - 1]) for feature, cut in candidates)
+    sums = np.array([[np.bincount(side, amount, 2 * slots) for amount in per_row] for side in sides])
+    return sums.reshape(-1, 3, slots, 2)[:, :, 1:].transpose(1, 2, 0, 3)
 
 
 def _purity(sums: np.ndarray, criterion: str) -> np.ndarray:
@@ -196,20 +237,3 @@ def _purity(sums: np.ndarray, criterion: str) -> np.ndarray:
         return sums[TARGET] ** 2 / weight
     share = np.clip(sums[TARGET] / weight, 1e-15, 1 - 1e-15)
     return weight * (share * np.log(share) + (1 - share) * np.log1p(-share))
-
-
-def _candidates(smaller: np.ndarray, grid: Grid, rules: SplitRules, random: np.random.Generator) -> np.ndarray:
-    """Which cuts the rules let a split choose from, given the rows on their smaller side as [node, bin]."""
-    separates, allowed = smaller > 0, smaller >= rules.min_leaf
-    varies = np.logical_or.reduceat(separates, grid.first_bin, axis=1)
-    if rules.features:
-        draw_order = (random.random(varies.shape) - varies).argsort(axis=1).argsort(axis=1)
-        wanted = rules.features if isinstance(rules.features, int) else int(rules.features * varies.shape[1])
-        allowed &= (draw_order < max(wanted, 1))[:, grid.feature]
-    if rules.splitter == "random":
-        below, above = grid.values, np.roll(grid.values, -1)
-        lowest = np.minimum.reduceat(np.where(separates, below, below.max()), grid.first_bin, axis=1)
-        highest = np.maximum.reduceat(np.where(separates, above, below.min()), grid.first_bin, axis=1)
-        drawn = (lowest + random.random(varies.shape) * (highest - lowest))[:, grid.feature]
-        allowed &= (below <= drawn) & (drawn < above)
-    return allowed

@@ -3,10 +3,13 @@
 import hashlib
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import batched
 from statistics import median_high
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from tallyforge.models.networks import EpochLoss, Network, NetworkLearner, loss_curves, train_networks
 from tallyforge.models.stages import Panel, from_state, to_state
 from tallyforge.models.training import NO_FOLD, Fit, TrainingSet
@@ -27,27 +30,35 @@ class KeptFit(NamedTuple):
 
 
 def fit_validated_networks(
-    data: TrainingSet, learner: NetworkLearner, out: Outputs, name: str, fits_at_once: int = 6
+    data: TrainingSet, test: DataFrame, learner: NetworkLearner, out: Outputs, name: str, fits_at_once: int = 2
 ) -> Panel:
     """A network per held-out fold, followed by one fitted on all rows.
 
-    A fold's network is that of its best validation epoch. The last has no rows to validate on, so it stops at
-    the median of the folds' best epochs. Each fit is saved with its losses per epoch under a fingerprint of the
-    rows and settings, and fits that are already there are not trained again. Training more `fits_at_once` needs
-    fewer scans; training fewer loses less when the job is stopped.
+    A fold's network is that of its best validation epoch. The last has no rows to validate on, so it trains for
+    the median of the folds' best epochs; its loss on the `test` rows is recorded, but decides nothing. Each fit is
+    saved with its losses per epoch under a fingerprint of the rows and settings, and fits that are already there are
+    not trained again. Training more `fits_at_once` needs fewer scans; training fewer loses less at a stop.
     """
     folder = f"{name}/{data.fingerprint()}-{hashlib.sha256(repr(learner).encode()).hexdigest()[:8]}"
     saved = files.read_complete(data.spark, f"{out.path(folder)}/*", FIT_SCHEMA).collect()
     kept = {fit.held_out: KeptFit(fit.best_epoch, from_state(json.loads(fit.network))) for fit in saved}
     wanted = [*range(data.folds), NO_FOLD]
-    for wave in batched([held_out for held_out in wanted if held_out not in kept], fits_at_once):
+
+    def train(wave: Sequence[int], learner: NetworkLearner, judged: DataFrame) -> None:
         histories = dict(zip(wave, train_networks(data, [Fit(learner, held_out) for held_out in wave])))
-        for held_out, curve in loss_curves(data.rows, histories).items():
-            epoch = best_epoch(curve) or median_high([fit.epoch for fit in kept.values()] or [0])
+        for held_out, curve in loss_curves(judged, histories).items():
+            last = len(histories[held_out]) - 1
+            epoch = last if held_out == NO_FOLD else best_epoch(curve) or last
             kept[held_out] = KeptFit(epoch, histories[held_out][epoch])
             row = (held_out, epoch, json.dumps(to_state(kept[held_out].network)), list(map(tuple, curve)))
             fit_name = "all_rows" if held_out == NO_FOLD else f"fold_{held_out}"
-            out.write(f"{folder}/{fit_name}", local_table(data.spark, [row], FIT_SCHEMA))
+            out.store(f"{folder}/{fit_name}", local_table(data.spark, [row], FIT_SCHEMA))
+
+    for wave in batched([fold for fold in range(data.folds) if fold not in kept], fits_at_once):
+        train(wave, learner, data.rows)
+    if NO_FOLD not in kept:
+        final = replace(learner, epochs=median_high(fit.epoch for fit in kept.values()))
+        train([NO_FOLD], final, data.rows.unionByName(test.selectExpr("id", "features", "label", f"{NO_FOLD} AS fold")))
     return Panel(wanted, [kept[held_out].network for held_out in wanted])
 
 

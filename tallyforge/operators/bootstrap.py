@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import leading, literal, names
 from tallyforge.functions.numeric import is_finite
-from tallyforge.operators.batches import to_numpy
+from tallyforge.operators.batches import to_numpy, with_batch_columns
 from tallyforge.operators.relational import lookup
 from tallyforge.runtime import heavy_groups, materialize_with_total, sql
 
@@ -72,6 +72,30 @@ def mean_intervals(
     )
 
 
+def rate_intervals(
+    counts: DataFrame, keys: Sequence[str], resamples: int = 1000, level: float = 0.95, seed: int = 0
+) -> DataFrame:
+    """Add the percentile interval `low` to `high` to groups with `n` rows, of which the share `rate` are hits.
+
+    The hits in a resample of a 0/1 column are binomial, so the counts alone give the exact bootstrap.
+    """
+    tail = (1 - level) / 2
+
+    def resample(*columns: pa.Array) -> np.ndarray:
+        groups = zip(*(column.to_pylist() for column in columns))
+        rates = [np.random.default_rng(lot % (1 << 64)).binomial(n, rate, resamples) / n for lot, n, rate in groups]
+        return np.quantile(rates, [tail, 1 - tail], axis=1)
+
+    inputs = [f"xxhash64({seed}, {names(*keys)})", "n", "rate"]
+    return with_batch_columns(counts, resample, inputs, "low double, high double", batch_rows=VALUES_PER_STRIP)
+
+
+def unit_poisson(lots: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+    """How often each row enters the resample of that `seed`, decided by the 64-bit hash of its key alone."""
+    factor = np.random.default_rng(seed).integers(1 << 64, dtype=np.uint64) | 1
+    return np.searchsorted(_UNIT_POISSON_STEPS.cumsum(), lots.view(np.uint64) * factor >> 48, "right").astype(float)
+
+
 def _poisson(random: np.random.Generator, copies: np.ndarray, resamples: int) -> np.ndarray:
     """How often each value enters each resample."""
     unit_quantiles = np.arange(len(_UNIT_POISSON_STEPS), dtype=np.uint8).repeat(_UNIT_POISSON_STEPS.astype(int))

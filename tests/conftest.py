@@ -1,19 +1,19 @@
 """One local Spark session, and the tables that the jobs are run on."""
 
 import os
-from pathlib import Path
 
 import pytest
 
 from tallyforge.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Tables
+from tests.support import Tables, samples
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -27,13 +27,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> Tables:
     """Sample tables that are large enough to judge a model's accuracy."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny() -> Tables:
     """The smallest sample tables."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -8,9 +8,9 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from tallyforge.models import blocks, forests
+from tallyforge.models import blocks, forests, networks
 from tallyforge.models.families import FAMILIES
-from tallyforge.models.linear import MarginLearner, RadialKernel
+from tallyforge.models.linear import MarginLearner, RadialKernel, fit_with_evidence
 from tallyforge.models.moments import Moments, grouped_moments
 from tallyforge.models.networks import Network, NetworkLearner, train_networks
 from tallyforge.models.selection import fit_all
@@ -18,15 +18,15 @@ from tallyforge.models.stages import from_state, to_state
 from tallyforge.models.text_encoder import PairSimilarity
 from tallyforge.models.training import Fit, TrainingSet
 from tallyforge.models.trees import SplitRules
-from tallyforge.runtime import local_table
+from tallyforge.runtime import concurrently, local_table
 
 RANDOM = np.random.default_rng(0)
 X = RANDOM.integers(-4, 5, (600, 3)).astype(float)
 Y = (X[:, 0] + X[:, 1] ** 2 / 3 + RANDOM.normal(size=600) > 2).astype(int)
 
 
-def training_set(spark, labels=Y) -> TrainingSet:
-    rows = [(i, x, y, i % 3) for i, (x, y) in enumerate(zip(X, labels))]
+def training_set(spark, labels=Y, x=X) -> TrainingSet:
+    rows = [(i, features, y, i % 3) for i, (features, y) in enumerate(zip(x, labels))]
     return TrainingSet(local_table(spark, rows, "id int, features array<double>, label int, fold int"), 3, 3)
 
 
@@ -130,19 +130,76 @@ def test_adaboost_equals_boosting_with_row_weights(spark, variant):
     assert model.predict(X) == pytest.approx(1 / (1 + np.exp(-vote)))
 
 
-def test_forests_are_the_same_from_broadcast_and_from_partitioned_cells(spark, monkeypatch):
-    data = training_set(spark)
+def test_gradient_boosting_equals_recursive_trees_on_the_residuals(spark):
+    score = np.full(len(X), np.log(Y.mean() / (1 - Y.mean())))
+
+    def steps(rows, p, depth):
+        splits = [(rows & (x <= cut), rows & (x > cut)) for x in X.T for cut in np.unique(x[rows])[:-1]]
+        if not depth or not splits:
+            return rows * (Y - p)[rows].sum() / (p * (1 - p))[rows].sum()
+        best = min(splits, key=lambda sides: sum(side.sum() * (Y - p)[side].var() for side in sides))
+        return sum(steps(side, p, depth - 1) for side in best)
+
+    for _ in range(4):
+        score = score + 0.3 * steps(np.ones(len(X), bool), 1 / (1 + np.exp(-score)), 2)
+    (model,) = fit_all(training_set(spark), [Fit(FAMILIES["gradient_boosting"](trees=4, rate=0.3, depth=2))])
+    assert model.predict(X) == pytest.approx(1 / (1 + np.exp(-score)))
+
+
+def test_extra_trees_draw_thresholds_uniformly_within_each_nodes_true_range(spark):
+    x = np.exp(X + np.random.default_rng(1).random(X.shape))
+    (model,) = fit_all(training_set(spark, x=x), [Fit(forests.Bagging(SplitRules(3, "gini", "random", 1), trees=40))])
+    shares = []
+    for tree in model.trees:
+        nodes = [(0, np.ones(len(x), bool))]
+        for node, rows in nodes:
+            assert tree.value[node] == pytest.approx(Y[rows].mean())
+            if np.isfinite(cut := tree.threshold[node]):
+                column = x[:, tree.feature[node]]
+                shares.append((cut - column[rows].min()) / np.ptp(column[rows]))
+                nodes += [(tree.left[node], rows & (column <= cut)), (tree.left[node] + 1, rows & (column > cut))]
+    assert len(set(shares)) == len(shares) > 150 and 0 < min(shares) and max(shares) < 1
+    assert np.sort(shares) == pytest.approx(np.linspace(0, 1, len(shares)), abs=0.12)
+
+
+def test_bin_edges_are_quantiles_of_all_rows_outside_the_fold(spark):
+    x = np.c_[X[:, :2], np.random.default_rng(2).exponential(size=len(X))]
+    grid = forests.quantile_grids(training_set(spark, x=x), [(0, 10)])[0, 10]
+    assert grid.values[grid.feature == 0].tolist() == list(range(-4, 5))
+    assert grid.values[grid.feature == 2].tolist() == sorted(np.delete(x[:, 2], np.s_[::3]))[39::40]
+
+
+def test_models_are_the_same_on_2_and_on_16_partitions(spark, monkeypatch):
     learners = [
-        forests.Bagging(SplitRules(3, splitter="random", features=2), trees=4),
-        FAMILIES["gradient_boosting"](trees=4, depth=2),
+        forests.Bagging(SplitRules(2, features=1), trees=14, resample=True),
+        forests.Bagging(SplitRules(2, splitter="random", features=2), trees=14, resample=True),
+        FAMILIES["gradient_boosting"](trees=3, depth=1),
         FAMILIES["adaboost"](trees=4),
+        FAMILIES["neural_net"](epochs=2),
     ]
-    fits = [Fit(learner, held_out=1) for learner in learners]
-    expected = [model.predict(X) for model in fit_all(data, fits)]
-    monkeypatch.setattr(forests, "MAX_BROADCAST_VALUES", 0)
-    monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", 1500)
+    fits, predictions = [Fit(learner, held_out=1) for learner in learners], []
+    monkeypatch.setattr(forests, "ROWS_PER_BLOCK", 30)
+    monkeypatch.setattr(networks, "ROWS_BETWEEN_AVERAGES", 30)
     monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
-    assert np.array([model.predict(X) for model in fit_all(data, fits)]) == pytest.approx(np.array(expected))
+    for partitions in (2, 16):
+        monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", X.size / partitions)
+        predictions.append(np.array([model.predict(X) for model in fit_all(training_set(spark), fits)]))
+    assert predictions[0] == pytest.approx(predictions[1])
+
+
+def test_a_network_stops_when_its_loss_has_converged(spark):
+    (history,) = train_networks(training_set(spark), [Fit(FAMILIES["neural_net"]())])
+    losses = [network.losses(X, Y).mean() for network in history]
+    assert 5 < len(history) < 200 and losses[-1] < losses[0] / 2 and np.ptp(losses[-3:]) < 0.01
+
+
+def test_evidence_equals_the_laplace_approximation_on_the_full_kernel(spark):
+    x = X.clip(-1, 1)
+    learner = MarginLearner(c=4.0, kernel=RadialKernel(0.3, landmarks=600, standardize=False), tolerance=1e-12)
+    ((model, evidence),) = fit_with_evidence(training_set(spark, x=x), [Fit(learner)])
+    kernel, p = 4 * np.exp(-0.3 * ((x[:, None] - x) ** 2).sum(axis=2)), model.predict(x)
+    fit = np.log(np.where(Y, p, 1 - p)).sum() - (Y - p) @ kernel @ (Y - p) / 2
+    assert evidence == pytest.approx(fit - np.linalg.slogdet(np.eye(len(x)) + kernel * p * (1 - p))[1] / 2, rel=1e-5)
 
 
 def test_a_kernel_separates_a_ball_from_its_surroundings(spark):
@@ -153,9 +210,11 @@ def test_a_kernel_separates_a_ball_from_its_surroundings(spark):
     assert ((radial.predict(X[::3]) > 0.5) == inside[::3]).mean() > 0.9
 
 
-def test_no_family_sees_its_held_out_labels_and_all_survive_storage(spark):
+def test_no_family_sees_its_held_out_rows_and_all_survive_storage(spark):
     fits = [Fit(learner(), held_out=0) for family, learner in FAMILIES.items() if family != "nearest_neighbors"]
-    flipped = np.where(np.arange(len(Y)) % 3 == 0, 1 - Y, Y)
-    for first, second in zip(fit_all(training_set(spark), fits), fit_all(training_set(spark, flipped), fits)):
+    held_out = np.arange(len(Y)) % 3 == 0
+    altered = training_set(spark, np.where(held_out, 1 - Y, Y), np.where(held_out[:, None], 1.7 * X + 0.1, X))
+    both = concurrently(spark, lambda: fit_all(training_set(spark), fits), lambda: fit_all(altered, fits))
+    for first, second in zip(*both):
         reloaded = from_state(json.loads(json.dumps(to_state(second))))
         assert reloaded.predict(X) == pytest.approx(first.predict(X))
