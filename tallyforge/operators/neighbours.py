@@ -1,14 +1,20 @@
-"""Nearest neighbours by Euclidean distance, as a partitioned join.
+"""Nearest neighbours by Euclidean distance, as a join of packed blocks of vectors.
 
-Space is cut into cells of about equal population. Each query first searches its own cell, which bounds the
-distance to its k-th neighbour, and is then sent only to the other cells that lie within that bound. A crowded
-cell is split into tiles of bounded size, and a tile returns k rows per query, never all of its pairs.
+Rows are placed in cells and packed, a bounded number at a time, into single values. A task compares one block of
+queries with one block of the same cell and returns k rows per query, never all of its pairs.
+
+- The exact search cuts space into cells of about equal population. A block of queries first searches its own cell,
+  which bounds each one's distance to its k-th neighbour, and then sends one packet to every cell, holding just the
+  queries that reach it. In many dimensions that is nearly all of them, so cells there are large.
+- The approximate search puts every row in the cells of its few nearest sampled centres, and compares only rows
+  that share one. Each row is shuffled once per centre.
 
 Both tables have the columns `id` (unique) and `vector`; the searched one also has a `label`. A row is never its
 own neighbour, and only vectors of equal length are compared.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,24 +23,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.arrays import ordered_list, pad_right
-from tallyforge.functions.literals import literal, quote
-from tallyforge.operators.batches import to_lists, to_numpy, with_batch_columns
-from tallyforge.operators.relational import LookupTable, concat, top_per_group
+from tallyforge.functions.literals import quote
+from tallyforge.operators.batches import to_numpy, with_batch_columns
+from tallyforge.operators.relational import top_per_group
 from tallyforge.operators.sampling import fixed_sample
-from tallyforge.runtime import heavy_groups, materialize, materialize_with_total, sql
+from tallyforge.runtime import concurrently, materialize, sql
 
-CELL_ROWS = 512
-TILE_ROWS = 2048
+# Cells have about this many rows from `MANY_DIMENSIONS` on, and fewer in proportion below.
+CELL_ROWS = 8192
+MANY_DIMENSIONS = 64
+TILE_ROWS = 8192
+QUERIES_PER_STEP = 128
 MAX_DEPTH = 16
-SAMPLE_PER_CELL = 16
+SAMPLE_PER_CELL = 64
 # Cells are drawn in the leading coordinates only, which bounds the sample. Distances use all of them.
 MAX_SAMPLE_VALUES = 1 << 25
+# The approximate search has this many centres per cell of the exact one, as each row joins several.
+CENTRES_PER_CELL = 32
 CALIBRATION_QUERIES = 400
 # Squared distances that agree to this many decimals tie, and the lower id comes first.
 TIE_DECIMALS = 9
 TIE_SLACK = 2 * 10.0**-TIE_DECIMALS
 
-MATCH_SCHEMA = "id bigint, neighbour_id bigint, neighbour_label int, squared double, rounded double, reach double"
+BLOCK_SCHEMA = "width int, cell bigint, block binary"
+MATCH_SCHEMA = "id bigint, neighbour_id bigint, neighbour_label int, squared double, rounded double"
 
 
 def nearest_neighbours(queries: DataFrame, searched: DataFrame, k: int, apart: str | None = None) -> DataFrame:
@@ -42,21 +54,62 @@ def nearest_neighbours(queries: DataFrame, searched: DataFrame, k: int, apart: s
 
     Rows that agree in the integer column `apart`, such as a fold, are not each other's neighbours.
     """
-    return _report(_Index(searched, k, apart).search(queries, reach=1.0))
+    index = _Index(searched, k, apart)
+    depth = min(math.ceil(math.log2(max(index.n_cells, 1))), MAX_DEPTH)
+    sample = index.sample(min(SAMPLE_PER_CELL << depth, 1 << 20), seed=0) if depth else np.zeros((1, 1))
+    cells, width = Cells.around(sample, depth), sample.shape[1]
+    asking, offered = index.pack_both(queries, lambda points: cells.home(points)[:, None], width)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed, at_home in (pair for batch in batches for pair in zip(batch["block"], batch["at_home"])):
+            block = _unpack(packed)
+            bound = _bounds(block, _unpack(at_home), k) if at_home.is_valid else to_numpy(block["bound"])
+            vectors, block = to_numpy(block["vector"]), block.drop_columns("bound").append_column("bound", [bound])
+            points = np.pad(vectors[:, :width], ((0, 0), (0, max(width - vectors.shape[1], 0))))
+            for cell, rows in cells.within(points, bound * (1 + 1e-6)):
+                yield _block_row(vectors.shape[1], cell, block.take(rows))
+
+    if depth:
+        fullest = "max_by(block, struct(length(block), xxhash64(block))) AS at_home"
+        homes = sql(f"SELECT width, cell, {fullest} FROM offered GROUP BY ALL", offered=offered)
+        asking = asking.join(homes, ["width", "cell"], "left").mapInArrow(route, BLOCK_SCHEMA)
+    return _report(_match(asking, offered, k), k)
 
 
 def approximate_neighbours(points: DataFrame, k: int, recall: float = 0.9, seed: int = 0) -> DataFrame:
     """Like `nearest_neighbours` within one table, but finding only about the share `recall` of the true ones.
 
-    An exact search for a few hundred queries shows how far into the surrounding cells their neighbours
-    really lie. All queries then skip the cells beyond that reach. Reported distances are exact.
+    An exact search for a few hundred queries shows how many centres a row must join in order to meet that share of
+    its neighbours. Reported distances are exact.
     """
-    index = _Index(points, k, None, seed)
-    reach = 1.0
-    if index.cells.depth:
-        truth = index.search(fixed_sample(points, "id", CALIBRATION_QUERIES, seed + 1), reach)
-        reach = truth.selectExpr(f"coalesce(percentile(reach, {recall}), 1D)").first()[0]
-    return _report(index.search(points, reach))
+    index = _Index(points, k, None)
+    if not index.n_cells:
+        return nearest_neighbours(points, points, k)
+    centres = index.sample(min(math.ceil(CENTRES_PER_CELL * index.n_cells), 1 << MAX_DEPTH), seed)
+    probes, width = materialize(fixed_sample(points, "id", CALIBRATION_QUERIES, seed + 1)), centres.shape[1]
+    true_pairs = sql(
+        f"""
+        SELECT /*+ BROADCAST(pairs) */ {_leading("asker", width)}, {_leading("vector", width)}
+        FROM (SELECT neighbour_id AS id, vector AS asker FROM truth JOIN probes USING (id)) AS pairs
+        JOIN rows USING (id)
+        """,
+        truth=index.search_few(probes),
+        probes=probes,
+        rows=index.rows,
+    ).toArrow()
+    joined = centres_needed(*map(to_numpy, true_pairs.columns), centres, recall) if true_pairs.num_rows else 1
+    shared = points.sparkSession.sparkContext.broadcast(centres)
+
+    def nearest_centres(vectors: np.ndarray) -> np.ndarray:
+        return np.argpartition(_remoteness(vectors, shared.value), joined - 1, axis=1)[:, :joined]
+
+    return _report(_match(*index.pack_both(points, nearest_centres, width), k).distinct(), k)
+
+
+def centres_needed(left: np.ndarray, right: np.ndarray, centres: np.ndarray, recall: float) -> int:
+    """How many of their nearest centres the rows must join for the share `recall` of these pairs to meet."""
+    ranks = [_remoteness(side, centres).argsort(axis=1).argsort(axis=1) for side in (left, right)]
+    return int(np.quantile(np.maximum(*ranks).min(axis=1), recall, method="higher")) + 1
 
 
 def majority_vote(neighbours: DataFrame) -> DataFrame:
@@ -106,145 +159,150 @@ class Cells:
             node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
         return node
 
-    def within(self, points: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every (point number, cell, squared distance between them) within the point's squared `limit`."""
-        points = points @ self.rotation
-        row, node, gap = np.arange(len(points)), np.ones(len(points), int), np.zeros(len(points))
-        for _ in range(self.depth):
-            x, (low, high) = points[row, self.axis[node]], self.extent[node].T
-            near = 2 * node + (x > self.cut[node])
-            far_gap = gap - (x - np.clip(x, low, high)) ** 2 + (x - self.cut[node]) ** 2
-            row, node, gap = row.repeat(2), np.c_[near, near ^ 1].ravel(), np.c_[gap, far_gap].ravel()
-            close = gap <= limit[row]
-            row, node, gap = row[close], node[close], gap[close]
-        return row, node, gap
+    def within(self, points: np.ndarray, limit: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell that lies within the squared `limit` of some points, with the numbers of those points."""
+        points, pending = points @ self.rotation, [(1, np.arange(len(points)), np.zeros(len(points)))]
+        while pending:
+            node, rows, gap = pending.pop()
+            if node >= 2**self.depth:
+                yield node, rows
+                continue
+            x, cut = points[rows, self.axis[node]], self.cut[node]
+            far_gap = gap - (x - np.clip(x, *self.extent[node])) ** 2 + (x - cut) ** 2
+            for side in (0, 1):
+                own_gap = np.where((x > cut) == side, gap, far_gap)
+                if (close := own_gap <= limit[rows]).any():
+                    pending.append((2 * node + side, rows[close], own_gap[close]))
 
 
 class _Index:
-    """The searched rows, placed in their cells."""
+    """The rows that can be neighbours, stored and measured."""
 
-    def __init__(self, searched: DataFrame, k: int, apart: str | None, seed: int = 0):
+    def __init__(self, searched: DataFrame, k: int, apart: str | None):
         self.k = k
         self.columns = ["id", "cast(vector AS array<double>) AS vector", f"bigint({quote(apart or 'id')}) AS team"]
         # Ties go to the lower id, so only the first few copies of a vector can ever be anyone's neighbour.
         copies_of = ["vector", "team"] if apart else ["vector"]
-        rows = top_per_group(searched.selectExpr(*self.columns, "label"), copies_of, "id", k + 1).drop("place")
-        rows, n = materialize_with_total(rows)
-        depth = min(math.ceil(math.log2(max(n / CELL_ROWS, 1))), MAX_DEPTH)
-        sample, self.coordinates = np.zeros((1, 1)), "array(0D)"
-        if depth:
-            size = SAMPLE_PER_CELL << depth
-            width = min(rows.selectExpr("max(size(vector))").first()[0], MAX_SAMPLE_VALUES // size, 1024)
-            self.coordinates = pad_right(f"slice(vector, 1, {width})", str(width), 0.0)
-            sample = to_numpy(fixed_sample(rows, "id", size, seed).selectExpr(self.coordinates).toArrow()[0])
-        self.cells = Cells.around(sample, depth)
-        self.rows = materialize(self._at_home(rows)) if depth else self._at_home(rows)
-
-    def search(self, queries: DataFrame, reach: float) -> DataFrame:
-        """The best matches of each query in its own cell and those within `reach` times its squared bound."""
-        unbounded = queries.selectExpr(*self.columns, "0D AS reach", "double('inf') AS bound")
-        at_home = materialize(self._at_home(unbounded))
-        first = self._best(self._match(at_home))
-        if not self.cells.depth:
-            return first
-        first = materialize(first)
-        bounded = sql(
-            f"""
-            SELECT id, vector, team, cell AS home, coalesce(squared + {literal(TIE_SLACK)}, bound) AS bound
-            FROM at_home LEFT JOIN (SELECT id, squared FROM found WHERE place = {self.k}) USING (id)
-            """,
-            at_home=at_home,
-            found=first,
-        )
-        return self._best(first.drop("place").union(self._match(materialize(self._away(bounded, reach)))))
-
-    def _at_home(self, rows: DataFrame) -> DataFrame:
-        cells = self.cells
-        if not cells.depth:
-            return rows.selectExpr("*", "1 AS cell")
-        return with_batch_columns(rows, lambda x: [cells.home(to_numpy(x))], [self.coordinates], "cell int")
-
-    def _away(self, bounded: DataFrame, reach: float) -> DataFrame:
-        cells = self.cells
-
-        def visits(coordinates: pa.Array, bounds: pa.Array) -> list[pa.Array]:
-            bound = to_numpy(bounds) * (1 + 1e-6)
-            row, cell, gap = cells.within(to_numpy(coordinates), bound * max(reach, 1e-12))
-            counts = np.bincount(row, minlength=len(bound))
-            return [to_lists(cell, counts), to_lists(gap / bound[row], counts)]
-
-        routed = with_batch_columns(
-            bounded, visits, [self.coordinates, "bound"], "cell array<int>, reach array<double>", batch_rows=256
-        )
-        requests = routed.selectExpr("id", "vector", "team", "home", "bound", "inline(arrays_zip(cell, reach))")
-        return requests.where("cell != home").drop("home")
-
-    def _match(self, requests: DataFrame) -> DataFrame:
-        both = concat(requests.selectExpr("*", "true AS asks"), self.rows.selectExpr("*", "false AS asks"))
-        both = both.selectExpr("*", "size(vector) AS width")
-        tiling = sql(
-            f"""
-            SELECT width, cell, ceil(count_if(asks) / {TILE_ROWS}) AS down,
-                   ceil(count_if(NOT asks) / {TILE_ROWS}) AS across
-            FROM placed GROUP BY ALL HAVING down > 0 AND across > 0
-            """,
-            placed=both,
-        )
-        layout = LookupTable(tiling, ["width", "cell"])
-        tiles = sql(
-            """
-            SELECT id, vector, team, label, reach, bound, asks, width, cell,
-                   if(asks, pmod(xxhash64(id), down) * across + copy, copy * across + pmod(xxhash64(id), across))
-                       AS tile
-            FROM tiled LATERAL VIEW explode(sequence(0L, if(asks, across, down) - 1)) AS copy
-            """,
-            tiled=layout.attach_to(both, spread_by=["id"], how="inner"),
-        )
-        k, (n_tiles,) = self.k, layout.rows.selectExpr("coalesce(sum(down * across), 0)").first()
-        grouped = heavy_groups(tiles, ["width", "cell", "tile"], n_tiles)
-        return grouped.applyInArrow(lambda tile: _match_tile(tile, k), MATCH_SCHEMA)
-
-    def _best(self, matches: DataFrame) -> DataFrame:
-        return top_per_group(matches, ["id"], "rounded, neighbour_id", self.k)
-
-
-def _shortlist(asking: pa.Table, offered: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, row) pairs that may be among a query's `k` best, by a matrix product with room for its error."""
-    points = to_numpy(offered["vector"])
-    q, p = to_numpy(asking["vector"]) - points[0], points - points[0]
-    q_norms, p_norms = np.vecdot(q, q), np.vecdot(p, p)
-    slack = TIE_SLACK + 1e-12 * (q_norms + p_norms.max())
-    # Squared distances less the query's own squared norm; NaN, which passes no comparison, bars a pair.
-    rough = q @ (-2 * p.T)
-    rough += p_norms
-    rough[to_numpy(asking["team"])[:, None] == to_numpy(offered["team"])] = np.nan
-    close = rough <= (to_numpy(asking["bound"]) - q_norms + slack)[:, None]
-    if (crowded := close.sum(axis=1) > k).any():
-        kth_best = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
-        close[crowded] = rough[crowded] <= (kth_best + slack[crowded])[:, None]
-    return np.nonzero(close)
-
-
-def _match_tile(tile: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` best rows in a tile, as far as they are within its bound, with exact distances."""
-    asking, offered = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
-    queries, points = to_numpy(asking["vector"]), to_numpy(offered["vector"])
-    row, column = _shortlist(asking, offered, k)
-    squared = ((queries[row] - points[column]) ** 2).sum(axis=1)
-    rounded = squared.round(TIE_DECIMALS)
-    order = np.lexsort((to_numpy(offered["id"])[column], rounded, row))
-    best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-    return pa.table(
-        {
-            "id": asking["id"].take(row[best]),
-            "neighbour_id": offered["id"].take(column[best]),
-            "neighbour_label": offered["label"].take(column[best]),
-            "squared": squared[best],
-            "rounded": rounded[best],
-            "reach": asking["reach"].take(row[best]),
-        }
+        rows = top_per_group(searched.selectExpr(*self.columns, "label"), copies_of, "id", k + 1)
+        self.rows = materialize(rows.drop("place"))
+        n, self.width = self.rows.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+        self.n_cells = n / max(CELL_ROWS * min(self.width / MANY_DIMENSIONS, 1), 2)
+
+    def sample(self, size: int, seed: int) -> np.ndarray:
+        """The leading coordinates of at most `size` random rows."""
+        leading = _leading("vector", min(self.width, MAX_SAMPLE_VALUES // size, 1024))
+        return to_numpy(fixed_sample(self.rows, "id", size, seed).selectExpr(leading).toArrow()[0])
+
+    def pack_both(self, queries: DataFrame, cells_of: Callable, width: int) -> list[DataFrame]:
+        """The blocks of the queries and of the searched rows, in the cells given for their leading coordinates."""
+        sides = self._unbounded(queries), self.rows
+        return concurrently(queries.sparkSession, *(lambda rows=rows: _pack(rows, cells_of, width) for rows in sides))
+
+    def search_few(self, queries: DataFrame) -> DataFrame:
+        """The exact neighbours of a bounded number of queries, from one scan that shuffles no vector."""
+        k, shared = self.k, queries.sparkSession.sparkContext.broadcast(self._unbounded(queries).toArrow())
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for offered in map(pa.table, batches):
+                own, other = (to_numpy(pc.list_value_length(side["vector"])) for side in (shared.value, offered))
+                for width in np.intersect1d(own, other):
+                    yield from _match_blocks(shared.value.filter(own == width), offered.filter(other == width), k)
+
+        return _report(self.rows.mapInArrow(compare, MATCH_SCHEMA), k)
+
+    def _unbounded(self, queries: DataFrame) -> DataFrame:
+        return queries.selectExpr(*self.columns, "double('inf') AS bound")
+
+
+def _leading(vector: str, width: int) -> str:
+    return pad_right(f"slice(cast({vector} AS array<double>), 1, {width})", str(width), 0.0)
+
+
+def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances to the centres, less each point's own squared length."""
+    return np.vecdot(centres, centres) - 2 * points @ centres.T
+
+
+def _pack(rows: DataFrame, cells_of: Callable[[np.ndarray], np.ndarray], width: int) -> DataFrame:
+    """Sort rows into their cells and pack them. The sort is by range, so a crowded cell spreads over many tasks."""
+    most = TILE_ROWS
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.table, batches):
+            widths, cells = to_numpy(table["width"]), to_numpy(table["cell"])
+            for run in np.split(np.arange(len(cells)), 1 + np.flatnonzero(np.diff(widths) | np.diff(cells))):
+                for part in np.array_split(run, math.ceil(len(run) / most)):
+                    yield _block_row(widths[run[0]], cells[run[0]], table.drop_columns(["width", "cell"]).take(part))
+
+    placed = with_batch_columns(
+        rows, lambda x: [cells_of(to_numpy(x))], [_leading("vector", width)], "cells array<bigint>", None, 256
     )
+    members = materialize(placed).selectExpr("* EXCEPT (cells)", "size(vector) AS width", "explode(cells) AS cell")
+    return materialize(members.orderBy("width", "cell", "id").mapInArrow(pack, BLOCK_SCHEMA))
+
+
+def _block_row(width: int, cell: int, rows: pa.Table) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return pa.record_batch({"width": np.int32([width]), "cell": [int(cell)], "block": [sink.getvalue().to_pybytes()]})
 
 
-def _report(matches: DataFrame) -> DataFrame:
-    return matches.selectExpr("id", "place", "neighbour_id", "sqrt(squared) AS distance", "neighbour_label")
+def _unpack(block: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(block.as_py()).read_all()
+
+
+def _match(asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for queries, rows in zip(batch["block"], batch["offered"]):
+                yield from _match_blocks(_unpack(queries), _unpack(rows), k)
+
+    paired = asking.join(offered.withColumnRenamed("block", "offered"), ["width", "cell"])
+    return paired.mapInArrow(compare, MATCH_SCHEMA)
+
+
+def _best_pairs(asking: pa.Table, offered: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each query's `k` best rows, as far as they are within its bound: their places and exact squared distances.
+
+    A matrix product, with room for its error, makes a short list, and only that is measured exactly.
+    """
+    queries, teams, bounds = (to_numpy(asking[name]) for name in ("vector", "team", "bound"))
+    points, point_teams, ids = (to_numpy(offered[name]) for name in ("vector", "team", "id"))
+    q, p = queries - points[0], points - points[0]
+    q_norms, p_norms, doubled = np.vecdot(q, q), np.vecdot(p, p), -2 * p.T
+    slack = TIE_SLACK + 1e-12 * (q_norms + p_norms.max())
+    for step in np.array_split(np.arange(len(q)), math.ceil(len(q) / QUERIES_PER_STEP)):
+        # Squared distances less the query's own squared norm; NaN, which passes no comparison, bars a pair.
+        rough = q[step] @ doubled
+        rough += p_norms
+        rough[teams[step, None] == point_teams] = np.nan
+        close = rough <= (bounds - q_norms + slack)[step, None]
+        if (crowded := close.sum(axis=1) > k).any():
+            kth_best = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
+            close[crowded] = rough[crowded] <= (kth_best + slack[step][crowded])[:, None]
+        row, column = np.nonzero(close)
+        squared = ((queries[step[row]] - points[column]) ** 2).sum(axis=1)
+        order = np.lexsort((ids[column], squared.round(TIE_DECIMALS), row))
+        best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+        yield step[row[best]], column[best], squared[best]
+
+
+def _bounds(asking: pa.Table, offered: pa.Table, k: int) -> np.ndarray:
+    """A squared distance within which each query is sure to have `k` neighbours."""
+    row, _, squared = map(np.concatenate, zip(*_best_pairs(asking, offered, k)))
+    furthest = np.zeros(asking.num_rows)
+    np.maximum.at(furthest, row, squared)
+    return np.where(np.bincount(row, minlength=len(furthest)) == k, furthest + TIE_SLACK, np.inf)
+
+
+def _match_blocks(asking: pa.Table, offered: pa.Table, k: int) -> list[pa.RecordBatch]:
+    row, column, squared = map(np.concatenate, zip(*_best_pairs(asking, offered, k)))
+    neighbours = {"neighbour_id": offered["id"].take(column), "neighbour_label": offered["label"].take(column)}
+    distances = {"squared": squared, "rounded": squared.round(TIE_DECIMALS)}
+    return pa.table({"id": asking["id"].take(row), **neighbours, **distances}).to_batches()
+
+
+def _report(matches: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(matches, ["id"], "rounded, neighbour_id", k)
+    return best.selectExpr("id", "place", "neighbour_id", "sqrt(squared) AS distance", "neighbour_label")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tallyforge.operators import neighbours
 from tallyforge.plans import embeddings
 from tallyforge.plans.embeddings_sql import NEAREST_NEIGHBOURS_SQL
 from tests.support import assert_matches_sql, assert_rows, records
@@ -33,3 +34,15 @@ def test_approximate_search_finds_most_neighbours_repeatably(spark, tables, tmp_
     assert 0.7 * len(exact) <= sum(row["distance"] <= furthest[row["vec_id"]] + 1e-9 for row in found) < len(exact)
     backwards = tables.changed(tmp_path, "embeddings", reversed)
     assert_rows(embeddings.approximate_neighbours(spark, backwards.dir), found)
+
+
+def test_rows_shuffled_by_the_approximate_search_grow_nearly_linearly():
+    def shuffled_rows(n: int) -> int:
+        points = np.random.default_rng(n).normal(size=(n, 64)).astype(np.float32)
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        nearest = np.concatenate([np.argpartition(points[400:] @ query, -3)[-3:] + 400 for query in points[:400]])
+        centres = points[-n * neighbours.CENTRES_PER_CELL // neighbours.CELL_ROWS :]
+        return n * neighbours.centres_needed(points[:400].repeat(3, axis=0), points[nearest], centres, 0.8)
+
+    # Directions drawn at random are the hardest case; all pairs would grow 64-fold.
+    assert shuffled_rows(128_000) <= 16 * shuffled_rows(16_000)
