@@ -22,6 +22,26 @@ def linear(values: str, weights: Sequence[float], intercept: float = 0.0) -> str
     return f"({' + '.join([literal(float(intercept)), *terms])})"
 
 
+def dot(left: str, right: str) -> str:
+    """The dot product of two arrays of equal length, in double precision."""
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)"
+
+
+def norm(values: str) -> str:
+    """The Euclidean length of an array."""
+    return f"sqrt(aggregate({values}, 0D, (total, v) -> total + double(v) * v))"
+
+
+def euclidean(left: str, right: str) -> str:
+    """The Euclidean distance between two arrays of equal length."""
+    return norm(f"zip_with({left}, {right}, (a, b) -> double(a) - b)")
+
+
+def cosine(left: str, right: str) -> str:
+    """The cosine between two arrays of equal length; 0 if either is a zero vector."""
+    return f"({dot(left, right)} / coalesce(nullif({norm(left)} * {norm(right)}, 0), 1))"
+
+
 def arg_max(values: str) -> str:
     """The position, from 0, of the first largest element."""
     return f"int(array_position({values}, array_max({values})) - 1)"

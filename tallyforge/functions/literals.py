@@ -21,6 +21,16 @@ def leading(columns: Iterable[str]) -> str:
     return "".join(f"{quote(column)}, " for column in columns)
 
 
+def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Column names ignore case, so spellings such as 'CL' and 'Cl' are told apart by trailing underscores."""
+    chosen = {name.lower(): None for name in taken}
+    for name in wanted:
+        while not name or name.lower() in chosen:
+            name += "_"
+        chosen[name.lower()] = name
+    return [name for name in chosen.values() if name]
+
+
 def literal(value: object) -> str:
     """A string, number, boolean, None or nested sequence as a constant that reads back exactly."""
     if isinstance(value, (np.ndarray, np.generic)):

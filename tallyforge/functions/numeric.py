@@ -51,6 +51,11 @@ def below(value: str, threshold: str) -> str:
     return f"({threshold} - {value} > {literal(TOLERANCE)})"
 
 
+def zero_within(value: str, noise: float) -> str:
+    """The value, or 0 if it lies within `noise` of that."""
+    return f"if(abs({value}) <= {literal(noise)}, 0D, {value})"
+
+
 def bin_number(value: str, upper_edges: Sequence[float]) -> str:
     """The number, from 0, of the right-closed bin that holds the value. The top bin is open."""
     branches = " ".join(f"WHEN {value} <= {literal(edge)} THEN {i}" for i, edge in enumerate(upper_edges))

@@ -2,26 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.functions.literals import literal
+from tallyforge.functions.literals import literal, quote, unique_names
 from tallyforge.functions.text import mention_start, mentions, path_leaf
+from tallyforge.operators.encoding import distinct_levels
 from tallyforge.operators.profiling import hit_rates
 from tallyforge.operators.relational import lookup, widen
-from tallyforge.runtime import concurrently, materialize, spread, sql
+from tallyforge.runtime import concurrently, local_table, materialize, spread, sql
 from tallyforge.sources.outputs import Outputs
-from tallyforge.sources.readings import with_readings
+from tallyforge.sources.readings import with_families, with_readings
 from tallyforge.sources.tables import read_table
 
 # From these mention rates on, an entity's name or an operator's values make trustworthy labels.
 RELIABLE_RATES = {"entity": 0.85, "operator": 0.7}
+KEYS = ("question_id", "statement_no")
 STATEMENT_FIELDS = ("statement_type", "field_name", "operator", "value_text")
 
 
+def _distinct(questions: DataFrame) -> DataFrame:
+    distinct = sql("SELECT min(question_id) AS question_id, question, query_literal FROM q GROUP BY ALL", q=questions)
+    return spread(distinct, source=questions)
+
+
 def parse_questions(questions: DataFrame) -> DataFrame:
     """Each distinct question and literal under its lowest id, parsed. `defect` is null for a sound row."""
-    distinct = sql(
-        "SELECT min(question_id) AS question_id, question, query_literal FROM q GROUP BY ALL", q=questions
-    )
-    return with_readings(spread(distinct, source=questions), "query_literal", distinct.columns).selectExpr(
+    distinct = _distinct(questions)
+    return with_readings(distinct, "query_literal", distinct.columns).selectExpr(
         "question_id",
         "question",
         "entity_type",
@@ -61,11 +66,10 @@ def statements(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Parse each question's reading safely, and flatten it to one row per top-level statement."""
     parsed = materialize(parse_questions(read_table(spark, data_dir, "user_questions")))
     flat = top_statements(sound_readings(parsed))
-    keys = ["question_id", "statement_no"]
     with Outputs(spark, output) as out:
         out.write("unsound_questions", unsound_rows(parsed))
-        out.report("several_targets", flat.where("size(relation_targets) > 1").select(*keys, "relation_targets"))
-        table = flat.select(*keys, "entity_type", *STATEMENT_FIELDS, "value_kind", "relation_target")
+        out.report("several_targets", flat.where("size(relation_targets) > 1").select(*KEYS, "relation_targets"))
+        table = flat.select(*KEYS, "entity_type", *STATEMENT_FIELDS, "value_kind", "relation_target")
         return out.store("statements", table)
 
 
@@ -82,7 +86,7 @@ def nested_statements(spark: SparkSession, data_dir: str, output: str | None = N
     )
     with Outputs(spark, output) as out:
         out.report("childless_statements", childless)
-        out.write("child_statements", widen(children, ["question_id", "statement_no"], "child_no", STATEMENT_FIELDS))
+        out.write("child_statements", widen(children, KEYS, "child_no", STATEMENT_FIELDS))
     return nodes.where("size(path) > 1").selectExpr(
         "question_id",
         "array_join(cast(path AS array<string>), '.') AS path",
@@ -93,6 +97,41 @@ def nested_statements(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def child_statements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Spread the children of each top-level statement over one wide row, with a cell per child and field.
+
+    The result lists each row's cells by name; the stored table has a column for every name that occurs.
+    """
+    asked = _distinct(read_table(spark, data_dir, "user_questions").where("question IS NOT NULL"))
+    # Of cells with one name, the last written wins.
+    parents = sql(
+        """
+        WITH ordered AS (
+            SELECT question_id, statement_no, family.parent_type, family.n_children,
+                   sort_array(transform(family.cells, (c, i) -> struct(
+                       c.name AS name, i AS position, c.text AS text, c.json AS json
+                   ))) AS cells
+            FROM readings LATERAL VIEW posexplode(families) AS statement_no, family WHERE family.n_children > 0
+        ), settled AS (
+            SELECT * EXCEPT (cells), filter(cells, (c, i) -> c.name IS DISTINCT FROM get(cells, i + 1).name) AS cells
+            FROM ordered
+        )
+        SELECT * EXCEPT (cells), cells.name AS cell_names, cells.text AS cell_texts, cells.json AS cell_json
+        FROM settled
+        """,
+        readings=with_families(asked, "query_literal", ["question_id"]),
+    )
+    parents = materialize(parents)
+    occurring = distinct_levels(parents, "explode(cell_names)")
+    values = "map_from_arrays(cell_names, zip_with(cell_texts, cell_json, (t, j) -> coalesce(t, j))) AS cells"
+    columns = (f"cells[{literal(name)}] AS {quote(own)}" for name, own in zip(occurring, unique_names(occurring, KEYS)))
+    mentioning = [(word, sum(word in name.lower() for name in occurring)) for word in ("entity", "relation")]
+    with Outputs(spark, output) as out:
+        out.write("wide_statements", parents.selectExpr(*KEYS, values).selectExpr(*KEYS, *columns))
+        out.report("wide_columns", local_table(spark, mentioning, "word string, n_columns int"))
+    return parents
+
+
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the catalogue of entities with those that questions ask about or relate to."""
     links = sql(
@@ -220,4 +259,4 @@ def spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_spans(materialize(read_readings(spark, data_dir)))
 
 
-JOBS = (statements, nested_statements, catalog_audit, entity_conflicts, labels, mention_rates, spans)
+JOBS = (statements, nested_statements, child_statements, catalog_audit, entity_conflicts, labels, mention_rates, spans)

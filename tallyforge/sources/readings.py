@@ -1,13 +1,14 @@
-"""Structured readings of search questions, stored as Python-style literals. They are parsed, never run."""
+"""Structured readings of search questions: their statements at every depth, and their children as named cells.
+
+Each is stated twice, in Spark SQL for ordinary literals and in Python for the rest.
+"""
 
-import ast
-import warnings
 from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyforge.operators.batches import with_batch_columns
+from tallyforge.functions.literals import literal, recode
+from tallyforge.sources.python_literals import ORDINARY_DEPTH, UNREADABLE, to_json, with_literal_columns
 
 READING_SCHEMA = """
     defect string, entity_type string,
@@ -15,8 +16,15 @@ READING_SCHEMA = """
         path: array<int>, parent_type: string, statement_type: string, field_name: string, operator: string,
         value_text: string, value_kind: string, relation_targets: array<string>, n_children: int>>"""
 
-_JSON_WORDS = {"true": True, "false": False, "null": None}
+FAMILY_SCHEMA = """
+    families array<struct<
+        parent_type: string, n_children: int, cells: array<struct<name: string, text: string, json: string>>>>"""
+
+NOT_A_READING = "no entity type with a list of statements"
+
 _KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "list", dict: "dict"}
+_VARIANT_KINDS = {"STR": "string", "BOO": "boolean", "ARR": "list", "OBJ": "dict"}
+_VARIANT_KINDS |= dict.fromkeys(("BIG", "DEC", "DOU"), "number")
 
 
 def with_readings(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
@@ -24,53 +32,117 @@ def with_readings(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
 
     A statement's `path` lists the positions that lead to it, so top-level ones have a path of length 1.
     """
+    statements = _statements_sql("parsed", "cast(array() AS array<int>)", "string(NULL)", (ORDINARY_DEPTH - 1) // 2)
+    from_variant = [
+        f"if({_is_sound_sql()}, NULL, {literal(NOT_A_READING)})",
+        f"if(defect IS NULL, {_text_sql('parsed', '.entityType')}, NULL)",
+        f"if(defect IS NULL, {statements}, array())",
+    ]
+    return with_literal_columns(df, column, keep, READING_SCHEMA, from_variant, _read)
+
+
+def with_families(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
+    """Add `families`: for each top-level statement of a sound reading, the `cells` of its children, child by child.
+
+    A cell is named by the keys that lead to it, joined by dots, and by its child's position if that is above 0.
+    It holds a string as `text`, and any other value but None as `json`.
+    """
+    cells = _cells_sql("child", "string(NULL)", "if(i > 0, '_' || i, '')", ORDINARY_DEPTH - 4)
+    children = f"transform({_list_sql('top')}, (child, i) -> if({_dict_sql('child')} IS NULL, array(), {cells}))"
+    family = f"struct({_text_sql('top', '.type')}, {_n_children_sql('top')}, flatten({children}))"
+    families = f"if({_is_sound_sql()}, transform({_list_sql('parsed')}, top -> {family}), array())"
+    return with_literal_columns(df, column, keep, FAMILY_SCHEMA, [families], _read_families)
+
+
+def _dict_sql(value: str) -> str:
+    return f"try_variant_get({value}, '$', 'map<string, variant>')"
+
+
+def _list_sql(holder: str, path: str = ".statements") -> str:
+    return f"coalesce(try_variant_get({holder}, '${path}', 'array<variant>'), array())"
+
+
+def _kind_sql(holder: str, path: str) -> str:
+    return recode(f"left(schema_of_variant(try_variant_get({holder}, '${path}')), 3)", _VARIANT_KINDS)
+
+
+def _text_sql(holder: str, path: str = "") -> str:
+    value = f"try_variant_get({holder}, '${path}')"
+    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
-    def parse(literals: pa.Array) -> list[list]:
-        with warnings.catch_warnings(action="ignore"):
-            return [list(values) for values in zip(*map(_read, literals.to_pylist()))]
 
-    return with_batch_columns(df, parse, [column], READING_SCHEMA, keep, batch_rows=2048)
+def _n_children_sql(statement: str) -> str:
+    return f"size(filter({_list_sql(statement)}, item -> {_dict_sql('item')} IS NOT NULL))"
 
 
-def _read(text: str | None) -> tuple[str | None, str | None, list[tuple]]:
-    try:
-        reading = _value(ast.parse((text or "").strip(" \t\r\n"), mode="eval").body)
-    except (SyntaxError, ValueError, TypeError, RecursionError, MemoryError):
-        return "not a literal", None, []
+def _is_sound_sql() -> str:
+    top = "try_variant_get(parsed, '$.statements', 'array<variant>')"
+    return f"{_text_sql('parsed', '.entityType')} IS NOT NULL AND forall({top}, s -> {_dict_sql('s')} IS NOT NULL)"
+
+
+def _statements_sql(parent: str, parent_path: str, parent_type: str, levels: int) -> str:
+    own, path = f"statement_{levels}", f"array_append({parent_path}, position_{levels})"
+    texts = [_text_sql(own, ".type"), *(_text_sql(own, f".parameters.{key}") for key in ("name", "operator", "value"))]
+    targets = f"transform({_list_sql(own, '.parameters.relationTargetType')}, target -> {_text_sql('target')})"
+    fields = [path, parent_type, *texts, _kind_sql(own, ".parameters.value"), targets, _n_children_sql(own)]
+    below = _statements_sql(own, path, texts[0], levels - 1) if levels > 1 else "array()"
+    found = f"if({_dict_sql(own)} IS NULL, array(), concat(array(struct({', '.join(fields)})), {below}))"
+    return f"flatten(transform({_list_sql(parent)}, ({own}, position_{levels}) -> {found}))"
+
+
+def _cells_sql(value: str, name: str, suffix: str, levels: int) -> str:
+    cell = f"struct({name} || {suffix}, {_text_sql(value)}, if({_text_sql(value)} IS NULL, to_json({value}), NULL))"
+    whole = f"if(is_variant_null({value}), array(), array({cell}))"
+    if not levels:
+        return whole
+    entry = f"entry_{levels}"
+    inside = _cells_sql(f"{entry}.value", f"concat_ws('.', {name}, {entry}.key)", suffix, levels - 1)
+    return f"coalesce(flatten(transform(map_entries({_dict_sql(value)}), {entry} -> {inside})), {whole})"
+
+
+def _is_sound(reading: object) -> bool:
     match reading:
-        case {"entityType": str(entity), "statements": list(top)} if all(isinstance(item, dict) for item in top):
-            return None, _text(entity), list(_walk({"statements": top}, []))
-    return "no entity type with a list of statements", None, []
-
-
-def _value(node: ast.expr | None) -> object:
-    """The data that a syntax tree spells. Unlike `ast.literal_eval` it takes JSON's words, and no tuples or sets."""
-    match node:
-        case ast.Constant(str() | int() | float() | None as value):
-            return value
-        case ast.Dict(keys, values):
-            return dict(zip(map(_value, keys), map(_value, values)))
-        case ast.List(items):
-            return list(map(_value, items))
-        case ast.Name(word) if word in _JSON_WORDS:
-            return _JSON_WORDS[word]
-        case ast.UnaryOp(operand=ast.Constant(int() | float())):
-            return ast.literal_eval(node)
-    raise ValueError("not a literal")
-
-
-def _walk(parent: dict, path: list[int]) -> Iterator[tuple]:
-    for position, statement in _children(parent):
-        parameters = _part(statement, "parameters", dict)
+        case {"entityType": str(), "statements": list(top)}:
+            return all(isinstance(item, dict) for item in top)
+    return False
+
+
+def _read(reading: object) -> tuple[str | None, str | None, list[tuple]]:
+    if not _is_sound(reading):
+        return "not a literal" if reading is UNREADABLE else NOT_A_READING, None, []
+    return None, _text(reading["entityType"]), list(_walk(reading))
+
+
+def _read_families(reading: object) -> list[list[tuple]]:
+    top = reading["statements"] if _is_sound(reading) else []
+    return [[(_text(parent.get("type")), len(_children(parent)), list(_cells(parent))) for parent in top]]
+
+
+def _walk(reading: dict) -> Iterator[tuple]:
+    pending = [([position], None, top) for position, top in reversed(_children(reading))]
+    while pending:
+        path, parent_type, statement = pending.pop()
+        own_type, parameters = _text(statement.get("type")), _part(statement, "parameters", dict)
         yield (
-            [*path, position],
-            *map(_text, (parent.get("type"), statement.get("type"))),
+            path,
+            parent_type,
+            own_type,
             *(_text(parameters.get(name)) for name in ("name", "operator", "value")),
             _KINDS.get(type(parameters.get("value"))),
             list(map(_text, _part(parameters, "relationTargetType", list))),
-            len(_children(statement)),
+            len(children := _children(statement)),
         )
-        yield from _walk(statement, [*path, position])
+        pending += [([*path, position], own_type, child) for position, child in reversed(children)]
+
+
+def _cells(parent: dict) -> Iterator[tuple]:
+    pending = [((), f"_{position}" * (position > 0), child) for position, child in reversed(_children(parent))]
+    while pending:
+        keys, suffix, value = pending.pop()
+        if isinstance(value, dict):
+            pending += [((*keys, str(key)), suffix, part) for key, part in reversed(value.items())]
+        elif value is not None:
+            yield _text(".".join(keys) + suffix), _text(value), None if isinstance(value, str) else to_json(value)
 
 
 def _children(statement: dict) -> list[tuple[int, dict]]:

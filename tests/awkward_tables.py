@@ -60,6 +60,8 @@ LITERALS = [
     "{'entityType': 'Audit', 'statements': [{'parameters': {'relationTargetType': [None, 'Memo']}}]}",
     "{'entityType': 'Audit', 'statements': [{'parameters': {'relationTargetType': ['Audit']}}]}",
     "{'entityType': 'Memo', 'statements': [{'statements': [%s]}]}" % ", ".join([FILTER % ("a.b", "None")] * 40),
+    "{'entityType': 'Memo', 'statements': [{'statements': [{'a_1': 1, 'A': {'b': {}, 'c': [None]}}, {'a': 'None'}]}]}",
+    "{'entityType': 'Memo', 'statements': [{'statements': [7, {'b.c': 1, 'b': {'c': [{'d': 2.5}, []], 'e': None}}]},]}",
     "{'entityType': '', 'statements': [{}]}",
     "{'entityType': 'Memo', 'statements': [{}, 1]}",
     "{'entityType': 'Memo', 'statements': ({},)}",
@@ -164,7 +166,7 @@ def write_awkward_tables(source: Tables, folder: Path) -> Tables:
     """Write a roughened, shuffled copy of every table."""
     for name in SCHEMAS:
         table = source.arrow(name)
-        rows = table.to_pylist() if name == "model_weights" else _roughen(name, table)
+        rows = table.to_pylist() if name in ("model_weights", "language_model") else _roughen(name, table)
         random.Random(name).shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
     return Tables(folder)

@@ -1,8 +1,14 @@
+import json
+import re
+from collections import Counter
+
 import pytest
 
 from tallyforge.plans import questions
+from tallyforge.runtime import local_table
+from tallyforge.sources import python_literals, readings
 from tests.by_hand import questions as by_hand
-from tests.support import assert_rows, report, stored
+from tests.support import assert_rows, records, report, stored
 
 
 def test_statements_are_flattened_and_unsound_rows_set_aside(spark, tables, tmp_path):
@@ -37,6 +43,64 @@ def test_nested_statements(spark, tables, tmp_path):
     wide = stored(tmp_path, "child_statements")
     filled = sum(value is not None for row in wide for name, value in row.items() if name.startswith("operator"))
     assert "operator_1" in wide[0] and filled == sum(row[2] == 1 and row[6] is not None for row in expected)
+    kinds = [(by_hand.string(statement.get("type")), bool(children(statement))) for *_, statement in pending]
+    childless = {kind: Counter(kinds)[kind, False] for kind, nests in set(kinds) if nests}
+    assert_rows(report(tmp_path, "childless_statements"), childless.items())
+
+
+def test_ordinary_literals_stay_in_the_jvm_and_both_parsers_agree(spark, tables, monkeypatch):
+    texts = list({row["query_literal"] for row in tables.rows("user_questions")})
+    table = local_table(spark, enumerate(texts), "id int, text string")
+    ordinary = [row.text for row in table.where(f"{python_literals.as_variant('text')} IS NOT NULL").collect()]
+    assert len(ordinary) > 0.75 * len(texts)
+    assert all(any(re.search(f": {word}", text) for text in ordinary) for word in ("None", "(True|False)"))
+    readers = readings.with_readings, readings.with_families
+    mixed = [records(read(table, "text", ["id"])) for read in readers]
+    monkeypatch.setattr(python_literals, "as_variant", lambda text: "cast(NULL AS variant)")
+    in_python = [records(read(table, "text", ["id"])) for read in readers]
+    for family in (family for row in mixed[1] + in_python[1] for family in row["families"]):
+        family["cells"].sort(key=lambda cell: cell["name"])
+        for cell in family["cells"]:
+            cell["json"] = cell["json"] and json.dumps(json.loads(cell["json"], parse_int=float), sort_keys=True)
+    for found, expected in zip(mixed, in_python):
+        assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("depth", [4, 5, 1500])
+def test_a_reading_of_any_depth_survives(spark, depth):
+    text = "{'entityType': 'Memo', " + "'statements': [{" * depth + "'type': 'last'" + "}]" * depth + "}"
+    (row,) = records(readings.with_readings(local_table(spark, [[text]], "text string"), "text", []))
+    assert [len(statement["path"]) for statement in row["statements"]] == list(range(1, depth + 1))
+    assert row["statements"][-1]["statement_type"] == "last"
+
+
+def test_child_statements(spark, tables, tmp_path):
+    def flat(value, path):
+        if isinstance(value, dict):
+            return [cell for key, part in value.items() for cell in flat(part, [*path, key])]
+        return [] if value is None else [(".".join(path), value)]
+
+    expected = {}
+    for key, _, reading in by_hand.readings(tables):
+        for number, top in enumerate(reading["statements"]):
+            inner = top["statements"] if isinstance(top.get("statements"), list) else []
+            if children := {i: child for i, child in enumerate(inner) if isinstance(child, dict)}:
+                cells = {name + f"_{i}" * (i > 0): v for i, child in children.items() for name, v in flat(child, [])}
+                expected[key, number] = by_hand.string(top.get("type")), len(children), sorted(cells.items())
+    found = {}
+    for row in records(questions.child_statements(spark, tables.dir, str(tmp_path))):
+        key, number, parent_type, n_children, cell_names, texts, jsons = row.values()
+        values = [json.loads(spelled) if text is None else text for text, spelled in zip(texts, jsons)]
+        found[key, number] = parent_type, n_children, list(zip(cell_names, values))
+    assert found == expected
+    occurring = {name for *_, cells in expected.values() for name, _ in cells}
+    wide = stored(tmp_path, "wide_statements")
+    assert len(wide[0]) == 2 + len(occurring)
+    assert sorted(sum(v is not None for v in row.values()) - 2 for row in wide) == sorted(
+        len(cells) for *_, cells in expected.values()
+    )
+    counts = [(word, sum(word in name.lower() for name in occurring)) for word in ("entity", "relation")]
+    assert_rows(report(tmp_path, "wide_columns"), counts)
 
 
 def test_catalog_audit(spark, tables):
@@ -63,8 +127,11 @@ def test_labels(spark, tables):
     assert_rows(questions.labels(spark, tables.dir), by_hand.labels(tables))
 
 
-def test_mention_rates(spark, tables):
-    assert_rows(questions.mention_rates(spark, tables.dir), by_hand.mention_rates(tables))
+def test_mention_rates(spark, tables, tmp_path):
+    expected = by_hand.mention_rates(tables)
+    assert_rows(questions.mention_rates(spark, tables.dir, str(tmp_path)), expected)
+    mentioned = sum(row["n_hits"] for row in stored(tmp_path, "value_rates"))
+    assert mentioned == sum(n_mentioned for kind, _, _, n_mentioned, *_ in expected if kind == "operator")
 
 
 def test_spans(spark, tables):
