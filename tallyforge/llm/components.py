@@ -15,27 +15,33 @@ from pyspark.sql import DataFrame
 from tallyforge.llm.arrays import mix
 from tallyforge.operators.graphs import connect
 from tallyforge.operators.relational import LookupTable, lookup
-from tallyforge.runtime import materialize, sql
+from tallyforge.runtime import materialize, materialize_with_total, sql
 
+EDGES_PER_BATCH = 1 << 19
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH, seed: int = 0) -> DataFrame:
     """Every `node` that the integer columns `a` and `b` link to another, and a `component` that is one of its nodes."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            while batch.num_rows < edges_per_batch and (more := next(batches, None)) is not None:
+                batch = pa.concat_batches([batch, more])
             ends = np.append(batch["a"].to_numpy(), batch["b"].to_numpy())
             lots = mix(mix(ends.view(np.uint64)) + seed).view(np.int64)
             lots, first, numbers = np.unique(lots, return_index=True, return_inverse=True)
             root = connect(np.arange(len(lots)), *numbers.reshape(2, -1))
             yield pa.record_batch({"node": ends[first], "root": ends[first][root], "lot": lots[root]})
 
-    distinct = edges.where("a != b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b").distinct()
-    roots = materialize(distinct.mapInArrow(contract, "node bigint, root bigint, lot bigint"))
-    if roots.isEmpty():
+    edges, n_edges = materialize_with_total(edges.where("a != b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+    # The fuller a batch, the more it contracts, so the number of tasks follows the edges that are left.
+    n_batches = n_edges // edges_per_batch + 1
+    roots = materialize(edges.coalesce(n_batches).mapInArrow(contract, "node bigint, root bigint, lot bigint"))
+    if n_batches == 1:
         return roots.selectExpr("node", "root AS component")
-    parents = LookupTable(sql("SELECT node, min_by(root, lot) AS parent FROM roots GROUP BY node", roots=roots), ["node"])
-    smaller = parents.attach_to(roots, ["root"], "inner").selectExpr("root AS a", "parent AS b")
-    above = connected_components(smaller, seed + 1).withColumnRenamed("node", "parent")
-    return lookup(parents.rows, above, ["parent"], ["node"]).selectExpr(
-        "node", "coalesce(component, parent) AS component"
-    )
+    chosen = sql("SELECT node, min_by(root, lot) AS parent FROM roots GROUP BY node", roots=roots)
+    parents = LookupTable(chosen, ["node"])
+    smaller = parents.attach_to(roots, ["root"], "inner").selectExpr("root AS a", "parent AS b").distinct()
+    above = connected_components(smaller, edges_per_batch, seed + 1).withColumnRenamed("node", "parent")
+    labelled = lookup(parents.rows, above, ["parent"], ["node"])
+    return labelled.selectExpr("node", "coalesce(component, parent) AS component")
