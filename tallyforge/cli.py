@@ -3,7 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import pkgutil
+from collections.abc import Callable, Mapping, Sequence
+from types import UnionType
+from typing import get_args, get_origin
 
 from tallyforge.plans import (
     biopsies,
@@ -51,11 +54,11 @@ STREAMS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS | STREAMS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its settings."""
     parser = argparse.ArgumentParser(prog="tallyforge", description="Run a batch job or a stream on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="job", required=True)
-    for name, function in (JOBS | STREAMS).items():
+    for name, function in jobs.items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -68,9 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS | STREAMS) -> None:
     """Run one job. Its main result is stored as `results/<job>` in the output folder, and its first rows shown."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(jobs).parse_args(arguments))
     name, source, output = (settings.pop(option) for option in ("command", "input", "output"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyforge").setLevel(logging.INFO)
@@ -79,10 +82,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         inbox = Inbox(source, interval=settings.pop("interval"))
         STREAMS[name](spark, inbox, output=output, **settings).awaitTermination()
         return
-    if "output" in inspect.signature(JOBS[name]).parameters:
+    if "output" in inspect.signature(jobs[name]).parameters:
         settings["output"] = output
     with Outputs(spark, output) as out:
-        out.store(f"results/{name}", JOBS[name](spark, source, **settings)).show()
+        out.store(f"results/{name}", jobs[name](spark, source, **settings)).show()
 
 
 def _add_settings(command: argparse.ArgumentParser, function: Callable) -> None:
@@ -92,8 +95,20 @@ def _add_settings(command: argparse.ArgumentParser, function: Callable) -> None:
             required = setting.default is setting.empty
             command.add_argument(
                 f"--{setting.name.replace('_', '-')}",
-                type=setting.annotation if setting.annotation in (int, float) else str,
                 required=required,
                 default=None if required else setting.default,
                 help=None if required else "default: %(default)s",
+                **_reading_of(setting.annotation),
             )
+
+
+def _reading_of(annotation: object) -> dict:
+    """How argparse is to read a setting of that type. A function is named as `package.module:function`."""
+    kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    if get_origin(kind) is Sequence:
+        return {"type": get_args(kind)[0], "nargs": "+"}
+    if get_origin(kind) is Callable:
+        return {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+    return {"type": kind}

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.operators.chat import END_OF_TEXT, Vocabulary, pad_batches, tokenise_chats
+from tallyforge.operators.chat import END_OF_TEXT, Vocabulary, pad_batches, tokenise_chats, tokenise_whole_chats
 from tallyforge.plans import instructions
-from tallyforge.runtime import spread
+from tallyforge.runtime import materialize, spread
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
 
@@ -40,14 +40,24 @@ def corpus_token_masks(
     output: str | None = None,
     tokenizer: str | None = None,
     end_id: int = END_OF_TEXT,
+    max_tokens: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Tokenise the training chats of the instruction corpus, so that attributes and answer are trained on."""
+    """Tokenise the whole training chats of the instruction corpus, so that only attributes and answer are trained on.
+
+    The answer comes last, so no chat is ever cut. Those longer than `max_tokens` are set aside and counted.
+    """
     with Outputs(spark, output) as out:
         train = instructions.build_chats(spark, data_dir, out, seed).where(instructions.TRAIN)
         turns = spread(train).selectExpr("question_id AS conv_id", "posexplode(turns) AS (turn, said)")
         turns = turns.selectExpr("conv_id", "turn", "said.role", "said.content AS text")
-        examples = tokenise_chats(turns, Vocabulary.load(tokenizer, end_id))
+        is_answer = f"role = 'assistant' AND turn > {len(instructions.OPENING_TURNS)}"
+        examples = tokenise_whole_chats(turns, Vocabulary.load(tokenizer, end_id), is_answer)
+        if max_tokens is not None:
+            examples = materialize(examples)
+            overlong = out.store("overlong_chats", examples.where(f"n_tokens > {max_tokens}"))
+            out.report("overlong_chats", overlong.selectExpr("count(*) AS n"))
+            examples = examples.where(f"n_tokens <= {max_tokens}")
         return out.store("corpus_tokens", examples, maxRecordsPerFile=instructions.ROWS_PER_SHARD)
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyforge.functions.arrays import ordered_list
 from tallyforge.functions.literals import array, literal
 from tallyforge.functions.text import last_bracketed, parse_string_list, python_list, python_string
-from tallyforge.models.reply_model import ReplyModel
+from tallyforge.models.language_model import LanguageModel, Sampling
 from tallyforge.operators import chat
 from tallyforge.operators.encoding import distinct_levels
 from tallyforge.operators.inference import apply_model
 from tallyforge.operators.sampling import chance
 from tallyforge.plans import questions
-from tallyforge.runtime import materialize, sql
+from tallyforge.runtime import materialize, spread, sql
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
 
@@ -145,7 +145,7 @@ def with_replies(
         generate = load_generator()
         return lambda batch: [list(generate(batch.to_pylist(), max_new_tokens))]
 
-    return apply_model(prompts, load, ["prompt"], "reply string", prompts.drop("prompt").columns, batch_rows=64)
+    return apply_model(prompts, load, ["prompt"], "reply string", prompts.drop("prompt").columns, batch_rows=256)
 
 
 def generate_labels(
@@ -153,19 +153,21 @@ def generate_labels(
     data_dir: str,
     output: str | None = None,
     load_generator: Callable[[], Generator] | None = None,
+    temperature: float = 0.7,
     seed: int = 0,
 ) -> DataFrame:
     """Run a language model over every evaluation prompt, and store its replies and predicted entity lists.
 
-    Without `load_generator`, a count-based baseline fitted on the training chats answers instead.
+    The model is that of the table `language_model`, sampled at `temperature`, unless `load_generator` gives another.
     """
+    sampling = Sampling(temperature, seed=seed)
+    supplied = None if load_generator else LanguageModel.load(read_table(spark, data_dir, "language_model"), sampling)
     with Outputs(spark, output) as out:
         chats = build_chats(spark, data_dir, out, seed)
-        baseline = None if load_generator else ReplyModel.fit(chats.where(TRAIN))
-        prompts = chats.where(EVAL).selectExpr(
+        prompts = spread(chats.where(EVAL)).selectExpr(
             "question_id", "question", "labels AS expected", f"{chat.render('turns')} AS prompt"
         )
-        replies = with_predicted_labels(with_replies(prompts, load_generator or (lambda: baseline)), "reply")
+        replies = with_predicted_labels(with_replies(prompts, load_generator or (lambda: supplied)), "reply")
         judged = out.store("generated_labels", replies.selectExpr("*", "labels <=> expected AS is_right"))
         out.report("generation_accuracy", judged.selectExpr("count(*) AS n", "avg(int(is_right)) AS accuracy"))
         return judged

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 
+from tallyforge import cli
+from tallyforge.models.language_model import Sampling
 from tallyforge.plans import instructions
 from tests.by_hand import questions as by_hand
 from tests.support import assert_rows, records, report, stored
@@ -15,6 +17,7 @@ def test_records_are_nested_split_and_stored_without_null_keys(spark, tables, tm
     expected = [(*label[:4], [span[2:] for span in spans[label[0]]] or None) for label in by_hand.labels(tables)]
     built = instructions.records(spark, tables.dir, str(tmp_path))
     assert_rows(built.drop("subset"), expected)
+    assert sum(row["count"] for row in report(tmp_path, "label_pairs")) == len(expected)
     parts = (tmp_path / "instruction_records" / "subset=eval").glob("*.json")
     lines = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
     assert abs(len(lines) - len(expected) / 10) <= 1.2 * math.sqrt(len(expected)) + 1
@@ -69,17 +72,46 @@ def test_reply_labels(spark, tables, tmp_path):
     assert report(tmp_path, "replies")[0]["n_unreadable"] == sum(row[-1] is None for row in expected)
 
 
-def test_generation_runs_a_supplied_model_on_every_evaluation_prompt(spark, awkward):
-    # A made-up model that answers with the length of its prompt and its token limit.
-    def load():
-        return lambda prompts, limit: [f"[1]\nassistant\n['{len(prompt)}', '{limit}'] done" for prompt in prompts]
+def load_echo():
+    """A made-up model that answers with the length of its prompt and its token limit."""
+    return lambda prompts, limit: [f"[1]\nassistant\n['{len(prompt)}', '{limit}'] done" for prompt in prompts]
 
+
+def test_generation_runs_a_model_named_on_the_command_line_on_every_evaluation_prompt(spark, awkward, tmp_path):
     prompts = records(instructions.corpus(spark, awkward.dir).where("subset = 'eval'"))
-    found = instructions.generate_labels(spark, awkward.dir, load_generator=load).select("question_id", "labels")
+    job, folders = "instructions.generate_labels", ["--input", awkward.dir, "--output", str(tmp_path)]
+    cli.main([job, *folders, "--load-generator", "tests.test_instructions:load_echo"])
+    found = [(row["question_id"], row["labels"]) for row in stored(tmp_path, f"results/{job}")]
     assert_rows(found, [(row["question_id"], [str(len(row["prompt"])), "120"]) for row in prompts])
 
 
-def test_the_baseline_generator_gets_most_held_out_questions_right(spark, sample, tmp_path):
+def greedy_reply(model: list[dict], prompt: str) -> str:
+    by_length, state, reply = sorted(model, key=lambda row: -len(row["token"])), np.zeros(64), ""
+    while prompt:
+        token = next((row for row in by_length if prompt.startswith(row["token"])), None)
+        state = state * token["decay"] + token["input_weights"] if token else state
+        prompt = prompt[len(token["token"]) if token else 1 :]
+    for _ in range(120):
+        token = max(model, key=lambda row: row["bias"] + state @ row["output_weights"])
+        if token["token"] == "<|im_end|>":
+            break
+        state, reply = state * token["decay"] + token["input_weights"], reply + token["token"]
+    return reply
+
+
+def test_the_supplied_model_replies_as_it_does_token_by_token(spark, tiny):
+    prompts, model = records(instructions.corpus(spark, tiny.dir).where("subset = 'eval'")), tiny.rows("language_model")
+    found = instructions.generate_labels(spark, tiny.dir, temperature=0).select("question_id", "reply")
+    assert_rows(found, [(row["question_id"], greedy_reply(model, row["prompt"])) for row in prompts])
+
+
+def test_sampling_keeps_to_the_nucleus_of_the_top_tokens():
+    scores = np.tile(0.5 * np.log([0.06, 0.4, 0.04, 0.2, 0.3]), (900, 1))
+    drawn = Sampling(temperature=0.5, top_k=4, top_p=0.92).draw(scores, (np.arange(900) + 0.5) / 900)
+    assert np.bincount(drawn).tolist() == [0, 400, 0, 200, 300]
+
+
+def test_the_supplied_model_gets_most_held_out_questions_right(spark, sample, tmp_path):
     rows = records(instructions.generate_labels(spark, sample.dir, str(tmp_path)))
     accuracy = np.mean([row["labels"] == row["expected"] for row in rows])
     assert accuracy > 0.7
