@@ -1,14 +1,17 @@
 """Pearson and Spearman correlation over pairwise complete rows."""
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Mapping, Sequence
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import array, leading, literal, names, quote
 from tallyforge.functions.numeric import finite, is_finite
 from tallyforge.operators.ordering import running_totals
-from tallyforge.runtime import local_table, sql
+from tallyforge.runtime import materialize, sql
+
+# A value is frequent if it holds more than one in this many of a column's rows, so a column has fewer such values.
+FREQUENT_VALUES = 1000
 
 
 def pearson(x: str, y: str) -> str:
@@ -22,7 +25,8 @@ def correlation_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataF
 
     Only rows where both values are finite count, and ranks are taken anew within those rows, with ties
     sharing their mean rank. Still each column is sorted only once: its distinct values carry one count per
-    partner column, and the running totals of those counts are its ranks against every partner.
+    partner column, and the running totals of those counts are its ranks against every partner. The ranks of
+    frequent values are broadcast, so that no value weighs on one task of the join that finds the others.
     """
     columns = sorted(columns)
     values = [f"double({quote(column)})" for column in columns]
@@ -34,32 +38,47 @@ def correlation_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataF
     ).where("value IS NOT NULL")
     counts = ", ".join(f"count_if(present[{i}]) AS {partner}" for i, partner in enumerate(partners))
     counted = sql(f"SELECT column_no, value, {counts} FROM cells GROUP BY ALL", cells=cells)
-    # Both sides of the join below are plain shuffles, so adaptive execution splits a much repeated value.
-    found = sql(
+    centred = (f"{partner}_before + ({partner} - {partner}_total) / 2" for partner in partners)
+    own, own_total = (f"{array(partner + suffix for partner in partners)}[column_no]" for suffix in ("", "_total"))
+    ranks = materialize(
+        running_totals(counted, ["column_no"], ["value"], partners).selectExpr(
+            "column_no", "value", f"{array(centred)} AS rank_with", f"{own} * {FREQUENT_VALUES} > {own_total} AS is_hot"
+        )
+    )
+    pairs = list(combinations(range(len(columns)), 2))
+    products = [f"sum(r{i}[{j}] * r{j}[{i}]) AS p{i}_{j}" for i, j in pairs]
+    squares = [
+        f"sum(r{i}[{j}] * r{i}[{j}]) FILTER (WHERE r{j} IS NOT NULL) AS s{i}_{j}"
+        for i, j in permutations(range(len(columns)), 2)
+    ]
+    results = array(
+        f"""struct({literal(columns[i])} AS col_a, {literal(columns[j])} AS col_b,
+                   try_divide(p{i}_{j}, sqrt(s{i}_{j} * s{j}_{i})) AS spearman)"""
+        for i, j in pairs
+    )
+    by_rank = sql(
         f"""
-        WITH ranks AS (
-            SELECT column_no, value,
-                   {array(f"{partner}_before + ({partner} + 1) / 2" for partner in partners)} AS rank_with
-            FROM totals
+        WITH hot AS (
+            SELECT column_no, value, rank_with FROM ranks WHERE is_hot
+        ), ranked_cells AS (
+            SELECT /*+ BROADCAST(hot) */ _row, column_no, rank_with FROM cells JOIN hot USING (column_no, value)
+            UNION ALL
+            SELECT _row, column_no, rank_with
+            FROM (SELECT /*+ BROADCAST(hot) */ * FROM cells ANTI JOIN hot USING (column_no, value))
+            JOIN ranks USING (column_no, value)
         ), ranked_rows AS (
-            SELECT collect_list(struct(column_no, value, rank_with)) AS row_cells
-            FROM (SELECT * FROM cells JOIN ranks USING (column_no, value) DISTRIBUTE BY _row)
-            GROUP BY _row
-        ), column_pairs AS (
-            SELECT a.column_no AS i, b.column_no AS j, a.value AS x, b.value AS y,
-                   a.rank_with[b.column_no] AS x_rank, b.rank_with[a.column_no] AS y_rank
-            FROM ranked_rows LATERAL VIEW explode(row_cells) AS a LATERAL VIEW explode(row_cells) AS b
-            WHERE a.column_no < b.column_no
+            SELECT {", ".join(f"by_column[{i}] AS r{i}" for i in range(len(columns)))}
+            FROM (
+                SELECT map_from_entries(collect_list(struct(column_no, rank_with))) AS by_column
+                FROM (TABLE ranked_cells DISTRIBUTE BY _row) GROUP BY _row
+            )
         )
-        SELECT {literal(columns)}[i] AS col_a, {literal(columns)}[j] AS col_b, count(*) AS n,
-               {pearson("x", "y")} AS pearson, {pearson("x_rank", "y_rank")} AS spearman
-        FROM column_pairs GROUP BY i, j
+        SELECT inline({results}) FROM (SELECT {", ".join(products + squares)} FROM ranked_rows)
         """,
         cells=cells,
-        totals=running_totals(counted, ["column_no"], ["value"], partners),
+        ranks=ranks,
     )
-    pairs = local_table(df.sparkSession, combinations(columns, 2), "col_a string, col_b string")
-    return pairs.join(found, ["col_a", "col_b"], "left").fillna(0, "n")
+    return pearson_matrix(df, columns).join(by_rank, ["col_a", "col_b"])
 
 
 def label_correlations(df: DataFrame, value: str, label: str, by: Sequence[str]) -> DataFrame:
@@ -89,16 +108,22 @@ def label_correlations(df: DataFrame, value: str, label: str, by: Sequence[str])
     )
 
 
-def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlations alone. They need no ranks, so this is one scan with a tiny shuffle."""
-    pairs = array(
-        f"struct({literal(a)} AS col_a, {literal(b)} AS col_b, double({quote(a)}) AS x, double({quote(b)}) AS y)"
-        for a, b in combinations(sorted(columns), 2)
-    )
+def pearson_matrix(df: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """Pearson correlations alone, of columns or of named expressions. This is one scan with a tiny shuffle."""
+    values = columns if isinstance(columns, Mapping) else {column: quote(column) for column in columns}
+    labels = sorted(values)
+    pairs = list(combinations(range(len(labels)), 2))
+    rows = df.selectExpr(*(f"{finite(f'double({values[label]})')} AS v{i}" for i, label in enumerate(labels)))
+    # One row of nulls gives every pair its result row, even in an empty table.
     return sql(
         f"""
-        SELECT col_a, col_b, count(*) AS n, {pearson("x", "y")} AS pearson
-        FROM (SELECT inline({pairs}) FROM df) WHERE {is_finite("x")} AND {is_finite("y")} GROUP BY col_a, col_b
+        WITH cells AS (
+            SELECT inline({array(f"struct({i} AS i, {j} AS j, v{i} AS a, v{j} AS b)" for i, j in pairs)})
+            FROM (TABLE rows UNION ALL SELECT {", ".join(["NULL"] * len(labels))})
+        )
+        SELECT {literal(labels)}[i] AS col_a, {literal(labels)}[j] AS col_b, count(x) AS n,
+               {pearson("x", "y")} AS pearson
+        FROM (SELECT i, j, if(b IS NULL, NULL, a) AS x, if(a IS NULL, NULL, b) AS y FROM cells) GROUP BY i, j
         """,
-        df=df,
+        rows=rows,
     )

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +11,13 @@ from tallyforge.functions.literals import leading, literal, names, quote, recode
 from tallyforge.functions.numeric import finite
 from tallyforge.operators.ordering import running_totals
 from tallyforge.operators.profiling import per_column
-from tallyforge.operators.relational import LookupTable
+from tallyforge.operators.relational import LookupTable, concat, lookup
 from tallyforge.runtime import materialize, sql
 
+# A median is narrowed down to one of this many parts at a time, until few enough donor cells are left to join.
+FAN_OUT = 32
+JOINED_CELLS = 256
+
 
 def missing_report(
     df: DataFrame, treatments: Mapping[str, str], train: str, test: str, drop_at: float = 0.25
@@ -71,49 +76,80 @@ class PeerFills:
         return matched.selectExpr(*(f"{value} AS {quote(name)}" for name, value in filled.items()))
 
 
-def peer_modes(df: DataFrame, column: str, peers: Peers) -> PeerFills:
-    """The commonest value among the peers of each row that lacks one. The smallest wins a tie."""
-    cells = _donor_cells(df, column, peers).withColumnRenamed("value", "unit")
+def count_donors(df: DataFrame, column: str, peers: Peers) -> DataFrame:
+    """Equal donors counted together. Those without a `near` value lie `at` NaN, which sorts above infinity."""
+    complete = " AND ".join(f"{quote(name)} IS NOT NULL" for name in (*peers.same, column))
+    return sql(
+        f"""
+        SELECT {leading(peers.same)} coalesce({_near(peers)}, double('nan')) AS at, {quote(column)} AS value,
+               count(*) AS copies
+        FROM df WHERE ({peers.among}) AND {complete} GROUP BY ALL
+        """,
+        df=df,
+    )
+
+
+def peer_modes(df: DataFrame, column: str, peers: Peers, donors: DataFrame | None = None) -> PeerFills:
+    """The commonest value among the peers of each row that lacks one. The smallest wins a tie.
+
+    The peers are rows of `df`, unless `donors` holds what `count_donors` found in another table.
+    """
+    cells = (count_donors(df, column, peers) if donors is None else donors).withColumnRenamed("value", "unit")
+    levels = cells.select(*peers.same, "unit").distinct()
+    asked = lookup(_probes(df, column, peers), levels, peers.same, spread_by=["near"], how="inner")
     modes = sql(
         f"""
         SELECT struct({leading(peers.same)} near) AS probe, sum(in_band) AS peer_count,
                min_by(unit, struct(-in_band, unit)) AS fill
         FROM counts GROUP BY {leading(peers.same)} near
         """,
-        counts=_count_in_bands(cells, _probes(df, column, peers), peers),
+        counts=_count_in_bands(cells, asked, peers),
     )
     return PeerFills(column, peers, LookupTable(modes, ["probe"]))
 
 
-def peer_medians(df: DataFrame, column: str, peers: Peers) -> PeerFills:
-    """The exact median among the peers of each row that lacks a value.
+def peer_medians(df: DataFrame, column: str, peers: Peers, donors: DataFrame | None = None) -> PeerFills:
+    """The exact median among the peers of each row that lacks a value. `donors` is as for `peer_modes`.
 
-    A group's n donor cells are cut, in order of value, into about sqrt(n) units. Counting a probe's peers per
-    unit shows which unit holds its median, and the probe is joined to the cells of that unit alone.
+    A group's donor cells are numbered in order of value and cut into a fixed number of units. Counting a probe's
+    peers per unit shows which holds its median; that unit is cut again, and the probe is finally joined to the few
+    cells of the last. So each step makes a fixed number of rows per probe, and the steps grow as a logarithm.
     """
     same = leading(peers.same)
-    cells = _donor_cells(df, column, peers).selectExpr("*", "1 AS cell")
-    cells = running_totals(cells, peers.same, ["value", "at"], ["cell"])
-    cells = materialize(cells.selectExpr("*", "cell_before DIV ceil(sqrt(cell_total)) AS unit"))
+    cells = (count_donors(df, column, peers) if donors is None else donors).selectExpr("*", "1 AS cell")
+    cells = materialize(running_totals(cells, peers.same, ["value", "at"], ["cell"]))
+    largest = cells.selectExpr("coalesce(max(cell_total), 1)").first()[0]
+    steps = next(steps for steps in count(1) if largest <= JOINED_CELLS * FAN_OUT**steps)
+    central = _probes(df, column, peers).selectExpr("*", "0L AS unit", "0L AS earlier", "bigint(NULL) AS n")
+    for left in reversed(range(steps)):
+        units = cells.selectExpr("*", f"cell_before DIV {math.ceil(largest / FAN_OUT**steps) * FAN_OUT**left} AS unit")
+        parts = f"explode(sequence(unit * {FAN_OUT}, unit * {FAN_OUT} + {FAN_OUT - 1})) AS unit"
+        central = sql(
+            f"""
+            WITH placed AS (
+                SELECT {same} near, low, high, unit, in_band, coalesce(n, sum(in_band) OVER parent) AS n,
+                       earlier - in_band + sum(in_band) OVER so_far AS earlier
+                FROM counts
+                WINDOW parent AS (PARTITION BY {same} near, unit DIV {FAN_OUT}),
+                       so_far AS (PARTITION BY {same} near, unit DIV {FAN_OUT} ORDER BY unit)
+            )
+            SELECT * EXCEPT (in_band) FROM placed WHERE earlier <= n DIV 2 AND earlier + in_band > (n - 1) DIV 2
+            """,
+            counts=_count_in_bands(units, central.selectExpr("* EXCEPT (unit)", parts), peers),
+        )
     medians = sql(
         f"""
-        WITH placed AS (
-            SELECT *, sum(in_band) OVER (PARTITION BY {same} near ORDER BY unit) - in_band AS earlier,
-                   sum(in_band) OVER (PARTITION BY {same} near) AS n
-            FROM counts
-        ), central AS (
+        WITH ranked AS (
             SELECT {same} near, n, value, copies,
                    earlier + sum(copies) OVER (PARTITION BY {same} near, unit ORDER BY value, at) AS through
-            FROM placed JOIN cells USING ({same} unit)
-            WHERE earlier <= n DIV 2 AND earlier + in_band > (n - 1) DIV 2 AND at >= low AND at <= high
+            FROM paired WHERE at >= low AND at <= high
         )
         SELECT struct({same} near) AS probe, n AS peer_count,
                (min(value) FILTER (WHERE through > (n - 1) DIV 2)
                 + max(value) FILTER (WHERE through - copies <= n DIV 2)) / 2 AS fill
-        FROM central GROUP BY {same} near, n
+        FROM ranked GROUP BY {same} near, n
         """,
-        counts=_count_in_bands(cells, _probes(df, column, peers), peers),
-        cells=cells,
+        paired=lookup(central, units, [*peers.same, "unit"], spread_by=["near"], how="inner"),
     )
     return PeerFills(column, peers, LookupTable(medians, ["probe"]))
 
@@ -122,19 +158,6 @@ def _near(peers: Peers) -> str:
     return f"double({finite(quote(peers.near))})"
 
 
-def _donor_cells(df: DataFrame, column: str, peers: Peers) -> DataFrame:
-    """Equal donors counted together. Those without a `near` value lie `at` NaN, which sorts above infinity."""
-    complete = " AND ".join(f"{quote(name)} IS NOT NULL" for name in (*peers.same, column))
-    return sql(
-        f"""
-        SELECT {leading(peers.same)} coalesce({_near(peers)}, double('nan')) AS at, {quote(column)} AS value,
-               count(*) AS copies
-        FROM df WHERE ({peers.among}) AND {complete} GROUP BY ALL
-        """,
-        df=df,
-    )
-
-
 def _probes(df: DataFrame, column: str, peers: Peers) -> DataFrame:
     """The distinct probes, each with the band from `low` to `high` in which its peers lie."""
     lower = literal(-math.inf if peers.lower is None else float(peers.lower))
@@ -148,27 +171,20 @@ def _probes(df: DataFrame, column: str, peers: Peers) -> DataFrame:
     )
 
 
-def _count_in_bands(cells: DataFrame, probes: DataFrame, peers: Peers) -> DataFrame:
-    """How many donors of each `unit` lie in each probe's band, where there are any.
+def _count_in_bands(cells: DataFrame, asked: DataFrame, peers: Peers) -> DataFrame:
+    """The rows of `asked`, each a probe and a `unit`, that have donors of this unit `in_band`, with their number.
 
     A band join would pair every probe with every peer. Instead the bands' ends are sorted in among the donors,
     and a count is the difference between the running totals at its two ends.
     """
-    same = leading(peers.same)
-    events = sql(
-        f"""
-        SELECT {same} unit, at, 0 AS side, copies, NULL AS near, NULL AS low, NULL AS high FROM cells
-        UNION ALL
-        SELECT {same} unit, if(side < 0, low, high), side, 0, near, low, high
-        FROM probes JOIN (SELECT DISTINCT {same} unit FROM cells) USING ({names(*peers.same)})
-        LATERAL VIEW explode(array(-1, 1)) AS side
-        """,
-        cells=cells,
-        probes=probes,
+    ends = asked.selectExpr("*", "explode(array(-1, 1)) AS side")
+    events = concat(
+        cells.selectExpr(*map(quote, peers.same), "unit", "at", "0 AS side", "copies"),
+        ends.selectExpr("*", "if(side < 0, low, high) AS at", "0L AS copies"),
     )
     return sql(
         f"""
-        SELECT {same} near, low, high, unit, sum(side * copies_before) AS in_band
+        SELECT {names(*asked.columns)}, sum(side * copies_before) AS in_band
         FROM totals WHERE side != 0 GROUP BY ALL HAVING in_band > 0
         """,
         totals=running_totals(events, [*peers.same, "unit"], ["at", "side"], ["copies"]),

@@ -92,8 +92,25 @@ def test_split_sizes_are_exact_however_deep_the_search_goes(spark, n, monkeypatc
     assert dict(found) == expected[n]
 
 
-@pytest.mark.parametrize(("lower", "upper"), [(-10, 10), (None, -10), (0, None)])
-def test_peer_fills_with_continuous_positions(spark, lower, upper):
+def test_rows_made_for_peer_medians_grow_linearly_with_continuous_positions(spark, monkeypatch):
+    sorted_rows, running_totals = [], imputation.running_totals
+
+    def counting(df, *arguments):
+        sorted_rows[-1] += df.count()
+        return running_totals(df, *arguments)
+
+    monkeypatch.setattr(imputation, "running_totals", counting)
+    for n in (800, 8000):
+        sorted_rows.append(0)
+        table = spark.range(n).selectExpr("0 AS g", "sin(id) * 40 AS age", "if(id % 20 = 0, NULL, cos(id * id)) AS x")
+        imputation.peer_medians(table, "x", imputation.Peers("true", ("g",), "age"))
+    assert sorted_rows[1] <= 10 * sorted_rows[0]
+
+
+@pytest.mark.parametrize(("lower", "upper", "fan_out"), [(-10, 10, 4), (None, -10, 32), (0, None, 400)])
+def test_peer_fills_with_continuous_positions(spark, lower, upper, fan_out, monkeypatch):
+    monkeypatch.setattr(imputation, "FAN_OUT", fan_out)
+    monkeypatch.setattr(imputation, "JOINED_CELLS", 6)
     random = np.random.default_rng(0)
     rows = [
         (i, int(i % 5 == 0), random.uniform(0, 80) if i % 11 else None, float(random.integers(40)) if i % 3 else None)
