@@ -19,8 +19,10 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(path, header=True, **CSV_OPTIONS).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
-    """CSV with a header. Columns are found by name, extra ones are ignored, and a missing one is an error.
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True, optional: Collection[str] = ()
+) -> DataFrame:
+    """CSV with a header. Columns are found by name, extra ones are ignored, and only `optional` ones may be missing.
 
     Without a `schema`, types are inferred at the price of one more scan. Files whose values may span lines
     cannot be split, so turn `multi_line` off where each record is one line.
@@ -29,15 +31,18 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
         return spark.read.csv(path, header=True, inferSchema=True, multiLine=multi_line, **CSV_OPTIONS)
     declared = StructType.fromDDL(schema)
     header = read_header(spark, path)
-    if missing := set(declared.names) - set(header):
+    if missing := set(declared.names) - {*header, *optional}:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     return conform(_read_typed(spark, path, header, declared, multi_line), declared)
 
 
-def read_csv_subsets(spark: SparkSession, folder: str, schema: str, optional: Collection[str] = ()) -> DataFrame:
+def read_csv_subsets(
+    spark: SparkSession, folder: str, schema: str, multi_line: bool = True, optional: Collection[str] = ()
+) -> DataFrame:
     """Unite `<subset>.csv` files or folders by column name, with the file's name in the column `subset`.
 
-    All must have the same columns, except that those in `optional`, such as a label, may be absent.
+    All must have the same columns, except that those in `optional`, such as a label, may be absent. Without
+    `multi_line`, large files are read in parallel splits.
     """
     declared = StructType.fromDDL(schema)
     headers = {path: read_header(spark, path) for path in files.glob(spark, f"{folder}/*.csv")}
@@ -49,7 +54,7 @@ def read_csv_subsets(spark: SparkSession, folder: str, schema: str, optional: Co
         if missing := expected - set(header):
             raise ValueError(f"the subsets differ in their columns: {path} lacks {sorted(missing)}")
         subset = path.rpartition("/")[2].removesuffix(".csv")
-        rows = _read_typed(spark, path, header, declared, multi_line=True).drop("subset")
+        rows = _read_typed(spark, path, header, declared, multi_line).drop("subset")
         subsets.append(rows.selectExpr("*", f"{literal(subset)} AS subset"))
     return conform(concat(*subsets), declared)
 

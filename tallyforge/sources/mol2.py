@@ -8,6 +8,7 @@ from tallyforge.functions.text import LINE_FEED, fields, strip
 from tallyforge.runtime import spread, sql
 
 SECTION_MARK = "\n@<TRIPOS>"
+RECORD_MARK = f"{SECTION_MARK}MOLECULE"
 NON_BLANK_LINE = r"\n[ \t\r]*+([^\n]+)"
 
 # Which record survives when a file repeats a name, given the number of `copies` and whether it `is_last`.
@@ -35,17 +36,18 @@ def read_records(files: DataFrame, source: DataFrame | None = None) -> DataFrame
     """Cut (file_id, mol_set, mol2_text) rows into records, each with its name, counts and section lines.
 
     `defect` says why a record is broken, and is null for a sound one. If `files` is the result of a join,
-    `source` is the scan behind it.
+    `source` is the scan behind it. A file may come in several rows, each with its `first_record_no`.
     """
     text = f"concat({LINE_FEED}, replace(mol2_text, ',', ''))"
+    first = "first_record_no" if "first_record_no" in files.columns else "0 AS first_record_no"
     pieces = files.selectExpr(
-        "file_id", "mol_set", f"posexplode(split({text}, {literal(SECTION_MARK + 'MOLECULE')})) AS (piece, record)"
+        "file_id", "mol_set", first, f"posexplode(split({text}, {literal(RECORD_MARK)})) AS (piece, record)"
     )
     return sql(
         f"""
         WITH parsed AS (
-            SELECT file_id, mol_set, piece - 1 AS record_no, {fields(_line("record", 3))} AS declared,
-                   {_line("record", 2)} AS mol_name,
+            SELECT file_id, mol_set, first_record_no + piece - 1 AS record_no,
+                   {fields(_line("record", 3))} AS declared, {_line("record", 2)} AS mol_name,
                    {_section_lines("ATOM")} AS atom_lines, {_section_lines("BOND")} AS bond_lines
             FROM (SELECT *, split(record, {literal(SECTION_MARK)}) AS sections FROM pieces)
         )

@@ -1,5 +1,7 @@
 """The input tables: their declared schemas, and the raw files that each may be read from instead."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.sources import delimited, files, text_files
@@ -32,21 +34,24 @@ SCHEMAS = {
     "field_catalog": "entity_name string, field_name string, field_type string, field_note string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "model_weights": "tensor string, row_no bigint, token string, weights array<double>",
+    "language_model": """
+        token_id bigint, token string, decay array<double>, input_weights array<double>,
+        output_weights array<double>, bias double""",
 }
 
 # These hold no free text, so a large CSV file of them can be read in parallel splits.
 ONE_LINE_TABLES = ("produce_prices", "biopsies", "molecule_strings")
 
 
-def read_passenger_lists(spark: SparkSession, folder: str) -> DataFrame:
+def read_passenger_lists(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
     """`train.csv`, `test.csv` and any other lists in a folder. Only the label may be absent from a list."""
-    lists = delimited.read_csv_subsets(spark, folder, SCHEMAS["passengers"], optional=["survived"])
+    lists = delimited.read_csv_subsets(spark, folder, SCHEMAS["passengers"], multi_line, optional=["survived"])
     return delimited.blanks_to_null(lists)
 
 
 def read_job_ad_subsets(spark: SparkSession, folder: str) -> DataFrame:
-    """`train.csv`, `val.csv` and `test.csv` in a folder, which must agree in their columns."""
-    return delimited.read_csv_subsets(spark, folder, SCHEMAS["job_ad_pairs"])
+    """`train.csv`, `val.csv` and `test.csv` in a folder, which must agree in all columns but the labels."""
+    return delimited.read_csv_subsets(spark, folder, SCHEMAS["job_ad_pairs"], optional=["label", "label_title"])
 
 
 FOLDER_READERS = {
@@ -58,13 +63,16 @@ FOLDER_READERS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, from `<name>.parquet`, else `<name>.csv`, else a folder `<name>` of raw files."""
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: Collection[str] = ()) -> DataFrame:
+    """An input table, from `<name>.parquet`, else `<name>.csv`, else a folder `<name>` of raw files.
+
+    A CSV file may lack the `optional` columns, such as a label that a job does not read; they are then null.
+    """
     path = f"{data_dir}/{name}"
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
     if files.exists(spark, f"{path}.csv"):
-        return delimited.read_csv(spark, f"{path}.csv", SCHEMAS[name], multi_line=name not in ONE_LINE_TABLES)
+        return delimited.read_csv(spark, f"{path}.csv", SCHEMAS[name], name not in ONE_LINE_TABLES, optional)
     if name in FOLDER_READERS and files.exists(spark, path):
         return FOLDER_READERS[name](spark, path)
     raise FileNotFoundError(f"{data_dir} holds no table {name}")

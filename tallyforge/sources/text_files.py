@@ -6,16 +6,17 @@ from tallyforge.functions.literals import literal
 from tallyforge.operators.ordering import with_position
 from tallyforge.operators.relational import lookup
 from tallyforge.runtime import materialize, sql
+from tallyforge.sources.mol2 import RECORD_MARK
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame:
     """Every line under `path` as (file, line_no, line_text), numbered from 1 in file order.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the line counts
     of the file's earlier splits, so no file passes through a single task.
     """
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True, lineSep="\n").selectExpr(
+        spark.read.text(path, recursiveFileLookup=True, lineSep=separator).selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS serial",
@@ -60,11 +61,20 @@ def read_study_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_molecule_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files laid out as `<set>/<name>.mol2`, one row per file. Ids follow the order of the names, from 1."""
-    pattern = f"{folder}/*/*.mol2"
+    """Files laid out as `<set>/<name>.mol2`, with one row per record and its number as `first_record_no`.
+
+    The files are read in parallel splits, so they may have any size. Ids follow the order of their names, from 1.
+    """
+    pattern, mark = f"{folder}/*/*.mol2", literal(RECORD_MARK.lstrip())
     paths = spark.read.format("binaryFile").load(pattern).selectExpr("_metadata.file_path AS file")
-    texts = spark.read.text(pattern, wholetext=True).selectExpr("_metadata.file_path AS file", "value")
-    numbered = with_position(paths, "split_part(file, '/', -1), file")
-    return lookup(texts, numbered, ["file"], spread_by=["file"]).selectExpr(
-        "position + 1 AS file_id", "split_part(file, '/', -2) AS mol_set", "value AS mol2_text"
+    pieces = read_numbered_lines(spark, pattern, RECORD_MARK)
+    # A file's first piece is a record only if nothing, not even a line break, stands before its mark.
+    opens_with_record = f"line_no = 1 AND startswith(line_text, {mark})"
+    openings = pieces.where(opens_with_record).selectExpr("file", "1 AS first_piece")
+    numbered = with_position(paths, "split_part(file, '/', -1), file").join(openings, "file", "left")
+    return lookup(pieces.where(f"line_no > 1 OR {opens_with_record}"), numbered, ["file"], ["line_no"]).selectExpr(
+        "position + 1 AS file_id",
+        "split_part(file, '/', -2) AS mol_set",
+        f"if(line_no = 1, line_text, concat({mark}, line_text)) AS mol2_text",
+        "int(line_no - coalesce(first_piece, 2)) AS first_record_no",
     )

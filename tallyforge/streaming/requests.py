@@ -11,6 +11,7 @@ from tallyforge.sources.outputs import Outputs
 from tallyforge.streaming.inbox import Inbox
 
 VERDICT_SCHEMA = "request_id bigint, record_no int, valid boolean, errors array<string>"
+FAILURE_SCHEMA = "request_id bigint, failures array<struct<record_no: int, errors: array<string>>>"
 ANSWER_SCHEMA = "request_id bigint, record_no int, errors array<string>, probability double, answer string"
 
 
@@ -20,13 +21,13 @@ def _first_deliveries(spark: SparkSession, inbox: Inbox) -> DataFrame:
 
 
 def _quarantine(checked: DataFrame, batch: DataFrame) -> DataFrame:
-    """The failed records. A request's raw body is kept once, beside its first failure."""
+    """One row per request with a failed record: its raw body, and the `failures` with their errors."""
     return sql(
         """
-        SELECT request_id, record_no, valid, errors, if(is_first, body, NULL) AS body
+        SELECT request_id, failures, body
         FROM (
-            SELECT *, record_no = min(record_no) OVER (PARTITION BY request_id) AS is_first
-            FROM checked WHERE NOT valid
+            SELECT request_id, sort_array(collect_list(struct(record_no, errors))) AS failures
+            FROM checked WHERE NOT valid GROUP BY request_id
         ) JOIN batch USING (request_id)
         """,
         checked=checked,
@@ -49,9 +50,9 @@ def start_validation(spark: SparkSession, inbox: Inbox, output: str) -> Streamin
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     """The verdict on every record that the validation stream has seen."""
-    tables = (f"{output}/{name}/batch=*" for name in ("valid_records", "failed_records"))
-    valid, failed = (files.read_complete(spark, table, VERDICT_SCHEMA) for table in tables)
-    return valid.union(failed)
+    valid = files.read_complete(spark, f"{output}/valid_records/batch=*", VERDICT_SCHEMA)
+    requests_failed = files.read_complete(spark, f"{output}/failed_records/batch=*", FAILURE_SCHEMA)
+    return valid.unionByName(requests_failed.selectExpr("request_id", "false AS valid", "inline(failures)"))
 
 
 def start_scoring(spark: SparkSession, inbox: Inbox, model_dir: str, output: str) -> StreamingQuery:

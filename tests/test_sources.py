@@ -12,7 +12,7 @@ from tallyforge.sources.merged_table import MergedTable
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming.docking import read_scores
-from tests.support import assert_rows, report, stored
+from tests.support import assert_rows, configured, report, stored
 
 # Made-up passenger lists, with the columns in different orders.
 TRAIN_CSV = (
@@ -38,6 +38,17 @@ def test_lists_are_united_by_column_name(spark, tmp_path):
         passengers.ingest_lists(spark, str(tmp_path))
 
 
+def test_lists_without_line_breaks_are_read_in_splits(spark, tmp_path):
+    header, record = TEST_CSV.splitlines(keepends=True)
+    (tmp_path / "passengers").mkdir()
+    (tmp_path / "passengers" / "test.csv").write_bytes((header + record * 300).encode())
+    folders = ["--input", str(tmp_path), "--output", str(tmp_path / "out")]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        cli.main(["passengers.ingest_lists", *folders, "--no-multi-line"])
+    assert len(list(tmp_path.glob("out/passengers.parquet/*/*.parquet"))) > 3
+    assert [row["full_name"] for row in stored(tmp_path / "out", "passengers.parquet")] == [" É"] * 300
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "list.csv").write_bytes(TRAIN_CSV.encode("utf-8-sig"))
     assert read_csv(spark, str(tmp_path / "list.csv")).select("passenger_id", "fare").first() == (1, 7.5)
@@ -102,4 +113,6 @@ def test_the_command_line_runs_jobs_with_settings_and_streams(spark, tiny, tmp_p
     (inbox / "0.parquet").write_bytes((tiny.folder / "docking_lines.parquet").read_bytes())
     cli.main(["stream.docking_scores", "--input", str(inbox), "--output", str(tmp_path)])
     assert read_scores(spark, str(tmp_path)).count() > 0
-    assert "survival.ensemble" in cli.build_parser().format_help()
+    assert all(job in cli.build_parser().format_help() for job in ("survival.ensemble", "sensors.feature_table"))
+    given = cli.build_parser().parse_args("produce.price_histogram --input a --output b --edges 1 2.5".split())
+    assert given.edges == [1.0, 2.5]

@@ -1,5 +1,6 @@
 """Each stream is fed in shuffled deliveries, crashes once after writing a batch, and is restarted."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyforge.models.stages import ModelStage
 from tallyforge.plans.molecules_sql import DOCKING_SCORES_SQL
 from tallyforge.plans.requests import prepare_service
-from tallyforge.plans.survival import ENSEMBLE
+from tallyforge.plans.survival import ENSEMBLE, QUICK_BUDGET
 from tallyforge.streaming import docking, requests
 from tallyforge.streaming.inbox import Inbox
 from tests.by_hand.requests import model_features, verdicts
@@ -41,20 +42,26 @@ def replay(table, folder, start, redeliver: bool) -> None:
     start(Inbox(str(folder), files_per_batch=1)).awaitTermination()
 
 
+def assert_quarantined(rows: list[dict], tables) -> None:
+    """Every failed record is listed under its request, beside the raw body."""
+    bodies, failures = {row["request_id"]: row["body"] for row in tables.rows("score_requests")}, defaultdict(list)
+    for request_id, record_no, _, errors in verdicts(tables):
+        failures[request_id] += [(record_no, errors)] * bool(errors)
+    expected = [(request_id, sorted(own), bodies[request_id]) for request_id, own in failures.items() if own]
+    assert_rows([(row["request_id"], row["failures"], row["body"]) for row in rows], expected)
+
+
 def test_validation_stream(spark, tables, tmp_path):
     output = str(tmp_path / "out")
     table = tables.arrow("score_requests")
     replay(table, tmp_path / "in", lambda inbox: requests.start_validation(spark, inbox, output), redeliver=True)
     assert_rows(requests.read_verdicts(spark, output), verdicts(tables))
-    bodies = {row["request_id"]: row["body"] for row in table.to_pylist()}
-    failed = {verdict[0] for verdict in verdicts(tables) if verdict[3] and bodies[verdict[0]] is not None}
-    kept = [(r["request_id"], r["body"]) for r in stored(tmp_path / "out", "failed_records") if r["body"] is not None]
-    assert_rows(kept, [(request_id, bodies[request_id]) for request_id in failed])
+    assert_quarantined(stored(tmp_path / "out", "failed_records"), tables)
 
 
 def test_scoring_stream_equals_scoring_all_at_once(spark, tables, tmp_path):
     model_dir, output = str(tmp_path / "model"), str(tmp_path / "out")
-    prepare_service(spark, tables.dir, model_dir)
+    prepare_service(spark, tables.dir, model_dir, QUICK_BUDGET)
     table = tables.arrow("score_requests")
     replay(table, tmp_path / "in", lambda inbox: requests.start_scoring(spark, inbox, model_dir, output), True)
 
@@ -64,6 +71,7 @@ def test_scoring_stream_equals_scoring_all_at_once(spark, tables, tmp_path):
     expected = [(*r[:2], [], p, "survived" if p > 0.5 else "not survived") for r, p in zip(valid, probabilities)]
     expected += [(*verdict[:2], verdict[3], None, None) for verdict in verdicts(tables) if verdict[3]]
     assert_rows(requests.read_answers(spark, output), expected)
+    assert_quarantined(stored(tmp_path / "out", "unanswered_records"), tables)
     female, male = ((probabilities[x[:, 0] == sex] > 0.5).mean() for sex in (0, 1))
     assert female - male >= 0.4
 
