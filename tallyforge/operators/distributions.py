@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -81,6 +82,46 @@ def histograms(
     )
 
 
+def automatic_edges(df: DataFrame, column: str, max_bins: int = 50) -> list[float]:
+    """Even bins from the least to the greatest finite value, by the rule of Freedman and Diaconis (1981).
+
+    Without an interquartile range, their number is the root of the count. Fewer than two distinct values give none.
+    """
+    pooled = df.selectExpr("0 AS pool", quote(column))
+    found = quantiles(pooled, quote(column), ["pool"], {"least": 0.0, "q1": 0.25, "q3": 0.75, "most": 1.0}).first()
+    if found is None or found.least == found.most:
+        return []
+    width = 2 * (found.q3 - found.q1) * found.n ** (-1 / 3)
+    bins = math.ceil(min((found.most - found.least) / width if width else math.isqrt(found.n), max_bins))
+    return [*(found.least + i * (found.most - found.least) / bins for i in range(bins)), found.most]
+
+
+def histogram(df: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
+    """Per bin between rising `edges`, empty ones too: `bin_no`, `low`, `high`, the count `n` and the `density`.
+
+    A bin holds its lower edge, and the last its upper one too. Values outside the edges fall in no bin.
+    """
+    if any(low >= high for low, high in pairwise(edges)):
+        raise ValueError(f"the edges must rise: {edges}")
+    bins = [(number, float(low), float(high)) for number, (low, high) in enumerate(pairwise(edges))]
+    value = quote(column)
+    branches = "".join(f"WHEN {below(value, literal(edge))} THEN {number - 1} " for number, edge, _ in bins)
+    top = literal(bins[-1][2] if bins else None)
+    return sql(
+        f"""
+        WITH counted AS (
+            SELECT CASE {branches} WHEN NOT {below(top, value)} THEN {len(bins) - 1} END AS bin_no, count(*) AS found
+            FROM df WHERE {is_finite(value)} GROUP BY 1
+        )
+        SELECT bin_no, low, high, coalesce(found, 0) AS n,
+               coalesce(found / (high - low) / sum(found) OVER (), 0) AS density
+        FROM bins LEFT JOIN counted USING (bin_no)
+        """,
+        df=df,
+        bins=local_table(df.sparkSession, bins, "bin_no int, low double, high double"),
+    )
+
+
 def kernel_density(df: DataFrame, column: str, points: int = 200, margin: float = 3.0) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, on a grid `margin` bandwidths wider than the values.
 

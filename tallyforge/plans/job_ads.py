@@ -1,29 +1,40 @@
 """Pairs of job titles and descriptions: audits, extractive summaries, and a model of their similarity."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyforge.functions.arrays import arg_top
+from tallyforge.functions.arrays import arg_top, cosine, dot, euclidean, norm
 from tallyforge.functions.literals import array
+from tallyforge.functions.numeric import zero_within
 from tallyforge.functions.text import sentences
 from tallyforge.models.stages import ModelStage, Panel, with_predictions
 from tallyforge.models.text_encoder import PairSimilarity, WordVectors, encoder_input, tune_similarity
 from tallyforge.models.training import TrainingSet
 from tallyforge.operators import graphs, profiling
 from tallyforge.operators.correlation import label_correlations
+from tallyforge.operators.encoding import with_expressions
+from tallyforge.operators.inference import apply_model
 from tallyforge.operators.quantiles import percentile_rank, quantiles
 from tallyforge.operators.sampling import shuffled_batches
 from tallyforge.runtime import local_table, materialize, spread, sql
 from tallyforge.sources.outputs import Outputs
-from tallyforge.sources.tables import read_table
+from tallyforge.sources.tables import SCHEMAS, read_table
 
 KEY = "pair_id"
 LABELLED = "label IN (0, 1)"
+EXAMPLE = (KEY, "subset", "label")
 SUMMARY_SENTENCES = 5
+TUNED_ENCODER = "tuned_encoder"
 # The two kinds of id that each side of a pair has. Where one agrees between the sides, so should the other.
 ID_NAMES = ("job_id", "row_index")
 
+# Takes texts, and returns one vector of any fixed length for each.
+Encoder = Callable[[Sequence[str]], Sequence[Sequence[float]]]
+
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_ad_pairs")
@@ -154,11 +165,8 @@ def training_batches(
         return out.store("training_batches", batches.select(KEY, "batch_no", "slot", "title", "summary", "label"))
 
 
-def _encoded_pairs(spark: SparkSession, data_dir: str, encoder: WordVectors) -> DataFrame:
-    """The labelled pairs with the vectors of title and summary, and their cosine as `base_similarity`."""
-    keep = [KEY, "subset", "label"]
-    summarised = with_summaries(_pairs(spark, data_dir).where(LABELLED), encoder, [*keep, "title_en"])
-    return encoder.with_pair_features(summarised, "title_en", "summary", keep)
+def _labelled_summaries(spark: SparkSession, data_dir: str, encoder: WordVectors) -> DataFrame:
+    return with_summaries(_pairs(spark, data_dir).where(LABELLED), encoder, [*EXAMPLE, "title_en"])
 
 
 def evaluate_similarity(scored: DataFrame) -> DataFrame:
@@ -178,8 +186,9 @@ def evaluate_similarity(scored: DataFrame) -> DataFrame:
 
 def similarity_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Measure how well the cosine between title and summary matches the label, per subset."""
-    encoded = _encoded_pairs(spark, data_dir, _encoder(spark, data_dir))
-    scored = encoded.selectExpr(KEY, "subset", "label", "round(base_similarity, 9) AS similarity")
+    encoder = _encoder(spark, data_dir)
+    compared = encoder.with_similarity(_labelled_summaries(spark, data_dir, encoder), "title_en", "summary", EXAMPLE)
+    scored = compared.selectExpr(*EXAMPLE, "round(similarity, 9) AS similarity")
     with Outputs(spark, output) as out:
         return out.store("results/similarity", evaluate_similarity(out.store("pair_similarities", scored)))
 
@@ -194,23 +203,65 @@ def _validation_scores(val: DataFrame, candidates: Sequence[PairSimilarity]) ->
 
 
 def similarity_training(
-    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 20, seed: int = 0
+    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 100, seed: int = 0
 ) -> DataFrame:
     """Tune the encoder so that the cosine of title and summary predicts whether their subcategories match."""
     encoder = _encoder(spark, data_dir)
-    encoded = materialize(_encoded_pairs(spark, data_dir, encoder))
+    summarised = _labelled_summaries(spark, data_dir, encoder)
+    encoded = materialize(encoder.with_pair_features(summarised, "title_en", "summary", EXAMPLE))
     train = encoded.where("subset = 'train'").withColumnRenamed(KEY, "id")
     candidates = tune_similarity(TrainingSet(train, 2 * encoder.width, seed=seed), epochs)
     scores = _validation_scores(encoded.where("subset = 'val'"), candidates)
     best = max((epoch for epoch in scores if scores[epoch] is not None), key=scores.get, default=len(candidates))
     with Outputs(spark, output) as out:
         out.write("validation_scores", local_table(spark, scores.items(), "epoch int, spearman double"))
-        tuned = out.save_and_reload("tuned_encoder", ModelStage.of(candidates[best - 1], "similarity double"))
+        tuned = out.save_and_reload(TUNED_ENCODER, ModelStage.of(candidates[best - 1], "similarity double"))
         scored = materialize(tuned.transform(encoded).drop("features"))
         out.write("results/tuned_similarity", evaluate_similarity(scored.where("subset = 'test'")))
         return scored.withColumnRenamed("similarity", "tuned_similarity")
 
 
+def pair_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    weights_dir: str | None = None,
+    load_encoder: Callable[[], Encoder] | None = None,
+    tuned_dir: str | None = None,
+) -> DataFrame:
+    """Score every pair, labelled or not, by the dot product, distance and cosine of its title and its summary.
+
+    Texts are encoded with the word vectors of the table `model_weights` in `weights_dir`, by default the input's.
+    `load_encoder` may give any other model for the title and the finished summary; it is called on the executors.
+    `tuned_dir` is the output folder of an earlier `similarity_training`, whose correction is then applied.
+    """
+    words = _encoder(spark, weights_dir or data_dir)
+    tuning = ModelStage.load(f"{tuned_dir}/{TUNED_ENCODER}").model if tuned_dir else None
+
+    def load() -> Callable[..., list[np.ndarray]]:
+        supplied = load_encoder() if load_encoder else None
+
+        def encode(texts: pa.Array) -> np.ndarray:
+            vectors = np.asarray(supplied(texts.to_pylist()), float) if supplied else words.encode(texts)[1]
+            return tuning.correct(vectors) if tuning else vectors
+
+        return lambda *sides: list(map(encode, sides))
+
+    unread = set(StructType.fromDDL(SCHEMAS["job_ad_pairs"]).names) - {KEY, "title_en", "description_en"}
+    summarised = with_summaries(read_table(spark, data_dir, "job_ad_pairs", unread), words, [KEY, "title_en"])
+    inputs = [f"coalesce({text}, '')" if load_encoder else encoder_input(text) for text in ("title_en", "summary")]
+    encoded = apply_model(summarised, load, inputs, "title array<double>, summary array<double>", [KEY])
+    measures = {
+        "title_norm": norm("title"),
+        "summary_norm": norm("summary"),
+        **{measure.__name__: measure("title", "summary") for measure in (dot, euclidean, cosine)},
+    }
+    measured = with_expressions(encoded, measures).drop("title", "summary")
+    scores = with_expressions(measured, {name: zero_within(name, 1e-12) for name in measures})
+    with Outputs(spark, output) as out:
+        return out.store("pair_scores", scores)
+
+
 JOBS = (
     column_audit,
     key_audit,
@@ -221,4 +272,5 @@ JOBS = (
     training_batches,
     similarity_evaluation,
     similarity_training,
+    pair_scores,
 )

@@ -6,12 +6,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.functions.arrays import tally, vector
-from tallyforge.functions.literals import literal, quote, recode
-from tallyforge.functions.numeric import finite
+from tallyforge.functions.literals import literal, quote, recode, unique_names
+from tallyforge.functions.numeric import finite, zero_within
 from tallyforge.models.least_squares import LinearRegressionStage, ridge, ridge_cv_errors
 from tallyforge.models.moments import Moments, grouped_moments
 from tallyforge.operators.correlation import pearson_matrix
-from tallyforge.operators.encoding import distinct_levels, with_squares
+from tallyforge.operators.encoding import distinct_levels, with_expressions, with_squares
 from tallyforge.operators.graphs import with_component_count
 from tallyforge.operators.metrics import regression_errors
 from tallyforge.operators.relational import keep_latest
@@ -53,6 +53,7 @@ MASSES = {
 
 # The ridge model reads these descriptors and the element counts, each also squared.
 RIDGE_DESCRIPTORS = ("tpsa", "mol_w", "num_heteroatoms", "num_rings", "first_charge", "heavy_share")
+CORRELATED_DESCRIPTORS = ("tpsa", "mol_w", "num_rings", "first_charge", "heavy_share", "score")
 UNCOUNTED_ELEMENTS = ("H", "I", "Br")
 # The penalties that cross-validation chooses from.
 ALPHAS = (1e-8, 1e-7, 1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1, 1.0, 5.0, 10.0, 20.0)
@@ -95,7 +96,7 @@ def merge_files(arrived: DataFrame, output: str | None = None) -> DataFrame:
         load_no = table.last_batch() + 1
         earlier = [out.path(f"loaded_files/{number}") for number in range(load_no)]
         fresh = arrived.join(files.read_tables(spark, earlier, "file_id bigint"), "file_id", "left_anti")
-        out.store(f"loaded_files/{load_no}", fresh.select("file_id"))
+        out.store(f"loaded_files/{load_no}", fresh.select("file_id").distinct())
         structure = (f"{mol2.ATOMS} AS atoms", f"{mol2.BONDS} AS bonds")
         molecules = kept_records(mol2.read_records(fresh, source=arrived), *structure)
         table.add(load_no, molecules)
@@ -120,15 +121,11 @@ def element_counts(spark: SparkSession, data_dir: str, output: str | None = None
     records = mol2.with_atom_summary(mol2.read_records(read_table(spark, data_dir, "mol2_files")))
     molecules = materialize(latest_molecules(kept_records(records, f"{tally('elements')} AS element_counts")))
     vocabulary = _element_vocabulary(molecules)
-    wide = {}
-    for name, count in _count_features(vocabulary).items():
-        # Column names ignore case, so spellings such as 'CL' and 'Cl' are told apart by a suffix.
-        while name.lower() in wide:
-            name += "_"
-        wide[name.lower()] = f"{count} AS {quote(name)}"
+    counts = _count_features(vocabulary)
+    wide = [f"{count} AS {quote(name)}" for name, count in zip(unique_names(counts), counts.values())]
     with Outputs(spark, output) as out:
         out.write("element_vocabulary", local_table(spark, enumerate(vocabulary), "position int, element string"))
-        out.write("element_counts", molecules.selectExpr("mol_set", "mol_name", *wide.values()))
+        out.write("element_counts", molecules.selectExpr("mol_set", "mol_name", *wide))
     return sql(
         f"""
         SELECT mol_set, mol_name, element, coalesce(element_counts[element], 0) AS n_atoms
@@ -175,6 +172,18 @@ def descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _describe(spark, data_dir).drop("element_counts")
 
 
+def descriptor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the library's descriptors, element counts and docking score, pair by pair.
+
+    A molecule counts for a pair if it has both values; it has no count of an element that it lacks.
+    """
+    library = materialize(_describe(spark, data_dir).where(LIBRARY))
+    elements = [element for element in _element_vocabulary(library) if element not in UNCOUNTED_ELEMENTS]
+    columns = {name: name for name in CORRELATED_DESCRIPTORS}
+    columns |= {f"num_of_{element}": f"element_counts[{literal(element)}]" for element in elements}
+    return with_expressions(pearson_matrix(library, columns), {"pearson": zero_within("pearson", 1e-9)})
+
+
 def _fit_ridge(molecules: DataFrame, out: Outputs) -> DataFrame:
     """Choose alpha, refit, save the model and return its estimates. One scan serves all 61 fits."""
     spark = molecules.sparkSession
@@ -233,4 +242,13 @@ def score_new_molecules(
         return out.store("new_molecule_scores", scored.select("mol_name", "predicted_score"))
 
 
-JOBS = (ingest_files, update_molecules, element_counts, docking_scores, descriptors, train_ridge, score_new_molecules)
+JOBS = (
+    ingest_files,
+    update_molecules,
+    element_counts,
+    docking_scores,
+    descriptors,
+    descriptor_correlations,
+    train_ridge,
+    score_new_molecules,
+)

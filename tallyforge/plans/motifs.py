@@ -1,18 +1,21 @@
 """Molecule strings through a convolutional network: scores, binding tiers, and the fragments behind them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.functions.literals import literal
+from tallyforge.functions.arrays import ordered_list
+from tallyforge.functions.literals import leading, literal
 from tallyforge.functions.numeric import below
 from tallyforge.models import convnet
 from tallyforge.models.networks import NetworkLearner
-from tallyforge.models.stages import with_predictions
+from tallyforge.models.stages import ModelStage, with_predictions
 from tallyforge.models.training import TrainingSet
 from tallyforge.models.validated_networks import fit_validated_networks
 from tallyforge.operators.intervals import with_span_numbers
 from tallyforge.operators.metrics import regression_errors
 from tallyforge.operators.quantiles import quantiles
-from tallyforge.operators.relational import lookup, shared_items, top_per_group
+from tallyforge.operators.relational import concat, lookup, shared_items, top_per_group
 from tallyforge.operators.sampling import holdout_with_folds
 from tallyforge.plans import molecules
 from tallyforge.runtime import concurrently, materialize, spread, sql
@@ -28,6 +31,7 @@ STRONG_Z = 2.58
 FLAT_DEVIATION = 1e-4
 TOP_FILTERS = 10
 SPAN_GAP = 5
+TRAINED_HEAD = "trained_head"
 # The capital letters that stand for heavy atoms in a molecule string.
 HEAVY_ATOM = "[A-GI-Z]"
 
@@ -91,20 +95,24 @@ def score_new_molecules(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def train_network(
-    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 20, seed: int = 7
+    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 1200, seed: int = 7
 ) -> DataFrame:
     """Train a new head on the network's peaks, with five-fold validation and a held-out test.
 
     A training molecule is predicted by the head that never saw its fold, a test molecule by one fitted on all.
+    Training ends when it converges, or after `epochs`.
     """
     network, scored = _network(spark, data_dir), _scored_strings(spark, data_dir)
     split = holdout_with_folds(scored, "mol_name", molecules.TEST_SHARE, molecules.FOLDS, seed)
     rows = materialize(network.transform(spread(split), "smiles", keep=["mol_name", "score", "fold"]))
     examples = rows.selectExpr("mol_name AS id", "peaks AS features", "score AS label", "fold")
     data = TrainingSet(examples.where("fold IS NOT NULL"), network.filters, molecules.FOLDS, seed)
-    learner = NetworkLearner((32,), "absolute", epochs, rate=0.01, penalty=0.001, batch_rows=70, centre_labels=True)
+    learner = NetworkLearner(
+        (32,), "absolute", epochs, rate=0.01, penalty=0.001, batch_rows=70, centre_labels=True, tolerance=2e-3
+    )
     with Outputs(spark, output) as out:
-        heads = fit_validated_networks(data, learner, out, "network_heads")
+        heads = fit_validated_networks(data, examples.where("fold IS NULL"), learner, out, "network_heads")
+        out.save(TRAINED_HEAD, ModelStage.of(heads.members[-1], "predicted_score double", "peaks"))
         scored = with_predictions(rows, heads, "by_head array<double>", "peaks").selectExpr(
             "mol_name",
             "score",
@@ -122,6 +130,48 @@ def train_network(
         return scored
 
 
+def screen(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None, seed: int = 7
+) -> DataFrame:
+    """Score the molecules of every set with the trained head, and list the filters on which each stands out there.
+
+    `model_dir` is the output folder of an earlier `train_network`. Without one, the head is trained first.
+    """
+    with Outputs(spark, output) as out:
+        if model_dir is None:
+            train_network(spark, data_dir, model_dir := out.folder, seed=seed)
+        records = molecules.kept_records(mol2.read_records(read_table(spark, data_dir, "mol2_files")))
+        named = records.select("mol_set", "mol_name").distinct().join(_strings(spark, data_dir), "mol_name", "left")
+        status = f"if({convnet.fits('smiles')}, 'scored', if(smiles != '', 'too_long', 'no_string'))"
+        named = materialize(named.selectExpr("mol_set", "mol_name", f"{status} AS status", "smiles"))
+        usable, skipped = named.where("status = 'scored'"), named.where("status != 'scored'").drop("smiles")
+        out.report("skipped_molecules", skipped)
+        out.report("longest_string", usable.selectExpr("max(length(smiles)) AS n_chars"))
+
+        pooled = _network(spark, data_dir).transform(spread(usable), "smiles", keep=skipped.columns)
+        head = ModelStage.load(f"{model_dir}/{TRAINED_HEAD}")
+        scored = materialize(head.transform(pooled.select(*skipped.columns, "peaks")))
+        by_filter = _usual_peaks(scored.selectExpr("mol_set", "posexplode(peaks) AS (filter_no, peak)"), ["mol_set"])
+        usual = ordered_list("struct(filter_no, mean, std)", "filter_no")
+        by_set = sql(f"SELECT mol_set, {usual} AS usual FROM by_filter GROUP BY mol_set", by_filter=by_filter)
+        strong = f"filter(usual, u -> {_z_score('peaks[u.filter_no]', 'u.mean', 'u.std')} > {literal(STRONG_Z)})"
+        screened = lookup(scored, by_set, ["mol_set"], spread_by=["mol_name"]).selectExpr(
+            *skipped.columns, "predicted_score", f"{strong}.filter_no AS strong_filters"
+        )
+        return out.store("screened_molecules", concat(screened, skipped), ["mol_set"])
+
+
+def _usual_peaks(responses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return sql(
+        f"SELECT {leading(by)} filter_no, avg(peak) AS mean, stddev_pop(peak) AS std FROM responses GROUP BY ALL",
+        responses=responses,
+    )
+
+
+def _z_score(peak: str, mean: str, deviation: str) -> str:
+    return f"if({deviation} < {literal(FLAT_DEVIATION)}, 0D, ({peak} - {mean}) / {deviation})"
+
+
 def binding_tier(scored: DataFrame, column: str = "score", inclusive: bool = False) -> str:
     """An expression for each row's tier: inhibitors score below the 5th percentile, weak ones below the mean.
 
@@ -160,12 +210,11 @@ def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: binding_tier(scored),
     )
     responses = activations.selectExpr("*", f"{tier} AS tier", "posexplode(peaks) AS (filter_no, peak)")
-    usual = sql("SELECT filter_no, avg(peak) AS mean, stddev_pop(peak) AS std FROM r GROUP BY ALL", r=responses)
-    standardised = lookup(responses, usual, ["filter_no"], spread_by=["mol_name"]).selectExpr(
+    standardised = lookup(responses, _usual_peaks(responses), ["filter_no"], spread_by=["mol_name"]).selectExpr(
         "mol_name",
         "filter_no",
         "tier",
-        f"if(std < {literal(FLAT_DEVIATION)}, 0D, (peak - mean) / std) AS z",
+        f"{_z_score('peak', 'mean', 'std')} AS z",
         "pixels[filter_no] AS pixel",
     )
     return materialize(standardised.where(f"z >= {literal(STRONG_Z)}"))
@@ -272,6 +321,7 @@ JOBS = (
     network_scores,
     score_new_molecules,
     train_network,
+    screen,
     score_tiers,
     predicted_tiers,
     filter_hits,

@@ -1,17 +1,19 @@
 """Passenger lists: profiles, group features, imputation, and the feature table that survival models read."""
 
+from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.functions.literals import literal, recode
 from tallyforge.functions.numeric import bin_number, finite, indicator
 from tallyforge.functions.text import name_title
-from tallyforge.operators import distributions, imputation, profiling
+from tallyforge.operators import bootstrap, distributions, imputation, profiling
 from tallyforge.operators.correlation import correlation_matrix
 from tallyforge.operators.encoding import CategoryEncoder, with_expressions
 from tallyforge.operators.quantiles import quantiles
-from tallyforge.operators.relational import lookup, with_group_size
+from tallyforge.operators.relational import LookupTable, lookup, with_group_size
 from tallyforge.operators.sampling import holdout_label, stratified_folds
 from tallyforge.runtime import concurrently, materialize, sql
 from tallyforge.sources.outputs import Outputs
@@ -22,7 +24,7 @@ TRAIN = "subset = 'train'"
 LABELLED = f"{TRAIN} AND survived IN (0, 1)"
 VALIDATION = {"val": Fraction(1, 4)}
 SEED = 17
-FEATURE_TABLE = "passenger_features"
+FEATURE_TABLE, FILL_STATISTICS = "passenger_features", "fill_statistics"
 
 CLASSES = (3, 2, 1)
 PORTS = ("C", "Q", "S")
@@ -33,6 +35,7 @@ FAMILY_EDGES = (0, 1, 3)
 FREQUENT_TITLE = 30
 
 SIMILAR_PASSENGERS = imputation.Peers(among=TRAIN, same=("sex", "pclass"), near="age")
+FILLED_FROM_PEERS = ("price", "embarked", "family_no")
 
 # How each column is filled if some, but not too many, of its values are missing.
 TREATMENTS = {
@@ -60,8 +63,37 @@ MODEL_FEATURES = {
 }
 
 
+class FillStatistics(NamedTuple):
+    """All that the training list lends to passengers with missing values, as tables that can be stored."""
+
+    titles: DataFrame
+    median_ages: DataFrame
+    prices: DataFrame
+    ports: DataFrame
+    families: DataFrame
+
+    @classmethod
+    def learn(cls, people: DataFrame) -> Self:
+        """The statistics of the training rows among `prepared` passengers."""
+        donors = (imputation.count_donors(people, column, SIMILAR_PASSENGERS) for column in FILLED_FROM_PEERS)
+        return cls(*_age_statistics(people), *donors)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The statistics that `save` wrote to an output folder."""
+        return cls(*(spark.read.parquet(f"{folder}/{FILL_STATISTICS}/{name}") for name in cls._fields))
+
+    def save(self, out: Outputs) -> None:
+        """Write the tables in the background."""
+        for name, table in self._asdict().items():
+            out.write(f"{FILL_STATISTICS}/{name}", table)
+
+
 def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    lists = read_table(spark, data_dir, "passengers")
+    return _with_finite_numbers(read_table(spark, data_dir, "passengers"))
+
+
+def _with_finite_numbers(lists: DataFrame) -> DataFrame:
     return with_expressions(lists, {"age": finite("age"), "fare": finite("fare")})
 
 
@@ -84,9 +116,12 @@ def _grouped_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_features(people)
 
 
-def ingest_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the lists, such as `passengers/train.csv` and `passengers/test.csv`, into one stored table."""
-    lists = read_passenger_lists(spark, f"{data_dir}/passengers")
+def ingest_lists(spark: SparkSession, data_dir: str, output: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Load the lists, such as `passengers/train.csv` and `passengers/test.csv`, into one stored table.
+
+    Turn `multi_line` off if no value holds a line break: large files are then read in parallel splits.
+    """
+    lists = read_passenger_lists(spark, f"{data_dir}/passengers", multi_line)
     labelled = with_expressions(lists, {"survived": f"if({TRAIN}, survived, NULL)"})
     with Outputs(spark, output) as out:
         return out.store("passengers.parquet", labelled, ["subset"])
@@ -149,22 +184,26 @@ def impute_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages with the training median by sex, class and, where it is frequent, title."""
     people = _passengers(spark, data_dir).selectExpr("*", f"{name_title('full_name')} AS title")
-    return _with_filled_ages(people).selectExpr(KEY, "title", "filled_age AS age", "basis")
+    return _with_filled_ages(people, *_age_statistics(people)).selectExpr(KEY, "title", "filled_age AS age", "basis")
 
 
-def _with_filled_ages(people: DataFrame) -> DataFrame:
-    """A cohort is a sex and class, with or without a title. Each training age counts in both of its cohorts."""
-    titles = profiling.frequent_values(people.where(f"{TRAIN} AND survived IS NOT NULL"), "title", FREQUENT_TITLE)
-    titled = lookup(people, titles.selectExpr("title", "title AS common_title"), ["title"], [KEY])
+def _age_statistics(people: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The frequent titles, and the median age of each cohort: a sex and class, with or without such a title."""
+    frequent = profiling.frequent_values(people.where(f"{TRAIN} AND survived IS NOT NULL"), "title", FREQUENT_TITLE)
+    titles = LookupTable(frequent.selectExpr("title", "title AS common_title"), ["title"])
     donors = sql(
         f"""
         SELECT struct(sex, pclass, cohort_title AS common_title) AS cohort, age
         FROM titled LATERAL VIEW explode(array_distinct(array(common_title, NULL))) AS cohort_title
         WHERE {TRAIN} AND sex IS NOT NULL AND pclass IS NOT NULL
         """,
-        titled=titled,
+        titled=titles.attach_to(people, [KEY]),
     )
-    medians = quantiles(donors, "age", ["cohort"], {"median_age": 0.5})
+    return titles.rows, quantiles(donors, "age", ["cohort"], {"median_age": 0.5})
+
+
+def _with_filled_ages(people: DataFrame, titles: DataFrame, medians: DataFrame) -> DataFrame:
+    titled = lookup(people, titles, ["title"], [KEY])
     members = titled.selectExpr("*", "struct(sex, pclass, common_title) AS cohort")
     return lookup(members, medians, ["cohort"], [KEY]).selectExpr(
         *people.columns,
@@ -190,6 +229,12 @@ def survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("feature_value IS NOT NULL")
 
 
+def survival_intervals(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = SEED) -> DataFrame:
+    """95% bootstrap intervals for the survival rate overall and at each level of every discrete feature."""
+    rates = survival_rates(spark, data_dir).select("feature", "feature_value", "n", "rate")
+    return bootstrap.rate_intervals(rates, ["feature", "feature_value"], resamples, seed=seed)
+
+
 def survival_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survivors and others by sex in bins of age and fare, on a log scale where a feature is strongly skewed."""
     people = read_table(spark, data_dir, "passengers").where(f"{LABELLED} AND sex IS NOT NULL")
@@ -219,33 +264,50 @@ def assign_folds(spark: SparkSession, data_dir: str, folds: int = 10, seed: int
     return stratified_folds(labelled.select(KEY, "survived"), KEY, "survived", folds, seed)
 
 
-def feature_table(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Every passenger's `stage`, `label` and model features. Only training rows lend values to others."""
-    people = _grouped_passengers(spark, data_dir).selectExpr("*", f"{name_title('full_name')} AS title")
-    people = materialize(people.drop("full_name", "ticket", "cabin"))
-    filled, split, *from_peers = concurrently(
-        spark,
-        lambda: _with_filled_ages(people),
-        lambda: holdout_label(people.where(LABELLED), KEY, VALIDATION, "fit", seed),
-        lambda: imputation.peer_medians(people, "price", SIMILAR_PASSENGERS),
-        lambda: imputation.peer_modes(people, "embarked", SIMILAR_PASSENGERS),
-        lambda: imputation.peer_modes(people, "family_no", SIMILAR_PASSENGERS),
+def prepared(lists: DataFrame) -> DataFrame:
+    """Raw passengers with their titles and group features, stored so that filling can read them many times."""
+    grouped = with_group_size(_with_finite_numbers(lists), ["subset", "ticket"], [KEY], "shared_with")
+    people = with_group_features(grouped).selectExpr("*", f"{name_title('full_name')} AS title")
+    return materialize(people.drop("full_name", "ticket", "cabin"))
+
+
+def with_model_features(people: DataFrame, statistics: FillStatistics, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns of `prepared` passengers, and their model features with missing values filled."""
+    filled, *from_peers = concurrently(
+        people.sparkSession,
+        lambda: _with_filled_ages(people, statistics.titles, statistics.median_ages),
+        lambda: imputation.peer_medians(people, "price", SIMILAR_PASSENGERS, statistics.prices),
+        lambda: imputation.peer_modes(people, "embarked", SIMILAR_PASSENGERS, statistics.ports),
+        lambda: imputation.peer_modes(people, "family_no", SIMILAR_PASSENGERS, statistics.families),
     )
     for fills in from_peers:
         filled = fills.fill(filled, KEY)
-    return filled.selectExpr(
-        KEY,
-        f"CASE WHEN {LABELLED} THEN {split} WHEN {TRAIN} THEN 'unlabelled' ELSE 'test' END AS stage",
-        f"if({LABELLED}, survived, NULL) AS label",
-        *(f"{expression} AS {name}" for name, expression in (MODEL_FEATURES | {"age": "filled_age"}).items()),
+    features = MODEL_FEATURES | {"age": "filled_age"}
+    return filled.selectExpr(*keep, *(f"{expression} AS {name}" for name, expression in features.items()))
+
+
+def feature_table(spark: SparkSession, data_dir: str, seed: int = SEED, out: Outputs | None = None) -> DataFrame:
+    """Every passenger's `stage`, `label` and model features. Only training rows lend values to others.
+
+    What they lend is saved in `out`, if that is given, for lists that arrive later.
+    """
+    people = prepared(read_table(spark, data_dir, "passengers"))
+    statistics, split = concurrently(
+        spark,
+        lambda: FillStatistics.learn(people),
+        lambda: holdout_label(people.where(LABELLED), KEY, VALIDATION, "fit", seed),
     )
+    if out:
+        statistics.save(out)
+    stage = f"CASE WHEN {LABELLED} THEN {split} WHEN {TRAIN} THEN 'unlabelled' ELSE 'test' END AS stage"
+    return with_model_features(people, statistics, [KEY, stage, f"if({LABELLED}, survived, NULL) AS label"])
 
 
 def preprocess(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED) -> DataFrame:
     """From the raw lists to the 14 model features: imputed, encoded, split and stored by stage."""
     with Outputs(spark, output) as out:
         out.report("missing_values", _report_missing(read_table(spark, data_dir, "passengers"), out))
-        return out.store(FEATURE_TABLE, feature_table(spark, data_dir, seed), ["stage"])
+        return out.store(FEATURE_TABLE, feature_table(spark, data_dir, seed, out), ["stage"])
 
 
 JOBS = (
@@ -257,6 +319,7 @@ JOBS = (
     impute_prices,
     impute_ages,
     survival_rates,
+    survival_intervals,
     survival_histograms,
     outliers,
     encode_categories,

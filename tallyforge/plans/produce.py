@@ -1,5 +1,6 @@
 """Weekly fruit price reports: market summaries, distributions and price models."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import islice
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.functions.arrays import vector
 from tallyforge.functions.dates import month_label, parse_date
-from tallyforge.functions.literals import is_in, quote, recode
+from tallyforge.functions.literals import is_in, literal, quote, recode
 from tallyforge.functions.numeric import all_finite, finite, indicator
 from tallyforge.models.least_squares import descend
 from tallyforge.models.moments import grouped_moments
@@ -20,7 +21,7 @@ from tallyforge.operators.correlation import correlation_matrix
 from tallyforge.operators.encoding import CategoryEncoder, Standardizer
 from tallyforge.operators.metrics import regression_errors
 from tallyforge.operators.ordering import head_and_tail
-from tallyforge.operators.relational import columns_of_type
+from tallyforge.operators.relational import columns_of_type, concat
 from tallyforge.operators.sampling import holdout_split
 from tallyforge.runtime import concurrently, local_table, materialize, spread, sql
 from tallyforge.sources.outputs import Outputs
@@ -33,7 +34,9 @@ BAG_SIZES = ("small_bags", "large_bags", "xlarge_bags")
 AMOUNTS = ("total_volume", "plu_4046", "plu_4225", "plu_4770", *BAG_SIZES)
 HELD_OUT = {"test": Fraction(3, 10), "val": Fraction(1, 5)}
 MONTH_NO = f"month({parse_date('week_date')})"
+PRICE_EDGES = (0.75, 1.0, 1.25, 1.5, 2.0, 3.0)
 
+SAVED_ENCODER, SAVED_NETWORK = "price_encoder", "price_network"
 PRICE_NETWORK = NetworkLearner(
     (32, 16), "squared", epochs=150, rate=0.01, biased=False, standardize=False, start_range=1.0
 )
@@ -128,6 +131,18 @@ def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.withColumnRenamed("value", "price")
 
 
+def price_histogram(spark: SparkSession, data_dir: str, edges: Sequence[float] = PRICE_EDGES) -> DataFrame:
+    """Count prices in bins: once with edges chosen from the data, and once with the given ones."""
+    reports = _reports(spark, data_dir)
+    binnings = {"auto": distributions.automatic_edges(reports, "average_price")}
+    binnings["given"] = edges if binnings["auto"] else []
+    counts = (
+        distributions.histogram(reports, "average_price", own).selectExpr(f"'{binning}' AS binning", "*")
+        for binning, own in binnings.items()
+    )
+    return concat(*counts).withColumnRenamed("n", "n_prices")
+
+
 def price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind a box plot of price for each kind."""
     reports = _reports(spark, data_dir).where("kind IS NOT NULL")
@@ -189,7 +204,7 @@ def price_features(spark: SparkSession, data_dir: str, output: str | None = None
     encoder = PipelineModel(stages)
     matrix = with_price_features(split, encoder).select("obs_id", "subset", "features", "average_price")
     with Outputs(spark, output) as out:
-        out.save("price_encoder", encoder)
+        out.save(SAVED_ENCODER, encoder)
         return out.store("price_features", matrix, ["subset"])
 
 
@@ -205,7 +220,7 @@ def price_network(spark: SparkSession, data_dir: str, output: str | None = None,
         curves, network = concurrently(
             spark,
             lambda: loss_curves(spread(rows), {1: history}),
-            lambda: out.save_and_reload("price_network", ModelStage.of(history[-1], "predicted double")),
+            lambda: out.save_and_reload(SAVED_NETWORK, ModelStage.of(history[-1], "predicted double")),
         )
         out.write("price_losses", local_table(spark, curves[1], "epoch int, train_loss double, val_loss double"))
         scored = materialize(network.transform(matrix).drop("features"))
@@ -213,6 +228,39 @@ def price_network(spark: SparkSession, data_dir: str, output: str | None = None,
         return scored
 
 
+def estimate_prices(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Estimate the price of every raw report, priced or not, or give as its `status` the first reason why not.
+
+    `model_dir` is the output folder of an earlier `price_network`. Without one, the network is trained first.
+    """
+    with Outputs(spark, output) as out:
+        if model_dir is None:
+            price_network(spark, data_dir, model_dir := out.folder, seed)
+        encoder = PipelineModel.load(f"{model_dir}/{SAVED_ENCODER}")
+        network = ModelStage.load(f"{model_dir}/{SAVED_NETWORK}")
+
+        def is_saved(column: str) -> str:
+            levels = encoder.stages[-1].learned["levels"][column]
+            return f"array_contains(cast({literal(levels)} AS array<string>), string({column}))"
+
+        rules = {
+            "market": is_saved("market"),
+            "kind": is_in("kind", KINDS),
+            "date": is_saved("month"),
+            "year": is_saved("sale_year"),
+            "amount": all_finite(AMOUNTS),
+        }
+        faults = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{fault}'" for fault, rule in rules.items())
+        reports = read_table(spark, data_dir, "produce_prices", optional=["average_price", "total_bags"]).selectExpr(
+            "*", f"{month_label(MONTH_NO)} AS month", f"CASE {faults} ELSE 'scored' END AS status"
+        )
+        usable = with_price_features(reports.where("status = 'scored'"), encoder).select("obs_id", "status", "features")
+        refused = reports.where("status != 'scored'").select("obs_id", "status")
+        return out.store("price_estimates", concat(network.transform(usable), refused))
+
+
 def descent_variants(spark: SparkSession, data_dir: str, epochs: int = 1000, every: int = 100) -> DataFrame:
     """Fit price as a quadratic in bag share by plain, momentum and Nesterov descent, and trace their progress."""
     rows = (
@@ -237,6 +285,7 @@ JOBS = (
     monthly_profile,
     monthly_intervals,
     price_density,
+    price_histogram,
     price_boxes,
     price_letter_values,
     approximate_volume_quantiles,
@@ -244,5 +293,6 @@ JOBS = (
     amount_correlations,
     price_features,
     price_network,
+    estimate_prices,
     descent_variants,
 )

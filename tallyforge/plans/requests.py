@@ -108,7 +108,7 @@ def features(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 
 
 def prepare_service(
-    spark: SparkSession, data_dir: str, output: str | None = None, budget: int = survival.QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: int = survival.FULL_BUDGET
 ) -> DataFrame:
     """Train and save what the scoring stream needs: the ensemble and the ticket counts. Returns its scores."""
     with Outputs(spark, output) as out:

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.functions.arrays import arg_max, is_finite_vector, one_hot
@@ -19,6 +21,7 @@ from tallyforge.operators import metrics
 from tallyforge.operators.encoding import distinct_levels
 from tallyforge.operators.relational import lookup
 from tallyforge.runtime import concurrently, local_table, materialize, spread, sql
+from tallyforge.sources import files
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
 
@@ -28,6 +31,7 @@ N_FEATURES = 24
 N_STEPS = 32
 # The file kinds of the six raw signals, in channel order.
 CHANNELS = ("body_acc_x", "body_acc_y", "body_acc_z", "body_gyro_x", "body_gyro_y", "body_gyro_z")
+KERNEL_CLASSIFIER, SEQUENCE_CLASSIFIER = "kernel_classifier", "sequence_classifier"
 ID = parse_id(strip("line_text"))
 
 
@@ -160,10 +164,13 @@ def _training_set(windows: DataFrame, features: str, label: str, width: int, see
     return TrainingSet(windows.where(TRAIN).selectExpr(*columns), width, seed=seed)
 
 
-def _evaluate(scored: DataFrame, classes: list[int], windows: DataFrame, out: Outputs, name: str) -> DataFrame:
-    """Choose the class with the highest of the `probabilities`, and write how well that went."""
-    predicted = f"{literal(classes)}[{arg_max('probabilities')}] AS predicted_id"
-    tested = materialize(scored.selectExpr("study_id", "line_no", "activity_id", "probabilities", predicted))
+def _evaluate(scorer: ModelStage, classes: list[int], windows: DataFrame, out: Outputs, name: str) -> DataFrame:
+    """Save the classifier that takes the class with the highest of the `probabilities`, and write how well it does."""
+    choice = f"SELECT *, {literal(classes)}[{arg_max('probabilities')}] AS predicted_id FROM __THIS__"
+    classifier = PipelineModel([scorer, SQLTransformer(statement=choice)])
+    out.save(name, classifier)
+    predicted = classifier.transform(windows.where(TEST))
+    tested = materialize(predicted.select("study_id", "line_no", "activity_id", "probabilities", "predicted_id"))
     counts = metrics.confusion_counts(tested, "activity_id", "predicted_id")
     out.report(f"{name}_scores", metrics.overall_scores(counts))
     named_matrix = sql(
@@ -201,21 +208,22 @@ def kernel_classifier(
     fits = [Fit(MarginLearner("hinge", kernel=kernel, positive=label, tolerance=1e-3)) for label in classes]
     model = ModelStage.of(Panel(list(classes), fit_margin_models(data, fits)), "probabilities array<double>")
     with Outputs(spark, output) as out:
-        out.save("kernel_classifier", model)
-        scored = model.transform(windows.where(TEST))
-        return _evaluate(scored, list(classes), windows, out, "kernel_classifier").drop("probabilities")
+        return _evaluate(model, list(classes), windows, out, KERNEL_CLASSIFIER).drop("probabilities")
 
 
 def sequence_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 15, seed: int = 0
+    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 150, seed: int = 0
 ) -> DataFrame:
-    """Encode the raw signals with the recurrent network, train a head on them, and predict test windows."""
+    """Encode the raw signals with the recurrent network, train a head on them, and predict test windows.
+
+    Training ends when it converges, or after `epochs`.
+    """
     encoded, width = _encode(spark, data_dir, "activity_id IS NOT NULL")
     windows = materialize(encoded)
     if not (classes := distinct_levels(windows.where(TRAIN), "activity_id")):
         return _no_predictions(spark)
     class_no = f"array_position({literal(classes)}, activity_id) - 1"
-    learner = NetworkLearner((128,), "softmax", epochs, rate=0.003, outputs=len(classes), batch_rows=32)
+    learner = NetworkLearner((128,), "softmax", epochs, rate=0.003, outputs=len(classes), batch_rows=32, tolerance=2e-3)
     (history,) = train_networks(_training_set(windows, "encoding", class_no, width, seed), [Fit(learner)])
     examples = windows.where(f"({TRAIN} OR {TEST}) AND {is_in('activity_id', classes)}").selectExpr(
         "encoding AS features", f"{class_no} AS label", f"int({TEST}) AS fold"
@@ -224,8 +232,49 @@ def sequence_classifier(
     with Outputs(spark, output) as out:
         out.write("sequence_losses", local_table(spark, losses, "epoch int, train_loss double, test_loss double"))
         head = ModelStage.of(history[-1], "probabilities array<double>", "encoding")
-        out.save("sequence_classifier", head)
-        return _evaluate(head.transform(windows.where(TEST)), classes, windows, out, "sequence_classifier")
+        return _evaluate(head, classes, windows, out, SEQUENCE_CLASSIFIER)
 
 
-JOBS = (window_tensors, window_encodings, class_balance, confusion_report, kernel_classifier, sequence_classifier)
+def label_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Label every readable window, with or without a known activity, by both saved classifiers.
+
+    `model_dir` is a folder into which `kernel_classifier` and `sequence_classifier` have written. Without one, both
+    are trained first, and one that finds no labelled training window labels nothing.
+    """
+    with Outputs(spark, output) as out:
+        if model_dir is None:
+            concurrently(
+                spark,
+                lambda: kernel_classifier(spark, data_dir, out.folder, seed=seed),
+                lambda: sequence_classifier(spark, data_dir, out.folder, seed=seed),
+            )
+
+        def label(windows: DataFrame, name: str, present: str, choice: str) -> DataFrame:
+            path = f"{model_dir or out.folder}/{name}"
+            if not model_dir and not files.exists(spark, path):
+                return windows.selectExpr(*WINDOW, f"true AS {present}", f"int(NULL) AS {choice}")
+            labelled = PipelineModel.load(path).transform(windows)
+            return labelled.selectExpr(*WINDOW, f"true AS {present}", f"predicted_id AS {choice}")
+
+        by_features, by_signal = concurrently(
+            spark,
+            lambda: label(_feature_windows(_lines(spark, data_dir)), KERNEL_CLASSIFIER, "has_features", "kernel_id"),
+            lambda: label(_encode(spark, data_dir)[0], SEQUENCE_CLASSIFIER, "has_signal", "sequence_id"),
+        )
+        both = by_features.join(by_signal, list(WINDOW), "full").fillna(False)
+        choices = ["kernel_id", "sequence_id", "kernel_id = sequence_id AS agree"]
+        return out.store("window_labels", both.selectExpr(*WINDOW, "has_features", "has_signal", *choices))
+
+
+JOBS = (
+    feature_table,
+    window_tensors,
+    window_encodings,
+    class_balance,
+    confusion_report,
+    kernel_classifier,
+    sequence_classifier,
+    label_windows,
+)

@@ -3,9 +3,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tallyforge import cli
 from tallyforge.plans import job_ads, job_ads_sql
 from tests.by_hand import text
-from tests.support import assert_matches_sql, assert_rows, correlation, records, stored
+from tests.support import assert_matches_sql, assert_rows, correlation, records, samples, stored
 
 SPECIFIED = {
     job_ads.column_audit: job_ads_sql.COLUMN_AUDIT_SQL,
@@ -111,3 +112,47 @@ def test_tuning_lowers_the_error_and_keeps_the_best_validation_epoch(spark, samp
     label, _, tuned = columns("val")
     best = max(row["spearman"] for row in stored(tmp_path, "validation_scores"))
     assert correlation(tuned, label, ranked=True) == pytest.approx(best)
+    rescored = job_ads.pair_scores(spark, sample.dir, tuned_dir=str(tmp_path))
+    cosines = dict(rescored.select("pair_id", "cosine").collect())
+    assert [cosines[row["pair_id"]] for row in rows] == pytest.approx([row["tuned_similarity"] for row in rows])
+
+
+def test_tuning_on_thousands_of_pairs_gains_on_test(spark):
+    tested = job_ads.similarity_training(spark, samples("sf0.1").dir).where("subset = 'test'")
+    label, base, tuned = np.transpose(tested.select("label", "base_similarity", "tuned_similarity").collect())
+    assert ((tuned - label) ** 2).mean() <= 0.95 * ((base - label) ** 2).mean()
+
+
+def scores_by_hand(tables, encode) -> list[tuple]:
+    expected = []
+    for pair in tables.rows("job_ad_pairs"):
+        u, v = (np.array(encode(side), float) for side in (pair["title_en"] or "", summary_of(tables, pair)))
+        norms = np.linalg.norm(u), np.linalg.norm(v)
+        expected.append((pair["pair_id"], *norms, u @ v, np.linalg.norm(u - v), u @ v / (np.prod(norms) or 1)))
+    return expected
+
+
+def summary_of(tables, pair: dict) -> str:
+    return text.summarise(tables, pair["description_en"])[2]
+
+
+def test_pair_scores(spark, tables):
+    expected = scores_by_hand(tables, lambda side: text.encode(tables, side)[1])
+    assert_rows(job_ads.pair_scores(spark, tables.dir), expected)
+
+
+def load_letter_counts():
+    """A made-up encoder with three dimensions."""
+    return lambda texts: [[side.count(letter) for letter in "aeo"] for side in texts]
+
+
+def test_pair_scores_take_an_encoder_from_the_command_line(spark, awkward, tmp_path):
+    folders = ["--input", awkward.dir, "--output", str(tmp_path)]
+    cli.main(["job_ads.pair_scores", *folders, "--load-encoder", "tests.test_job_ads:load_letter_counts"])
+    expected = scores_by_hand(awkward, lambda side: load_letter_counts()([side])[0])
+    assert_rows(stored(tmp_path, "results/job_ads.pair_scores"), expected)
+
+
+def test_every_violating_pair_is_stored(spark, sample, tmp_path):
+    audit = records(job_ads.key_audit(spark, sample.dir, str(tmp_path)))
+    assert len(stored(tmp_path, "violating_pairs")) == sum(row["n_violations"] for row in audit) > 0

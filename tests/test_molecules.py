@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -5,7 +7,16 @@ from tallyforge.plans import molecules
 from tallyforge.plans.molecules_sql import DOCKING_SCORES_SQL
 from tallyforge.sources.tables import read_table
 from tests.by_hand.molecules import current_molecules, kept_records, latest_records
-from tests.support import assert_matches_sql, assert_rows, is_finite, records, split_by_md5, stored
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    correlation,
+    is_finite,
+    records,
+    split_by_md5,
+    stored,
+)
 
 
 def test_docking_scores_match_their_sql(spark, tables):
@@ -35,12 +46,18 @@ def test_policies_for_repeated_names(spark, awkward, policy, expected):
     assert dict(found.select("mol_name", "record_no").collect()) == expected
 
 
-def test_ingest_reads_a_folder_of_files(spark, tiny, tmp_path):
-    for row in tiny.rows("mol2_files"):
+def test_ingest_reads_a_folder_of_files_in_splits_smaller_than_a_record(spark, awkward, tmp_path):
+    files = sorted(awkward.rows("mol2_files"), key=lambda row: row["file_id"])
+    numbers = {row["file_id"]: number for number, row in enumerate((row for row in files if row["mol2_text"]), 1)}
+    for row in files:
         folder = tmp_path / "mol2_files" / row["mol_set"]
         folder.mkdir(parents=True, exist_ok=True)
-        (folder / f"{row['file_id']:04d}.mol2").write_bytes(row["mol2_text"].encode())
-    assert_rows(molecules.ingest_files(spark, str(tmp_path)), records(molecules.ingest_files(spark, tiny.dir)))
+        (folder / f"{numbers.get(row['file_id'], 9999):04d}.mol2").write_bytes(row["mol2_text"].encode())
+    whole = records(molecules.ingest_files(spark, awkward.dir))
+    expected = [row | {"file_id": numbers[row["file_id"]]} for row in whole]
+    settings = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.maxPartitionNum": "8"}
+    with configured(spark, settings):
+        assert_rows(molecules.ingest_files(spark, str(tmp_path)), expected)
 
 
 def test_merging_does_not_depend_on_order_or_repeats(spark, tables, tmp_path):
@@ -70,6 +87,7 @@ def test_element_counts(spark, tables, tmp_path):
     latest, elements = latest_records(tables), library_elements(tables)
     expected = [(*key, element, record.elements[element]) for key, record in latest.items() for element in elements]
     assert_rows(molecules.element_counts(spark, tables.dir, str(tmp_path)), expected)
+    assert_rows(stored(tmp_path, "element_vocabulary"), enumerate(elements))
     wide = stored(tmp_path, "element_counts")
     assert list(wide[0])[2:] == [f"num_of_{element}" for element in elements]
     assert_rows(wide, [(*key, *(record.elements[e] for e in elements)) for key, record in latest.items()])
@@ -105,6 +123,26 @@ def test_descriptors(spark, tables):
     assert_rows(molecules.descriptors(spark, tables.dir), describe_by_hand(tables))
 
 
+def correlate_by_hand(rows: list[dict], columns) -> list[tuple]:
+    found = []
+    for a, b in combinations(sorted(columns), 2):
+        both = [row for row in rows if is_finite(row.get(a), row.get(b))]
+        found.append((a, b, len(both), correlation([row[a] for row in both], [row[b] for row in both])))
+    return found
+
+
+def test_descriptor_correlations(spark, tables):
+    latest = latest_records(tables)
+    library = [
+        row | {f"num_of_{element}": n for element, n in latest["library", row["mol_name"]].elements.items()}
+        for row in describe_by_hand(tables)
+        if row["mol_set"] == "library"
+    ]
+    columns = ["tpsa", "mol_w", "num_rings", "first_charge", "heavy_share", "score"]
+    columns += [f"num_of_{element}" for element in library_elements(tables) if element not in ("H", "I", "Br")]
+    assert_rows(molecules.descriptor_correlations(spark, tables.dir), correlate_by_hand(library, columns))
+
+
 def ridge_by_hand(x: np.ndarray, y: np.ndarray, alpha: float) -> np.ndarray:
     centred = x - x.mean(axis=0)
     norms = np.where(np.ptp(x, axis=0) > 0, np.linalg.norm(centred, axis=0), np.inf)
@@ -143,6 +181,8 @@ def test_ridge_model_and_its_scores_for_new_molecules(spark, tables, tmp_path):
     terms = zip([*names, *(f"{name}_sqr" for name in names), "intercept"], model)
     expected = [(name, weight, name != "intercept" and abs(weight) >= 1, *scores) for name, weight in terms]
     assert_rows(molecules.train_ridge(spark, tables.dir, str(tmp_path)), expected, tolerance=1e-7)
+    assert_rows(stored(tmp_path, "ridge_coefficients"), expected, tolerance=1e-7)
+    assert_rows(stored(tmp_path, "descriptor_correlations"), correlate_by_hand(complete, molecules.DESCRIPTORS))
     assert_rows(stored(tmp_path, "ridge_cv_errors"), errors.items(), tolerance=1e-5)
 
     new = [row for row in described if row["mol_set"] == "new"]

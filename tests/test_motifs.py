@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tallyforge.models import validated_networks
 from tallyforge.plans import motifs
@@ -18,6 +19,7 @@ def test_string_encoding_and_its_stored_matrices(spark, tables, tmp_path):
     encoded = motifs.encode_strings(spark, tables.dir, str(tmp_path))
     assert_matches_sql(encoded, tables, STRING_ENCODING_SQL)
     kept = {row["mol_name"]: row for row in records(encoded) if row["status"] == "kept"}
+    assert len(report(tmp_path, "rejected_strings")) == len(tables.rows("molecule_strings")) - len(kept)
     matrices = stored(tmp_path, "molecule_matrices")
     assert len(matrices) == len(kept)
     for row in matrices:
@@ -140,8 +142,44 @@ def test_trained_heads_beat_the_median_and_finished_folds_are_kept(spark, sample
         trained.extend(fit.held_out for fit in fits)
         return train_networks(data, fits)
 
-    (marker,) = tmp_path.glob("network_heads/*/fold_2/_SUCCESS")
+    def stop_after_one_wave(data, fits):
+        if trained:
+            raise InterruptedError("stop made up for the test")
+        return recording(data, fits)
+
+    monkeypatch.setattr(validated_networks, "train_networks", stop_after_one_wave)
+    with pytest.raises(InterruptedError):
+        motifs.train_network(spark, sample.dir, str(tmp_path / "stopped"))
+    assert trained == [0, 1]
+    (marker,) = tmp_path.glob("stopped/network_heads/*/fold_1/_SUCCESS")
     marker.unlink()
     monkeypatch.setattr(validated_networks, "train_networks", recording)
-    assert_rows(motifs.train_network(spark, sample.dir, str(tmp_path)), rows)
-    assert trained == [2]
+    assert_rows(motifs.train_network(spark, sample.dir, str(tmp_path / "stopped")), rows)
+    assert trained == [0, 1, 1, 2, 3, 4, -1]
+
+
+def test_screening_uses_the_saved_final_head_and_no_docking_scores(spark, awkward, tmp_path):
+    tested = records(motifs.train_network(spark, awkward.dir, str(tmp_path), epochs=3).where("subset = 'test'"))
+    (final,) = stored(next(tmp_path.glob("network_heads/*")), "all_rows")
+    assert final["best_epoch"] == final["losses"][-1]["epoch"]
+    test_error = np.mean([abs(row["predicted"] - row["score"]) for row in tested])
+    assert final["losses"][-1]["val_loss"] == pytest.approx(test_error)
+
+    undocked = awkward.changed(tmp_path / "in", "docking_lines", lambda rows: [])
+    found = records(motifs.screen(spark, undocked.dir, str(tmp_path / "out"), model_dir=str(tmp_path)))
+    strings = {row["mol_name"]: row["smiles"] for row in awkward.rows("molecule_strings") if row["smiles"]}
+    peaks = {row["mol_name"]: row["peaks"] for row in records(motifs.network_scores(spark, awkward.dir, str(tmp_path)))}
+    assert {row["mol_name"] for row in report(tmp_path, "too_long")} == strings.keys() - peaks.keys()
+    expected = []
+    for mol_set, name in (latest := latest_records(awkward)):
+        if name in peaks:
+            peers = np.array([peaks[other] for own_set, other in latest if own_set == mol_set and other in peaks])
+            strong = (peers.std(axis=0) >= 1e-4) & (peaks[name] - peers.mean(axis=0) > 2.58 * peers.std(axis=0))
+            expected.append((mol_set, name, "scored", np.flatnonzero(strong)))
+        else:
+            expected.append((mol_set, name, "too_long" if name in strings else "no_string", None))
+    scores = {row["mol_name"]: row.pop("predicted_score") for row in found}
+    assert_rows(found, expected)
+    shared = [row for row in tested if row["mol_name"] in scores]
+    assert shared and [scores[row["mol_name"]] for row in shared] == pytest.approx([row["predicted"] for row in shared])
+    assert len(report(tmp_path / "out", "skipped_molecules")) == sum(row["status"] != "scored" for row in found)

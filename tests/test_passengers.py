@@ -115,3 +115,23 @@ def test_folds_keep_class_shares_whatever_the_row_order(spark, tables, tmp_path)
         sizes[0] -= 1
         assert len(sizes) == 10 and np.ptp(sizes) <= 1
     assert_rows(passengers.assign_folds(spark, tables.changed(tmp_path, "passengers", reversed).dir), rows)
+
+
+def test_survival_intervals_follow_the_binomial_quantiles(spark, tables):
+    intervals = passengers.survival_intervals(spark, tables.dir)
+    rates = f"SELECT feature, feature_value, n, rate FROM ({passengers_sql.SURVIVAL_RATES_SQL})"
+    assert_matches_sql(intervals.drop("low", "high"), tables, rates)
+    for *_, n, rate, low, high in intervals.collect():
+        if rate in (0, 1):
+            assert low == high == rate
+            continue
+        logs = [math.log(math.comb(n, k)) + k * math.log(rate) + (n - k) * math.log1p(-rate) for k in range(n + 1)]
+        a, b, c, d = np.searchsorted(np.exp(logs).cumsum(), [0.004, 0.065, 0.935, 0.996])
+        assert a - 1 <= n * low <= b + 1 and c - 1 <= n * high <= d + 1 and 0 <= low < high <= 1
+
+
+def test_prices_are_reported_by_class(spark, tiny, tmp_path):
+    passengers.group_features(spark, tiny.dir, str(tmp_path))
+    fares = [row["fare"] for row in tiny.rows("passengers") if (row["subset"], row["pclass"]) == ("train", 1)]
+    described = {(row["pclass"], row["column_name"]): row for row in report(tmp_path, "prices_by_class")}
+    assert pytest.approx(np.mean(list(filter(is_finite, fares)))) in described[1, "fare"].values()

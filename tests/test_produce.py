@@ -10,6 +10,7 @@ from tallyforge.plans import produce, produce_sql
 from tallyforge.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, is_finite, records, report, stored
 
+REAL_DATES = set(np.arange("1990", "2040", dtype="datetime64[D]").astype(str))
 SPECIFIED = {
     produce.market_report: produce_sql.MARKET_REPORT_SQL,
     produce.describe_reports: produce_sql.DESCRIBE_SQL,
@@ -109,6 +110,43 @@ def test_price_network_learns_and_its_saved_copy_predicts_the_same(spark, sample
     predicted = network.predict(np.array([row["features"] for row in matrix]))
     assert predicted == pytest.approx([scored[row["obs_id"]]["predicted"] for row in matrix])
 
+    reports = [row | {"average_price": None} for row in sample.rows("produce_prices")]
+    unpriced = sample.changed(tmp_path / "in", "produce_prices", lambda _: reports).dir
+    estimates = {row["obs_id"]: row for row in records(produce.estimate_prices(spark, unpriced, None, str(tmp_path)))}
+    expected = [(row["obs_id"], "scored", row["features"], scored[row["obs_id"]]["predicted"]) for row in matrix]
+    assert_rows([estimates[row["obs_id"]] for row in matrix], expected)
+    years = {row["sale_year"] for row in reports if row["obs_id"] in scored}
+    for row in reports:
+        found = estimates[row["obs_id"]]
+        assert found["status"] == first_fault(row, years)
+        assert (found["features"] is None) == (found["predicted"] is None) == (found["status"] != "scored")
+
+
+def first_fault(row: dict, years: set[int]) -> str:
+    holds = {
+        "market": row["market"] in produce.REGIONS,
+        "kind": row["kind"] in produce.KINDS,
+        "date": row["week_date"] in REAL_DATES,
+        "year": row["sale_year"] in years,
+        "amount": is_finite(*(row[amount] for amount in produce.AMOUNTS)),
+    }
+    return next((fault for fault, is_met in holds.items() if not is_met), "scored")
+
+
+def test_price_histogram_matches_numpy(spark, tables):
+    prices = [row["average_price"] for row in tables.rows("produce_prices") if is_finite(row["average_price"])]
+    automatic = np.histogram_bin_edges(prices, min(len(np.histogram_bin_edges(prices, "fd")) - 1, 50))
+    expected = []
+    for binning, edges in (("auto", automatic), ("given", np.array([0.75, 1, 1.25, 1.5, 2, 3]))):
+        counts, densities = (np.histogram(prices, edges.round(13), density=scaled)[0] for scaled in (False, True))
+        expected += [(binning, i, *own) for i, own in enumerate(zip(edges, edges[1:], counts, densities))]
+    assert_rows(produce.price_histogram(spark, tables.dir), expected)
+
+
+def test_one_distinct_price_has_no_histogram(spark, tiny, tmp_path):
+    constant = tiny.changed(tmp_path, "produce_prices", lambda rows: [row | {"average_price": 1.0} for row in rows])
+    assert produce.price_histogram(spark, constant.dir).isEmpty()
+
 
 def test_descent_variants_match_descent_over_the_rows(spark, tables):
     share, price = np.transpose(

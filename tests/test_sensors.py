@@ -30,6 +30,8 @@ def test_feature_table_reads_text_files_and_sets_bad_lines_aside(spark, awkward,
         (folder / (f"{kind}.txt" if subset == "meta" else f"{kind}_{subset}.txt")).write_bytes(text.encode())
     table = sensors.feature_table(spark, str(tmp_path), str(tmp_path / "out"))
     assert_matches_sql(table, awkward, sensors_sql.FEATURE_TABLE_SQL)
+    assert {row["id"] for row in stored(tmp_path / "out", "feature_dictionary")} <= set(range(1, 25))
+    assert len(stored(tmp_path / "out", "feature_dictionary")) > 20
     feature_lines = sum(max(lines) for (*_, kind), lines in files.items() if kind == "X")
     assert len(stored(tmp_path / "out", "unreadable_feature_lines")) == feature_lines - table.count()
 
@@ -68,3 +70,31 @@ def test_test_windows_do_not_affect_the_fit(spark, awkward, tmp_path, job):
     assert 7 in {row["activity_id"] for row in expected} - {row["predicted_id"] for row in expected}
     assert all(sum(row.get("probabilities", [1])) == pytest.approx(1) for row in expected)
     assert_rows(job(spark, fewer.dir), expected)
+
+
+def test_saved_classifiers_label_windows_without_label_files(spark, awkward, tmp_path):
+    jobs = {"kernel_id": sensors.kernel_classifier, "sequence_id": sensors.sequence_classifier}
+    tested = {column: records(job(spark, awkward.dir, str(tmp_path))) for column, job in jobs.items()}
+    losses = stored(tmp_path, "sequence_losses")
+    assert losses[-1]["train_loss"] < losses[0]["train_loss"] / 2 and losses[-1]["test_loss"] > 0
+
+    lines = [row for row in awkward.rows("sensor_lines") if row["file_kind"] not in ("y", "activity_labels")]
+    unlabelled = awkward.changed(tmp_path / "in", "sensor_lines", lambda _: lines)
+    rows = records(sensors.label_windows(spark, unlabelled.dir, model_dir=str(tmp_path)))
+    found = {tuple(row.values())[:3]: row for row in rows}
+    with_features, with_signal = (
+        {tuple(row.values())[:3] for row in awkward.query(text).to_pylist()}
+        for text in (sensors_sql.FEATURE_TABLE_SQL, sensors_sql.WINDOW_TENSORS_SQL)
+    )
+    assert found.keys() == with_features | with_signal and len(found) == len(rows)
+    for window, row in found.items():
+        assert row["has_features"] == (window in with_features) == (row["kernel_id"] is not None)
+        assert row["has_signal"] == (window in with_signal) == (row["sequence_id"] is not None)
+        choices = {row["kernel_id"], row["sequence_id"]}
+        assert row["agree"] == (None if None in choices else len(choices) == 1)
+    for column, predictions in tested.items():
+        assert all(found[row["study_id"], "test", row["line_no"]][column] == row["predicted_id"] for row in predictions)
+
+    sensors.window_tensors(spark, awkward.dir, str(tmp_path))
+    incomplete = {tuple(row.values())[:3] for row in stored(tmp_path, "incomplete_windows") if row["faulty_channels"]}
+    assert incomplete and not incomplete & with_signal
