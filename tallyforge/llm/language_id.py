@@ -189,11 +189,12 @@ def _sample_windows(df: DataFrame, text: str, label: str, training: Training) ->
     counts = sql("SELECT label, approx_count_distinct(text) FROM labelled GROUP BY label", labelled=labelled)
     counts = collect_at_most(counts, min(MAX_LANGUAGES, training.sample_windows), "languages")
     quota, size = training.sample_windows // max(len(counts), 1), training.window_bytes
+    start = f"1 + int(pmod(lot, greatest(octet_length(text) - {size}, 0) + 1))"
     # About twice the quota passes the filter, so that hardly more than the sample is shuffled.
     drawn = sql(
         f"""
         SELECT /*+ BROADCAST(counts) */ DISTINCT label, xxhash64({training.seed}, text) AS lot,
-               substring(binary(text), 1 + int(pmod(lot, greatest(octet_length(text) - {size}, 0) + 1)), {size}) AS bytes
+               substring(binary(text), {start}, {size}) AS bytes
         FROM labelled JOIN counts USING (label)
         WHERE xxhash64({training.seed}, text) / pow(2, 64) + 0.5 <= 2 * {quota} / n_texts
         """,

@@ -100,7 +100,7 @@ def _measure(rows: DataFrame) -> DataFrame:
             FROM parts
         ), suspected AS (
             SELECT * EXCEPT (marks), sort_array(transform(
-                filter(marks, (mark, i) -> (mark ^ get(marks, i - 1)) >> 32 = 0 OR (mark ^ get(marks, i + 1)) >> 32 = 0),
+                filter(marks, (m, i) -> (m ^ get(marks, i - 1)) >> 32 = 0 OR (m ^ get(marks, i + 1)) >> 32 = 0),
                 mark -> named_struct(
                     'phrase', concat_ws(' ', slice(words, int(mark & 2147483647) + 1, 3)), 'at', int(mark & 2147483647)
                 )

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from tallyforge.functions.literals import names, quote
 from tallyforge.llm.arrays import offsets_of, runs
@@ -33,8 +33,13 @@ def disclose(df: DataFrame, *columns: str, **expressions: str) -> DataFrame:
 
 def lot(rows: DataFrame) -> str:
     """An expression that hashes the plain carried columns, such as ids, and so varies among the copies of a text."""
-    plain = (field for field in rows.schema["carried"].dataType if isinstance(field.dataType, NumericType | StringType))
-    return f"xxhash64({''.join(f'carried.{quote(field.name)}, ' for field in plain)}0)"
+
+    def plain(column: str, kind: DataType) -> list[str]:
+        if isinstance(kind, StructType):
+            return [part for field in kind for part in plain(f"{column}.{quote(field.name)}", field.dataType)]
+        return [column] if isinstance(kind, NumericType | StringType) else []
+
+    return f"xxhash64({', '.join(['0', *plain('carried', rows.schema['carried'].dataType)])})"
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -61,9 +61,9 @@ def group_near_duplicates(
     members = materialize(distinct.join(linked, "fingerprint", "left").where("n_rows > 1 OR component IS NOT NULL"))
     leaders = members.where("component IS NOT NULL").groupBy("component").agg({"head": "min"}).toDF("component", "best")
     led = lookup(members, leaders, ["component"], ["fingerprint"])
-    grouped = lookup(rows, led.selectExpr("fingerprint", "coalesce(best, head) AS best"), ["fingerprint"], ["precedence"])
+    heads = led.selectExpr("fingerprint", "coalesce(best, head) AS best")
     return disclose(
-        grouped,
+        lookup(rows, heads, ["fingerprint"], ["precedence"]),
         "fingerprint",
         component_id="coalesce(best, precedence).id",
         is_representative="coalesce(best, precedence).serial = precedence.serial",
@@ -99,7 +99,8 @@ def links(
     tiled = sql(
         f"""
         WITH sliced AS (
-            SELECT *, coalesce(ceil(count / {points_per_slice}), 1) AS slices, pmod(xxhash64(fingerprint), slices) AS own
+            SELECT *, coalesce(ceil(count / {points_per_slice}), 1) AS slices,
+                   pmod(xxhash64(fingerprint), slices) AS own
             FROM counted
         )
         SELECT xxhash64(cell, least(own, other), greatest(own, other)) AS tile, fingerprint

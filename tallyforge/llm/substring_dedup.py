@@ -29,8 +29,9 @@ MAX_WINDOW = 1 << 16
 # A task sorts segments with about this many bytes of windows at once, and no anchor may bring more.
 SORT_BYTES = 3 << 20
 
-# The commonest anchors are broadcast, so that each of the others holds at most this part of a join's rows.
+# At most this many anchors, the commonest, are broadcast, so none of the others holds much of a join's rows.
 BROADCAST_ANCHORS = 100_000
+COMMON_ANCHOR = 1000
 
 
 def remove_repeats(
@@ -82,7 +83,8 @@ def _sieve(rows: DataFrame, window: int, gram: int) -> DataFrame:
     window_starts = sql(
         f"""
         WITH commonest AS (
-            SELECT anchor, true AS is_common FROM shared WHERE n > 1000 ORDER BY n DESC, anchor LIMIT {BROADCAST_ANCHORS}
+            SELECT anchor, true AS is_common FROM shared
+            WHERE n > {COMMON_ANCHOR} ORDER BY n DESC, anchor LIMIT {BROADCAST_ANCHORS}
         ), spread AS (
             SELECT /*+ BROADCAST(commonest) */ owner, start, stop, is_common,
                    if(is_common, xxhash64(lot, owner, start), anchor) AS anchor

@@ -72,7 +72,8 @@ class Winnower:
 
     def _cut_stretches(self, data: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         hashes = self._gram_hashes(data)
-        smallest = _sliding_minimum(hashes & ~POSITION_MASK | self.positions[: len(hashes)], self.window - self.gram + 1)
+        located = hashes & ~POSITION_MASK | self.positions[: len(hashes)]
+        smallest = _sliding_minimum(located, self.window - self.gram + 1)
         is_edge = np.ones(len(smallest) + 1, bool)
         is_edge[1:-1] = smallest[1:] != smallest[:-1]
         is_edge[firsts] = is_edge[stops] = True
