@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.literals import quote
 from tallyforge.llm.arrays import cut_bytes, flat_bytes, offsets_of, run_starts, runs
 from tallyforge.llm.pretokens import word_edges
-from tallyforge.llm.rows import disclose, enclose, map_column
+from tallyforge.llm.rows import bounded, disclose, enclose, map_column
 from tallyforge.runtime import TooLargeError
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 MAX_FILE_BYTES = 64 << 20
 SLICE_BYTES = 6 << 20
-SLICE_TOKENS = 1 << 20
+SLICE_TOKENS = 1 << 19
+POSITIONS_PER_STEP = 1 << 19
 
 # Stands for no symbol: beyond the ends of a word, and where a symbol was merged into its left neighbour.
 NONE = -1
@@ -114,7 +115,8 @@ class PairIndex:
         self.following[word_offsets[1:] - 1] = self.preceding[word_offsets[:-1]] = self.following[outside] = outside
         self.occurrences: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._file(np.arange(outside))
+        for start in range(0, outside, POSITIONS_PER_STEP):
+            self._file(np.arange(start, min(start + POSITIONS_PER_STEP, outside)))
 
     def apply_merges(self) -> np.ndarray:
         """Merge until no pair has a rank, and return the symbols, with `NONE` where one was absorbed."""
@@ -163,8 +165,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Sequ
     No special token is added, but one that is spelled out in a text gets its id. Bytes that are not UTF-8 are read
     as U+FFFD.
     """
-    shared = _share(df, vocabulary)
-    rows = enclose(df, keep, data=f"binary(make_valid_utf8(coalesce(string({quote(text)}), '')))")
+    shared, rows = _share(df, vocabulary), _valid_texts(df, text, keep)
 
     def token_ids(batch: pa.RecordBatch) -> list[pa.Array]:
         return [cloudpickle.loads(shared.value).encode(batch["data"])]
@@ -188,6 +189,26 @@ def decode(
     return disclose(map_column(rows, "ids", texts, "decoded string", SLICE_TOKENS), "decoded")
 
 
+def round_trip(
+    df: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The result of `encode` and then `decode`, from one Python worker per task instead of two."""
+    shared, rows = _share(df, vocabulary), _valid_texts(df, text, keep)
+
+    def there_and_back(batch: pa.RecordBatch) -> list:
+        own = cloudpickle.loads(shared.value)
+        ids = own.encode(batch["data"])
+        parts = bounded([pa.record_batch({"ids": ids})], "ids", SLICE_TOKENS)
+        return [ids, [text for part in parts for text in own.decode(part["ids"])]]
+
+    both = map_column(rows, "data", there_and_back, "token_ids array<int>, decoded string", SLICE_BYTES)
+    return disclose(both, "token_ids", "decoded")
+
+
+def _valid_texts(df: DataFrame, text: str, keep: Sequence[str] | None) -> DataFrame:
+    return enclose(df, keep, data=f"binary(make_valid_utf8(coalesce(string({quote(text)}), '')))")
+
+
 def _share(df: DataFrame, vocabulary: Vocabulary) -> Broadcast:
     """Broadcast the vocabulary together with its class, which executors may not be able to import."""
     return df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocabulary))
