@@ -6,7 +6,7 @@ import pytest
 
 from tallyforge.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Tables, samples
+from tests.support import Tables, configured, samples
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.buffer.pageSize": "1m",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -53,8 +54,5 @@ def cluster_like(spark, monkeypatch):
     """Make small inputs take the routes of large ones: many partitions, and nothing small enough to broadcast."""
     monkeypatch.setattr("tallyforge.operators.relational.MAX_BROADCAST_BYTES", -1)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with configured(spark, settings):
+        yield
