@@ -21,7 +21,7 @@ MAX_LEVELS = 64
 LATER_ERROR_RATE = 1 / 16
 
 # A level's number of probes per key, and its bits.
-type Level = tuple[int, np.ndarray]
+Level = tuple[int, np.ndarray]
 
 
 def hashed(key: str) -> str:
