@@ -179,7 +179,7 @@ def quantile_grids(data: TrainingSet, binnings: Collection[tuple[int, int]]) ->
     return {binning: Grid.of(own) for binning, own in edges.items()}
 
 
-def _answer_all[Result](scans: Scans[Result], blocks: Blocks, new_trees: list) -> Result:
+def _answer_all(scans: Scans[list[Forest]], blocks: Blocks, new_trees: list[tuple[int, Tree]]) -> list[Forest]:
     """Run one Spark job per batch of questions, after entering the votes of the trees finished since the last."""
     answers = None
     try:

@@ -7,6 +7,7 @@ one block, and is sent the answers combined over the blocks. So any number of tr
 from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 
@@ -21,8 +22,9 @@ TIE = 1e-9
 # Three amounts are summed per node. A leaf's value is its target divided by its weight.
 ROWS, WEIGHT, TARGET = range(3)
 
-type Amounts = Callable[[Block], Sequence[np.ndarray]]
-type Scans[Result] = Generator[list, list, Result]
+Amounts = Callable[[Block], Sequence[np.ndarray]]
+Result = TypeVar("Result")
+Scans = Generator[list, list, Result]
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,7 @@ class Sapling:
         self.tree.left[parents] = leaves[::2]
 
 
-def side_by_side[Result](tasks: Sequence[Scans[Result]]) -> Scans[list[Result]]:
+def side_by_side(tasks: Sequence[Scans[Result]]) -> Scans[list[Result]]:
     """Let several generators share their scans, and return their results in order."""
     results, answers = {}, dict.fromkeys(range(len(tasks)))
     while True:
