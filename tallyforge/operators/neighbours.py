@@ -38,8 +38,8 @@ MAX_DEPTH = 16
 SAMPLE_PER_CELL = 64
 # Cells are drawn in the leading coordinates only, which bounds the sample. Distances use all of them.
 MAX_SAMPLE_VALUES = 1 << 25
-# The approximate search has this many centres per cell of the exact one, as each row joins several.
-CENTRES_PER_CELL = 32
+ROWS_PER_CENTRE = 256
+MAX_CENTRES = 1 << 15
 CALIBRATION_QUERIES = 400
 # Squared distances that agree to this many decimals tie, and the lower id comes first.
 TIE_DECIMALS = 9
@@ -55,7 +55,8 @@ def nearest_neighbours(queries: DataFrame, searched: DataFrame, k: int, apart: s
     Rows that agree in the integer column `apart`, such as a fold, are not each other's neighbours.
     """
     index = _Index(searched, k, apart)
-    depth = min(math.ceil(math.log2(max(index.n_cells, 1))), MAX_DEPTH)
+    cell_rows = max(CELL_ROWS * min(index.width / MANY_DIMENSIONS, 1), 4 * k)
+    depth = min(math.ceil(math.log2(max(index.size / cell_rows, 1))), MAX_DEPTH)
     sample = index.sample(min(SAMPLE_PER_CELL << depth, 1 << 20), seed=0) if depth else np.zeros((1, 1))
     cells, width = Cells.around(sample, depth), sample.shape[1]
     asking, offered = index.pack_both(queries, lambda points: cells.home(points)[:, None], width)
@@ -83,9 +84,9 @@ def approximate_neighbours(points: DataFrame, k: int, recall: float = 0.9, seed:
     its neighbours. Reported distances are exact.
     """
     index = _Index(points, k, None)
-    if not index.n_cells:
+    if not index.size:
         return nearest_neighbours(points, points, k)
-    centres = index.sample(min(math.ceil(CENTRES_PER_CELL * index.n_cells), 1 << MAX_DEPTH), seed)
+    centres = index.sample(min(math.ceil(index.size / ROWS_PER_CENTRE), MAX_CENTRES), seed)
     probes, width = materialize(fixed_sample(points, "id", CALIBRATION_QUERIES, seed + 1)), centres.shape[1]
     true_pairs = sql(
         f"""
@@ -108,8 +109,8 @@ def approximate_neighbours(points: DataFrame, k: int, recall: float = 0.9, seed:
 
 def centres_needed(left: np.ndarray, right: np.ndarray, centres: np.ndarray, recall: float) -> int:
     """How many of their nearest centres the rows must join for the share `recall` of these pairs to meet."""
-    ranks = [_remoteness(side, centres).argsort(axis=1).argsort(axis=1) for side in (left, right)]
-    return int(np.quantile(np.maximum(*ranks).min(axis=1), recall, method="higher")) + 1
+    ranks = (_remoteness(np.array(pair), centres).argsort().argsort() for pair in zip(left, right))
+    return int(np.quantile([both.max(axis=0).min() for both in ranks], recall, method="higher")) + 1
 
 
 def majority_vote(neighbours: DataFrame) -> DataFrame:
@@ -185,8 +186,7 @@ class _Index:
         copies_of = ["vector", "team"] if apart else ["vector"]
         rows = top_per_group(searched.selectExpr(*self.columns, "label"), copies_of, "id", k + 1)
         self.rows = materialize(rows.drop("place"))
-        n, self.width = self.rows.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-        self.n_cells = n / max(CELL_ROWS * min(self.width / MANY_DIMENSIONS, 1), 2)
+        self.size, self.width = self.rows.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
 
     def sample(self, size: int, seed: int) -> np.ndarray:
         """The leading coordinates of at most `size` random rows."""

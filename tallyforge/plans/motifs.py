@@ -286,10 +286,12 @@ def motif_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motif_fragments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From molecules, scores and the network to the fragments that drive each binding tier."""
-    records = mol2.read_records(read_table(spark, data_dir, "mol2_files").where(molecules.LIBRARY))
-    structures = molecules.latest_molecules(molecules.kept_records(records, "bond_lines"))
     hits = _hits(spark, data_dir)
     top = materialize(rank_filters(hits))
+    spans = materialize(merge_hits(_top_hits(hits, top)))
+    records = mol2.read_records(read_table(spark, data_dir, "mol2_files").where(molecules.LIBRARY))
+    spanned = lookup(records, spans.where("span_no = 0").select("mol_name"), ["mol_name"], ["file_id"], how="inner")
+    structures = molecules.latest_molecules(molecules.kept_records(spanned, "bond_lines"))
     fragments = sql(
         f"""
         WITH located AS (
@@ -306,7 +308,7 @@ def motif_fragments(spark: SparkSession, data_dir: str, output: str | None = Non
                array_size(bonds) AS n_bonds
         FROM located
         """,
-        spans=merge_hits(_top_hits(hits, top)),
+        spans=spans,
         strings=_strings(spark, data_dir),
         structures=structures,
     )

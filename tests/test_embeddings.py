@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, assert_rows, records
 def small_cells(monkeypatch):
     monkeypatch.setattr("tallyforge.operators.neighbours.CELL_ROWS", 16)
     monkeypatch.setattr("tallyforge.operators.neighbours.TILE_ROWS", 100)
+    monkeypatch.setattr("tallyforge.operators.neighbours.ROWS_PER_CENTRE", 16)
 
 
 def test_exact_search_matches_its_sql(spark, tables):
@@ -41,7 +42,7 @@ def test_rows_shuffled_by_the_approximate_search_grow_nearly_linearly():
         points = np.random.default_rng(n).normal(size=(n, 64)).astype(np.float32)
         points /= np.linalg.norm(points, axis=1, keepdims=True)
         nearest = np.concatenate([np.argpartition(points[400:] @ query, -3)[-3:] + 400 for query in points[:400]])
-        centres = points[-n * neighbours.CENTRES_PER_CELL // neighbours.CELL_ROWS :]
+        centres = points[-n // neighbours.ROWS_PER_CENTRE :]
         return n * neighbours.centres_needed(points[:400].repeat(3, axis=0), points[nearest], centres, 0.8)
 
     # Directions drawn at random are the hardest case; all pairs would grow 64-fold.

@@ -17,7 +17,7 @@ from tallyforge.operators.inference import apply_model, onnx_model
 from tallyforge.operators.metrics import class_scores, confusion_counts, overall_scores
 from tallyforge.operators.quantiles import percentile_rank, quantiles
 from tallyforge.runtime import TooLargeError, local_table
-from tests.support import assert_rows
+from tests.support import assert_rows, configured, correlation
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -186,3 +186,19 @@ def test_an_onnx_graph_runs_on_the_executors(spark):
     load = onnx_model(spark, Path(get_example("sigmoid.onnx")).read_bytes())
     scored = apply_model(table, load, ["x"], "y array<array<float>>", keep=["id"])
     assert_rows(scored, enumerate(1 / (1 + np.exp(-x))), tolerance=1e-6)
+
+
+def test_a_value_of_most_rows_is_ranked_without_joining_on_it(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id, 0) AS a", "sin(id) AS b")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matrix = correlation_matrix(rows, "id", ["a", "b"])
+        (found,) = matrix.collect()
+    _, a, b = zip(*rows.collect())
+    assert found.spearman == pytest.approx(correlation(a, b, ranked=True))
+
+    steps, joined = [matrix._jdf.queryExecution().executedPlan()], []
+    for step in steps:
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+        if step.nodeName() == "SortMergeJoin":
+            joined.append(step.metrics().apply("numOutputRows").value())
+    assert max(joined) == 2 * 3000 - a.count(0)
