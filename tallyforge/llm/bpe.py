@@ -124,7 +124,7 @@ class PairIndex:
         while self.active_ranks:
             rank = heapq.heappop(self.active_ranks)
             left, right, merged = self.vocabulary.merges[rank].tolist()
-            at = np.concatenate(self.occurrences.pop(rank))
+            at = np.concatenate(self.occurrences.pop(rank), dtype=np.int64)
             # Earlier merges leave stale positions behind, which are cheaper to skip here than to remove there.
             at = at[(symbols[at] == left) & (symbols[following[at]] == right)]
             if not len(at):
@@ -144,7 +144,7 @@ class PairIndex:
         entries = self.vocabulary.pairs.get_indexer(pairs) << 32 | at
         entries = np.sort(entries[entries >= 0])
         entries = entries[run_starts(entries)]
-        ranks, positions = entries >> 32, entries & 0xFFFFFFFF
+        ranks, positions = entries >> 32, entries.astype(np.uint32)
         for same_rank in runs(ranks):
             rank = int(ranks[same_rank.start])
             if rank not in self.occurrences:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from tallyforge.llm import perfect_hash
 from tallyforge.llm.arrays import offsets_of, runs
 from tallyforge.llm.perfect_hash import CountTable
-from tallyforge.llm.rows import attach, bounded, digest, disclose, enclose, map_column, utf8
+from tallyforge.llm.rows import attach, bounded, digest, disclose, enclose, map_column, map_texts, utf8
 from tallyforge.operators.batches import to_lists
 from tallyforge.operators.relational import LookupTable
 from tallyforge.runtime import heavy_groups, materialize, materialize_with_total, sql
@@ -57,7 +57,7 @@ def index_lines(
             keys = [k for k in keys if len(k) >= 4 * min_length or len(k.decode(errors="replace")) >= min_length]
             yield pa.record_batch([half.view(np.int64) for half in _hashes(keys)], names=["high", "low"])
 
-    lines = df.selectExpr(f"{utf8(text)} AS data").mapInArrow(distinct_keys, "high bigint, low bigint")
+    lines = map_texts(df.selectExpr(f"{utf8(text)} AS data"), distinct_keys, "high bigint, low bigint")
     repeated, n_lines = materialize_with_total(lines.groupBy("high", "low").count().where("count > 1"))
     n_shards = max(math.ceil(n_lines / lines_per_shard), 1)
 
@@ -134,7 +134,7 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> D
         is_common[first_line[:-1].repeat(n_dropped) + dropped.flatten().to_numpy()] = True
         return _without(lines, is_common)
 
-    asked = rows.select("owner", "data").mapInArrow(ask, "owner binary, line_no bigint, high bigint, low bigint")
+    asked = map_texts(rows.select("owner", "data"), ask, "owner binary, line_no bigint, high bigint, low bigint")
     # Copies of a text ask once, and a shard in great demand is copied until each copy has a bounded share to answer.
     probes = materialize(asked.distinct().selectExpr("*", f"pmod(high, {index.n_shards}) AS shard"))
     wanted = probes.groupBy("shard").count().selectExpr("shard", f"ceil(count / {PROBES_PER_GROUP}) AS salts")

@@ -16,6 +16,9 @@ from tallyforge.operators.relational import lookup
 
 BATCH_BYTES = 4 << 20
 
+TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 6 << 20
+
 
 def enclose(df: DataFrame, keep: Sequence[str] | None, **working: str) -> DataFrame:
     """The `keep` columns inside one struct, `carried`, where no name can clash, beside the `working` expressions."""
@@ -77,7 +80,17 @@ def map_column(
             results = [to_arrow(values, kind) for values, kind in zip(compute(batch), kinds, strict=True)]
             yield pa.record_batch([*batch.select(passed).columns, *results], names=column_names)
 
-    return df.mapInArrow(replace, StructType([*(df.schema[name] for name in passed), *added]))
+    return map_texts(df, replace, StructType([*(df.schema[name] for name in passed), *added]))
+
+
+def map_texts(df: DataFrame, convert: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows as long as documents. Unless the session limits the bytes of a batch, it does from now on.
+
+    Both the JVM and the Python worker hold on to buffers several times the size of their largest batch.
+    """
+    settings = df.sparkSession.conf
+    settings.set(TRANSFER_LIMIT, settings.get(TRANSFER_LIMIT, str(TRANSFER_BYTES)))
+    return df.mapInArrow(convert, schema)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tallyforge.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges, runs
-from tallyforge.llm.rows import bounded
+from tallyforge.llm.rows import bounded, map_texts
 
 # Texts are hashed in stretches of at most this many windows, which stay in the processor's cache.
 STRETCH = 1 << 15
@@ -44,7 +44,7 @@ def segments(texts: DataFrame, window: int, gram: int, with_bytes: bool) -> Data
                 columns["data"] = cut_bytes(data[ranges(start, length)], offsets_of(length)).cast(pa.binary())
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(cut, schema + ", data binary" * with_bytes)
+    return map_texts(texts, cut, schema + ", data binary" * with_bytes)
 
 
 class Winnower:
