@@ -27,9 +27,14 @@ class LookupTable:
         row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
         self.rows, self.bytes = materialize_with_total(table, row_bytes)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table measured small enough to be joined without a shuffle."""
+        return self.bytes <= MAX_BROADCAST_BYTES
+
     def attach_to(self, df: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table to `df`, whose `spread_by` columns vary among the rows of a key and give the salt."""
-        if self.bytes <= MAX_BROADCAST_BYTES:
+        if self.is_broadcast:
             return df.join(self.rows.hint("broadcast"), self.keys, how)
         salts = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salted = df.selectExpr("*", f"pmod(xxhash64({names(*spread_by)}), {salts}) AS _salt")
