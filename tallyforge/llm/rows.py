@@ -11,8 +11,8 @@ from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from tallyforge.functions.literals import names, quote
 from tallyforge.llm.arrays import offsets_of, runs
+from tallyforge.llm.screened_join import screened_lookup
 from tallyforge.operators.batches import to_arrow
-from tallyforge.operators.relational import lookup
 
 BATCH_BYTES = 4 << 20
 
@@ -46,8 +46,8 @@ def lot(rows: DataFrame) -> str:
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a table with one row per key to enclosed rows: by broadcast if it measures small, else salted."""
-    return lookup(rows.selectExpr("*", f"{lot(rows)} AS _lot"), table, [key], ["_lot"]).drop("_lot")
+    """Left-join a table with one row per key to enclosed rows, of which at most the likely matches are shuffled."""
+    return screened_lookup(rows.selectExpr("*", f"{lot(rows)} AS _lot"), table, key, ["_lot"]).drop("_lot")
 
 
 def utf8(column: str) -> str:

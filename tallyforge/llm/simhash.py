@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.literals import literal, quote
 from tallyforge.llm.components import connected_components
 from tallyforge.llm.rows import disclose, enclose, lot, map_column, utf8, whole_groups
+from tallyforge.llm.screened_join import screened_lookup
 from tallyforge.operators.graphs import connect
 from tallyforge.operators.relational import lookup
 from tallyforge.runtime import materialize, sql
@@ -63,7 +64,7 @@ def group_near_duplicates(
     led = lookup(members, leaders, ["component"], ["fingerprint"])
     heads = led.selectExpr("fingerprint", "coalesce(best, head) AS best")
     return disclose(
-        lookup(rows, heads, ["fingerprint"], ["precedence"]),
+        screened_lookup(rows, heads, "fingerprint", ["precedence"]),
         "fingerprint",
         component_id="coalesce(best, precedence).id",
         is_representative="coalesce(best, precedence).serial = precedence.serial",

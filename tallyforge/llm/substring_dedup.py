@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.llm.arrays import flat_bytes
 from tallyforge.llm.rows import attach, digest, disclose, enclose, lot, map_column, utf8, whole_groups
+from tallyforge.llm.screened_join import screened_lookup
 from tallyforge.llm.suffix_sort import suffix_array
 from tallyforge.llm.winnowing import segments
 from tallyforge.operators.relational import LookupTable, concat, lookup
@@ -102,7 +103,7 @@ def _sieve(rows: DataFrame, window: int, gram: int) -> DataFrame:
                substring(data, int(start) + 1, int(stop - start) + {window - 1}) AS data
         FROM (SELECT {digest("data")} AS owner, data, spans FROM marked) LATERAL VIEW inline(spans) AS start, stop
         """,
-        marked=lookup(texts, _merged(window_starts), ["owner"], ["lot"], "inner"),
+        marked=screened_lookup(texts, _merged(window_starts), "owner", ["lot"], "inner"),
     ).selectExpr("owner", "start", "start + octet_length(data) AS stop", "data")
 
 
