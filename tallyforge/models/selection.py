@@ -71,6 +71,15 @@ def cross_validate(data: TrainingSet, learners: Sequence[object]) -> list[list[f
     return [(voted if learner in voters else trained).pop(0) for learner in learners]
 
 
+def cross_validate_and_refit(
+    data: TrainingSet, learners: Sequence[object]
+) -> tuple[list[list[float | None]], list[Predictor]]:
+    """`cross_validate` for learners that train a model, and each one's model of all rows, from the same scans."""
+    by_fold = [Fit(learner, fold) for learner in learners for fold in range(data.folds)]
+    models = fit_all(data, [*by_fold, *map(Fit, learners)])
+    return fold_accuracies(data, models[: len(by_fold)]), models[len(by_fold) :]
+
+
 def mean_and_deviation(scores: Sequence[float | None]) -> tuple[float | None, float | None]:
     """The mean and population deviation of the scores that exist."""
     present = [score for score in scores if score is not None]
