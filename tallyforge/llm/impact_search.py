@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.literals import quote
 from tallyforge.llm.arrays import cut_bytes, flat_bytes, run_starts, runs
 from tallyforge.operators.relational import top_per_group
-from tallyforge.runtime import heavy_groups, materialize, materialize_with_total, sql
+from tallyforge.runtime import GROUPS_PER_TASK, heavy_groups, materialize, materialize_with_total, sql
 
 VALUES_PER_SHARD = 1 << 20
-QUERIES_PER_BLOCK = 512
+MIN_QUERIES_PER_BLOCK = 512
+QUERIES_PER_BLOCK = 8192
 IMPACT_LEVELS = 48
 
 # A proof is tried after each of this many equal parts of the postings, and holds if it leaves this share of the rows.
@@ -86,7 +87,8 @@ def search(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     asked, n_queries = materialize_with_total(_usable(queries, key, vector))
-    n_blocks = max(math.ceil(n_queries / queries_per_block), 1)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_blocks = block_count(n_queries, index.n_shards, cores, queries_per_block)
 
     def search_shard(block: pa.Table, stored: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0), np.int64)]
@@ -107,6 +109,12 @@ def search(
     return best.select("query_id", "rank", "match_id", "score")
 
 
+def block_count(n_queries: int, n_shards: int, cores: int, queries_per_block: int = QUERIES_PER_BLOCK) -> int:
+    """The fewest blocks of bounded size that keep all cores busy. Each block costs a shuffled copy of the index."""
+    busy = min(math.ceil(cores * GROUPS_PER_TASK / n_shards), math.ceil(n_queries / MIN_QUERIES_PER_BLOCK))
+    return max(math.ceil(n_queries / queries_per_block), busy, 1)
+
+
 class Shard:
     """The rows of one shard in order of their ids, and their postings by segment."""
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyforge.llm import jobs, jobs_sql
-from tallyforge.llm.impact_search import Shard, build_index, search
+from tallyforge.llm.impact_search import Shard, block_count, build_index, search
 from tallyforge.runtime import local_table
 from tests.support import assert_matches_sql, assert_rows, records
 
@@ -60,3 +60,9 @@ def test_job_matches_its_sql(spark, sample, tmp_path):
 
     tables = sample.changed(tmp_path, "embeddings", roughen)
     assert_matches_sql(jobs.search_embeddings(spark, tables.dir), tables, jobs_sql.BEST_MATCHES_SQL)
+
+
+def test_blocks_grow_once_there_are_enough_shards_for_all_cores():
+    assert [block_count(16_384, n_shards, cores=8) for n_shards in (1, 16, 1000)] == [32, 8, 2]
+    assert block_count(16_384, 1000, cores=8, queries_per_block=100) == 164
+    assert block_count(0, 1, cores=8) == 1
