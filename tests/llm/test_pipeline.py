@@ -12,9 +12,13 @@ NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
 
 @pytest.fixture(scope="module")
-def stages(spark, documents, tmp_path_factory) -> list[list[dict]]:
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("pipeline")
+
+
+@pytest.fixture(scope="module")
+def stages(spark, documents, folder) -> list[list[dict]]:
     """The input, with extra columns named like the operators' results, and then the rows of each stage."""
-    folder = tmp_path_factory.mktemp("pipeline")
     results = ("kept", "n_lines", "fingerprint", "spans", "token_ids")
     table = corpus.frame(spark, documents).selectExpr("*", *(f"'old' AS {name}" for name in results))
     table.write.parquet(str(folder / "documents.parquet"))
@@ -69,6 +73,13 @@ def test_passage_stage(stages):
     assert_rows(kept, rewritten(given, texts))
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "suffix_array_dedup"])
+def test_stage_keeps_the_same_rows_when_results_cannot_be_broadcast(spark, folder, stages, cluster_like, name):
+    number = NAMES.index(name)
+    given = spark.read.parquet(str(folder / NAMES[number - 1]))
+    assert_rows(dict(corpus_pipeline.STAGES)[name](spark, given, str(folder)), stages[number + 1])
+
+
 def test_packing_stage_places_every_token(stages):
     tokenizer, unplaced = corpus.library_tokenizer(), Counter()
     for row in stages[4]:
