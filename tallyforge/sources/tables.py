@@ -41,6 +41,8 @@ SCHEMAS = {
 
 # These hold no free text, so a large CSV file of them can be read in parallel splits.
 ONE_LINE_TABLES = ("produce_prices", "biopsies", "molecule_strings")
+# These may come as a folder with `train.csv`, `val.csv` and so on, which must agree in their columns.
+SUBSET_TABLES = ("job_ad_pairs",)
 
 
 def read_passenger_lists(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
@@ -49,14 +51,8 @@ def read_passenger_lists(spark: SparkSession, folder: str, multi_line: bool = Tr
     return delimited.blanks_to_null(lists)
 
 
-def read_job_ad_subsets(spark: SparkSession, folder: str) -> DataFrame:
-    """`train.csv`, `val.csv` and `test.csv` in a folder, which must agree in all columns but the labels."""
-    return delimited.read_csv_subsets(spark, folder, SCHEMAS["job_ad_pairs"], optional=["label", "label_title"])
-
-
 FOLDER_READERS = {
     "passengers": read_passenger_lists,
-    "job_ad_pairs": read_job_ad_subsets,
     "mol2_files": text_files.read_molecule_files,
     "docking_lines": text_files.read_summary_lines,
     "sensor_lines": text_files.read_study_files,
@@ -66,13 +62,15 @@ FOLDER_READERS = {
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: Collection[str] = ()) -> DataFrame:
     """An input table, from `<name>.parquet`, else `<name>.csv`, else a folder `<name>` of raw files.
 
-    A CSV file may lack the `optional` columns, such as a label that a job does not read; they are then null.
+    CSV files may lack only the `optional` columns, such as a label that a job does not read; they are then null.
     """
     path = f"{data_dir}/{name}"
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
     if files.exists(spark, f"{path}.csv"):
         return delimited.read_csv(spark, f"{path}.csv", SCHEMAS[name], name not in ONE_LINE_TABLES, optional)
+    if name in SUBSET_TABLES and files.exists(spark, path):
+        return delimited.read_csv_subsets(spark, path, SCHEMAS[name], optional=optional)
     if name in FOLDER_READERS and files.exists(spark, path):
         return FOLDER_READERS[name](spark, path)
     raise FileNotFoundError(f"{data_dir} holds no table {name}")
