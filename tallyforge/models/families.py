@@ -114,24 +114,16 @@ SEARCH_SPACES: dict[str, Mapping] = {
     "decision_tree": {"min_leaf": LogRange(2, 50), "depth": LogRange(2, 10), **_SPLIT_CHOICES},
 }
 
-# The end of each range, 0 or 1, from which a family's search starts, and the turns until the ranges are whole.
-CHEAP_ENDS = {"gradient_boosting": {"trees": 0, "depth": 0, "rate": 1}}
-OPENING_TURNS = 10
-
 
 def draw_trial(trial_id: int, seed: int) -> tuple[str, dict]:
     """The family and settings of a trial. Families take turns, and a draw does not depend on the budget.
 
     From a seeded random start, each setting moves on by an irrational share of its range, so a family's trials
-    cover its ranges more evenly than independent draws would. Every tree level costs a scan, so boosting begins
-    with few, shallow trees at a high rate, and its ranges open up over its first turns.
+    cover its ranges more evenly than independent draws would.
     """
     turn, family_no = divmod(trial_id, len(SEARCH_SPACES))
     family, spaces = list(SEARCH_SPACES.items())[family_no]
-    even = ((np.random.default_rng([seed, family_no]).random(len(_STRIDES)) + turn * _STRIDES) % 1).tolist()
-    opened = min((turn + 1) / OPENING_TURNS, 1)
-    cheap_ends = CHEAP_ENDS.get(family, {})
-    shares = [opened * share + (1 - opened) * cheap_ends.get(name, share) for name, share in zip(spaces, even)]
+    shares = ((np.random.default_rng([seed, family_no]).random(len(_STRIDES)) + turn * _STRIDES) % 1).tolist()
     return family, {
         name: space.at(share) if isinstance(space, LogRange) else space[int(share * len(space))]
         for (name, space), share in zip(spaces.items(), shares)
