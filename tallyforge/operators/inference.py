@@ -1,18 +1,40 @@
-"""Bulk inference with a model that someone else trained."""
+"""Bulk inference with a model that is costly to set up, and so is loaded once per Python worker."""
 
+import sys
+import uuid
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tallyforge.operators.batches import to_numpy, with_batch_columns
-from tallyforge.runtime import TooLargeError
+from tallyforge.operators.batches import with_batch_columns
 
-MAX_MODEL_BYTES = 1 << 30
+# A worker forgets the model that it has not used for longest rather than hold more than this many.
+MODELS_PER_WORKER = 3
 
 ModelLoader = Callable[[], Callable[..., Sequence]]
 
 
+def once_per_worker[Model](load: Callable[[], Model], name: str | None = None) -> Callable[[], Model]:
+    """A function for use in tasks that returns what `load` does, but calls it only once in each worker process.
+
+    The model serves all later tasks and jobs that get this function, or another one made under the same `name`.
+    A name must therefore change with the model, as a digest of its weights does. A load that fails is tried again.
+    """
+    key, room = name or uuid.uuid4().hex, MODELS_PER_WORKER
+
+    def loaded() -> Model:
+        # Every task brings its own copy of this package, so what outlives a task has to hang on the interpreter.
+        models = vars(sys.modules.setdefault("_tallyforge_worker", ModuleType("worker"))).setdefault("models", {})
+        if key not in models and len(models) >= room:
+            del models[next(iter(models))]
+        models[key] = models.pop(key) if key in models else load()
+        return models[key]
+
+    return loaded
+
+
 def apply_model(
     df: DataFrame,
     load: ModelLoader,
@@ -20,34 +42,15 @@ def apply_model(
     outputs: str,
     keep: Sequence[str] | None = None,
     batch_rows: int = 256,
+    name: str | None = None,
 ) -> DataFrame:
     """Like `with_batch_columns`, for a model that is costly to set up or cannot be pickled.
 
-    `load` runs on the executors, at most once per task, and returns the function that handles batches.
+    `load` returns the function that handles batches. It runs on the executors, `once_per_worker` that gets any rows.
     """
-    loaded = []
+    model = once_per_worker(load, name)
 
     def compute(*columns: pa.Array) -> Sequence:
-        if not loaded:
-            loaded.append(load())
-        return loaded[0](*columns)
+        return model()(*columns)
 
     return with_batch_columns(df, compute, inputs, outputs, keep, batch_rows)
-
-
-def onnx_model(spark: SparkSession, serialized: bytes, outputs: Sequence[str] | None = None) -> ModelLoader:
-    """A loader for `apply_model` that runs an ONNX graph. Input columns must have the graph's element types."""
-    if len(serialized) > MAX_MODEL_BYTES:
-        raise TooLargeError(f"a model of over {MAX_MODEL_BYTES} bytes should be loaded from shared storage")
-    shared = spark.sparkContext.broadcast(serialized)
-
-    def load() -> Callable[..., Sequence]:
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(shared.value, options)
-        input_names = [declared.name for declared in session.get_inputs()]
-        return lambda *columns: session.run(outputs, dict(zip(input_names, map(to_numpy, columns), strict=True)))
-
-    return load

@@ -3,17 +3,14 @@
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pytest
-from onnxruntime.datasets import get_example
 
 from tallyforge.operators import distributions, graphs, imputation, neighbours, ordering, relational, sampling
 from tallyforge.operators.batches import to_numpy
 from tallyforge.operators.correlation import correlation_matrix, pearson_matrix
 from tallyforge.operators.encoding import CategoryEncoder, Standardizer, distinct_levels
-from tallyforge.operators.inference import apply_model, onnx_model
 from tallyforge.operators.metrics import class_scores, confusion_counts, overall_scores
 from tallyforge.operators.quantiles import percentile_rank, quantiles
 from tallyforge.runtime import TooLargeError, local_table
@@ -180,14 +177,6 @@ def test_an_unbounded_vocabulary_is_refused_and_not_cut(spark):
         distinct_levels(spark.range(20_000), "id")
 
 
-def test_an_onnx_graph_runs_on_the_executors(spark):
-    x = np.random.default_rng(0).normal(size=(3, 4, 5)).astype(np.float32)
-    table = local_table(spark, enumerate(x.tolist()), "id int, x array<array<float>>")
-    load = onnx_model(spark, Path(get_example("sigmoid.onnx")).read_bytes())
-    scored = apply_model(table, load, ["x"], "y array<array<float>>", keep=["id"])
-    assert_rows(scored, enumerate(1 / (1 + np.exp(-x))), tolerance=1e-6)
-
-
 def test_a_value_of_most_rows_is_ranked_without_joining_on_it(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id, 0) AS a", "sin(id) AS b")
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
