@@ -45,3 +45,34 @@ WITH vectors AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+           )), '[^\x20\x09]+') AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, size, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+               AS phrase
+    FROM pieces, range(1, 6) AS sizes(size)
+), counts AS MATERIALIZED (
+    SELECT lang, size, phrase, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 100
+), candidates AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k FROM counts AS own
+    WHERE size > 1 AND NOT EXISTS (
+        FROM counts AS longer WHERE longer.lang = own.lang AND longer.size > own.size AND longer.f >= own.f
+                                AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))
+), weakest AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM candidates AS c
+    JOIN counts AS head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts AS tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) AS totals ON totals.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""
