@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.literals import array, literal, quote
 from tallyforge.llm import robust_covariance
 from tallyforge.llm.rows import disclose, enclose, lot
-from tallyforge.operators.relational import lookup
+from tallyforge.operators.relational import LookupTable
 from tallyforge.runtime import materialize, sql
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,14 +35,16 @@ class QualityRules:
     """The base rules, and the settings of the outlier test.
 
     The estimate rests on the `support` share of a cohort. A document is an outlier beyond the distance that a normal
-    distribution stays within at the given `confidence`. Cohorts with fewer than `min_cohort` documents are pooled.
+    distribution stays within at the given `confidence`. A few documents cannot vouch for themselves, so a cohort of n
+    has the weight n² / (n² + `half_trust`²) in its estimate, and the wider cohort around it has the rest. There, each
+    cohort counts as at most `half_trust` documents, so that no huge source sets the norm for all others.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.75
     confidence: float = 0.9999
-    min_cohort: int = 30
+    half_trust: float = 10
 
 
 def judge_quality(
@@ -57,7 +59,8 @@ def judge_quality(
     `word_chars` counts the code points in words, `n_dup_lines` the lines with a word that equal an earlier line, and
     `n_repeat_words` the words inside any three-word window that the text holds twice. Null and empty texts have no
     words and fail. Documents that fail the base rules have no distance and do not shape the estimates; repeated
-    rows each do. Null is a language or source like any other. Small cohorts are pooled without the last `by` column.
+    rows each do. Null is a language or source like any other. The wider cohort leaves out the last `by` column. An
+    empty table stays empty.
     """
     values = [f"string({quote(column)})" for column in by]
     own, pooled = (f"to_json(cast({array(part)} AS array<string>))" for part in (values, values[:-1]))
@@ -65,13 +68,23 @@ def judge_quality(
     failed = f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = materialize(_measure(rows).selectExpr("*", f"{failed} AS base_failed", f"{lot(rows)} AS lot"))
 
-    large = measured.where("NOT base_failed").groupBy("own").count().where(f"count >= {rules.min_cohort}")
     features = {f"x{i}": f"if(base_failed, NULL, {value} / {unit}D)" for i, (value, unit) in enumerate(FEATURES)}
-    points = lookup(measured, large, ["own"], ["lot"]).selectExpr(
-        "*", "if(count IS NULL, pooled, own) AS cohort", *(f"{value} AS {name}" for name, value in features.items())
+    points = measured.selectExpr("*", "own AS cohort", *(f"{value} AS {name}" for name, value in features.items()))
+    eligible = materialize(points.where("NOT base_failed").select("own", "pooled", "lot", *features))
+    trust = sql(
+        f"""
+        SELECT own, pooled AS parent, 1 / (1 + pow({rules.half_trust}D / count(*), 2)) AS weight,
+               1 / (1 + count(*) / {rules.half_trust}D) AS share
+        FROM eligible GROUP BY ALL
+        """,
+        eligible=eligible,
+    )
+    trust = LookupTable(trust, ["own"])
+    members = trust.attach_to(eligible, ["lot"], "inner").selectExpr(
+        "stack(2, own, 1D, pooled, share) AS (cohort, mass)", "lot", *features
     )
-    eligible = materialize(points.where("NOT base_failed").select("cohort", "lot", *features))
-    judged = robust_covariance.fit(eligible, len(FEATURES), rules.support).with_distance(points)
+    fit = robust_covariance.fit(materialize(members), len(FEATURES), rules.support)
+    judged = fit.shrunk(trust.rows.withColumnRenamed("own", "cohort")).with_distance(points)
     limit = robust_covariance.chi_square_quantile(rules.confidence, len(FEATURES))
     kept = f"NOT base_failed AND distance <= {literal(limit)}"
     return disclose(judged, *COUNTS, "base_failed", kept=kept, distance="distance")

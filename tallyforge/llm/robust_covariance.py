@@ -15,15 +15,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyforge.operators.relational import LookupTable, top_per_group
-from tallyforge.runtime import sql
+from tallyforge.operators.relational import LookupTable, concat, top_per_group
+from tallyforge.runtime import materialize, sql
 
 # Shells per unit of log(1 + squared distance).
 SHELLS = 64
 
-# A fit has settled when a step changes the logarithm of its determinant by less than this.
+# A fit stops once a step lowers the logarithm of its determinant by less than this. That is never negative, so all do.
 TOLERANCE = 0.002
-MAX_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -38,11 +37,33 @@ class RobustFit:
         joined = LookupTable(self.estimates, ["cohort"]).attach_to(points, ["lot"])
         return _with_distance(joined, self.dimensions).select(*points.columns, "distance")
 
+    def shrunk(self, trust: DataFrame) -> "RobustFit":
+        """Blend the centre and covariance of each `cohort` in `trust` with its `parent`'s, giving it that `weight`."""
+        axes, cells = range(self.dimensions), _triangle(self.dimensions)
+        sources = trust.selectExpr("cohort AS own", "stack(2, cohort, weight, parent, 1 - weight) AS (cohort, weight)")
+        products = {f"c{i}_{j}": " + ".join(f"l{i}_{k} * l{j}_{k}" for k in range(j + 1)) for i, j in cells}
+        terms = {f"m{i}": f"m{i}" for i in axes} | products
+        blended = sql(
+            f"""
+            SELECT own AS cohort, {_factored(self.dimensions, "c{i}_{j}")}
+            FROM (
+                SELECT own, {", ".join(f"sum(weight * ({term})) AS {name}" for name, term in terms.items())}
+                FROM parts GROUP BY own
+            )
+            """,
+            parts=LookupTable(self.estimates, ["cohort"]).attach_to(sources, ["own"], "inner"),
+        )
+        return RobustFit(blended, self.dimensions)
+
 
 def fit(points: DataFrame, dimensions: int, support: float = 0.75) -> RobustFit:
-    """Fit stored points with a `cohort`, features `x0`, `x1` and so on, and a `lot` that varies within a cohort."""
+    """Fit stored points with a `cohort`, features `x0`, `x1` and so on, and a `lot` that varies within a cohort.
+
+    Points count by their positive `mass`, or equally if there is no such column.
+    """
     if not 0.5 <= support < 1:
         raise ValueError(f"the support must lie in [0.5, 1), not at {support}")
+    points = points if "mass" in points.columns else points.selectExpr("*", "1D AS mass")
     # Medians of rounded values need a bounded number of counters, however large the cohort.
     centre = ", ".join(f"median(round(x{i}, 1)) AS m{i}" for i in range(dimensions))
     identity = ", ".join(f"{int(i == j)}D AS l{i}_{j}" for i, j in _triangle(dimensions))
@@ -53,12 +74,12 @@ def fit(points: DataFrame, dimensions: int, support: float = 0.75) -> RobustFit:
         """,
         points=points,
     )
-    fits = LookupTable(starts, ["cohort"])
-    for _ in range(MAX_STEPS):
-        fits = LookupTable(_concentrate(fits.attach_to(points, ["lot"], "inner"), dimensions, support), ["cohort"])
-        if fits.rows.where("NOT has_settled").isEmpty():
-            break
-    best = top_per_group(fits.rows, ["cohort"], "round(log_determinant, 9), start", 1)
+    moving, settled = LookupTable(starts, ["cohort"]), []
+    while moving.bytes or not settled:
+        fits = materialize(_concentrate(moving.attach_to(points, ["lot"], "inner"), dimensions, support))
+        settled.append(fits.where("has_settled"))
+        moving = LookupTable(fits.where("NOT has_settled"), ["cohort"])
+    best = top_per_group(concat(*settled), ["cohort"], "round(log_determinant, 9), start", 1)
     return RobustFit(best.drop("start", "has_settled", "place"), dimensions)
 
 
@@ -80,6 +101,18 @@ def _triangle(dimensions: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(dimensions) for j in range(i + 1)]
 
 
+def _factored(dimensions: int, covariance: str) -> str:
+    """The columns of an estimate, given a template for the entry `{i}`, `{j}` of its covariance."""
+
+    def cholesky(i: int, j: int) -> str:
+        rest = covariance.format(i=i, j=j) + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
+        return f"sqrt({rest})" if i == j else f"({rest}) / l{j}_{j}"
+
+    axes, factor = range(dimensions), (f"{cholesky(i, j)} AS l{i}_{j}" for i, j in _triangle(dimensions))
+    determinant = f"2 * ln({' * '.join(f'l{i}_{i}' for i in axes)}) AS log_determinant"
+    return ", ".join([*(f"m{i}" for i in axes), *factor, determinant])
+
+
 def _with_distance(joined: DataFrame, dimensions: int) -> DataFrame:
     """Whiten each point by forward substitution with its fit's Cholesky factor, and add the squared length."""
     whitened = [
@@ -94,20 +127,17 @@ def _concentrate(joined: DataFrame, dimensions: int, support: float) -> DataFram
     terms = {f"m{i}": f"x{i}" for i in axes} | {f"p{i}_{j}": f"x{i} * x{j}" for i, j in cells}
     # Trimming shrinks a normal distribution's covariance, and this factor restores it.
     consistency = support / _chi_square_share(chi_square_quantile(support, dimensions), dimensions + 2)
-
-    def cholesky(i: int, j: int) -> str:
-        covariance = f"{consistency}D * (p{i}_{j} - m{i} * m{j}) + {int(i == j)}"
-        rest = covariance + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-        return f"sqrt({rest})" if i == j else f"({rest}) / l{j}_{j}"
-
+    covariance = f"{consistency}D * " + "(p{i}_{j} - m{i} * m{j}) + int({i} = {j})"
     return sql(
         f"""
         WITH shells AS (
             SELECT cohort, start, log_determinant AS previous, floor({SHELLS} * log1p(distance)) AS shell,
-                   count(*) AS n, {", ".join(f"avg({term}) AS {name}" for name, term in terms.items())}
+                   count(*) AS n_points, sum(mass) AS n,
+                   {", ".join(f"sum(mass * {term}) / sum(mass) AS {name}" for name, term in terms.items())}
             FROM measured GROUP BY ALL
         ), weighted AS (
-            SELECT *, ceil(if(start = 'all' AND previous IS NULL, 1, {support}) * sum(n) OVER whole) AS wanted,
+            SELECT *, ceil(if(start = 'all' AND previous IS NULL, 1, {support}) * sum(n_points) OVER whole)
+                          * (sum(n) OVER whole / sum(n_points) OVER whole) AS wanted,
                    sum(n) OVER (PARTITION BY cohort, start ORDER BY shell) - n AS nearer
             FROM shells WINDOW whole AS (PARTITION BY cohort, start)
         ), moments AS (
@@ -115,9 +145,7 @@ def _concentrate(joined: DataFrame, dimensions: int, support: float) -> DataFram
                    {", ".join(f"sum({name} * least(n, wanted - nearer) / wanted) AS {name}" for name in terms)}
             FROM weighted WHERE nearer < wanted GROUP BY ALL
         )
-        SELECT cohort, start, {", ".join(f"m{i}" for i in axes)},
-               {", ".join(f"{cholesky(i, j)} AS l{i}_{j}" for i, j in cells)},
-               2 * ln({" * ".join(f"l{i}_{i}" for i in axes)}) AS log_determinant,
+        SELECT cohort, start, {_factored(dimensions, covariance)},
                coalesce(previous - log_determinant < {TOLERANCE}, false) AS has_settled
         FROM moments
         """,

@@ -9,3 +9,12 @@ from tests.llm.corpus import odd_documents
 def documents(tiny) -> list[dict]:
     """The smallest sample of documents, with odd rows added."""
     return odd_documents(tiny.rows("documents"))
+
+
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """A function that gives the physical plan of a result, with those of all that the test has checkpointed."""
+    seen, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: seen.append(df) or checkpoint(df))
+    return lambda result: "\n".join(df._jdf.queryExecution().executedPlan().toString() for df in (*seen, result))
