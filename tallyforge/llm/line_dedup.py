@@ -1,16 +1,16 @@
 """Removing lines that many documents share, with a sharded minimal perfect hash in place of a join on lines.
 
 One aggregate over 128-bit line hashes counts the documents that hold each line. The distinct hashes are dealt to
-shards of bounded size, and a task per shard builds its hash with a fingerprint and a count per slot. Lines of a
-single document need no slot, as a fingerprint that does not match says the same.
+shards of bounded size, and a task per shard builds its hash with a fingerprint and a count per slot. Lines that too few
+documents hold need no slot, as a fingerprint that does not match says the same.
 
-If the measured index is small, documents probe a broadcast copy where they lie. Otherwise their hashes travel to the
-shards in groups of bounded size, and only the numbers of the lines to drop come back. Both ways give the same rows.
+Documents probe a broadcast copy of the shards where they lie, and are never shuffled. A pass takes as many shards as
+fit a measured bound, about six million common lines, and a larger index takes several passes.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame
 from tallyforge.llm import perfect_hash
 from tallyforge.llm.arrays import offsets_of, runs
 from tallyforge.llm.perfect_hash import CountTable
-from tallyforge.llm.rows import attach, bounded, digest, disclose, enclose, map_column, map_texts, utf8
+from tallyforge.llm.rows import bounded, disclose, enclose, map_column, utf8
 from tallyforge.operators.batches import to_lists
-from tallyforge.operators.relational import LookupTable
-from tallyforge.runtime import heavy_groups, materialize, materialize_with_total, sql
+from tallyforge.runtime import heavy_groups, materialize, materialize_with_total
 
 LINES_PER_SHARD = 1 << 18
-PROBES_PER_GROUP = 1 << 20
 MAX_BROADCAST_BYTES = 64 << 20
 
 CLEANED = "kept binary, n_lines bigint, n_dropped bigint"
@@ -35,15 +33,20 @@ CLEANED = "kept binary, n_lines bigint, n_dropped bigint"
 
 @dataclass(frozen=True)
 class LineIndex:
-    """The number of documents that hold each repeated line: a row per non-empty shard, and their measured size."""
+    """The number of documents that hold each line of `min_documents` or more: a row per shard, and their size."""
 
     shards: DataFrame
     n_shards: int
     n_bytes: int
+    min_documents: int
 
 
 def index_lines(
-    df: DataFrame, text: str = "text", min_length: int = 1, lines_per_shard: int = LINES_PER_SHARD
+    df: DataFrame,
+    text: str = "text",
+    min_documents: int = 2,
+    min_length: int = 1,
+    lines_per_shard: int = LINES_PER_SHARD,
 ) -> LineIndex:
     """Count the lines whose key has at least `min_length` code points, once per row that holds them.
 
@@ -57,8 +60,8 @@ def index_lines(
             keys = [k for k in keys if len(k) >= 4 * min_length or len(k.decode(errors="replace")) >= min_length]
             yield pa.record_batch([half.view(np.int64) for half in _hashes(keys)], names=["high", "low"])
 
-    lines = map_texts(df.selectExpr(f"{utf8(text)} AS data"), distinct_keys, "high bigint, low bigint")
-    repeated, n_lines = materialize_with_total(lines.groupBy("high", "low").count().where("count > 1"))
+    lines = df.selectExpr(f"{utf8(text)} AS data").mapInArrow(distinct_keys, "high bigint, low bigint")
+    repeated, n_lines = materialize_with_total(lines.groupBy("high", "low").count().where(f"count >= {min_documents}"))
     n_shards = max(math.ceil(n_lines / lines_per_shard), 1)
 
     def build(shard: pa.Table) -> pa.Table:
@@ -68,7 +71,7 @@ def index_lines(
     dealt = heavy_groups(repeated.selectExpr("*", f"pmod(high, {n_shards}) AS shard"), ["shard"], n_shards)
     size = " + ".join(f"bigint(octet_length({name}))" for name in CountTable._fields)
     shards, n_bytes = materialize_with_total(dealt.applyInArrow(build, f"shard bigint, {perfect_hash.SCHEMA}"), size)
-    return LineIndex(shards, n_shards, n_bytes)
+    return LineIndex(shards, n_shards, n_bytes, min_documents)
 
 
 def drop_common_lines(
@@ -83,17 +86,24 @@ def drop_common_lines(
 
     Texts are split at line feeds, and the other lines are joined by them again, unchanged. A null or empty text is
     one empty line and comes out empty. Blank lines stay. Without an `index`, the rows are counted themselves; one
-    index serves any threshold and any table.
+    index serves any table, and any threshold from its own upwards. An empty table stays empty.
     """
-    if not 2 <= min_documents <= perfect_hash.MAX_COUNT:
-        raise ValueError(f"min_documents must lie between 2 and {perfect_hash.MAX_COUNT}, not at {min_documents}")
-    index = index or index_lines(df, text)
-    probe = _probe_in_place if index.n_bytes <= max_broadcast_bytes else _probe_at_shards
-    cleaned = probe(enclose(df, keep, data=utf8(text)), index, min_documents)
+    least = max(index.min_documents if index else 0, 2)
+    if not least <= min_documents <= perfect_hash.MAX_COUNT:
+        raise ValueError(f"min_documents must lie between {least} and {perfect_hash.MAX_COUNT}, not at {min_documents}")
+    index = index or index_lines(df, text, min_documents)
+    passes = min(index.n_bytes // max(max_broadcast_bytes, 1) + 1, index.n_shards)
+    first, *further = (replace(index, shards=index.shards.where(f"shard % {passes} = {i}")) for i in range(passes))
+    cleaned = _probe(enclose(df, keep, data=utf8(text)), first, min_documents)
+    for part in further:
+        rest = materialize(cleaned).selectExpr("carried", "struct(n_lines, n_dropped) AS earlier", "kept AS data")
+        cleaned = _probe(rest, part, min_documents).selectExpr(
+            "carried", "kept", "earlier.n_lines", "earlier.n_dropped + n_dropped AS n_dropped"
+        )
     return disclose(cleaned, "n_lines", "n_dropped", **{text: "string(kept)"})
 
 
-def _probe_in_place(rows: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
+def _probe(rows: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
     shards = {row["shard"]: row for row in index.shards.toArrow().to_pylist()}
     shared, n_shards = rows.sparkSession.sparkContext.broadcast(shards), index.n_shards
 
@@ -109,45 +119,6 @@ def _probe_in_place(rows: DataFrame, index: LineIndex, min_documents: int) -> Da
     return map_column(rows, "data", clean, CLEANED)
 
 
-def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    rows = rows.selectExpr("*", f"{digest('data')} AS owner")
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "data"):
-            keys = pa.array([_keys(data) for data in batch["data"].to_pylist()])
-            row = pc.list_parent_indices(keys).to_numpy()
-            halves = [half.view(np.int64) for half in _hashes(keys.flatten().to_pylist())]
-            line_no = np.arange(len(row)) - keys.offsets.to_numpy()[row]
-            yield pa.record_batch([batch["owner"].take(row), line_no, *halves], ["owner", "line_no", "high", "low"])
-
-    def answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
-        counts = np.zeros(probes.num_rows)
-        if shard.num_rows:
-            counts = CountTable.from_row(shard.to_pylist()[0]).get(*_halves(probes))
-        return probes.select(["owner", "line_no"]).filter(counts >= min_documents)
-
-    def clean(batch: pa.RecordBatch) -> list:
-        lines, dropped = pc.split_pattern(batch["data"], "\n"), batch["dropped"]
-        first_line = lines.offsets.to_numpy()
-        is_common = np.zeros(first_line[-1], bool)
-        n_dropped = dropped.value_lengths().fill_null(0).to_numpy()
-        is_common[first_line[:-1].repeat(n_dropped) + dropped.flatten().to_numpy()] = True
-        return _without(lines, is_common)
-
-    asked = map_texts(rows.select("owner", "data"), ask, "owner binary, line_no bigint, high bigint, low bigint")
-    # Copies of a text ask once, and a shard in great demand is copied until each copy has a bounded share to answer.
-    probes = materialize(asked.distinct().selectExpr("*", f"pmod(high, {index.n_shards}) AS shard"))
-    wanted = probes.groupBy("shard").count().selectExpr("shard", f"ceil(count / {PROBES_PER_GROUP}) AS salts")
-    demand = LookupTable(wanted, ["shard"])
-    salted = demand.attach_to(probes, ["owner", "line_no"], "inner")
-    salted = salted.selectExpr("* EXCEPT (salts)", "pmod(xxhash64(owner, line_no), salts) AS salt")
-    copies = index.shards.join(demand.rows, "shard").selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
-    visits = salted.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt"))
-    common = visits.applyInArrow(answer, "owner binary, line_no bigint")
-    dropped = sql("SELECT owner, collect_list(line_no) AS dropped FROM common GROUP BY owner", common=common)
-    return map_column(attach(rows, dropped, "owner"), "data", clean, CLEANED)
-
-
 def _keys(data: bytes) -> list[bytes]:
     return [line.strip() for line in data.lower().split(b"\n")]
 

@@ -26,8 +26,7 @@ def test_hash_is_minimal_and_perfect(n):
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [line_dedup.MAX_BROADCAST_BYTES, -1])
-def test_odd_documents_on_both_routes(spark, documents, cluster_like, monkeypatch, max_broadcast_bytes):
-    monkeypatch.setattr(line_dedup, "PROBES_PER_GROUP", 100)
+def test_odd_documents_in_one_pass_and_in_many(spark, documents, cluster_like, steps, max_broadcast_bytes):
     table = frame(spark, documents).selectExpr("*", "'old' AS n_lines")
     index = index_lines(table, lines_per_shard=20)
     assert index.n_shards > 3
@@ -37,6 +36,7 @@ def test_odd_documents_on_both_routes(spark, documents, cluster_like, monkeypatc
         expected = without_common_lines([row["text"] for row in documents], min_documents)
         found = cleaned.select("doc_id", "text", "n_lines", "n_dropped")
         assert_rows(found, [(row["doc_id"], *result) for row, result in zip(documents, expected)])
+        assert "Join" not in steps(found)
     assert drop_common_lines(frame(spark, []), max_broadcast_bytes=max_broadcast_bytes).isEmpty()
 
 
@@ -46,6 +46,14 @@ def test_documents_are_counted_and_not_lines(spark):
     assert_rows(drop_common_lines(texts_frame(spark, texts)).select("doc_id", "text"), expected)
 
 
+def test_only_lines_that_can_be_dropped_get_a_slot(spark):
+    table = texts_frame(spark, [f"menu\nline {i // 9}" for i in range(900)])
+    index = index_lines(table, min_documents=10)
+    assert index.n_bytes < 50 < 1000 < index_lines(table).n_bytes
+    with pytest.raises(ValueError, match="between 10"):
+        drop_common_lines(table, min_documents=9, index=index)
+
+
 def test_index_of_one_table_cleans_another(spark):
     index = index_lines(texts_frame(spark, ["menu\nééé"] * 2), min_length=4)
     cleaned = drop_common_lines(texts_frame(spark, ["ééé\nMenu\nnew"]), min_documents=2, index=index)
