@@ -6,24 +6,25 @@ Nearly all n-grams are rare, so they are counted without ever being spelled out:
    distinct fingerprint, with its count and a pointer to its occurrences, to the bucket of its leading bits.
 2. A bucket adds up the counts, and returns the pointers of the fingerprints that reach the threshold.
 3. The chunks verify the occurrences behind those pointers against their text, and spell out just these phrases.
-4. Their counts are added up by text. So a collision can cost work, but never changes a result.
+4. Each task, and then each bucket, adds up their counts by text. So a collision costs work, but changes no result.
 
 Records travel in packets of consecutive runs. A packet names its chunk and first run, which gives every record its
 pointer, so a record costs about four bytes. However common a phrase is, it sends one record per chunk.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyforge.functions.literals import literal, quote
 from tallyforge.llm.arrays import cut_bytes, flat_bytes, offsets_of, ranges, run_starts
 from tallyforge.llm.ngrams import NGrams
-from tallyforge.llm.rows import bounded, map_texts, utf8
+from tallyforge.llm.rows import bounded, utf8
 from tallyforge.operators.ordering import running_totals
 from tallyforge.operators.relational import LookupTable, lookup
 from tallyforge.runtime import materialize, materialize_with_total, sql
@@ -74,27 +75,36 @@ def frequent_phrases(
     n_tasks = max(math.ceil(n_bytes / counting.chunk_bytes / CHUNKS_PER_TASK), cores)
 
     def read(content: pa.BinaryScalar) -> NGrams:
-        return NGrams(pa.ipc.open_stream(content.as_buffer()).read_all(), max_words, counting.bits)
+        return NGrams(_unpacked_table(content), max_words, counting.bits)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, content in zip(batch["chunk"].to_pylist(), batch["content"]):
                 yield _packets(chunk, read(content), n_buckets)
 
-    def verify(chunk: pa.Table, pointers: pa.Table) -> pa.Table:
-        ngrams = read(chunk["content"][0])
-        return pa.concat_tables([ngrams.word_counts(), ngrams.phrases(_numbers(pointers["runs"])[0])])
+    def verify(own: pa.Table, pointers: pa.Table) -> pa.Table:
+        found = []
+        for chunk, content in zip(own["chunk"], own["content"]):
+            ngrams, runs = read(content), pointers["runs"].filter(pc.equal(pointers["chunk"], chunk))
+            found = [_summed([*found, ngrams.word_counts(), ngrams.phrases(_numbers(runs)[0])])]
+        return _phrase_packets(*found, n_buckets)
 
-    buckets = map_texts(chunks, scatter, PACKET_SCHEMA).repartitionById(n_buckets, "bucket").groupBy("bucket")
+    def total(packets: pa.Table) -> pa.Table:
+        counts = _summed(map(_unpacked_table, packets["phrases"]))
+        return counts.filter((pc.field("frequency") >= min_count) | (pc.field("n_words") == 0))
+
+    def by_bucket(packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+    def by_task(rows: DataFrame) -> GroupedData:
+        dealt = rows.selectExpr("*", f"pmod(hash(chunk), {n_tasks}) AS task")
+        return dealt.repartitionById(n_tasks, "task").groupBy("task")
+
+    buckets = by_bucket(chunks.mapInArrow(scatter, PACKET_SCHEMA))
     wanted = buckets.applyInArrow(lambda packets: _frequent(packets, min_count), "chunk bigint, runs binary")
-    stored, pointed = (side.repartition(n_tasks, "chunk").groupBy("chunk") for side in (chunks, wanted))
-    return sql(
-        f"""
-        SELECT string(cohort) AS cohort, string(phrase) AS phrase, n_words, sum(frequency) AS frequency
-        FROM verified GROUP BY ALL HAVING sum(frequency) >= {min_count} OR n_words = 0
-        """,
-        verified=stored.cogroup(pointed).applyInArrow(verify, PHRASE_SCHEMA),
-    )
+    verified = by_task(chunks).cogroup(by_task(wanted)).applyInArrow(verify, "bucket int, phrases binary")
+    totals = by_bucket(verified).applyInArrow(total, PHRASE_SCHEMA)
+    return totals.selectExpr("string(cohort) AS cohort", "string(phrase) AS phrase", "n_words", "frequency")
 
 
 def collocations(phrases: DataFrame, absorbed_percent: int = 100, top: int | None = None) -> DataFrame:
@@ -145,20 +155,21 @@ def collocations(phrases: DataFrame, absorbed_percent: int = 100, top: int | Non
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "data", chunk_bytes):
-            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                writer.write_batch(batch)
-            yield pa.record_batch({"content": [sink.getvalue().to_pybytes()], "n_bytes": [batch["data"].nbytes]})
+            yield pa.record_batch({"content": [_packed_table(batch)], "n_bytes": [batch["data"].nbytes]})
 
-    packed = map_texts(texts, pack, "content binary, n_bytes bigint")
+    packed = texts.mapInArrow(pack, "content binary, n_bytes bigint")
     return packed.selectExpr("monotonically_increasing_id() AS chunk", "*")
 
 
+def _buckets(fingerprints: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted fingerprints, scaled so that the upper 32 bits are their bucket, and where each bucket starts."""
+    scaled = fingerprints // np.uint64(-(-(1 << 32) // n_buckets))
+    return scaled, np.searchsorted(scaled, np.arange(n_buckets + 1, dtype=np.uint64) << 32)
+
+
 def _packets(chunk: int, ngrams: NGrams, n_buckets: int) -> pa.RecordBatch:
-    """A packet per bucket. Buckets cut the fingerprints into equal ranges, and a record keeps the next 32 bits."""
-    scale = np.uint64(-(-(1 << 32) // n_buckets))
-    scaled = ngrams.fingerprints // scale
-    edges = np.searchsorted(scaled, np.arange(n_buckets + 1, dtype=np.uint64) << 32)
+    """A packet for each bucket that the chunk has fingerprints for."""
+    scaled, edges = _buckets(ngrams.fingerprints, n_buckets)
     repeated = np.flatnonzero(ngrams.counts > 1)
     repeated_edges = np.searchsorted(repeated, edges)
     packets = {
@@ -190,6 +201,32 @@ def _frequent(packets: pa.Table, min_count: int) -> pa.Table:
     return pa.table({"chunk": packets["chunk"], "runs": _packed(runs, offsets_of(n_hits))}).filter(n_hits > 0)
 
 
+def _summed(counts: Iterable[pa.Table]) -> pa.Table:
+    """The rows of several tables, with the `frequency` added up among those that are equal in all else."""
+    rows = pa.concat_tables(counts)
+    sums = rows.group_by(rows.column_names[:-1], use_threads=False).aggregate([("frequency", "sum")])
+    return sums.rename_columns({"frequency_sum": "frequency"})
+
+
+def _phrase_packets(phrases: pa.Table, n_buckets: int) -> pa.Table:
+    phrases = phrases.sort_by("fingerprint")
+    _, edges = _buckets(phrases["fingerprint"].to_numpy(), n_buckets)
+    buckets, texts = np.flatnonzero(np.diff(edges)), phrases.drop_columns("fingerprint")
+    packed = [_packed_table(texts[edges[bucket] : edges[bucket + 1]]) for bucket in buckets]
+    return pa.table({"bucket": buckets.astype(np.int32), "phrases": packed})
+
+
+def _packed_table(rows: pa.Table | pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked_table(packed: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
 def _packed(numbers: np.ndarray, edges: np.ndarray) -> pa.Array:
     """The low 32 bits of the numbers between consecutive edges, as one binary value each."""
     return cut_bytes(numbers.astype(np.uint32), 4 * edges).cast(pa.binary())

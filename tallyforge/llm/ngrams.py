@@ -15,6 +15,8 @@ SPACES = b" \t"
 # The base of the polynomials is odd, and so has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
+PHRASE_COLUMNS = ["fingerprint", "cohort", "phrase", "n_words", "frequency"]
+
 
 class NGrams:
     """Every run of 1 to `max_words` words in a table of `cohort` and `data`, whose texts each end in a break.
@@ -54,10 +56,11 @@ class NGrams:
         """The number of words per cohort, as the frequency of the phrase without words."""
         totals = np.bincount(self.cohorts, minlength=len(self.cohort_names))
         nothing = np.zeros(len(totals), np.int32)
-        return self._spelled(np.arange(len(totals)), nothing, nothing, totals)
+        columns = [_hashes(self.cohort_names), self.cohort_names, self._spelled(nothing, nothing), nothing, totals]
+        return pa.table(columns, PHRASE_COLUMNS)
 
     def phrases(self, runs: np.ndarray) -> pa.Table:
-        """The `cohort`, `phrase`, `n_words` and `frequency` behind the given runs.
+        """The `PHRASE_COLUMNS` of what occurs in the given runs.
 
         Every occurrence is compared, word for word, with the first of its run. One that differs is a collision, and
         gets a row of its own.
@@ -71,12 +74,14 @@ class NGrams:
             is_same &= word == word[leader]
         frequency = np.bincount(np.where(is_same, leader, np.arange(len(at))))
         shown = np.flatnonzero(frequency)
-        return self._spelled(self.cohorts[at[shown]], at[shown], length[shown].astype(np.int32), frequency[shown])
+        at, length = at[shown], length[shown].astype(np.int32)
+        texts = self.cohort_names.take(self.cohorts[at]), self._spelled(at, length)
+        fingerprints = self.fingerprints[runs].repeat(counts)[shown]
+        return pa.table([fingerprints, *texts, length, frequency[shown]], PHRASE_COLUMNS)
 
-    def _spelled(self, cohorts: np.ndarray, at: np.ndarray, lengths: np.ndarray, frequency: np.ndarray) -> pa.Table:
+    def _spelled(self, at: np.ndarray, lengths: np.ndarray) -> pa.Array:
         words = self.vocabulary.take(self.words[ranges(at, lengths)]).cast(pa.binary())
-        columns = [self.cohort_names.take(cohorts), pc.binary_join(to_lists(words, lengths), b" "), lengths, frequency]
-        return pa.table(columns, names=["cohort", "phrase", "n_words", "frequency"])
+        return pc.binary_join(to_lists(words, lengths), b" ")
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
