@@ -10,19 +10,20 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import quote
 from tallyforge.llm.arrays import cut_bytes, flat_bytes, offsets_of, run_starts, runs
 from tallyforge.llm.pretokens import word_edges
 from tallyforge.llm.rows import bounded, disclose, enclose, map_column
+from tallyforge.operators.inference import once_per_worker
 from tallyforge.runtime import TooLargeError
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -163,12 +164,12 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Sequ
     """Add the `token_ids` of every whole text. A null or empty text has none.
 
     No special token is added, but one that is spelled out in a text gets its id. Bytes that are not UTF-8 are read
-    as U+FFFD.
+    as U+FFFD. An empty table stays empty.
     """
     shared, rows = _share(df, vocabulary), _valid_texts(df, text, keep)
 
     def token_ids(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [cloudpickle.loads(shared.value).encode(batch["data"])]
+        return [shared().encode(batch["data"])]
 
     return disclose(map_column(rows, "data", token_ids, "token_ids array<int>", SLICE_BYTES), "token_ids")
 
@@ -176,7 +177,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Sequ
 def decode(
     df: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids", keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add the `decoded` text of every list of ids, special tokens included.
+    """Add the `decoded` text of every list of ids, special tokens included. An empty table stays empty.
 
     A null list gives an empty text, null and unknown ids are skipped, and broken characters become U+FFFD.
     """
@@ -184,7 +185,7 @@ def decode(
     rows = enclose(df, keep, ids=quote(token_ids))
 
     def texts(batch: pa.RecordBatch) -> list[list[str]]:
-        return [cloudpickle.loads(shared.value).decode(batch["ids"])]
+        return [shared().decode(batch["ids"])]
 
     return disclose(map_column(rows, "ids", texts, "decoded string", SLICE_TOKENS), "decoded")
 
@@ -196,7 +197,7 @@ def round_trip(
     shared, rows = _share(df, vocabulary), _valid_texts(df, text, keep)
 
     def there_and_back(batch: pa.RecordBatch) -> list:
-        own = cloudpickle.loads(shared.value)
+        own = shared()
         ids = own.encode(batch["data"])
         parts = bounded([pa.record_batch({"ids": ids})], "ids", SLICE_TOKENS)
         return [ids, [text for part in parts for text in own.decode(part["ids"])]]
@@ -209,9 +210,10 @@ def _valid_texts(df: DataFrame, text: str, keep: Sequence[str] | None) -> DataFr
     return enclose(df, keep, data=f"binary(make_valid_utf8(coalesce(string({quote(text)}), '')))")
 
 
-def _share(df: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+def _share(df: DataFrame, vocabulary: Vocabulary) -> Callable[[], Vocabulary]:
     """Broadcast the vocabulary together with its class, which executors may not be able to import."""
-    return df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocabulary))
+    pickled = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(vocabulary))
+    return once_per_worker(lambda: cloudpickle.loads(pickled.value))
 
 
 def _byte_alphabet() -> list[str]:

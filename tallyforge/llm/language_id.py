@@ -113,7 +113,7 @@ def train(df: DataFrame, text: str = "text", label: str = "lang", training: Trai
     """Fit a network to one window from each of a bounded sample of texts, equally many per language.
 
     Rows without a label or a letter are not learned from, and copies of a text count once. The sample goes by a
-    hash of the text, so it does not depend on partitioning.
+    hash of the text, so it does not depend on partitioning. An empty table gives a network that knows no language.
     """
     sample = _sample_windows(df, text, label, training)
     languages, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
@@ -144,7 +144,7 @@ def identify(df: DataFrame, network: ByteNetwork, text: str = "text", keep: Sequ
     """Add each text's most probable language, `lang_pred`, and that probability, `score`. Only the text is read.
 
     A text that is null or has no letter gets `und` and 0, as do all texts if the network has learned no language.
-    Of equally probable languages, the first in alphabetical order is taken.
+    Of equally probable languages, the first in alphabetical order is taken. An empty table stays empty.
     """
 
     def predict(batch: pa.RecordBatch) -> list:

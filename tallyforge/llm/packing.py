@@ -65,8 +65,11 @@ def pack(
     `token_start` of its row, and lies at `sequence_offset` of the sequence `sequence_id`, which has
     `sequence_length` positions. A row with no tokens, or a null or negative count, gives one empty piece in no
     sequence. Repeated rows are each packed, told apart by `copy_no`; a null key is a key like any other. Ties go by
-    key, so the result does not depend on partitioning. Other columns are ignored.
+    key, so the result does not depend on partitioning. Other columns are ignored, an empty table stays empty, and a key
+    that is named like a result is refused.
     """
+    if key.lower() in ("copy_no", "piece_no", "token_start", "n_tokens", *PLACEMENT.split()[::2]):
+        raise ValueError(f"the key {key} has the name of a result")
     longest = max(lengths.permitted)
     sizes = enclose(df, [key], size=f"greatest(bigint({quote(tokens)}), 0)").groupBy("carried", "size").count()
     last_piece = f"greatest(size - 1, 0) DIV {longest}"

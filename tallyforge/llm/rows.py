@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
@@ -80,17 +80,15 @@ def map_column(
             results = [to_arrow(values, kind) for values, kind in zip(compute(batch), kinds, strict=True)]
             yield pa.record_batch([*batch.select(passed).columns, *results], names=column_names)
 
-    return map_texts(df, replace, StructType([*(df.schema[name] for name in passed), *added]))
+    return df.mapInArrow(replace, StructType([*(df.schema[name] for name in passed), *added]))
 
 
-def map_texts(df: DataFrame, convert: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for rows as long as documents. Unless the session limits the bytes of a batch, it does from now on.
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session send texts to Python in small batches, unless it sets a limit itself. Jobs call this first.
 
     Both the JVM and the Python worker hold on to buffers several times the size of their largest batch.
     """
-    settings = df.sparkSession.conf
-    settings.set(TRANSFER_LIMIT, settings.get(TRANSFER_LIMIT, str(TRANSFER_BYTES)))
-    return df.mapInArrow(convert, schema)
+    spark.conf.set(TRANSFER_LIMIT, spark.conf.get(TRANSFER_LIMIT, str(TRANSFER_BYTES)))
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

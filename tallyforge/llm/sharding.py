@@ -39,6 +39,7 @@ def assign_shards(
 
     Rows with equal values in `group` share a shard, however heavy they are; null is a value like any other. A null
     or negative `size` counts as 0. Repeated rows each get a slot. With fewer groups than shards, some stay empty.
+    An empty table stays empty.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")

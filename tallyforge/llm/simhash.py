@@ -44,7 +44,7 @@ def group_near_duplicates(
     Rows are linked if their fingerprints differ in at most `max_distance` bits, and a component's id is the smallest
     key that links reach. Exactly one row represents each component, even if rows or keys repeat: one with that key.
     Null keys come last, so an id is null only if all keys of the component are. Texts without a word, null ones
-    included, have fingerprint 0 and link like any other.
+    included, have fingerprint 0 and link like any other. An empty table stays empty.
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle_words}")

@@ -46,6 +46,7 @@ def judge_urls(
 
     A rule's null path is empty. Rules that could never decide are ignored: those without a host, with a slash in
     it, with a path that does not start with one, or with a verdict other than `allow` and `block`.
+    An empty table stays empty.
     """
     listed, n_rules = materialize_with_total(_usable(rules))
     shapes = collect_at_most(listed.select("labels", "path_length").distinct(), MAX_RULE_SHAPES, "sizes of rules")
