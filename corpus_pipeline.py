@@ -1,16 +1,19 @@
 """From raw documents to packed training sequences: filter by quality, remove three kinds of duplicates, and pack.
 
 Every stage takes a session, the documents that the stage before kept, and the input folder. All but the last return
-the columns that they were given, extra ones unchanged. A null text counts as empty, any other null is a value like
-any other, each repeated row is a document, and an empty table stays empty.
+the columns that they were given, with only `text` changed and, if it is an integer, its length `n_chars`. A null text
+counts as empty, any other null is a value like any other, each repeated row is a document, and an empty table stays
+empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from tallyforge.functions.literals import quote
 from tallyforge.llm.jobs import pack_texts
 from tallyforge.llm.line_dedup import drop_common_lines
 from tallyforge.llm.quality import judge_quality
+from tallyforge.llm.rows import limit_batches
 from tallyforge.llm.simhash import group_near_duplicates
 from tallyforge.llm.substring_dedup import remove_repeats
 from tallyforge.runtime import spread
@@ -43,7 +46,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the tokens of every document their places in training sequences, in one row per piece of a document."""
-    return pack_texts(spread(docs))
+    return pack_texts(_whole(docs, "doc_id", "text"))
 
 
 STAGES = [
@@ -70,15 +73,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 def _whole(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole `document`, whose columns its results then cannot replace."""
+    limit_batches(docs.sparkSession)
     return spread(docs).selectExpr("struct(*) AS document", *inputs)
 
 
 def _rewritten(cleaned: DataFrame, text: str, changed: str) -> DataFrame:
     """The documents, with the new text and its length in those that have changed."""
-    replacements = {"text": text, "n_chars": f"length({text})"}
+    fields, replacements = cleaned.schema["document"].dataType, {"text": text}
+    if "n_chars" in fields.names and isinstance(fields["n_chars"].dataType, IntegralType):
+        replacements["n_chars"] = f"length({text})"
 
     def column(name: str) -> str:
         old = f"document.{quote(name)}"
         return f"if({changed}, {replacements[name]}, {old}) AS {name}" if name in replacements else old
 
-    return cleaned.selectExpr(*map(column, cleaned.schema["document"].dataType.names))
+    return cleaned.selectExpr(*map(column, fields.names))
