@@ -95,6 +95,26 @@ def test_null_texts_pass_the_stages_that_rewrite(spark, documents):
         assert_rows(stage(spark, corpus.frame(spark, rows), "").select(*documents[0]), rows)
 
 
+def test_null_and_empty_texts_are_one_group_and_still_get_a_place(spark, documents):
+    table = corpus.frame(spark, rows := [row for row in documents if not row["text"]])
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").count() == 1
+    pieces = corpus_pipeline.pack_sequences(spark, table, "").select("doc_id", "n_tokens")
+    assert_rows(pieces, [(row["doc_id"], 1) for row in rows])
+
+
+def test_a_length_column_of_another_type_is_left_alone(spark):
+    table = corpus.texts_frame(spark, ["shared line"] * 10).selectExpr("*", "map('a', 1) AS n_chars")
+    cleaned = corpus_pipeline.remove_common_lines(spark, table, "")
+    assert_rows(cleaned.selectExpr("text", "n_chars.a"), [("", 1)] * 10)
+
+
+def test_a_document_longer_than_a_batch_passes_every_stage_whole(spark, documents, tmp_path):
+    text = corpus.prose(3, 1_050_000)
+    corpus.frame(spark, [documents[0] | {"text": text}]).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = records(corpus_pipeline.run(spark, str(tmp_path)))
+    assert sum(piece["n_tokens"] for piece in pieces) == len(corpus.library_tokenizer().encode(text).ids) + 1
+
+
 def test_empty_table(spark, tmp_path):
     corpus.frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
