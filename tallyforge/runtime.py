@@ -52,6 +52,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def snapshot(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a written table. A loop of joins needs one in each pass.
+
+    A checkpoint inherits the planner's size estimate, which every join multiplies, until its very digits take hours to
+    compute. A table starts afresh from the size of its files.
+    """
+    df.write.save(folder := scratch_folder(df.sparkSession), "parquet")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize_with_total(df: DataFrame, amount: str = "1") -> tuple[DataFrame, int]:
     """Materialize `df`, and add up the integer expression `amount`, which by default counts its rows."""
     stored = materialize(df)
@@ -92,8 +102,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side, and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+def concurrently(spark: SparkSession, *actions: Callable[[], object], most: int | None = None) -> list:
+    """Run independent Spark actions side by side, all or at `most` so many at once. Results come in their order."""
+    with ThreadPoolExecutor(most or max(1, len(actions))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

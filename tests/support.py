@@ -76,6 +76,12 @@ def records(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = [row[1] for row in df.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def stored(folder: Path, name: str) -> list[dict]:
     """The rows of a Parquet table that a job wrote."""
     return pq.read_table(folder / name).to_pylist()

@@ -14,16 +14,11 @@ from tallyforge.operators.encoding import CategoryEncoder, Standardizer, distinc
 from tallyforge.operators.metrics import class_scores, confusion_counts, overall_scores
 from tallyforge.operators.quantiles import percentile_rank, quantiles
 from tallyforge.runtime import TooLargeError, local_table
-from tests.support import assert_rows, configured, correlation
+from tests.support import assert_rows, configured, correlation, largest_share
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
 
-def largest_share(df) -> float:
-    sizes = [row[1] for row in df.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 > 0, -1, nullif(id, 0)) AS k")
     sized = relational.with_group_size(rows, ["k"], ["id"])
