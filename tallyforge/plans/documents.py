@@ -1,10 +1,14 @@
-"""Long documents: which sentences are central."""
+"""Long documents: which sentences and words are central, and how a reader moves between them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.functions.sparse import bag
 from tallyforge.functions.text import sentences, words
-from tallyforge.operators import graphs
-from tallyforge.runtime import spread
+from tallyforge.operators import graphs, markov
+from tallyforge.operators.edge_tables import Graph
+from tallyforge.operators.similarity_join import require_threshold, similar_pairs
+from tallyforge.runtime import materialize, spread, sql
+from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
 
 
@@ -18,4 +22,59 @@ def sentence_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-JOBS = (sentence_centrality,)
+def sentence_transitions(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Link the sentences of each document whose cosine reaches the `threshold`, with the chance of each move.
+
+    Sentences with equal word counts form a class, named by its first sentence, and one without words stands alone.
+    Every class is linked to itself. A move goes to any linked sentence with equal chance.
+    """
+    require_threshold(threshold)
+    classes = sql(
+        f"""
+        SELECT doc_id, counts, struct(min(sentence_no) AS no, int(count(*)) AS size) AS class
+        FROM (
+            SELECT doc_id, sentence_no, {bag(words("sentence"))} AS counts
+            FROM documents LATERAL VIEW posexplode({sentences("text")}) AS sentence_no, sentence
+        )
+        GROUP BY doc_id, counts, if(size(counts.terms) = 0, sentence_no, -1)
+        """,
+        documents=spread(read_table(spark, data_dir, "documents")),
+    )
+    classes = materialize(classes)
+    return sql(
+        """
+        WITH links AS (
+            SELECT doc_id, class AS origin, class AS goal FROM classes
+            UNION ALL
+            SELECT doc_id, stack(2, left, right, right, left) FROM pairs
+        )
+        SELECT *, to_size / degree AS probability
+        FROM (
+            SELECT *, int(sum(to_size) OVER (PARTITION BY doc_id, from_no)) AS degree
+            FROM (SELECT doc_id, origin.no, goal.no, origin.size, goal.size FROM links)
+                AS flat(doc_id, from_no, to_no, from_size, to_size)
+        )
+        """,
+        classes=classes,
+        pairs=similar_pairs(classes, "class", "counts", threshold, within=["doc_id"]),
+    )
+
+
+def word_centrality(
+    spark: SparkSession, data_dir: str, output: str | None = None, tolerance: float = 5e-5
+) -> DataFrame:
+    """Rank all words by the stationary distribution of a walk from each word to those that follow it.
+
+    At the end of a document the walk restarts anywhere in the word's component. The edges are stored with their
+    probabilities as `word_transitions`.
+    """
+    texts = spread(read_table(spark, data_dir, "documents")).selectExpr(f"explode(array({words('text')})) AS words")
+    graph = Graph.of(texts.selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (source, target)"))
+    with Outputs(spark, output) as out:
+        out.write("word_transitions", markov.transitions(graph))
+        ranked = markov.stationary_distribution(graph, tolerance)
+    share = f"score / {graph.nodes.count() or 1} AS probability"
+    return ranked.selectExpr("node AS word", "bigint(out_weight) AS n", "component", "component_size", "score", share)
+
+
+JOBS = (sentence_centrality, sentence_transitions, word_centrality)

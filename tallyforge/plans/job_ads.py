@@ -10,13 +10,16 @@ from pyspark.sql.types import StructType
 from tallyforge.functions.arrays import arg_top, cosine, dot, euclidean, norm
 from tallyforge.functions.literals import array
 from tallyforge.functions.numeric import zero_within
+from tallyforge.functions.sparse import sparse_dot
 from tallyforge.functions.text import sentences
 from tallyforge.models.stages import ModelStage, Panel, with_predictions
 from tallyforge.models.text_encoder import PairSimilarity, WordVectors, encoder_input, tune_similarity
 from tallyforge.models.training import TrainingSet
 from tallyforge.operators import graphs, profiling
 from tallyforge.operators.correlation import label_correlations
+from tallyforge.operators.edge_tables import Graph, connected_components, with_component_numbers
 from tallyforge.operators.encoding import with_expressions
+from tallyforge.operators.hashing import SLOTS, HashingEncoder
 from tallyforge.operators.inference import apply_model
 from tallyforge.operators.quantiles import percentile_rank, quantiles
 from tallyforge.operators.sampling import shuffled_batches
@@ -262,6 +265,22 @@ def pair_scores(
         return out.store("pair_scores", scores)
 
 
+def components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the groups of job ads that pairs chain together, which a split into train and test should not cut."""
+    graph = Graph.of(_pairs(spark, data_dir), "job_id_title_en", "job_id_description_en")
+    members = with_component_numbers(connected_components(graph))
+    return members.selectExpr("node AS job_id", "component AS component_id", "component_size", "component_no")
+
+
+def hashed_vectors(spark: SparkSession, data_dir: str, slots: int = SLOTS) -> DataFrame:
+    """Encode whole titles and descriptions as sparse unit vectors without any supplied weights, and compare them."""
+    sides, pairs = ("title", "description"), spread(_pairs(spark, data_dir))
+    for side in sides:
+        pairs = HashingEncoder(f"{side}_en", side, slots).transform(pairs)
+    parts = (part for side in sides for part in (f"{side}.terms AS {side}_slots", f"{side}.weights AS {side}_weights"))
+    return pairs.selectExpr(KEY, *parts, f"{sparse_dot(*sides)} AS cosine")
+
+
 JOBS = (
     column_audit,
     key_audit,
@@ -273,4 +292,6 @@ JOBS = (
     similarity_evaluation,
     similarity_training,
     pair_scores,
+    components,
+    hashed_vectors,
 )

@@ -1,10 +1,13 @@
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pytest
 
 from tallyforge.plans import documents
 from tests.by_hand import text
-from tests.support import assert_rows
+from tests.by_hand.graphs import components
+from tests.support import assert_rows, records, stored
 
 
 def test_document_centrality(spark, tables):
@@ -18,3 +21,50 @@ def test_document_centrality(spark, tables):
             ranked = enumerate(zip(*text.lexrank(text.cosine_matrix(counts))))
             expected += [(document["doc_id"], i, *node, node[-1] / len(bags)) for i, node in ranked]
     assert_rows(documents.sentence_centrality(spark, tables.dir), expected)
+
+
+def test_sentence_transitions(spark, tables):
+    expected = []
+    for document in tables.rows("documents"):
+        classes = {}
+        for number, sentence in enumerate(text.sentences(document["text"])):
+            bag = Counter(text.words(sentence))
+            classes.setdefault(frozenset(bag.items()) or number, []).append((number, bag))
+        if classes:
+            (names, bags), sizes = zip(*(own[0] for own in classes.values())), list(map(len, classes.values()))
+            columns = list(set().union(*bags))
+            counts = np.array([[bag[word] for word in columns] for bag in bags])
+            for name, size, linked in zip(names, sizes, text.cosine_matrix(counts).round(9) >= 0.3):
+                degree = int(linked @ sizes)
+                goals = ((names[to], size, sizes[to], degree, sizes[to] / degree) for to in np.flatnonzero(linked))
+                expected += [(document["doc_id"], name, *goal) for goal in goals]
+    assert_rows(documents.sentence_transitions(spark, tables.dir), expected)
+
+
+@pytest.mark.parametrize("threshold", [-0.1, 1, float("nan")])
+def test_a_threshold_outside_its_range_is_refused(spark, tiny, threshold):
+    with pytest.raises(ValueError, match="threshold"):
+        documents.sentence_transitions(spark, tiny.dir, threshold)
+
+
+def test_word_centrality_is_a_fixed_point_of_the_walk(spark, awkward, tmp_path):
+    # Made-up texts whose words occur nowhere else: a long chain, a near cycle and a lone word.
+    apart = [" ".join(f"zz{i}" for i in range(300)), "Ziq zaq " * 500, "zolo"]
+    added = [{"doc_id": -i, "text": words} for i, words in enumerate(apart, start=1)]
+    tables = awkward.changed(tmp_path / "input", "documents", lambda rows: rows + added)
+    texts = [text.words(row["text"]) for row in tables.rows("documents")]
+    counts, ends = Counter(word for own in texts for word in own), Counter(own[-1] for own in texts if own)
+    edges = Counter(edge for own in texts for edge in pairwise(own))
+
+    found = records(documents.word_centrality(spark, tables.dir, str(tmp_path)))
+    score, inflow, expected = {row["word"]: row["score"] for row in found}, Counter(), []
+    for (source, target), weight in edges.items():
+        inflow[target] += score[source] * weight / counts[source]
+    for own in components(counts, edges):
+        restarting = sum(score[word] * ends[word] / counts[word] for word in own) / len(own)
+        assert sum(abs(inflow[word] + restarting - score[word]) for word in own) <= 5.001e-5 * len(own)
+        assert sum(map(score.get, own)) == pytest.approx(len(own)) and min(map(score.get, own)) >= 0
+        expected += [(word, counts[word], own[0], len(own), score[word], score[word] / len(counts)) for word in own]
+    assert_rows(found, expected)
+    moves = [(*edge, float(weight), weight / counts[edge[0]]) for edge, weight in edges.items()]
+    assert_rows(stored(tmp_path, "word_transitions"), moves)

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -6,6 +6,7 @@ import pytest
 from tallyforge import cli
 from tallyforge.plans import job_ads, job_ads_sql
 from tests.by_hand import text
+from tests.by_hand.graphs import components
 from tests.support import assert_matches_sql, assert_rows, correlation, records, samples, stored
 
 SPECIFIED = {
@@ -156,3 +157,27 @@ def test_pair_scores_take_an_encoder_from_the_command_line(spark, awkward, tmp_p
 def test_every_violating_pair_is_stored(spark, sample, tmp_path):
     audit = records(job_ads.key_audit(spark, sample.dir, str(tmp_path)))
     assert len(stored(tmp_path, "violating_pairs")) == sum(row["n_violations"] for row in audit) > 0
+
+
+def test_components_of_linked_ads(spark, tables):
+    ends = [(pair["job_id_title_en"], pair["job_id_description_en"]) for pair in tables.rows("job_ad_pairs")]
+    groups = components({end for pair in ends for end in pair} - {None}, [pair for pair in ends if None not in pair])
+    expected = [(node, own[0], len(own), number) for number, own in enumerate(groups) for node in own]
+    assert_rows(job_ads.components(spark, tables.dir), expected)
+
+
+def test_hashed_vectors_keep_the_cosines_of_word_counts(spark, tables):
+    pairs, n_off = {pair["pair_id"]: pair for pair in tables.rows("job_ad_pairs")}, 0
+    found = records(job_ads.hashed_vectors(spark, tables.dir))
+    assert sorted(row["pair_id"] for row in found) == sorted(pairs)
+    for row in found:
+        bags, vectors = [], []
+        for side in ("title", "description"):
+            bags.append(Counter(text.words(pairs[row["pair_id"]][f"{side}_en"])))
+            vectors.append(dict(zip(row[f"{side}_slots"], row[f"{side}_weights"], strict=True)))
+            assert row[f"{side}_slots"] == sorted(vectors[-1]) and all(0 <= slot < 1 << 18 for slot in vectors[-1])
+            assert np.linalg.norm(row[f"{side}_weights"]) == pytest.approx(int(bool(bags[-1])))
+        assert row["cosine"] == pytest.approx(sum(a * vectors[1].get(slot, 0) for slot, a in vectors[0].items()))
+        plain = text.cosine_matrix(np.array([[bag[word] for word in bags[0] | bags[1]] for bag in bags]))[0, 1]
+        n_off += abs(plain - row["cosine"]) > 0.01
+    assert n_off <= 1 + len(pairs) / 200
