@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.functions.literals import literal, quote, unique_names
+from tallyforge.functions.literals import literal
 from tallyforge.functions.text import mention_start, mentions, path_leaf
-from tallyforge.operators.encoding import distinct_levels
 from tallyforge.operators.profiling import hit_rates
 from tallyforge.operators.relational import lookup, widen
-from tallyforge.runtime import concurrently, local_table, materialize, spread, sql
+from tallyforge.operators.wide_tables import column_groups, name_positions
+from tallyforge.runtime import concurrently, materialize, spread, sql
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.readings import with_families, with_readings
 from tallyforge.sources.tables import read_table
@@ -18,14 +18,15 @@ KEYS = ("question_id", "statement_no")
 STATEMENT_FIELDS = ("statement_type", "field_name", "operator", "value_text")
 
 
-def _distinct(questions: DataFrame) -> DataFrame:
+def distinct_questions(questions: DataFrame) -> DataFrame:
+    """Each distinct question and literal under its lowest id."""
     distinct = sql("SELECT min(question_id) AS question_id, question, query_literal FROM q GROUP BY ALL", q=questions)
     return spread(distinct, source=questions)
 
 
 def parse_questions(questions: DataFrame) -> DataFrame:
     """Each distinct question and literal under its lowest id, parsed. `defect` is null for a sound row."""
-    distinct = _distinct(questions)
+    distinct = distinct_questions(questions)
     return with_readings(distinct, "query_literal", distinct.columns).selectExpr(
         "question_id",
         "question",
@@ -100,9 +101,10 @@ def nested_statements(spark: SparkSession, data_dir: str, output: str | None = N
 def child_statements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Spread the children of each top-level statement over one wide row, with a cell per child and field.
 
-    The result lists each row's cells by name; the stored table has a column for every name that occurs.
+    The result lists each row's cells by name; the stored table has a column for every name that occurs. If those are
+    too many for one table, the rarer ones follow in `wide_statements_1` and so on, for the rows that have any of them.
     """
-    asked = _distinct(read_table(spark, data_dir, "user_questions").where("question IS NOT NULL"))
+    asked = distinct_questions(read_table(spark, data_dir, "user_questions").where("question IS NOT NULL"))
     # Of cells with one name, the last written wins.
     parents = sql(
         """
@@ -122,13 +124,13 @@ def child_statements(spark: SparkSession, data_dir: str, output: str | None = No
         readings=with_families(asked, "query_literal", ["question_id"]),
     )
     parents = materialize(parents)
-    occurring = distinct_levels(parents, "explode(cell_names)")
+    positions = name_positions(parents, "cell_names")
     values = "map_from_arrays(cell_names, zip_with(cell_texts, cell_json, (t, j) -> coalesce(t, j))) AS cells"
-    columns = (f"cells[{literal(name)}] AS {quote(own)}" for name, own in zip(occurring, unique_names(occurring, KEYS)))
-    mentioning = [(word, sum(word in name.lower() for name in occurring)) for word in ("entity", "relation")]
+    mentioning = ", ".join(f"'{word}', count_if(contains(lower(name), '{word}'))" for word in ("entity", "relation"))
     with Outputs(spark, output) as out:
-        out.write("wide_statements", parents.selectExpr(*KEYS, values).selectExpr(*KEYS, *columns))
-        out.report("wide_columns", local_table(spark, mentioning, "word string, n_columns int"))
+        for number, table in enumerate(column_groups(parents.selectExpr(*KEYS, values), KEYS, "cells", positions)):
+            out.write(f"wide_statements_{number}" if number else "wide_statements", table)
+        out.report("wide_columns", positions.selectExpr(f"stack(2, {mentioning}) AS (word, n_columns)"))
     return parents
 
 

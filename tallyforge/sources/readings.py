@@ -3,12 +3,13 @@
 Each is stated twice, in Spark SQL for ordinary literals and in Python for the rest.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import literal, recode
-from tallyforge.sources.python_literals import ORDINARY_DEPTH, UNREADABLE, to_json, with_literal_columns
+from tallyforge.sources.python_literals import ORDINARY_DEPTH, UNREADABLE, parse, to_json, with_literal_columns
 
 READING_SCHEMA = """
     defect string, entity_type string,
@@ -20,6 +21,12 @@ FAMILY_SCHEMA = """
     families array<struct<
         parent_type: string, n_children: int, cells: array<struct<name: string, text: string, json: string>>>>"""
 
+FLAT_STATEMENT_SCHEMA = """
+    statement_no int, entity_type string, statement_type string,
+    cells array<struct<
+        column_name: string, value: struct<kind: string, text: string, json: string>, n_items: int,
+        first_item: struct<kind: string, text: string, json: string>, has_records: boolean>>"""
+
 NOT_A_READING = "no entity type with a list of statements"
 
 _KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "list", dict: "dict"}
@@ -54,6 +61,19 @@ def with_families(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
     return with_literal_columns(df, column, keep, FAMILY_SCHEMA, [families], _read_families)
 
 
+def flat_statements(text: str | None) -> Iterator[tuple]:
+    """A row of `FLAT_STATEMENT_SCHEMA` for each top-level statement of a sound reading, whatever keys it has.
+
+    Cells are named as in `with_families`, and the last written wins a name. A list stays whole, and tells its number
+    of items, the first of them, and whether any is a dict.
+    """
+    with warnings.catch_warnings(action="ignore"):
+        reading = parse(text or "")
+    for number, statement in enumerate(reading["statements"] if _is_sound(reading) else []):
+        cells = [(name, _described(value), *_list_facts(value)) for name, value in dict(_flat(statement)).items()]
+        yield number, _text(reading["entityType"]), _text(statement.get("type")), cells
+
+
 def _dict_sql(value: str) -> str:
     return f"try_variant_get({value}, '$', 'map<string, variant>')"
 
@@ -136,13 +156,30 @@ def _walk(reading: dict) -> Iterator[tuple]:
 
 
 def _cells(parent: dict) -> Iterator[tuple]:
-    pending = [((), f"_{position}" * (position > 0), child) for position, child in reversed(_children(parent))]
+    for position, child in _children(parent):
+        for name, value in _flat(child):
+            yield name + f"_{position}" * (position > 0), *_described(value)[1:]
+
+
+def _flat(record: dict) -> Iterator[tuple[str, object]]:
+    """All values but dicts and None, in the order written, each under the keys that lead to it."""
+    pending = [((), record)]
     while pending:
-        keys, suffix, value = pending.pop()
+        keys, value = pending.pop()
         if isinstance(value, dict):
-            pending += [((*keys, str(key)), suffix, part) for key, part in reversed(value.items())]
+            pending += [((*keys, str(key)), part) for key, part in reversed(value.items())]
         elif value is not None:
-            yield _text(".".join(keys) + suffix), _text(value), None if isinstance(value, str) else to_json(value)
+            yield _text(".".join(keys)), value
+
+
+def _described(value: object) -> tuple[str | None, str | None, str | None]:
+    return _KINDS.get(type(value)), _text(value), None if isinstance(value, str | None) else to_json(value)
+
+
+def _list_facts(value: object) -> tuple[int | None, tuple | None, bool]:
+    if not isinstance(value, list):
+        return None, None, False
+    return len(value), _described(value[0] if value else None), any(isinstance(item, dict) for item in value)
 
 
 def _children(statement: dict) -> list[tuple[int, dict]]:

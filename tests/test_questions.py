@@ -103,6 +103,19 @@ def test_child_statements(spark, tables, tmp_path):
     assert_rows(report(tmp_path, "wide_columns"), counts)
 
 
+def test_a_statement_with_thousands_of_children_gets_its_row_and_all_its_columns(spark, tiny, tmp_path):
+    children = [{"type": "filter", "parameters": {"name": "a.b", "operator": "is", "value": i}} for i in range(3000)]
+    crowded = {"question_id": -1, "question": "q"}
+    crowded["query_literal"] = repr({"entityType": "Memo", "statements": [{"statements": children}]})
+    tables = tiny.changed(tmp_path / "input", "user_questions", lambda rows: [*rows, crowded])
+    (row,) = records(questions.child_statements(spark, tables.dir, str(tmp_path)).where("question_id = -1"))
+    assert (row["n_children"], len(row["cell_names"])) == (3000, 12_000)
+    parts = [stored(tmp_path, folder.name) for folder in tmp_path.glob("wide_statements*")]
+    cells = [cell for part in parts for wide in part if wide["question_id"] == -1 for cell in list(wide.items())[2:]]
+    values = (text or spelled for text, spelled in zip(row["cell_texts"], row["cell_json"]))
+    assert sorted(cell for cell in cells if cell[1]) == list(zip(row["cell_names"], values))
+
+
 def test_catalog_audit(spark, tables):
     flat, listed = by_hand.statements(tables), {row["entity_name"] for row in tables.rows("field_catalog")}
     expected = []
