@@ -13,6 +13,7 @@ from tallyforge.plans import (
     chats,
     documents,
     embeddings,
+    estimators,
     instructions,
     job_ads,
     molecules,
@@ -22,6 +23,7 @@ from tallyforge.plans import (
     questions,
     requests,
     sensors,
+    statement_fields,
     survival,
 )
 from tallyforge.session import build_session
@@ -34,6 +36,7 @@ AREAS = (
     produce,
     passengers,
     survival,
+    estimators,
     requests,
     biopsies,
     embeddings,
@@ -43,6 +46,7 @@ AREAS = (
     job_ads,
     documents,
     questions,
+    statement_fields,
     instructions,
     chats,
 )

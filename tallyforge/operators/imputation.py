@@ -1,7 +1,7 @@
 """Missing values: what to do about each column, and fills taken from similar rows."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.literals import leading, literal, names, quote, recode
 from tallyforge.functions.numeric import finite
 from tallyforge.operators.ordering import running_totals
-from tallyforge.operators.profiling import per_column
+from tallyforge.operators.profiling import frequent_values, per_column
+from tallyforge.operators.quantiles import quantiles
 from tallyforge.operators.relational import LookupTable, concat, lookup
 from tallyforge.runtime import materialize, sql
 
@@ -154,6 +155,51 @@ def peer_medians(df: DataFrame, column: str, peers: Peers, donors: DataFrame | N
     return PeerFills(column, peers, LookupTable(medians, ["probe"]))
 
 
+@dataclass(frozen=True)
+class Cohorts:
+    """Groups of rows that are equal in the `same` columns (null equals nothing), and in `detail` if that is frequent.
+
+    A detail is frequent if more than `frequent_above` of the rows that meet the condition `counted` have it. A row with
+    any other detail, or none, belongs with all rows of its `same` values.
+    """
+
+    same: Sequence[str]
+    detail: str
+    frequent_above: int
+    counted: str = "true"
+
+
+def cohort_medians(train: DataFrame, column: str, cohorts: Cohorts) -> tuple[DataFrame, DataFrame]:
+    """The frequent details, and the exact median of the column's finite values in each cohort."""
+    frequent = frequent_values(train.where(cohorts.counted), cohorts.detail, cohorts.frequent_above)
+    details = LookupTable(frequent.toDF("_detail").selectExpr("*", "_detail AS frequent_detail"), ["_detail"])
+    same = list(map(quote, cohorts.same))
+    rows = train.where(" AND ".join(f"{value} IS NOT NULL" for value in (*same, quote(column)))).selectExpr(
+        f"{_tuple(same)} AS same", f"{quote(cohorts.detail)} AS _detail", f"{quote(column)} AS value"
+    )
+    donors = sql(
+        """
+        SELECT struct(same, detail) AS _cohort, value
+        FROM detailed LATERAL VIEW explode(array_distinct(array(frequent_detail, NULL))) AS detail
+        """,
+        detailed=details.attach_to(rows, ["same", "value"]),
+    )
+    return details.rows, quantiles(donors, "value", ["_cohort"], {"fill": 0.5}).drop("n")
+
+
+def with_cohort_median(
+    df: DataFrame, same: Sequence[str], detail: str, details: DataFrame, medians: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add the `frequent_detail` and the `fill` from `cohort_medians`, given expressions for each row's cohort."""
+    detailed = lookup(df.selectExpr("*", f"{detail} AS _detail"), details, ["_detail"], spread_by)
+    members = detailed.selectExpr("*", f"struct({_tuple(same)} AS same, frequent_detail AS detail) AS _cohort")
+    return lookup(members, medians, ["_cohort"], spread_by).drop("_cohort", "_detail")
+
+
+def _tuple(values: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{value} AS _{number}' for number, value in enumerate(values or ['0']))})"
+
+
 def _near(peers: Peers) -> str:
     return f"double({finite(quote(peers.near))})"
 

@@ -4,16 +4,21 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple, Self
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import count_if
+from pyspark.sql.types import StructType
 
-from tallyforge.functions.literals import literal, recode
+from tallyforge.functions.literals import literal, names, recode
 from tallyforge.functions.numeric import bin_number, finite, indicator
 from tallyforge.functions.text import name_title
 from tallyforge.operators import bootstrap, distributions, imputation, profiling
+from tallyforge.operators.band_join import band_join
 from tallyforge.operators.correlation import correlation_matrix
 from tallyforge.operators.encoding import CategoryEncoder, with_expressions
-from tallyforge.operators.quantiles import quantiles
-from tallyforge.operators.relational import LookupTable, lookup, with_group_size
+from tallyforge.operators.missing_policy import CohortMedian, MissingPolicy, PeerMedian, PeerMode, Rule
+from tallyforge.operators.relational import conform, with_group_size
 from tallyforge.operators.sampling import holdout_label, stratified_folds
 from tallyforge.runtime import concurrently, materialize, sql
 from tallyforge.sources.outputs import Outputs
@@ -24,7 +29,10 @@ TRAIN = "subset = 'train'"
 LABELLED = f"{TRAIN} AND survived IN (0, 1)"
 VALIDATION = {"val": Fraction(1, 4)}
 SEED = 17
-FEATURE_TABLE, FILL_STATISTICS = "passenger_features", "fill_statistics"
+FEATURE_TABLE, FILL_STATISTICS, MISSING_POLICY = "passenger_features", "fill_statistics", "missing_policy"
+TREATED_SCHEMA = """
+    passenger_id bigint, pclass double, full_name string, sex string, age double, sibsp double, parch double,
+    ticket string, fare double, cabin string, embarked string, dropped array<string>, filled array<string>"""
 
 CLASSES = (3, 2, 1)
 PORTS = ("C", "Q", "S")
@@ -35,6 +43,7 @@ FAMILY_EDGES = (0, 1, 3)
 FREQUENT_TITLE = 30
 
 SIMILAR_PASSENGERS = imputation.Peers(among=TRAIN, same=("sex", "pclass"), near="age")
+AGE_COHORTS = CohortMedian(("sex", "pclass"), "title", FREQUENT_TITLE, counted="survived IS NOT NULL")
 FILLED_FROM_PEERS = ("price", "embarked", "family_no")
 
 # How each column is filled if some, but not too many, of its values are missing.
@@ -189,27 +198,72 @@ def impute_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _age_statistics(people: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The frequent titles, and the median age of each cohort: a sex and class, with or without such a title."""
-    frequent = profiling.frequent_values(people.where(f"{TRAIN} AND survived IS NOT NULL"), "title", FREQUENT_TITLE)
-    titles = LookupTable(frequent.selectExpr("title", "title AS common_title"), ["title"])
-    donors = sql(
-        f"""
-        SELECT struct(sex, pclass, cohort_title AS common_title) AS cohort, age
-        FROM titled LATERAL VIEW explode(array_distinct(array(common_title, NULL))) AS cohort_title
-        WHERE {TRAIN} AND sex IS NOT NULL AND pclass IS NOT NULL
-        """,
-        titled=titles.attach_to(people, [KEY]),
-    )
-    return titles.rows, quantiles(donors, "age", ["cohort"], {"median_age": 0.5})
+    return imputation.cohort_medians(people.where(TRAIN), "age", AGE_COHORTS)
 
 
 def _with_filled_ages(people: DataFrame, titles: DataFrame, medians: DataFrame) -> DataFrame:
-    titled = lookup(people, titles, ["title"], [KEY])
-    members = titled.selectExpr("*", "struct(sex, pclass, common_title) AS cohort")
-    return lookup(members, medians, ["cohort"], [KEY]).selectExpr(
+    return imputation.with_cohort_median(people, AGE_COHORTS.same, "title", titles, medians, [KEY]).selectExpr(
         *people.columns,
-        "CASE WHEN age IS NOT NULL THEN 'given' WHEN common_title IS NULL THEN 'class' ELSE 'title' END AS basis",
-        "coalesce(age, median_age) AS filled_age",
+        "CASE WHEN age IS NOT NULL THEN 'given' WHEN frequent_detail IS NULL THEN 'class' ELSE 'title' END AS basis",
+        "coalesce(age, fill) AS filled_age",
+    )
+
+
+def _fill_rule(column: str) -> Rule | None:
+    if column == "age":
+        return AGE_COHORTS
+    rule, peers = {"mode": PeerMode, "median": PeerMedian}.get(TREATMENTS[column]), SIMILAR_PASSENGERS
+    return rule and rule([name for name in peers.same if name != column], peers.near, peers.lower, peers.upper)
+
+
+def treat_missing(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model_dir: str | None = None,
+    columns: Sequence[str] = tuple(TREATMENTS),
+    drop_at: float = 0.25,
+) -> DataFrame:
+    """Learn from the training list which `columns` to drop and how to fill the others, and clean every list so.
+
+    `model_dir` is the output folder of an earlier run, whose saved policy is then used. The stored lists lack the
+    dropped columns; the result has them as null, and names the `dropped` and the `filled` columns of each row.
+    """
+    people = read_table(spark, data_dir, "passengers", optional=["survived"] if model_dir else [])
+    with Outputs(spark, output) as out:
+        if model_dir is None:
+            titles = SQLTransformer(statement=f"SELECT *, {name_title('full_name')} AS title FROM __THIS__")
+            rules = {name: _fill_rule(name) for name in sorted(columns, key=list(TREATMENTS).index)}
+            learner = Pipeline(stages=[titles, MissingPolicy(rules, KEY, drop_at)])
+            policy = out.save_and_reload(MISSING_POLICY, learner.fit(people.where(TRAIN)))
+        else:
+            policy = PipelineModel.load(f"{model_dir}/{MISSING_POLICY}")
+        cleaned = out.store("cleaned_passengers", policy.transform(people).drop("title"), ["subset"])
+        gains = profiling.unpivot(cleaned, {name: f"array_contains(filled, '{name}')" for name in columns}, ["subset"])
+        out.report("filled_values", gains.groupBy("subset", "column_name").agg(count_if("value").alias("n_filled")))
+    dropped = f"cast({literal(policy.stages[-1].dropped)} AS array<string>) AS dropped"
+    return conform(cleaned.selectExpr("*", dropped), StructType.fromDDL(TREATED_SCHEMA))
+
+
+def fill_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the training passengers from whom each missing port or fare is filled.
+
+    Passengers who miss a column and agree in sex, class and age have the same peers, and appear under their lowest id.
+    """
+    peers, gaps = SIMILAR_PASSENGERS, {name: f"{name} IS NULL" for name in ("embarked", "fare")}
+    cells = profiling.unpivot(_passengers(spark, data_dir), gaps, [KEY, "subset", *peers.same, peers.near])
+    keys = ["column_name", *peers.same]
+    groups = sql(
+        f"""
+        SELECT {names(*keys, peers.near)}, min({KEY}) AS {KEY}, count(*) AS n_passengers
+        FROM cells WHERE value GROUP BY ALL
+        """,
+        cells=cells,
     )
+    donors = cells.where(f"{peers.among} AND NOT value").select(KEY, *keys, peers.near)
+    pairs = band_join(groups, donors, keys, (peers.near, peers.near), (KEY, KEY), peers.lower, peers.upper)
+    gap = f"right.{peers.near} - left.{peers.near} AS age_gap"
+    return pairs.selectExpr("left.column_name", f"left.{KEY}", f"right.{KEY} AS peer_id", "left.n_passengers", gap)
 
 
 def survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +372,8 @@ JOBS = (
     impute_ports,
     impute_prices,
     impute_ages,
+    treat_missing,
+    fill_peers,
     survival_rates,
     survival_intervals,
     survival_histograms,

@@ -59,6 +59,16 @@ PRICE_IMPUTATION_SQL = f"WITH {_PEOPLE} {_PRICES}"
 
 AGE_IMPUTATION_SQL = f"WITH {_PEOPLE} {_AGES}"
 
+FILL_PEERS_SQL = f"""
+WITH {_PEOPLE}, gaps AS (
+    SELECT column_name, sex, pclass, age, min(passenger_id) AS passenger_id, count(*) AS n_passengers
+    FROM people, (VALUES ('embarked'), ('fare')) AS columns(column_name)
+    WHERE if(column_name = 'fare', isfinite(fare) IS NOT TRUE, embarked IS NULL) GROUP BY ALL
+)
+SELECT column_name, p.passenger_id, peer.passenger_id AS peer_id, n_passengers, peer.age - p.age AS age_gap
+FROM gaps AS p, {_PEERS} AND if(column_name = 'fare', isfinite(peer.fare), peer.embarked IS NOT NULL)
+"""
+
 # Everything in the feature table but the stage, which is drawn at random.
 MODEL_FEATURES_SQL = f"""
 WITH {_PEOPLE}, ages AS ({_AGES}), prices AS ({_PRICES}), ports AS ({_filled_by_mode("embarked")}),

@@ -16,6 +16,7 @@ SPECIFIED = {
     passengers.impute_ports: passengers_sql.PORT_IMPUTATION_SQL,
     passengers.impute_prices: passengers_sql.PRICE_IMPUTATION_SQL,
     passengers.impute_ages: passengers_sql.AGE_IMPUTATION_SQL,
+    passengers.fill_peers: passengers_sql.FILL_PEERS_SQL,
     passengers.survival_rates: passengers_sql.SURVIVAL_RATES_SQL,
     passengers.survival_histograms: passengers_sql.SURVIVAL_HISTOGRAMS_SQL,
     passengers.outliers: passengers_sql.OUTLIERS_SQL,
