@@ -5,10 +5,13 @@ sign are split into segments by quantised impact. A query takes segments in desc
 a score, and keeps an upper bound for every row. It stops once the exact scores of its leaders prove that all but a few
 rows are out of reach, and those possible members are scored exactly.
 
-Queries travel in blocks. Each task searches one shard for one block, and passes on only k rows per query.
+The shards stay where they are. Queries are broadcast a bounded block at a time, and only k rows per query and task are
+shuffled.
 """
 
+import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,28 +20,23 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import quote
 from tallyforge.llm.arrays import cut_bytes, flat_bytes, run_starts, runs
-from tallyforge.operators.relational import top_per_group
-from tallyforge.runtime import GROUPS_PER_TASK, heavy_groups, materialize, materialize_with_total, sql
+from tallyforge.operators.relational import concat, top_per_group
+from tallyforge.runtime import materialize, materialize_with_total, sql
 
+# Shards are smaller than the first size only to give every core one, and then no smaller than the second.
 VALUES_PER_SHARD = 1 << 20
-MIN_QUERIES_PER_BLOCK = 512
-QUERIES_PER_BLOCK = 8192
+MIN_VALUES_PER_SHARD = 1 << 16
+SHARDS_PER_TASK = 4
+VALUES_PER_BLOCK = 1 << 22
 IMPACT_LEVELS = 48
 
 # A proof is tried after each of this many equal parts of the postings, and holds if it leaves this share of the rows.
 PROOF_ATTEMPTS = 8
 RESCORED_SHARE = 1 / 16
 
-# The arrays of a shard, which are stored as raw bytes. The last four describe the segments.
-ARRAYS = {
-    "ids": np.int64,
-    "vectors": np.int64,
-    "postings": np.int32,
-    "offsets": np.int64,
-    "dimensions": np.int64,
-    "lowest": np.int64,
-    "highest": np.int64,
-}
+# The arrays of a shard, each stored in the narrowest type that holds it. The last four describe the segments.
+ARRAYS = ("ids", "vectors", "postings", "offsets", "dimensions", "lowest", "highest")
+MATCH_SCHEMA = "query_id bigint, match_id bigint, score bigint"
 
 
 @dataclass(frozen=True)
@@ -53,92 +51,89 @@ def quantised(vector: str, scale: int) -> str:
     """An expression for floor(scale * x) of every component; null if one of them is null or not finite."""
     column = quote(vector)
     is_usable = f"forall({column}, x -> abs(x) < double('inf'))"
-    return f"if({is_usable}, transform({column}, x -> floor({scale} * double(x))), NULL)"
+    scaled, refusal = f"{scale} * double(x)", "raise_error('a quantised component overflows 64 bits')"
+    component = f"if(abs({scaled}) < {2.0**63}D, floor({scaled}), {refusal})"
+    return f"if({is_usable}, transform({column}, x -> {component}), NULL)"
 
 
 def build_index(df: DataFrame, key: str, vector: str, values_per_shard: int = VALUES_PER_SHARD) -> ImpactIndex:
     """Index every row's integer `vector` under its integer `key`.
 
-    Rows take no part if the key, the vector or a component is null, or if the vector is so long that a score could
-    overflow 64 bits. A repeated key counts once, with its greatest vector. Short vectors are padded with zeros.
+    Rows take no part if the key, the vector or a component is null. A repeated key counts once, with its greatest
+    vector. Short vectors are padded with zeros. An empty table gives an index in which nothing is found.
     """
     rows, n_values = materialize_with_total(_usable(df, key, vector), "size(vector) + 1")
-    n_shards = max(math.ceil(n_values / values_per_shard), 1)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(n_values / values_per_shard), min(n_values // MIN_VALUES_PER_SHARD, cores), 1)
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
         arrays = _index_arrays(members["id"].to_numpy(), _matrix(members["vector"]))
-        stored = {name: values.astype(dtype).tobytes() for values, (name, dtype) in zip(arrays, ARRAYS.items())}
-        return pa.Table.from_pylist([{"shard": members["shard"][0].as_py(), **stored}])
+        return pa.Table.from_pylist([{"shard": members["shard"][0].as_py(), **dict(zip(ARRAYS, map(_narrow, arrays)))}])
 
-    dealt = heavy_groups(rows.selectExpr("*", f"pmod(xxhash64(id), {n_shards}) AS shard"), ["shard"], n_shards)
+    dealt = rows.selectExpr("*", f"int(pmod(xxhash64(id), {n_shards})) AS shard")
+    grouped = dealt.repartitionById(max(n_shards // SHARDS_PER_TASK, min(n_shards, cores)), "shard").groupBy("shard")
     schema = "shard bigint, " + ", ".join(f"{name} binary" for name in ARRAYS)
-    return ImpactIndex(materialize(dealt.applyInArrow(build, schema)), n_shards)
+    return ImpactIndex(materialize(grouped.applyInArrow(build, schema)), n_shards)
 
 
 def search(
-    index: ImpactIndex, queries: DataFrame, key: str, vector: str, k: int, queries_per_block: int = QUERIES_PER_BLOCK
+    index: ImpactIndex, queries: DataFrame, key: str, vector: str, k: int, values_per_block: int = VALUES_PER_BLOCK
 ) -> DataFrame:
     """Each query's `k` highest scores, or all if there are fewer: `query_id`, `rank` from 1, `match_id` and `score`.
 
     Ties go to the smaller id, and the row with the query's own key is left out. Odd queries are treated as
-    `build_index` treats odd rows.
+    `build_index` treats odd rows. Scores are exact however large the components; the search fails only if one of a
+    shard's best does not fit in 64 bits.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    asked, n_queries = materialize_with_total(_usable(queries, key, vector))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = block_count(n_queries, index.n_shards, cores, queries_per_block)
-
-    def search_shard(block: pa.Table, stored: pa.Table) -> pa.Table:
-        found = [np.zeros((3, 0), np.int64)]
-        if stored.num_rows:
-            shard = Shard(stored.to_pylist()[0])
-            for query_id, query in zip(block["id"].to_pylist(), _matrix(block["vector"], shard.vectors.shape[1])):
-                ids, scores = shard.top(query, query_id, k)
-                found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.hstack(found)), names=["query_id", "match_id", "score"])
+    asked, n_values = materialize_with_total(_usable(queries, key, vector), "size(vector) + 1")
+    n_blocks = n_values // values_per_block + 1
+    blocks = (asked.where(f"pmod(xxhash64(id), {n_blocks}) = {number}").toArrow() for number in range(n_blocks))
+    return concat(*(_search_block(index, block, k) for block in blocks)).select("query_id", "rank", "match_id", "score")
 
-    blocks = asked.selectExpr(
-        "*", f"pmod(xxhash64(id), {n_blocks}) AS block", f"explode(sequence(0L, {index.n_shards - 1})) AS shard"
-    )
-    shards = index.shards.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-    blocks, shards = (heavy_groups(side, ["shard", "block"], index.n_shards * n_blocks) for side in (blocks, shards))
-    found = blocks.cogroup(shards).applyInArrow(search_shard, "query_id bigint, match_id bigint, score bigint")
-    best = top_per_group(found, ["query_id"], "score DESC, match_id", k, "rank")
-    return best.select("query_id", "rank", "match_id", "score")
 
+def _search_block(index: ImpactIndex, block: pa.Table, k: int) -> DataFrame:
+    shared = index.shards.sparkSession.sparkContext.broadcast(block)
 
-def block_count(n_queries: int, n_shards: int, cores: int, queries_per_block: int = QUERIES_PER_BLOCK) -> int:
-    """The fewest blocks of bounded size that keep all cores busy. Each block costs a shuffled copy of the index."""
-    busy = min(math.ceil(cores * GROUPS_PER_TASK / n_shards), math.ceil(n_queries / MIN_QUERIES_PER_BLOCK))
-    return max(math.ceil(n_queries / queries_per_block), busy, 1)
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (Shard(row) for batch in batches for row in batch.to_pylist()):
+            found, vectors = [np.zeros((3, 0), np.int64)], _matrix(shared.value["vector"], shard.vectors.shape[1])
+            for query_id, query in zip(shared.value["id"].to_pylist(), vectors):
+                ids, scores = shard.top(query, query_id, k)
+                found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
+            yield pa.record_batch(list(np.hstack(found)), names=["query_id", "match_id", "score"])
+
+    matches = index.shards.mapInArrow(search_shards, MATCH_SCHEMA)
+    best = materialize(top_per_group(matches, ["query_id"], "score DESC, match_id", k, "rank"))
+    shared.unpersist()
+    return best
 
 
 class Shard:
     """The rows of one shard in order of their ids, and their postings by segment."""
 
     def __init__(self, row: dict):
-        arrays = {name: np.frombuffer(row[name], dtype) for name, dtype in ARRAYS.items()}
-        self.ids, self.vectors = arrays["ids"], arrays["vectors"].reshape(len(arrays["ids"]), -1)
-        self.dimensions, self.lowest, self.highest = arrays["dimensions"], arrays["lowest"], arrays["highest"]
-        self.sizes = np.diff(arrays["offsets"])
-        self.postings = cut_bytes(arrays["postings"].astype(np.int64), 8 * arrays["offsets"])
+        arrays = (np.load(io.BytesIO(row[name])).astype(np.int64) for name in ARRAYS)
+        self.ids, self.vectors, postings, offsets, self.dimensions, self.lowest, self.highest = arrays
+        self.sizes, self.postings = np.diff(offsets), cut_bytes(postings, 8 * offsets)
+        self.largest = np.abs(self.vectors, dtype=float).max(initial=0)
 
     def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the best `k` rows."""
         possible, _ = self.possible_members(query, own_id, k)
-        scores = self.vectors[possible] @ query
+        scores = self._scores(possible, query)
         best = np.argsort(-scores, kind="stable")[:k]
-        return self.ids[possible[best]], scores[best]
+        return self.ids[possible[best]], scores[best].astype(np.int64)
 
     def possible_members(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, int]:
         """Rows that are proven to include the best `k`, and how many postings the proof took."""
         bounds = np.where(self.ids == own_id, -np.inf, 0.0)
         possible, n_read = np.flatnonzero(bounds == 0), 0
-        weights = query[self.dimensions]
+        weights = query[self.dimensions].astype(float)
         ends = weights * self.lowest, weights * self.highest
-        gains, impacts = np.maximum(*ends).astype(float), np.maximum(*np.abs(ends))
+        gains, impacts = np.maximum(*ends), np.maximum(*np.abs(ends))
         order = np.argsort(-impacts)[: np.count_nonzero(impacts)]
         rounding = 1e-12 * len(query) * float(impacts.max(initial=0))
         progress = np.cumsum(self.sizes[order])
@@ -152,16 +147,28 @@ class Shard:
             # A row has one posting per dimension, so it can gain at most the best waiting segment of each.
             to_come = np.zeros(len(query))
             np.maximum.at(to_come, self.dimensions[waiting], gains[waiting])
-            leaders = np.argpartition(bounds, -k)[-k:]
-            possible = np.flatnonzero(bounds >= (self.vectors[leaders] @ query).min() - to_come.sum() - rounding)
+            to_beat = float(self._scores(np.argpartition(bounds, -k)[-k:], query).min())
+            possible = np.flatnonzero(bounds >= to_beat - to_come.sum() - rounding)
         return possible, n_read
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact scores, in integers without a limit if a sum could pass 64 bits on its way."""
+        if self.largest * np.abs(query, dtype=float).sum() < 2.0**62:
+            return self.vectors[rows] @ query
+        return self.vectors[rows].astype(object) @ query.astype(object)
+
+
+def _narrow(values: np.ndarray) -> bytes:
+    reach, file = max(int(values.max(initial=0)), -1 - int(values.min(initial=0))), io.BytesIO()
+    np.save(file, values.astype(np.min_scalar_type(-1 - reach)))
+    return file.getvalue()
+
 
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     return sql(
         """
         SELECT id, max(vector) AS vector FROM rows
-        WHERE id IS NOT NULL AND aggregate(vector, 0D, (total, x) -> total + double(x) * x) < 9E18 GROUP BY id
+        WHERE id IS NOT NULL AND forall(vector, x -> x IS NOT NULL) GROUP BY id
         """,
         rows=df.selectExpr(f"bigint({quote(key)}) AS id", f"cast({quote(vector)} AS array<bigint>) AS vector"),
     )

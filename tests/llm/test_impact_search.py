@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tallyforge.llm import jobs, jobs_sql
-from tallyforge.llm.impact_search import Shard, block_count, build_index, search
+from tallyforge.llm.impact_search import Shard, build_index, search
 from tallyforge.runtime import local_table
 from tests.support import assert_matches_sql, assert_rows, records
 
@@ -35,10 +36,11 @@ def test_proof_stops_early_and_keeps_the_best(spark, spread):
 def test_ties_and_odd_rows_over_many_shards_and_blocks(spark):
     vectors = dict(enumerate(np.random.default_rng(0).integers(-3, 4, (300, 6)).tolist(), -20))
     vectors |= dict.fromkeys(range(300, 450), [3] * 6) | {500: [], 510: [0] * 6, 520: [-9], 530: [1] * 9}
-    unusable = [(None, [9] * 6), (600, None), (610, [9, None]), (620, [1 << 40] * 6)]
+    vectors[620] = [1 << 40] * 6
+    unusable = [(None, [9] * 6), (600, None), (610, [9, None])]
     table = local_table(spark, [*vectors.items(), *unusable, (10, vectors[10]), (20, [-99])], SCHEMA).repartition(3)
     index = build_index(table, "shard", "score", values_per_shard=700)
-    found = search(index, table.where("shard % 10 = 0"), "shard", "score", 4, queries_per_block=20)
+    found = search(index, table.where("shard % 10 = 0"), "shard", "score", 4, values_per_block=140)
     assert index.n_shards > 3
     assert_rows(found, best_matches(vectors, [i for i in vectors if i % 10 == 0], 4))
 
@@ -62,7 +64,19 @@ def test_job_matches_its_sql(spark, sample, tmp_path):
     assert_matches_sql(jobs.search_embeddings(spark, tables.dir), tables, jobs_sql.BEST_MATCHES_SQL)
 
 
-def test_blocks_grow_once_there_are_enough_shards_for_all_cores():
-    assert [block_count(16_384, n_shards, cores=8) for n_shards in (1, 16, 1000)] == [32, 8, 2]
-    assert block_count(16_384, 1000, cores=8, queries_per_block=100) == 164
-    assert block_count(0, 1, cores=8) == 1
+def test_huge_components_fail_only_if_a_score_really_overflows(spark):
+    def matches(vectors: dict[int, list[int]]):
+        table = local_table(spark, vectors.items(), SCHEMA)
+        return search(build_index(table, "shard", "score"), table, "shard", "score", 1)
+
+    cancelling = {0: [1 << 60, 1 << 60, 3], 1: [1 << 60, -(1 << 60), 5], 2: [0, 0, 4], 3: [-1, 0, 0]}
+    assert_rows(matches(cancelling), best_matches(cancelling, list(cancelling), 1))
+    with pytest.raises(PythonException, match="OverflowError"):
+        matches({0: [1 << 40], 1: [1 << 40]})
+
+
+def test_a_search_does_not_shuffle_the_index(spark, request):
+    table = spark.range(50).selectExpr("id", "array(id, 1) AS vector")
+    index = build_index(table, "id", "vector")
+    steps = request.getfixturevalue("steps")
+    assert "partitioning(shard" not in steps(search(index, table, "id", "vector", 3))
