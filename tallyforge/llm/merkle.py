@@ -20,7 +20,6 @@ from tallyforge.llm.veb_layout import DIGEST_BYTES, Layout
 from tallyforge.operators.ordering import running_totals
 from tallyforge.operators.relational import concat
 from tallyforge.runtime import local_table, materialize, materialize_with_total
-from tallyforge.sources.outputs import Outputs
 
 MAX_BLOCK_LEAVES = 1 << 16
 
@@ -160,17 +159,14 @@ class Manifest:
         return disclose(proven.selectExpr("*", "lower(hex(digest)) AS leaf"), "leaf", "subroot", "root", "proof")
 
     def save(self, folder: str) -> None:
-        """Write the manifest as Parquet tables. The `summary`, which holds the root, comes last."""
-        spark, layout = self.entries.sparkSession, self.crown.layout
-        with Outputs(spark, folder) as out:
-            out.write("entries", self.entries)
-            out.write("subroots", self.subroots)
-            for name, forest in (("sources", self.sources), ("crown", self.crown)):
-                for number, tier in enumerate(forest.tiers):
-                    out.write(f"{name}/tier_{number}", tier)
-            out.wait()
-            summary = (self.root, layout.arity, layout.height, len(self.sources.tiers), len(self.crown.tiers))
-            out.store("summary", local_table(spark, [summary], SUMMARY_SCHEMA))
+        """Write the manifest as new Parquet tables, never over older ones. The `summary` with the root comes last."""
+        tables, layout = {"entries": self.entries, "subroots": self.subroots}, self.crown.layout
+        for name, forest in (("sources", self.sources), ("crown", self.crown)):
+            tables |= {f"{name}/tier_{number}": tier for number, tier in enumerate(forest.tiers)}
+        summary = (self.root, layout.arity, layout.height, len(self.sources.tiers), len(self.crown.tiers))
+        tables["summary"] = local_table(self.entries.sparkSession, [summary], SUMMARY_SCHEMA)
+        for name, table in tables.items():
+            table.write.parquet(f"{folder}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
