@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType
 from tallyforge.functions.literals import quote
 from tallyforge.operators.ordering import with_position
 from tallyforge.operators.relational import LookupTable, lookup
-from tallyforge.runtime import materialize, snapshot, sql
+from tallyforge.runtime import materialize, snapshots, sql
 
 
 @dataclass(frozen=True)
@@ -102,6 +102,7 @@ def contractions(links: DataFrame) -> list[LookupTable]:
     the passes grow only as a logarithm.
     """
     steps, left = [], links.where("source != target").select("source", "target")
+    snapshot = snapshots(links.sparkSession)
     for seed in count():
         if left.isEmpty():
             return steps

@@ -4,21 +4,27 @@ A walk follows an edge in proportion to its weight. When it takes an exit, or st
 restarts at a uniformly chosen node of its component. Its limit is found by power iteration. Each step leaves a little
 of the score where it is, which changes no limit but keeps the score from circling a cycle for ever.
 
-Every component stops on its own. Large ones take their steps together, by one join and one sum each. A component with
-a bounded number of links takes the same steps inside a task, because a small chain may need thousands of them.
+Every component stops on its own. Large ones take their steps together, by one join and one sum each. After a step they
+go on from the mix of their last few results that promises the least change (Anderson, 1965), which has the same limit
+and spares most of the slow flow between loosely linked clusters. A component with a bounded number of links takes its
+steps inside a task, because a small chain may need thousands of them.
 """
 
 import logging
+import math
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from tallyforge.functions.literals import array
 from tallyforge.operators.batches import to_numpy
 from tallyforge.operators.edge_tables import Graph, connected_components
-from tallyforge.operators.relational import LookupTable, concat, lookup
-from tallyforge.runtime import materialize, snapshot, sql
+from tallyforge.operators.relational import concat, lookup
+from tallyforge.runtime import local_table, materialize, snapshots, sql
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +32,11 @@ STAYING_SHARE = 0.125
 LINKS_PER_TASK = 1 << 15
 # The links of a hub are dealt to parts of about this size, each of which gets a copy of its score.
 LINKS_PER_PART = 1 << 10
+# A few sums per component are collected in each step, so about this many large components walk at a time.
+COMPONENTS_PER_WAVE = 50_000
+MIXED_RESULTS = 5
+# Mixing is not certain to converge, so after this many steps the plain ones, which are, take over.
+MIXING_STEPS = 200
 
 
 class NotConvergedError(RuntimeError):
@@ -65,7 +76,9 @@ def stationary_distribution(graph: Graph, tolerance: float = 1e-6, max_steps: in
         "int(pmod(xxhash64(target), parts)) AS part",
     )
     small = _walk_in_tasks(nodes.where("is_small"), moves.where("is_small"), tolerance)
-    large = _walk_by_joins(nodes.where("NOT is_small"), moves.where("NOT is_small"), tolerance, max_steps)
+    n_waves = math.ceil(nodes.where("NOT is_small").select("component").distinct().count() / COMPONENTS_PER_WAVE)
+    waves = (f"NOT is_small AND pmod(hash(component), {n_waves}) = {wave}" for wave in range(n_waves))
+    large = [part for own in waves for part in _walk_by_joins(nodes.where(own), moves.where(own), tolerance, max_steps)]
     return members.join(materialize(concat(small, *large)).hint("merge"), "id")
 
 
@@ -88,42 +101,43 @@ def _walk_in_tasks(nodes: DataFrame, moves: DataFrame, tolerance: float) -> Data
 
 def _walk_by_joins(nodes: DataFrame, moves: DataFrame, tolerance: float, max_steps: int) -> Iterator[DataFrame]:
     """The scores of the components, as they settle. The links are shuffled once, and after that only scores."""
-    if nodes.isEmpty():
-        return
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = nodes.sparkSession
+    partitions, snapshot = int(spark.conf.get("spark.sql.shuffle.partitions")), snapshots(spark)
     # The cache is backed by a checkpoint, from which a lost executor's share is read again.
     moves = materialize(moves.drop("component", "is_small")).repartition(partitions, "source", "part").persist()
-    fixed = ["id", "component", "restart", "parts"]
-    state = nodes.selectExpr(*fixed, "1D AS score")
-    shares = sql("SELECT component, avg(restart) AS restarting FROM state GROUP BY ALL", state=state)
-    state = lookup(state, shares, ["component"], ["id"], "inner")
+    walks = sql("SELECT component, min(id) AS walk, avg(restart) AS restarting FROM nodes GROUP BY ALL", nodes=nodes)
+    fixed, products = ["id", "walk", "restart", "parts"], defaultdict(lambda: np.zeros((0, 0)))
+    state = lookup(nodes, walks, ["component"], ["id"], "inner").selectExpr(*fixed, "restarting", "1D AS score")
     try:
         moves.count()
         for step in range(1, max_steps + 1):
-            stepped = snapshot(_step(state, moves))
-            totals = sql(
-                """
-                SELECT component, avg(restart * next_score) AS restarting, avg(abs(change)) AS unrest
-                FROM stepped GROUP BY component
-                """,
-                stepped=stepped,
-            )
-            totals = LookupTable(totals, ["component"])
-            least, most = totals.rows.selectExpr("min(unrest)", "max(unrest)").first()
-            log.debug("step %d changes the scores by %.3g on average", step, most)
-            judged = totals.attach_to(stepped, ["id"], "inner")
-            if least <= tolerance:
-                yield judged.where(f"unrest <= {tolerance}D").select("id", "score")
-            if most <= tolerance:
+            stepped, ages = snapshot(_step(state, moves)), range(min(step, MIXED_RESULTS))
+            totals, mixes, scales = _totals(stepped, ages), [], []
+            log.debug("step %d changes the scores by %.3g on average", step, max(own.unrest for own in totals))
+            for own in totals:
+                if own.unrest <= tolerance:
+                    scales.append((own.walk, own.scale))
+                    continue
+                products[own.walk] = _bordered(products[own.walk], own.products)
+                shares = _calmest_mix(products[own.walk]) if step <= MIXING_STEPS else np.eye(len(ages))[0]
+                mixes.append((own.walk, shares.tolist(), float(shares @ own.restarts)))
+            if scales:
+                settled = local_table(spark, scales, "walk bigint, scale double").hint("broadcast")
+                yield stepped.join(settled, "walk").selectExpr("id", "greatest(score, 0) * scale AS score")
+            if not mixes:
                 return
-            state = judged.where(f"unrest > {tolerance}D").selectExpr(*fixed, "next_score AS score", "restarting")
+            mixing = local_table(spark, mixes, "walk bigint, shares array<double>, restarting double").hint("broadcast")
+            score = " + ".join(f"shares[{age}] * result_{age}" for age in ages)
+            kept = product(("result", "change"), ages[: MIXED_RESULTS - 1])
+            older = (f"{name}_{age} AS {name}_{age + 1}" for name, age in kept)
+            state = stepped.join(mixing, "walk").selectExpr(*fixed, "restarting", f"{score} AS score", *older)
     finally:
         moves.unpersist()
     raise NotConvergedError(f"the walk has not settled within {tolerance} after {max_steps} steps")
 
 
 def _step(state: DataFrame, moves: DataFrame) -> DataFrame:
-    """The `change` that a full step would make to each `score`, and the `next_score`."""
+    """Add the change that a full step would make to each `score`, and the result of a step in which some stays."""
     return sql(
         f"""
         WITH sent AS (
@@ -132,10 +146,39 @@ def _step(state: DataFrame, moves: DataFrame) -> DataFrame:
             SELECT /*+ SHUFFLE_HASH(sent) */ target AS id, sum(probability * score) AS inflow
             FROM moves JOIN sent USING (source, part) GROUP BY target
         )
-        SELECT /*+ SHUFFLE_HASH(received) */ id, component, restart, parts, score,
-               coalesce(inflow, 0) + restarting - score AS change, score + {1 - STAYING_SHARE}D * change AS next_score
+        SELECT /*+ SHUFFLE_HASH(received) */ * EXCEPT (inflow, restarting),
+               coalesce(inflow, 0) + restarting - score AS change_0, score + {1 - STAYING_SHARE}D * change_0 AS result_0
         FROM state LEFT JOIN received USING (id)
         """,
         state=state,
         moves=moves,
     )
+
+
+def _totals(stepped: DataFrame, ages: range) -> list[Row]:
+    """Per walk, the sums that decide whether it stops and how it goes on.
+
+    A mix may leave scores just below 0. Lifting them changes a step by at most twice as much, which `unrest` includes.
+    """
+    return sql(
+        f"""
+        SELECT walk, avg(abs(change_0) + 2 * greatest(-score, 0)) AS unrest, 1 / avg(greatest(score, 0)) AS scale,
+               {array(f"avg(change_0 * change_{age})" for age in ages)} AS products,
+               {array(f"avg(restart * result_{age})" for age in ages)} AS restarts
+        FROM stepped GROUP BY walk
+        """,
+        stepped=stepped,
+    ).collect()
+
+
+def _bordered(older: np.ndarray, newest: list[float]) -> np.ndarray:
+    """The products of the last changes with each other, given those of the newest with itself and the older ones."""
+    products = np.pad(older, (1, 0))[: len(newest), : len(newest)]
+    products[0] = products[:, 0] = newest
+    return products
+
+
+def _calmest_mix(products: np.ndarray) -> np.ndarray:
+    """The shares, which add up to 1, under which the mixed changes are least."""
+    shares = np.linalg.solve(products + 1e-8 * np.diag(products.diagonal()), np.ones(len(products)))
+    return shares / shares.sum()

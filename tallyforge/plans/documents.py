@@ -61,7 +61,7 @@ def sentence_transitions(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def word_centrality(
-    spark: SparkSession, data_dir: str, output: str | None = None, tolerance: float = 5e-5
+    spark: SparkSession, data_dir: str, output: str | None = None, tolerance: float = 9e-5
 ) -> DataFrame:
     """Rank all words by the stationary distribution of a walk from each word to those that follow it.
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -52,14 +53,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a written table. A loop of joins needs one in each pass.
+def snapshots(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function like `materialize` for the state of a loop of joins. Only its last two results stay readable.
 
     A checkpoint inherits the planner's size estimate, which every join multiplies, until its very digits take hours to
-    compute. A table starts afresh from the size of its files.
+    compute. These are written tables, which start afresh from the size of their files.
     """
-    df.write.save(folder := scratch_folder(df.sparkSession), "parquet")
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    folders = cycle([scratch_folder(spark), scratch_folder(spark)])
+
+    def snapshot(df: DataFrame) -> DataFrame:
+        df.write.save(folder := next(folders), "parquet", "overwrite")
+        return spark.read.schema(df.schema).parquet(folder)
+
+    return snapshot
 
 
 def materialize_with_total(df: DataFrame, amount: str = "1") -> tuple[DataFrame, int]:

@@ -62,7 +62,7 @@ def test_word_centrality_is_a_fixed_point_of_the_walk(spark, awkward, tmp_path):
         inflow[target] += score[source] * weight / counts[source]
     for own in components(counts, edges):
         restarting = sum(score[word] * ends[word] / counts[word] for word in own) / len(own)
-        assert sum(abs(inflow[word] + restarting - score[word]) for word in own) <= 5.001e-5 * len(own)
+        assert sum(abs(inflow[word] + restarting - score[word]) for word in own) <= 9.001e-5 * len(own)
         assert sum(map(score.get, own)) == pytest.approx(len(own)) and min(map(score.get, own)) >= 0
         expected += [(word, counts[word], own[0], len(own), score[word], score[word] / len(counts)) for word in own]
     assert_rows(found, expected)

@@ -64,18 +64,18 @@ def test_limits_with_dead_ends_cycles_and_traps_match_matrix_powers(spark):
     assert_rows(found.select("node", "score"), walk_limit(edges).items(), tolerance=1e-6)
 
 
-def test_joins_take_the_same_steps_as_tasks_and_split_a_hub(spark, monkeypatch):
-    hub = [edge for node in range(1, 200) for edge in ((0, node, 1.0), (node, 0, 0.5))]
-    edges = hub + tangle(2, range(200), 800) + tangle(3, range(300, 310), 90) + [(400, 401, 1.0)]
-    graph = graph_of(spark, edges)
-    in_tasks = markov.stationary_distribution(graph, tolerance=1e-3).select("node", "score").collect()
-    assert_rows(in_tasks, walk_limit(edges).items(), tolerance=0.02)
+def test_joins_reach_the_same_limits_and_split_a_hub(spark, monkeypatch):
+    hub = [edge for node in range(1000, 1300) for edge in ((0, node, 1.0), (node, 0, 0.5))]
+    loosely_linked = [(50, 50, 999.0), (50, 51, 1.0), (51, 51, 997.0), (51, 50, 3.0)]
+    edges = hub + loosely_linked + CYCLE_WITH_TAIL + TWO_TRAPS + ODD + tangle(3, range(500, 510), 90)
     monkeypatch.setattr(markov, "LINKS_PER_TASK", 0)
     monkeypatch.setattr(markov, "LINKS_PER_PART", 4)
-    shares, step = [], markov._step
-    monkeypatch.setattr(markov, "_step", lambda state, moves: shares.append(moves) or step(state, moves))
-    assert_rows(markov.stationary_distribution(graph, tolerance=1e-3).select("node", "score"), in_tasks)
-    assert largest_share(shares[0].where("source = 0")) < 0.3
+    steps, step = [], markov._step
+    monkeypatch.setattr(markov, "_step", lambda state, moves: steps.append(moves) or step(state, moves))
+    found = markov.stationary_distribution(graph_of(spark, edges), tolerance=1e-6)
+    assert_rows(found.select("node", "score"), walk_limit(edges).items(), tolerance=1e-3)
+    assert found.where("score < 0").isEmpty()
+    assert len(steps) < 20 and largest_share(steps[0].where("source = 0")) < 0.3
 
 
 def test_a_walk_that_has_not_settled_is_an_error(spark, monkeypatch):
