@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -63,7 +63,7 @@ class LanguageModel:
     def __call__(self, prompts: Sequence[str], max_new_tokens: int) -> list[str]:
         """Continue each prompt up to the end token. A reply depends on its own prompt and the seed alone."""
         tokens, decay, inputs, outputs, bias = self.table.value
-        states, replies = self._read(prompts), [[] for _ in prompts]
+        states, replies = self.states_after(list(map(self.tokeniser(), prompts))), [[] for _ in prompts]
         chances = np.array([self._random(prompt).random(max_new_tokens) for prompt in prompts])
         is_end, running = np.array(tokens, object) == END_TOKEN, np.arange(len(prompts))
         for step in range(max_new_tokens):
@@ -76,15 +76,21 @@ class LanguageModel:
                 replies[row].append(tokens[token])
         return ["".join(reply) for reply in replies]
 
-    def _read(self, prompts: Sequence[str]) -> np.ndarray:
-        """The state after each prompt, which is cut into the longest tokens from the left. Other text is skipped."""
-        tokens, decay, inputs, *_ = self.table.value
+    def tokeniser(self) -> Callable[[str], list[int]]:
+        """A function that cuts a text into the longest tokens from the left. Other text is skipped."""
+        tokens = self.table.value[0]
         ids = {token: number for number, token in enumerate(tokens)}
         by_initial = groupby(sorted(tokens, key=lambda token: (token[0], -len(token))), lambda token: token[0])
         branches = (f"{re.escape(first)}(?:{'|'.join(re.escape(t[1:]) for t in own)})" for first, own in by_initial)
-        pattern, states = re.compile("|".join(branches)), np.zeros((len(prompts), decay.shape[1]))
-        for state, prompt in zip(states, prompts):
-            if backwards := [ids[token] for token in reversed(pattern.findall(prompt))]:
+        pattern = re.compile("|".join(branches))
+        return lambda text: list(map(ids.get, pattern.findall(text)))
+
+    def states_after(self, sequences: Sequence[list[int]]) -> np.ndarray:
+        """The state after each sequence of tokens."""
+        _, decay, inputs, *_ = self.table.value
+        states = np.zeros((len(sequences), decay.shape[1]))
+        for state, ids in zip(states, sequences):
+            if backwards := ids[::-1]:
                 state += inputs[backwards[0]] + (decay[backwards[:-1]].cumprod(axis=0) * inputs[backwards[1:]]).sum(0)
         return states
 

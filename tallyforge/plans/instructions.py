@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyforge.functions.arrays import ordered_list
 from tallyforge.functions.literals import array, literal
 from tallyforge.functions.text import last_bracketed, parse_string_list, python_list, python_string
+from tallyforge.models import adapter
 from tallyforge.models.language_model import LanguageModel, Sampling
 from tallyforge.operators import chat
 from tallyforge.operators.encoding import distinct_levels
 from tallyforge.operators.inference import apply_model
 from tallyforge.operators.sampling import chance
 from tallyforge.plans import questions
-from tallyforge.runtime import materialize, spread, sql
+from tallyforge.runtime import local_table, materialize, spread, sql
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
 
@@ -78,7 +79,7 @@ def _attribute_text(attribute: str) -> str:
 
 
 def with_turns(built: DataFrame, entities: Sequence[str], opening: Sequence[str] = OPENING_TURNS) -> DataFrame:
-    """Add each record's `labels`, its `answer`, and the `turns` of its chat, which for evaluation stop early."""
+    """Add each record's `labels`, `answer` and `whole_chat`, and the `turns` of that which evaluation gets to see."""
     contents = [*(literal(content.format(entities="\n".join(entities))) for content in opening), "question"]
     asked = array(map(chat.turn, cycle(["user", "assistant"]), contents))
     answered = array(
@@ -92,7 +93,8 @@ def with_turns(built: DataFrame, entities: Sequence[str], opening: Sequence[str]
         "*",
         "array_compact(array(entity_type, entity_type2)) AS labels",
         f"{python_list('labels')} AS answer",
-        f"if({TRAIN}, concat({asked}, {answered}), {asked}) AS turns",
+        f"concat({asked}, {answered}) AS whole_chat",
+        f"if({TRAIN}, whole_chat, {asked}) AS turns",
     )
 
 
@@ -155,13 +157,15 @@ def generate_labels(
     load_generator: Callable[[], Generator] | None = None,
     temperature: float = 0.7,
     seed: int = 0,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Run a language model over every evaluation prompt, and store its replies and predicted entity lists.
 
     The model is that of the table `language_model`, sampled at `temperature`, unless `load_generator` gives another.
+    The table is read from `model_dir`, such as the output folder of `tune_model`, or else from the input.
     """
-    sampling = Sampling(temperature, seed=seed)
-    supplied = None if load_generator else LanguageModel.load(read_table(spark, data_dir, "language_model"), sampling)
+    tokens = None if load_generator else read_table(spark, model_dir or data_dir, "language_model")
+    supplied = tokens and LanguageModel.load(tokens, Sampling(temperature, seed=seed))
     with Outputs(spark, output) as out:
         chats = build_chats(spark, data_dir, out, seed)
         prompts = spread(chats.where(EVAL)).selectExpr(
@@ -173,4 +177,27 @@ def generate_labels(
         return judged
 
 
-JOBS = (records, corpus, extract_reply_labels, generate_labels)
+def tune_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, rank: int = 32, rate: float = 0.03, seed: int = 0
+) -> DataFrame:
+    """Fine-tune the language model on the closing exchange of every training chat, and measure each chat's loss.
+
+    The adapter is saved, read back and merged into a new table `language_model` in the output folder.
+    """
+    tokens, n_asked = read_table(spark, data_dir, "language_model"), len(OPENING_TURNS) + 1
+    base = LanguageModel.load(tokens)
+    earlier = f"concat({chat.render(f'slice(whole_chat, 1, {n_asked})')}, {literal(chat.TURN_START + 'assistant\n')})"
+    target = f"substring({chat.render('whole_chat')}, length(earlier) + 1) AS target"
+    shown = ["question_id", "subset", "question", "target"]
+    with Outputs(spark, output) as out:
+        texts = spread(build_chats(spark, data_dir, out, seed)).selectExpr("*", f"{earlier} AS earlier", target)
+        examples = materialize(adapter.with_examples(texts, base, "earlier", "target", shown))
+        tuning = adapter.Tuning(rank=rank, rate=rate, seed=seed)
+        learned, losses = adapter.tune(examples.where(TRAIN), "question_id", base, tuning)
+        out.write("tuning_losses", local_table(spark, losses, "step int, n_tokens bigint, loss double"))
+        merged = out.save_and_reload("adapter", learned).transform(tokens)
+        tuned = LanguageModel.load(out.store("language_model.parquet", merged))
+    return adapter.with_losses(examples, {"base_loss": base, "tuned_loss": tuned}, [*shown, "n_tokens"])
+
+
+JOBS = (records, corpus, extract_reply_labels, generate_labels, tune_model)

@@ -4,8 +4,10 @@ import math
 import re
 
 import numpy as np
+import pytest
 
 from tallyforge import cli
+from tallyforge.models import adapter
 from tallyforge.models.language_model import Sampling
 from tallyforge.plans import instructions
 from tests.by_hand import questions as by_hand
@@ -116,3 +118,45 @@ def test_the_supplied_model_gets_most_held_out_questions_right(spark, sample, tm
     accuracy = np.mean([row["labels"] == row["expected"] for row in rows])
     assert accuracy > 0.7
     assert_rows(report(tmp_path, "generation_accuracy"), [(len(rows), accuracy)])
+
+
+def target_loss(model: list[dict], earlier: str, target: str) -> tuple[int, float]:
+    by_length, state, losses = sorted(model, key=lambda row: -len(row["token"])), np.zeros(64), []
+    outputs, bias = (np.array([row[name] for row in model]) for name in ("output_weights", "bias"))
+    for text, is_target in ((earlier, False), (target, True)):
+        while text:
+            if token := next((row for row in by_length if text.startswith(row["token"])), None):
+                own = token["bias"] + state @ token["output_weights"]
+                losses += [np.logaddexp.reduce(outputs @ state + bias) - own] * is_target
+                state = state * token["decay"] + token["input_weights"]
+            text = text[len(token["token"]) if token else 1 :]
+    return len(losses), np.mean(losses)
+
+
+def test_the_adapters_gradient():
+    random = np.random.default_rng(0)
+    factors, outputs, bias, states = (random.normal(size=shape) for shape in ((8, 2), (5, 3), 5, (9, 3)))
+    given, nudge = (outputs, bias, states, np.arange(9) % 5), 1e-6 * random.normal(size=factors.shape)
+    higher, lower = (adapter.loss_and_gradient(factors + sign * nudge, *given)[0] for sign in (1, -1))
+    assert (adapter.loss_and_gradient(factors, *given)[1] * nudge).sum() == pytest.approx((higher - lower) / 2)
+
+
+def test_tuning_halves_the_loss_and_saves_a_model_that_generates(spark, sample, tmp_path):
+    rows, tuned = records(instructions.tune_model(spark, sample.dir, str(tmp_path))), "language_model.parquet"
+    corpus = {row["question_id"]: row for row in records(instructions.corpus(spark, sample.dir))}
+    assert_rows([list(row.values())[:3] for row in rows], [list(row.values())[:3] for row in corpus.values()])
+    for subset in ("train", "eval"):
+        own = [row for row in rows if row["subset"] == subset]
+        assert np.mean([row["tuned_loss"] for row in own]) < np.mean([row["base_loss"] for row in own]) / 2
+        for row in own[:5]:
+            prompt, answer = map(corpus[row["question_id"]].get, ("prompt", "answer"))
+            whole = prompt if subset == "train" else f"{prompt}<|im_start|>assistant\n{row['target']}"
+            assert whole.endswith(row["target"]) and row["target"].endswith(f"{answer}<|im_end|>\n")
+            assert (whole.count("<|im_start|>"), row["target"].count("<|im_start|>")) == (14, 2)
+            for name, model in (("base_loss", sample.rows("language_model")), ("tuned_loss", stored(tmp_path, tuned))):
+                expected = target_loss(model, whole.removesuffix(row["target"]), row["target"])
+                assert (row["n_tokens"], row[name]) == pytest.approx(expected)
+    trained = sum(step["n_tokens"] for step in stored(tmp_path, "tuning_losses"))
+    assert trained == sum(row["n_tokens"] for row in rows if row["subset"] == "train")
+    for row in instructions.generate_labels(spark, sample.dir, temperature=0, model_dir=str(tmp_path)).take(3):
+        assert row.reply == greedy_reply(stored(tmp_path, tuned), corpus[row.question_id]["prompt"])
