@@ -13,13 +13,13 @@ from tallyforge.models.stages import ModelStage
 from tallyforge.operators.relational import concat, lookup
 from tallyforge.plans import survival
 from tallyforge.plans.passengers import CLASSES, MODEL_FEATURES, PORTS, SEXES, with_group_features
-from tallyforge.runtime import concurrently, spread
-from tallyforge.sources.json_records import typed_field, unpack_records
+from tallyforge.runtime import concurrently, materialize, spread
+from tallyforge.sources.bucketed_table import BucketedTable
+from tallyforge.sources.json_records import REPEATED_KEYS, typed_field, unpack_records
 from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
 
 TICKET_COUNTS = "ticket_counts"
-TICKET_SCHEMA = "ticket string, n_passengers bigint"
 
 
 class Field(NamedTuple):
@@ -49,7 +49,11 @@ FIELDS = (
 
 
 def unpack(requests: DataFrame) -> DataFrame:
-    """One typed row per record of distinct requests, or one `malformed` row for a body that has none to read."""
+    """One typed row per record of distinct requests, or one `malformed` row for a body that has none to read.
+
+    The service lets the last of repeated keys count, so this turns that on in the job's session.
+    """
+    requests.sparkSession.conf.set(REPEATED_KEYS, "true")
     return unpack_records(requests, "body", ["request_id"]).selectExpr(
         "request_id",
         "record_no",
@@ -65,29 +69,29 @@ def validate(unpacked: DataFrame) -> DataFrame:
     return unpacked.selectExpr("*", errors, "size(errors) = 0 AS valid")
 
 
-def store_ticket_counts(spark: SparkSession, data_dir: str, out: Outputs) -> DataFrame:
-    """Count the stored passengers of each ticket once, so that requests need not scan the lists."""
+def store_ticket_counts(spark: SparkSession, data_dir: str, out: Outputs) -> BucketedTable:
+    """Count the stored passengers of each ticket once, so that requests need scan neither the lists nor all counts."""
     people = read_table(spark, data_dir, "passengers").where("ticket IS NOT NULL")
-    return out.store(TICKET_COUNTS, people.groupBy("ticket").count().withColumnRenamed("count", "n_passengers"))
+    counts = people.groupBy("ticket").count().withColumnRenamed("count", "n_passengers")
+    return BucketedTable.store(out, TICKET_COUNTS, counts, "ticket")
 
 
-def with_features(valid: DataFrame, ticket_counts: DataFrame) -> DataFrame:
+def with_features(valid: DataFrame, ticket_counts: BucketedTable) -> DataFrame:
     """Add the model's `features`. A ticket's group is its stored passengers plus its records in that request.
 
     Other requests never count, so an answer does not depend on what else has arrived.
     """
     together = valid.selectExpr("*", "count(*) OVER (PARTITION BY request_id, ticket) AS n_records")
-    known = lookup(together, ticket_counts, ["ticket"], spread_by=["request_id"])
+    known = lookup(together, ticket_counts.rows_for(valid), ["ticket"], spread_by=["request_id"])
     grouped = with_group_features(known.selectExpr("*", "n_records + coalesce(n_passengers, 0) AS shared_with"))
     return grouped.selectExpr("*", f"{vector(list(MODEL_FEATURES.values()))} AS features")
 
 
-def answer(checked: DataFrame, ticket_counts: DataFrame, members: ModelStage) -> DataFrame:
+def answer(checked: DataFrame, ticket_counts: BucketedTable, members: ModelStage) -> DataFrame:
     """Every validated record with its errors, and for a valid one the ensemble's probability and answer."""
     columns = ["request_id", "record_no", "errors"]
     valid = checked.where("valid")
-    needed = ticket_counts.join(valid.select("ticket").distinct(), "ticket", "left_semi")
-    scored = survival.soft_vote(with_features(valid, needed).select(*columns, "features"), members).selectExpr(
+    scored = survival.soft_vote(with_features(valid, ticket_counts).select(*columns, "features"), members).selectExpr(
         *columns, "probability", "if(probability > 0.5, 'survived', 'not survived') AS answer"
     )
     return concat(scored, checked.where("NOT valid").select(*columns))
@@ -103,7 +107,7 @@ def features(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     """The 14 model features of every valid record, counting ticket groups over stored passengers and request."""
     with Outputs(spark, output) as out:
         ticket_counts = store_ticket_counts(spark, data_dir, out)
-    valid = validate(records(spark, data_dir)).where("valid")
+    valid = materialize(validate(records(spark, data_dir)).where("valid"))
     return with_features(valid, ticket_counts).select("request_id", "record_no", "shared_with", "features")
 
 

@@ -8,16 +8,16 @@ from tallyforge.functions.literals import leading, literal, quote
 from tallyforge.runtime import sql
 
 OBJECT = "map<string, variant>"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def unpack_records(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
     """One row per record, with its `record_no` from 0 and the `record` as a map of variants.
 
     In column form all lists must be equally long and give one record per position, while other values repeat.
-    Any other body gives one row with `record_no` -1 and a null record. Of repeated keys the last counts, for
-    which this turns on the session's `spark.sql.variant.allowDuplicateKeys`.
+    Any other body gives one row with `record_no` -1 and a null record. So does one with a repeated key, unless the
+    session's setting `REPEATED_KEYS` is on; then the last counts.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = quote(column)
     # Spark's parser ignores whatever follows the first value. Parsing [body, "<its digest>"] exposes such text.
     framed = f"""try_parse_json(concat('[', {body}, ',"', md5({body}), '"]'))"""

@@ -7,6 +7,7 @@ from tallyforge.models.stages import ModelStage
 from tallyforge.plans import requests, survival
 from tallyforge.runtime import materialize, sql
 from tallyforge.sources import files
+from tallyforge.sources.bucketed_table import BucketedTable
 from tallyforge.sources.outputs import Outputs
 from tallyforge.streaming.inbox import Inbox
 
@@ -62,7 +63,7 @@ def start_scoring(spark: SparkSession, inbox: Inbox, model_dir: str, output: str
     def handle(batch: DataFrame, batch_no: int) -> None:
         batch, session = materialize(batch), batch.sparkSession
         checked = materialize(requests.validate(requests.unpack(batch)))
-        counts = session.read.schema(requests.TICKET_SCHEMA).parquet(f"{model_dir}/{requests.TICKET_COUNTS}")
+        counts = BucketedTable.open(session, f"{model_dir}/{requests.TICKET_COUNTS}")
         with Outputs(session, output) as out:
             out.write(f"unanswered_records/batch={batch_no}", _quarantine(checked, batch))
             out.write(f"answers/batch={batch_no}", requests.answer(checked, counts, members))

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from tallyforge import cli
 from tallyforge.plans import biopsies, passengers
 from tallyforge.runtime import local_table, shared_folder
-from tallyforge.sources import docking, text_files
+from tallyforge.sources import bucketed_table, docking, text_files
 from tallyforge.sources.delimited import read_csv
 from tallyforge.sources.merged_table import MergedTable
 from tallyforge.sources.outputs import Outputs
@@ -116,3 +116,15 @@ def test_the_command_line_runs_jobs_with_settings_and_streams(spark, tiny, tmp_p
     assert all(job in cli.build_parser().format_help() for job in ("survival.ensemble", "sensors.feature_table"))
     given = cli.build_parser().parse_args("produce.price_histogram --input a --output b --edges 1 2.5".split())
     assert given.edges == [1.0, 2.5]
+
+
+def test_a_few_keys_are_fetched_from_their_own_buckets_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed_table, "ROWS_PER_BUCKET", 50)
+    rows = spark.range(1000).selectExpr("string(id) AS ticket", "id * 2 AS n")
+    with Outputs(spark, str(tmp_path)) as out:
+        bucketed_table.BucketedTable.store(out, "counts", rows, "ticket")
+    table = bucketed_table.BucketedTable.open(spark, str(tmp_path / "counts"))
+    found = table.rows_for(local_table(spark, [("7",), ("7",), ("800",), ("unknown",)], "ticket string"))
+    assert_rows(found, [("7", 14), ("800", 1600)])
+    assert len(found.inputFiles()) <= 3 < table.n_buckets
+    assert table.rows_for(rows).count() == 1000 and table.rows_for(rows.limit(0)).isEmpty()
