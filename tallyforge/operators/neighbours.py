@@ -6,8 +6,8 @@ queries with one block of the same cell and returns k rows per query, never all
 - The exact search cuts space into cells of about equal population. A block of queries first searches its own cell,
   which bounds each one's distance to its k-th neighbour, and then sends one packet to every cell, holding just the
   queries that reach it. In many dimensions that is nearly all of them, so cells there are large.
-- The approximate search puts every row in the cells of its few nearest sampled centres, and compares only rows
-  that share one. Each row is shuffled once per centre.
+- The approximate search puts every row in the cells of its few nearest centres, and compares only rows that share
+  one. Each row is shuffled once per centre, and the pairs of blocks of a crowded cell go to different tasks.
 
 Both tables have the columns `id` (unique) and `vector`; the searched one also has a `label`. A row is never its
 own neighbour, and only vectors of equal length are compared.
@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.arrays import ordered_list, pad_right
 from tallyforge.functions.literals import quote
 from tallyforge.operators.batches import to_numpy, with_batch_columns
-from tallyforge.operators.relational import top_per_group
+from tallyforge.operators.relational import LookupTable, top_per_group
 from tallyforge.operators.sampling import fixed_sample
-from tallyforge.runtime import concurrently, materialize, sql
+from tallyforge.runtime import GROUPS_PER_TASK, concurrently, materialize, sql
 
 # Cells have about this many rows from `MANY_DIMENSIONS` on, and fewer in proportion below.
 CELL_ROWS = 8192
@@ -36,10 +36,12 @@ TILE_ROWS = 8192
 QUERIES_PER_STEP = 128
 MAX_DEPTH = 16
 SAMPLE_PER_CELL = 64
-# Cells are drawn in the leading coordinates only, which bounds the sample. Distances use all of them.
+# Cells are drawn in a bounded number of coordinates, which bounds the sample. Distances use all of them.
 MAX_SAMPLE_VALUES = 1 << 25
 ROWS_PER_CENTRE = 256
-MAX_CENTRES = 1 << 15
+ROUTED_WIDTH = 256
+REFINEMENTS = 4
+TILE_BYTES = 4 << 20
 CALIBRATION_QUERIES = 400
 # Squared distances that agree to this many decimals tie, and the lower id comes first.
 TIE_DECIMALS = 9
@@ -59,7 +61,7 @@ def nearest_neighbours(queries: DataFrame, searched: DataFrame, k: int, apart: s
     depth = min(math.ceil(math.log2(max(index.size / cell_rows, 1))), MAX_DEPTH)
     sample = index.sample(min(SAMPLE_PER_CELL << depth, 1 << 20), seed=0) if depth else np.zeros((1, 1))
     cells, width = Cells.around(sample, depth), sample.shape[1]
-    asking, offered = index.pack_both(queries, lambda points: cells.home(points)[:, None], width)
+    asking, offered = index.pack_both(queries, lambda points: cells.home(to_numpy(points))[:, None], width)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packed, at_home in (pair for batch in batches for pair in zip(batch["block"], batch["at_home"])):
@@ -77,34 +79,52 @@ def nearest_neighbours(queries: DataFrame, searched: DataFrame, k: int, apart: s
     return _report(_match(asking, offered, k), k)
 
 
-def approximate_neighbours(points: DataFrame, k: int, recall: float = 0.9, seed: int = 0) -> DataFrame:
+def approximate_neighbours(points: DataFrame, k: int, recall: float = 0.95, seed: int = 0) -> DataFrame:
     """Like `nearest_neighbours` within one table, but finding only about the share `recall` of the true ones.
 
-    An exact search for a few hundred queries shows how many centres a row must join in order to meet that share of
-    its neighbours. Reported distances are exact.
+    Centres are fitted to a sample of at most `MAX_SAMPLE_VALUES` numbers, and every row is indexed. An exact search
+    for a few hundred queries shows how many centres a row must join in order to meet that share of its neighbours.
+    Wide vectors are routed by a random projection. Reported distances are exact.
     """
     index = _Index(points, k, None)
     if not index.size:
         return nearest_neighbours(points, points, k)
-    centres = index.sample(min(math.ceil(index.size / ROWS_PER_CENTRE), MAX_CENTRES), seed)
-    probes, width = materialize(fixed_sample(points, "id", CALIBRATION_QUERIES, seed + 1)), centres.shape[1]
-    true_pairs = sql(
-        f"""
-        SELECT /*+ BROADCAST(pairs) */ {_leading("asker", width)}, {_leading("vector", width)}
-        FROM (SELECT neighbour_id AS id, vector AS asker FROM truth JOIN probes USING (id)) AS pairs
-        JOIN rows USING (id)
-        """,
-        truth=index.search_few(probes),
-        probes=probes,
-        rows=index.rows,
-    ).toArrow()
-    joined = centres_needed(*map(to_numpy, true_pairs.columns), centres, recall) if true_pairs.num_rows else 1
+    width, signs = min(index.width, ROUTED_WIDTH), np.random.default_rng(seed).choice([-1.0, 1.0], index.width)
+
+    def projected(rows: DataFrame, *columns: str) -> list[np.ndarray]:
+        outputs = ", ".join(f"{name} array<double>" for name in columns)
+        short = with_batch_columns(rows, lambda *own: [_project(x, signs, width) for x in own], columns, outputs, [])
+        return [to_numpy(column).reshape(-1, width) for column in short.toArrow().columns]
+
+    def fit_centres() -> np.ndarray:
+        n_centres = math.ceil(index.size / ROWS_PER_CENTRE)
+        size = min(SAMPLE_PER_CELL * n_centres, MAX_SAMPLE_VALUES // width)
+        return refined_centres(*projected(fixed_sample(index.rows, "id", size, seed), "vector"), n_centres)
+
+    def true_pairs() -> list[np.ndarray]:
+        probes = materialize(fixed_sample(points, "id", CALIBRATION_QUERIES, seed + 1))
+        pairs = index.search_few(probes).join(probes, "id").selectExpr("neighbour_id AS id", "vector AS asker")
+        return projected(index.rows.join(pairs.hint("broadcast"), "id"), "asker", "vector")
+
+    centres, (askers, found) = concurrently(points.sparkSession, fit_centres, true_pairs)
+    joined = centres_needed(askers, found, centres, recall) if len(askers) else 1
     shared = points.sparkSession.sparkContext.broadcast(centres)
 
-    def nearest_centres(vectors: np.ndarray) -> np.ndarray:
-        return np.argpartition(_remoteness(vectors, shared.value), joined - 1, axis=1)[:, :joined]
+    def nearest_centres(vectors: pa.Array) -> np.ndarray:
+        return _nearest(_project(vectors, signs, width), shared.value, joined)
+
+    return _report(_match(*_tiled(*index.pack_both(points, nearest_centres)), k).repartition("id").distinct(), k)
 
-    return _report(_match(*index.pack_both(points, nearest_centres, width), k).distinct(), k)
+
+def refined_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """The first points of a sample, moved by a few of Lloyd's steps. Unmoved, short ones would attract most rows."""
+    centres = sample[:count].copy()
+    for _ in range(min(len(sample) // (8 * count), REFINEMENTS)):
+        nearest, sums = _nearest(sample, centres, 1)[:, 0], np.zeros_like(centres)
+        np.add.at(sums, nearest, sample)
+        sizes = np.bincount(nearest, minlength=count)[:, None]
+        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+    return centres
 
 
 def centres_needed(left: np.ndarray, right: np.ndarray, centres: np.ndarray, recall: float) -> int:
@@ -193,8 +213,8 @@ class _Index:
         leading = _leading("vector", min(self.width, MAX_SAMPLE_VALUES // size, 1024))
         return to_numpy(fixed_sample(self.rows, "id", size, seed).selectExpr(leading).toArrow()[0])
 
-    def pack_both(self, queries: DataFrame, cells_of: Callable, width: int) -> list[DataFrame]:
-        """The blocks of the queries and of the searched rows, in the cells given for their leading coordinates."""
+    def pack_both(self, queries: DataFrame, cells_of: Callable, width: int | None = None) -> list[DataFrame]:
+        """The blocks of the queries and of the searched rows, in the cells given for all or `width` coordinates."""
         sides = self._unbounded(queries), self.rows
         return concurrently(queries.sparkSession, *(lambda rows=rows: _pack(rows, cells_of, width) for rows in sides))
 
@@ -223,7 +243,41 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.vecdot(centres, centres) - 2 * points @ centres.T
 
 
-def _pack(rows: DataFrame, cells_of: Callable[[np.ndarray], np.ndarray], width: int) -> DataFrame:
+def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of each point's `count` nearest centres."""
+    parts = np.array_split(points, len(points) * len(centres) // (1 << 21) + 1)
+    return np.vstack([np.argpartition(_remoteness(part, centres), count - 1, axis=1)[:, :count] for part in parts])
+
+
+def _project(vectors: pa.ListArray, signs: np.ndarray, width: int) -> np.ndarray:
+    """Vectors folded to `width` with random signs, which roughly keeps distances (Charikar et al., 2002)."""
+    sizes = to_numpy(vectors.value_lengths())
+    row = np.arange(len(sizes)).repeat(sizes)
+    place = np.arange(len(row)) - (sizes.cumsum() - sizes)[row]
+    folded = np.bincount(row * width + place % width, signs[place] * to_numpy(vectors.flatten()), len(sizes) * width)
+    return folded.reshape(-1, width)
+
+
+def _tiled(asking: DataFrame, offered: DataFrame) -> list[DataFrame]:
+    """Both sides with every cell renamed into tiles, in each of which a bounded share of either side's blocks meet."""
+    sizes = (
+        sql(f"SELECT width, cell, ceil(sum(length(block)) / {TILE_BYTES}) AS {name} FROM side GROUP BY ALL", side=side)
+        for side, name in ((asking, "n_rows"), (offered, "n_columns"))
+    )
+    grids = LookupTable(next(sizes).join(next(sizes), ["width", "cell"]), ["width", "cell"])
+    (n_tiles,) = grids.rows.selectExpr("coalesce(sum(n_rows * n_columns), 0)").first()
+    tasks = max(asking.sparkSession.sparkContext.defaultParallelism, n_tiles // GROUPS_PER_TASK)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        places = f"pmod(xxhash64(block), n_{own}) AS {own}", f"explode(sequence(0L, n_{other} - 1)) AS {other}"
+        copies = grids.attach_to(side, ["block"], "inner").selectExpr("width", "cell", "block", *places)
+        tiles = copies.selectExpr("width", "xxhash64(cell, rows, columns) AS cell", "block")
+        return tiles.repartition(tasks, "width", "cell").hint("merge")
+
+    return [dealt(asking, "rows", "columns"), dealt(offered, "columns", "rows")]
+
+
+def _pack(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], width: int | None) -> DataFrame:
     """Sort rows into their cells and pack them. The sort is by range, so a crowded cell spreads over many tasks."""
     most = TILE_ROWS
 
@@ -234,9 +288,8 @@ def _pack(rows: DataFrame, cells_of: Callable[[np.ndarray], np.ndarray], width:
                 for part in np.array_split(run, math.ceil(len(run) / most)):
                     yield _block_row(widths[run[0]], cells[run[0]], table.drop_columns(["width", "cell"]).take(part))
 
-    placed = with_batch_columns(
-        rows, lambda x: [cells_of(to_numpy(x))], [_leading("vector", width)], "cells array<bigint>", None, 256
-    )
+    routed = "vector" if width is None else _leading("vector", width)
+    placed = with_batch_columns(rows, lambda x: [cells_of(x)], [routed], "cells array<bigint>", None, 256)
     members = materialize(placed).selectExpr("* EXCEPT (cells)", "size(vector) AS width", "explode(cells) AS cell")
     return materialize(members.orderBy("width", "cell", "id").mapInArrow(pack, BLOCK_SCHEMA))
 

@@ -19,7 +19,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 
 
 def approximate_neighbours(
-    spark: SparkSession, data_dir: str, k: int = 3, recall: float = 0.8, seed: int = 0
+    spark: SparkSession, data_dir: str, k: int = 3, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """About the `k` nearest other vectors of every vector, searching only as widely as `recall` requires."""
     found = neighbours.approximate_neighbours(_vectors(spark, data_dir), k, recall, seed)

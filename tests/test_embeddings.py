@@ -1,10 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyforge.operators import neighbours
+from tallyforge.operators.batches import to_arrow
 from tallyforge.plans import embeddings
 from tallyforge.plans.embeddings_sql import NEAREST_NEIGHBOURS_SQL
-from tests.support import assert_matches_sql, assert_rows, records
+from tests.support import assert_matches_sql, assert_rows, largest_share, records
 
 
 @pytest.fixture
@@ -32,7 +34,7 @@ def test_approximate_search_finds_most_neighbours_repeatably(spark, tables, tmp_
     for row in found:
         assert row["vec_id"] != row["neighbour_id"]
         assert row["distance"] == pytest.approx(np.linalg.norm(vectors[row["vec_id"]] - vectors[row["neighbour_id"]]))
-    assert 0.7 * len(exact) <= sum(row["distance"] <= furthest[row["vec_id"]] + 1e-9 for row in found) < len(exact)
+    assert 0.9 * len(exact) <= sum(row["distance"] <= furthest[row["vec_id"]] + 1e-9 for row in found) < len(exact)
     backwards = tables.changed(tmp_path, "embeddings", reversed)
     assert_rows(embeddings.approximate_neighbours(spark, backwards.dir), found)
 
@@ -47,3 +49,17 @@ def test_rows_shuffled_by_the_approximate_search_grow_nearly_linearly():
 
     # Directions drawn at random are the hardest case; all pairs would grow 64-fold.
     assert shuffled_rows(128_000) <= 16 * shuffled_rows(16_000)
+
+
+def test_wide_vectors_are_routed_by_all_coordinates_and_a_crowded_cell_is_split(spark, monkeypatch):
+    for name, size in (("ROUTED_WIDTH", 16), ("TILE_ROWS", 50), ("TILE_BYTES", 30_000)):
+        monkeypatch.setattr(neighbours, name, size)
+    matches, match = [], neighbours._match
+    monkeypatch.setattr(neighbours, "_match", lambda *given: matches.append(match(*given)) or matches[-1])
+    points = np.pad(np.random.default_rng(0).normal(size=(1500, 4)), ((0, 0), (40, 0)))
+    points[:500] *= 1e-3
+    table = pa.table({"id": np.arange(1500), "vector": to_arrow(points), "label": np.zeros(1500, np.int32)})
+    found = records(neighbours.approximate_neighbours(spark.createDataFrame(table), 3))
+    nearest = np.linalg.norm(points[:, None, 40:] - points[:, 40:], axis=2).argsort()[:, 1:4]
+    assert sum(row["neighbour_id"] in nearest[row["id"]] for row in found) >= 0.9 * nearest.size
+    assert largest_share(matches[0]) < 0.25
