@@ -1,5 +1,6 @@
 """Aggregation of NumPy kernels over a table, once or repeatedly."""
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -8,12 +9,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.literals import quote
 from tallyforge.operators.batches import to_numpy
+from tallyforge.operators.inference import once_per_worker
 from tallyforge.runtime import materialize
 
 Block = dict[str, np.ndarray]
@@ -33,6 +35,9 @@ UPDATES_PER_CHECKPOINT = 16
 
 PARTIAL_SCHEMA = StructType().add("part", "long").add("payload", "binary")
 
+# Spark collects a worker's garbage after every task. Unfrozen, the loaded libraries make that outlast a short scan.
+_freeze_libraries = once_per_worker(gc.freeze, "frozen libraries")
+
 
 def add(left, right):
     """The sum of two results of the same shape: numbers, arrays, or lists and tuples of them."""
@@ -43,7 +48,12 @@ def add(left, right):
 
 def scan(df: DataFrame, kernel: Kernel, combine: Callable = add):
     """Apply `kernel` to each block of numeric columns and combine the results. None for an empty table."""
-    partials = _partials(df, lambda batches: map(kernel, _as_blocks(batches, BLOCK_ROWS)), combine)
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, payload in _partial(map(kernel, _as_blocks(batches, BLOCK_ROWS)), combine):
+            yield pa.record_batch({"part": [part], "payload": [payload]})
+
+    partials = df.mapInArrow(per_partition, PARTIAL_SCHEMA)
     return _gather(partials, partials.rdd.getNumPartitions(), combine)
 
 
@@ -53,12 +63,14 @@ class Blocks:
     A hash of its key, the `lot`, decides a row's block and its place there, so results depend neither on how the
     input was stored nor on the number of cores. The cache is backed by a checkpoint, from which a lost executor's
     share is read again. Leaving the `with` block frees it.
+
+    The cache is an RDD. Its blocks are opaque, so there is nothing to optimise, and planning a query for each of a
+    thousand scans would take longer than they do.
     """
 
     def __init__(self, packed: DataFrame, partitions: int):
-        self._packed = packed.persist()
-        self._updates: list[Kernel] = []
-        self.partitions = partitions
+        self.spark, self.partitions, self._n_updates = packed.sparkSession, partitions, 0
+        self._cached = [packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)]
 
     @classmethod
     def pack(cls, df: DataFrame, key: str, size: int, width: int, effort: float = 1, rows: int = BLOCK_ROWS) -> Self:
@@ -73,7 +85,7 @@ class Blocks:
 
         def pack_block(block: pa.Table) -> pa.Table:
             block = block.drop_columns("block_no").sort_by("lot")
-            return pa.Table.from_batches(_pack([dict(zip(block.column_names, map(to_numpy, block.columns)))]))
+            return pa.table({"block": [pickle.dumps(dict(zip(block.column_names, map(to_numpy, block.columns))))]})
 
         dealt = df.selectExpr("*", f"xxhash64({quote(key)}) AS lot", f"int(pmod(lot, {blocks})) AS block_no").drop(key)
         grouped = dealt.repartitionById(partitions, "block_no").groupBy("block_no")
@@ -83,32 +95,28 @@ class Blocks:
         return self
 
     def __exit__(self, *error) -> None:
-        self._packed.unpersist()
+        self._release(keep=0)
 
     def reduce(self, kernel: Kernel, combine: Callable = add):
         """One Spark job: apply `kernel` to every block and combine the results. None for an empty table."""
-        read = self._reader()
-        partials = _partials(self._packed, lambda batches: map(kernel, read(batches)), combine)
-        return _gather(partials, self.partitions, combine)
-
-    def update(self, kernel: Callable[[Block], Block], fold_in: bool = False) -> None:
-        """Add or replace arrays in every block. Scans replay the updates until a checkpoint folds them in."""
-        self._updates.append(kernel)
-        if fold_in or len(self._updates) == UPDATES_PER_CHECKPOINT:
-            read = self._reader()
-            folded = materialize(self._packed.mapInArrow(lambda batches: _pack(read(batches)), "block binary"))
-            self._packed.unpersist()
-            self._packed, self._updates = folded.persist(), []
-
-    def _reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Block]]:
-        updates = tuple(self._updates)
-
-        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-            for batch in batches:
-                for payload in batch[0]:
-                    yield reduce(lambda block, change: block | change(block), updates, _load(payload))
-
-        return read
+        partials = self._cached[-1].mapPartitions(lambda blocks: _partial(map(kernel, blocks), combine))
+        if self.partitions > FAN_IN:
+            partials = self.spark.createDataFrame(partials, PARTIAL_SCHEMA)
+        result = _gather(partials, self.partitions, combine)
+        self._release(keep=1)
+        return result
+
+    def update(self, kernel: Callable[[Block], Block]) -> None:
+        """Add or replace arrays in every block. The next scan caches them, and now and then checkpoints them too."""
+        self._cached.append(self._cached[-1].map(lambda block: block | kernel(block)))
+        self._cached[-1].persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_updates += 1
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            self._cached[-1].checkpoint()
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
 
 
 def _as_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[Block]:
@@ -117,27 +125,18 @@ def _as_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[Block]:
             yield dict(zip(batch.column_names, map(to_numpy, batch.slice(start, rows).columns)))
 
 
-def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in blocks)
-
-
 def _load(payload: pa.BinaryScalar):
     return pickle.loads(payload.as_buffer())
 
 
-def _partials(df: DataFrame, results: Callable[[Iterable], Iterator], combine: Callable) -> DataFrame:
-    """The results of each partition, combined into one row."""
-
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = results(batch for batch in batches if batch.num_rows)
-        for first in pending:
-            payload = pickle.dumps(reduce(combine, pending, first))
-            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "payload": [payload]})
-
-    return df.mapInArrow(per_partition, PARTIAL_SCHEMA)
+def _partial(results: Iterator, combine: Callable) -> Iterator[tuple[int, bytes]]:
+    """The results of a partition, if it has any, combined into one row of `PARTIAL_SCHEMA`."""
+    _freeze_libraries()
+    for first in results:
+        yield TaskContext.get().partitionId(), pickle.dumps(reduce(combine, results, first))
 
 
-def _gather(partials: DataFrame, partitions: int, combine: Callable):
+def _gather(partials: DataFrame | RDD, partitions: int, combine: Callable):
     """Combine the partitions' results up a tree, always in partition order."""
 
     def per_branch(branch: pa.Table) -> pa.Table:

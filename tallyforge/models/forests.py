@@ -152,7 +152,7 @@ def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Forest]:
             return end.value
 
     with data.blocks(effort=4 * len(fits), rows=ROWS_PER_BLOCK) as blocks:
-        blocks.update(partial(_encode, grids), fold_in=True)
+        blocks.update(partial(_encode, grids))
         return _answer_all(side_by_side([fit_one(*numbered) for numbered in enumerate(fits)]), blocks, new_trees)
 
 

@@ -3,18 +3,22 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyforge.models.blocks import BLOCK_ROWS, Block, scan
+from tallyforge.models.blocks import BLOCK_ROWS, Block, Blocks
 from tallyforge.models.stages import sigmoid, storable
 from tallyforge.models.training import Fit, TrainingSet
+from tallyforge.operators.relational import concat
 
 ROWS_BETWEEN_AVERAGES = 2048
 
+# The fold of rows that are only measured.
+WATCHED = -2
+
 # Training has converged once this many epochs have brought no gain.
 PATIENCE = 4
 
@@ -78,10 +82,18 @@ class Network:
 
     def gradient(self, x: np.ndarray, y: np.ndarray, penalty: float = 0.0) -> np.ndarray:
         """The gradient, summed over rows, of the loss plus `penalty` times the squared hidden weights."""
-        *inputs, output = self._forward(x)
+        return self._backward(self._forward(x), y, penalty)
+
+    def loss_and_gradient(self, x: np.ndarray, y: np.ndarray, penalty: float = 0.0) -> tuple[float, np.ndarray]:
+        """The summed `losses` and the `gradient`, from one forward pass."""
+        values = self._forward(x)
+        return LOSSES[self.loss].value(values[-1], y).sum(), self._backward(values, y, penalty)
+
+    def _backward(self, values: list[np.ndarray], y: np.ndarray, penalty: float) -> np.ndarray:
+        *inputs, output = values
         error, parts = LOSSES[self.loss].slope(output, y), []
         for depth, (weights, _) in reversed(list(enumerate(self._layers()))):
-            decay = 2 * penalty * len(x) * weights if penalty and parts else 0.0
+            decay = 2 * penalty * len(y) * weights if penalty and parts else 0.0
             parts += [error.sum(axis=0) * self.biased, (inputs[depth].T @ error + decay).ravel()]
             if depth:
                 error = error @ weights.T * ACTIVATIONS[self.activation][1](inputs[depth])
@@ -177,28 +189,45 @@ class EpochLoss(NamedTuple):
     held_out: float | None
 
 
-def train_networks(data: TrainingSet, fits: Sequence[Fit]) -> list[list[Network]]:
-    """Train all the networks together. For each, return its state at the start and after every epoch."""
-    histories = [[_start(data, learner, held_out)] for learner, held_out in fits]
+class History(list[Network]):
+    """A network at the start and after every epoch, with the `losses` of each of those states."""
+
+    def __init__(self, start: Network):
+        super().__init__([start])
+        self.losses: list[EpochLoss] = []
+
+
+def train_networks(data: TrainingSet, fits: Sequence[Fit], watched: DataFrame | None = None) -> list[History]:
+    """Train all the networks together. The scan that trains an epoch also sums the losses of the state before it.
+
+    `watched` rows, with an `id`, `features` and a `label`, count as held out from every fit and affect none.
+    """
+    histories = [History(_start(data, learner, held_out)) for learner, held_out in fits]
     states = [Adam(history[0].parameters) for history in histories]
     effort = sum(len(state.parameters) for state in states) / (32 * data.width)
-    rows = ROWS_BETWEEN_AVERAGES if any(fit.learner.batch_rows for fit in fits) else BLOCK_ROWS
-    plateaus = [Plateau(learner.tolerance) for learner, _ in fits]
-    with data.blocks(effort, rows) as blocks:
-        for epoch in range(max(fit.learner.epochs for fit in fits) if data.size else 0):
-            running = [i for i, fit in enumerate(fits) if epoch < fit.learner.epochs and not plateaus[i].is_reached]
-            if not running:
-                break
-            work = [(fits[i], histories[i][-1], states[i], plateaus[i].pace) for i in running]
-            for i, (n, loss, sums) in zip(running, blocks.reduce(partial(_epoch_sums, work, epoch, data.seed))):
-                learner = fits[i].learner
+    block_rows = ROWS_BETWEEN_AVERAGES if any(fit.learner.batch_rows for fit in fits) else BLOCK_ROWS
+    plateaus, running = [Plateau(learner.tolerance) for learner, _ in fits], range(len(fits))
+    extra = [watched.selectExpr("id", "features", "label", f"{WATCHED} AS fold")] if watched else []
+    with Blocks.pack(concat(data.rows, *extra), "id", data.size, data.width, effort, block_rows) as blocks:
+        for epoch in count():
+            unfinished = (i for i in running if epoch < fits[i].learner.epochs and not plateaus[i].is_reached)
+            training = list(unfinished) if data.size else []
+            work = [(fits[i], histories[i][-1], states[i], plateaus[i].pace * (i in training)) for i in running]
+            found = blocks.reduce(partial(_epoch_sums, work, epoch, data.seed)) or []
+            for i, (sizes, losses, sums) in zip(running, found):
+                n, learner = sizes[0], fits[i].learner
+                means = (float(loss / size) if size else None for loss, size in zip(losses, sizes))
+                histories[i].losses.append(EpochLoss(epoch, *means))
+                if i not in training:
+                    continue
                 if n and learner.batch_rows:
                     states[i] = Adam(*(part / n for part in sums))
                 elif n:
                     states[i] = states[i].step(sums / n, learner.rate * plateaus[i].pace)
-                plateaus[i].observe(loss / max(n, 1))
+                plateaus[i].observe(losses[0] / max(n, 1))
                 histories[i].append(replace(histories[i][-1], parameters=states[i].parameters))
-    return histories
+            if not (running := training):
+                return histories
 
 
 def fit_networks(data: TrainingSet, fits: Sequence[Fit]) -> list[Network]:
@@ -206,25 +235,6 @@ def fit_networks(data: TrainingSet, fits: Sequence[Fit]) -> list[Network]:
     return [history[-1] for history in train_networks(data, fits)]
 
 
-def loss_curves(rows: DataFrame, histories: dict[int, Sequence[Network]]) -> dict[int, list[EpochLoss]]:
-    """The losses of every state of every network, in one scan. Networks are keyed by their held-out fold."""
-
-    def sums(block: Block) -> list:
-        x, y, found = block["features"], block["label"], []
-        for held_out, history in histories.items():
-            unseen = block["fold"] == held_out
-            totals = [np.bincount(unseen, network.losses(x, y), 2) for network in history]
-            found.append((np.array(totals), np.bincount(unseen, None, 2)))
-        return found
-
-    curves = {held_out: [] for held_out in histories}
-    for held_out, (totals, sizes) in zip(histories, scan(rows.select("features", "label", "fold"), sums) or ()):
-        for epoch, pair in enumerate(totals):
-            means = (float(total / size) if size else None for total, size in zip(pair, sizes))
-            curves[held_out].append(EpochLoss(epoch, *means))
-    return curves
-
-
 def _start(data: TrainingSet, learner: NetworkLearner, held_out: int) -> Network:
     random, sizes = np.random.default_rng(data.seed), (data.width, *learner.hidden, learner.outputs)
     parts = []
@@ -238,18 +248,20 @@ def _start(data: TrainingSet, learner: NetworkLearner, held_out: int) -> Network
 
 
 def _epoch_sums(work: Sequence[tuple[Fit, Network, Adam, float]], epoch: int, seed: int, block: Block) -> list:
+    """Per fit, the numbers and losses of its seen and unseen rows, and what it learns. At pace 0 it only measures."""
     sums = []
     for (learner, held_out), network, state, pace in work:
-        seen = block["fold"] != held_out
-        x, y = block["features"][seen], block["label"][seen]
-        loss = 0.0 if learner.tolerance is None else network.losses(x, y).sum()
-        if not learner.batch_rows:
-            sums.append((len(x), loss, network.gradient(x, y, learner.penalty)))
-            continue
-        order = np.random.default_rng([seed, epoch]).permutation(len(x))
-        for start in range(0, len(x), learner.batch_rows):
-            batch = order[start : start + learner.batch_rows]
-            gradient = replace(network, parameters=state.parameters).gradient(x[batch], y[batch], learner.penalty)
-            state = state.step(gradient / len(batch), learner.rate * pace)
-        sums.append((len(x), loss, [len(x) * part for part in state]))
+        unseen = (block["fold"] == held_out) | (block["fold"] == WATCHED)
+        x, y = block["features"][~unseen], block["label"][~unseen]
+        if pace and not learner.batch_rows:
+            loss, learned = network.loss_and_gradient(x, y, learner.penalty)
+        else:
+            order = np.random.default_rng([seed, epoch]).permutation(len(x))
+            for start in range(0, len(x), learner.batch_rows) if pace else ():
+                batch = order[start : start + learner.batch_rows]
+                gradient = replace(network, parameters=state.parameters).gradient(x[batch], y[batch], learner.penalty)
+                state = state.step(gradient / len(batch), learner.rate * pace)
+            loss, learned = network.losses(x, y).sum(), [len(x) * part for part in state]
+        unseen_loss = network.losses(block["features"][unseen], block["label"][unseen]).sum()
+        sums.append(((len(x), int(unseen.sum())), (loss, unseen_loss), learned))
     return sums

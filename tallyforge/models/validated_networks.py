@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyforge.models.networks import EpochLoss, Network, NetworkLearner, loss_curves, train_networks
+from tallyforge.models.networks import EpochLoss, Network, NetworkLearner, train_networks
 from tallyforge.models.stages import Panel, from_state, to_state
 from tallyforge.models.training import NO_FOLD, Fit, TrainingSet
 from tallyforge.runtime import local_table
@@ -44,21 +44,21 @@ def fit_validated_networks(
     kept = {fit.held_out: KeptFit(fit.best_epoch, from_state(json.loads(fit.network))) for fit in saved}
     wanted = [*range(data.folds), NO_FOLD]
 
-    def train(wave: Sequence[int], learner: NetworkLearner, judged: DataFrame) -> None:
-        histories = dict(zip(wave, train_networks(data, [Fit(learner, held_out) for held_out in wave])))
-        for held_out, curve in loss_curves(judged, histories).items():
-            last = len(histories[held_out]) - 1
+    def train(wave: Sequence[int], learner: NetworkLearner, watched: DataFrame | None = None) -> None:
+        histories = train_networks(data, [Fit(learner, held_out) for held_out in wave], watched)
+        for held_out, history in zip(wave, histories):
+            last, curve = len(history) - 1, history.losses
             epoch = last if held_out == NO_FOLD else best_epoch(curve) or last
-            kept[held_out] = KeptFit(epoch, histories[held_out][epoch])
+            kept[held_out] = KeptFit(epoch, history[epoch])
             row = (held_out, epoch, json.dumps(to_state(kept[held_out].network)), list(map(tuple, curve)))
             fit_name = "all_rows" if held_out == NO_FOLD else f"fold_{held_out}"
             out.store(f"{folder}/{fit_name}", local_table(data.spark, [row], FIT_SCHEMA))
 
     for wave in batched([fold for fold in range(data.folds) if fold not in kept], fits_at_once):
-        train(wave, learner, data.rows)
+        train(wave, learner)
     if NO_FOLD not in kept:
         final = replace(learner, epochs=median_high(fit.epoch for fit in kept.values()))
-        train([NO_FOLD], final, data.rows.unionByName(test.selectExpr("id", "features", "label", f"{NO_FOLD} AS fold")))
+        train([NO_FOLD], final, test)
     return Panel(wanted, [kept[held_out].network for held_out in wanted])
 
 

@@ -13,7 +13,7 @@ from tallyforge.functions.literals import is_in, literal, quote, recode
 from tallyforge.functions.numeric import all_finite, finite, indicator
 from tallyforge.models.least_squares import descend
 from tallyforge.models.moments import grouped_moments
-from tallyforge.models.networks import NetworkLearner, loss_curves, train_networks
+from tallyforge.models.networks import NetworkLearner, train_networks
 from tallyforge.models.stages import ModelStage
 from tallyforge.models.training import Fit, TrainingSet
 from tallyforge.operators import bootstrap, distributions, profiling, quantiles
@@ -213,16 +213,11 @@ def price_network(spark: SparkSession, data_dir: str, output: str | None = None,
     with Outputs(spark, output) as out:
         matrix = price_features(spark, data_dir, out.folder)
         (width,) = matrix.selectExpr("size(features)").first() or (len(AMOUNTS) + 1,)
-        rows = matrix.where("subset != 'test'").selectExpr(
-            "obs_id AS id", "features", "average_price AS label", "int(subset = 'val') AS fold"
-        )
-        (history,) = train_networks(TrainingSet(rows.where("fold = 0"), width, seed=seed), [Fit(PRICE_NETWORK)])
-        curves, network = concurrently(
-            spark,
-            lambda: loss_curves(spread(rows), {1: history}),
-            lambda: out.save_and_reload(SAVED_NETWORK, ModelStage.of(history[-1], "predicted double")),
-        )
-        out.write("price_losses", local_table(spark, curves[1], "epoch int, train_loss double, val_loss double"))
+        rows = matrix.selectExpr("obs_id AS id", "features", "average_price AS label", "subset")
+        data = TrainingSet(rows.where("subset = 'train'"), width, seed=seed)
+        (history,) = train_networks(data, [Fit(PRICE_NETWORK)], watched=rows.where("subset = 'val'"))
+        out.write("price_losses", local_table(spark, history.losses, "epoch int, train_loss double, val_loss double"))
+        network = out.save_and_reload(SAVED_NETWORK, ModelStage.of(history[-1], "predicted double"))
         scored = materialize(network.transform(matrix).drop("features"))
         out.report("price_errors", regression_errors(scored, "average_price", "predicted", ["subset"]))
         return scored

@@ -13,7 +13,7 @@ from tallyforge.functions.text import SPACE, parse_numbers, strip
 from tallyforge.models.gaussian import naive_bayes
 from tallyforge.models.linear import MarginLearner, RadialKernel, fit_margin_models
 from tallyforge.models.moments import Moments, grouped_moments
-from tallyforge.models.networks import NetworkLearner, loss_curves, train_networks
+from tallyforge.models.networks import NetworkLearner, train_networks
 from tallyforge.models.recurrent import TwoWayLstm
 from tallyforge.models.stages import ModelStage, Panel
 from tallyforge.models.training import Fit, TrainingSet
@@ -26,6 +26,7 @@ from tallyforge.sources.outputs import Outputs
 from tallyforge.sources.tables import read_table
 
 WINDOW = ("study_id", "subset", "line_no")
+WINDOW_ID = "struct(study_id, line_no)"
 TRAIN, TEST = "subset = 'train'", "subset = 'test'"
 N_FEATURES = 24
 N_STEPS = 32
@@ -160,7 +161,7 @@ def confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_set(windows: DataFrame, features: str, label: str, width: int, seed: int) -> TrainingSet:
-    columns = ["struct(study_id, line_no) AS id", f"{features} AS features", f"{label} AS label"]
+    columns = [f"{WINDOW_ID} AS id", f"{features} AS features", f"{label} AS label"]
     return TrainingSet(windows.where(TRAIN).selectExpr(*columns), width, seed=seed)
 
 
@@ -224,13 +225,13 @@ def sequence_classifier(
         return _no_predictions(spark)
     class_no = f"array_position({literal(classes)}, activity_id) - 1"
     learner = NetworkLearner((128,), "softmax", epochs, rate=0.003, outputs=len(classes), batch_rows=32, tolerance=2e-3)
-    (history,) = train_networks(_training_set(windows, "encoding", class_no, width, seed), [Fit(learner)])
-    examples = windows.where(f"({TRAIN} OR {TEST}) AND {is_in('activity_id', classes)}").selectExpr(
-        "encoding AS features", f"{class_no} AS label", f"int({TEST}) AS fold"
+    watched = windows.where(f"{TEST} AND {is_in('activity_id', classes)}").selectExpr(
+        f"{WINDOW_ID} AS id", "encoding AS features", f"{class_no} AS label"
     )
-    losses = loss_curves(examples, {1: history})[1]
+    (history,) = train_networks(_training_set(windows, "encoding", class_no, width, seed), [Fit(learner)], watched)
     with Outputs(spark, output) as out:
-        out.write("sequence_losses", local_table(spark, losses, "epoch int, train_loss double, test_loss double"))
+        losses = local_table(spark, history.losses, "epoch int, train_loss double, test_loss double")
+        out.write("sequence_losses", losses)
         head = ModelStage.of(history[-1], "probabilities array<double>", "encoding")
         return _evaluate(head, classes, windows, out, SEQUENCE_CLASSIFIER)
 

@@ -81,7 +81,8 @@ def test_updated_blocks_survive_the_loss_of_everything_cached(spark, monkeypatch
         for step in range(1, 4):
             packed.update(lambda block: {"features": block["features"] + 1})
             assert packed.reduce(lambda block: block["features"].sum()) == (X + step).sum()
-            spark.catalog.clearCache()
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist()
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -97,6 +98,16 @@ def test_distributed_epochs_equal_adam_on_one_machine(spark):
     assert history[-1].parameters == pytest.approx(network.parameters)
 
 
+@pytest.mark.parametrize("batch_rows", [None, 50])
+def test_each_scan_also_gives_the_losses_and_watched_rows_affect_nothing(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr(networks, "ROWS_BETWEEN_AVERAGES", 200)
+    data, fits = training_set(spark), [Fit(NetworkLearner((4,), "squared", 2, 0.01, batch_rows=batch_rows))]
+    (plain,), (history,) = train_networks(data, fits), train_networks(data, fits, training_set(spark, 1 - Y).rows)
+    assert history[-1].parameters == pytest.approx(plain[-1].parameters) and plain.losses[-1].held_out is None
+    expected = [(epoch, own.losses(X, Y).mean(), own.losses(X, 1 - Y).mean()) for epoch, own in enumerate(history)]
+    assert len(expected) == 3 and np.array(history.losses) == pytest.approx(np.array(expected))
+
+
 def test_a_tree_and_a_logistic_model_agree_with_mllib(spark):
     data = training_set(spark)
     vectors = data.rows.withColumn("features", array_to_vector("features"))

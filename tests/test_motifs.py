@@ -138,14 +138,14 @@ def test_trained_heads_beat_the_median_and_finished_folds_are_kept(spark, sample
 
     trained, train_networks = [], validated_networks.train_networks
 
-    def recording(data, fits):
+    def recording(data, fits, watched):
         trained.extend(fit.held_out for fit in fits)
-        return train_networks(data, fits)
+        return train_networks(data, fits, watched)
 
-    def stop_after_one_wave(data, fits):
+    def stop_after_one_wave(data, fits, watched):
         if trained:
             raise InterruptedError("stop made up for the test")
-        return recording(data, fits)
+        return recording(data, fits, watched)
 
     monkeypatch.setattr(validated_networks, "train_networks", stop_after_one_wave)
     with pytest.raises(InterruptedError):
