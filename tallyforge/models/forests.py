@@ -5,7 +5,7 @@ bagged trees of a search share. Bin edges are exact quantiles of the rows that a
 the tree's number and the row's key, so a model does not depend on partitions, or on what is fitted beside it.
 """
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -30,7 +30,7 @@ from tallyforge.models.trees import (
 )
 from tallyforge.operators.bootstrap import unit_poisson
 from tallyforge.operators.ordering import running_totals
-from tallyforge.runtime import sql
+from tallyforge.runtime import concurrently, sql
 
 ROWS_PER_BLOCK = 4096
 
@@ -62,12 +62,7 @@ class Bagging:
 
     def fit(self, grid: Grid | None, seed: int, add_votes: Callable[[Tree], None]) -> Scans[Forest]:
         """Grow the trees side by side."""
-        resample = self.resample
-
-        def amounts(number: int, block: Block) -> tuple[np.ndarray, ...]:
-            rows = unit_poisson(block["lot"], [seed, number]) if resample else np.ones(len(block["lot"]))
-            return rows, rows, rows * block["label"]
-
+        amounts = partial(_bagged_amounts, self.resample, seed)
         trees: list[Tree] = []
         for numbers in batched(range(self.trees), TREES_PER_SCAN):
             growing = [Sapling(partial(amounts, number), self.rules, [seed, number]).grow(grid) for number in numbers]
@@ -85,13 +80,9 @@ class GradientBoosting:
 
     def fit(self, grid: Grid | None, seed: int, add_votes: Callable[[Tree], None]) -> Scans[Forest]:
         """Grow the trees one after another, from the log odds of the labels."""
-        ((negatives, positives),) = yield [lambda block: np.bincount(block["label"], minlength=2)]
+        ((negatives, positives),) = yield [lambda block: np.bincount(block["label"][block["seen"]], minlength=2)]
         start = float(np.log(max(positives, 0.5) / max(negatives, 0.5)))
-
-        def amounts(block: Block) -> tuple[np.ndarray, ...]:
-            p = sigmoid(start + block["vote"])
-            return np.ones(len(p)), p * (1 - p), block["label"] - p
-
+        amounts = partial(_gradient_amounts, start)
         trees: list[Tree] = []
         for number in range(self.trees):
             tree = (yield from Sapling(amounts, self.rules, [seed, number]).grow(grid)).tree
@@ -111,14 +102,9 @@ class AdaBoost:
 
     def fit(self, grid: Grid | None, seed: int, add_votes: Callable[[Tree], None]) -> Scans[Forest]:
         """Grow the trees one after another, stopping at one that is perfect or no better than chance."""
-
-        def amounts(block: Block) -> tuple[np.ndarray, ...]:
-            weights = np.exp(np.clip((0.5 - block["label"]) * block["vote"], -200, 200))
-            return np.ones(len(weights)), weights, weights * block["label"]
-
         trees: list[Tree] = []
         for number in range(self.trees):
-            sapling = yield from Sapling(amounts, self.rules, [seed, number]).grow(grid)
+            sapling = yield from Sapling(_reweighted_amounts, self.rules, [seed, number]).grow(grid)
             leaves = sapling.sums[:, np.isinf(sapling.tree.threshold)]
             wrong, weight = np.minimum(leaves[TARGET], leaves[WEIGHT] - leaves[TARGET]).sum(), leaves[WEIGHT].sum()
             if wrong >= weight * (0.5 - 1e-12):
@@ -137,9 +123,9 @@ class AdaBoost:
 def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Forest]:
     """Fit tree ensembles together. One that has no rows to learn from gives every row the probability 0.5."""
     grids = quantile_grids(data, {(fit.held_out, fit.learner.rules.bins) for fit in fits})
-    new_trees: list[tuple[int, Tree]] = []
 
-    def fit_one(number: int, fit: Fit) -> Scans[Forest]:
+    def fit_one(number: int, new_trees: list[tuple[int, Tree]]) -> Scans[Forest]:
+        fit = fits[number]
         binning = fit.held_out, fit.learner.rules.bins
         if binning not in grids:
             return Forest([], 0.0)
@@ -151,9 +137,18 @@ def fit_forests(data: TrainingSet, fits: Sequence[Fit]) -> list[Forest]:
         except StopIteration as end:
             return end.value
 
-    with data.blocks(effort=4 * len(fits), rows=ROWS_PER_BLOCK) as blocks:
-        blocks.update(partial(_encode, grids))
-        return _answer_all(side_by_side([fit_one(*numbered) for numbered in enumerate(fits)]), blocks, new_trees)
+    def fit_in_step(numbers: list[int]) -> dict[int, Forest]:
+        new_trees: list[tuple[int, Tree]] = []
+        with data.blocks(effort=4 * len(numbers), rows=ROWS_PER_BLOCK) as blocks:
+            blocks.update(partial(_encode, grids))
+            scans = side_by_side([fit_one(number, new_trees) for number in numbers])
+            return dict(zip(numbers, _answer_all(scans, blocks, new_trees)))
+
+    # Bagging takes few, heavy scans and boosting many light ones, so neither waits for the other's.
+    bagged = [number for number, fit in enumerate(fits) if isinstance(fit.learner, Bagging)]
+    kinds = filter(None, (bagged, sorted(set(range(len(fits))) - set(bagged))))
+    forests = ChainMap(*concurrently(data.spark, *(partial(fit_in_step, numbers) for numbers in kinds)))
+    return [forests[number] for number in range(len(fits))]
 
 
 def quantile_grids(data: TrainingSet, binnings: Collection[tuple[int, int]]) -> dict[tuple[int, int], Grid]:
@@ -193,9 +188,23 @@ def _answer_all(scans: Scans[list[Forest]], blocks: Blocks, new_trees: list[tupl
         return end.value
 
 
+def _bagged_amounts(resample: bool, seed: int, number: int, block: Block) -> tuple[np.ndarray, ...]:
+    rows = unit_poisson(block["lot"], [seed, number]) if resample else np.ones(len(block["lot"]))
+    return rows, rows, rows * block["label"]
+
+
+def _gradient_amounts(start: float, block: Block) -> tuple[np.ndarray, ...]:
+    p = sigmoid(start + block["vote"])
+    return np.ones(len(p)), p * (1 - p), block["label"] - p
+
+
+def _reweighted_amounts(block: Block) -> tuple[np.ndarray, ...]:
+    weights = np.exp(np.clip((0.5 - block["label"]) * block["vote"], -200, 200))
+    return np.ones(len(weights)), weights, weights * block["label"]
+
+
 def _encode(grids: dict[tuple[int, int], Grid], block: Block) -> Block:
-    x, fold = block["features"], block["fold"]
-    return {f"encoded {binning}": grid.encode(x[fold != binning[0]]) for binning, grid in grids.items()}
+    return {f"encoded {binning}": grid.encode(block["features"]) for binning, grid in grids.items()}
 
 
 def _add_votes(new_trees: Sequence[tuple[int, Tree]], block: Block) -> Block:
@@ -205,11 +214,9 @@ def _add_votes(new_trees: Sequence[tuple[int, Tree]], block: Block) -> Block:
 
 def _answer(questions: Sequence[tuple], block: Block) -> list:
     """Put each question to the rows that its fit may see."""
-    outside, answers = {}, []
+    seen = {held_out: block["fold"] != held_out for _, (held_out, _), _ in questions}
+    no_votes, answers = np.zeros(len(block["fold"])), []
     for number, binning, question in questions:
-        seen = block["fold"] != binning[0]
-        if binning not in outside:
-            outside[binning] = {name: block[name][seen] for name in ("features", "label", "lot")}
-        vote = block.get(f"vote {number}", np.zeros(len(seen)))[seen]
-        answers.append(question(outside[binning] | {"encoded": block[f"encoded {binning}"], "vote": vote}))
+        own = {"encoded": block[f"encoded {binning}"], "vote": block.get(f"vote {number}", no_votes)}
+        answers.append(question(block | own | {"seen": seen[binning[0]]}))
     return answers

@@ -57,7 +57,7 @@ class Grid:
             else:
                 bundles.append(([feature], np.unique(bins[:, feature], return_inverse=True)[1]))
         starts = np.cumsum([0, *(code.max(initial=0) + 1 for _, code in bundles)])
-        codes = np.array([start + code for start, (_, code) in zip(starts, bundles)], np.int32)
+        codes = np.array([start + code for start, (_, code) in zip(starts, bundles)], np.min_scalar_type(starts[-1]))
         code_bins = np.zeros((starts[-1], len(self.values)), bool)
         for own, (members, _) in zip(codes, bundles):
             code_bins[own[:, None], bins[:, members]] = True
@@ -195,8 +195,9 @@ def combine_answers(left: list, right: list) -> list:
 
 
 def _open_slots(tree: Tree, first_open: int, block: Block) -> tuple[np.ndarray, int]:
-    """Each row's open node from 1, or 0 in a finished leaf, and the number of these slots."""
-    return np.maximum(tree.leaves(block["features"]) - first_open + 1, 0), len(tree.left) - first_open + 1
+    """Each row's open node from 1, or 0 if it is in a finished leaf or not to be `seen`; and the number of slots."""
+    slot = np.maximum(tree.leaves(block["features"]) - (first_open - 1), 0)
+    return slot * block["seen"], len(tree.left) - first_open + 1
 
 
 def _histogram(tree: Tree, first_open: int, amounts: Amounts, block: Block) -> np.ndarray:
@@ -213,9 +214,10 @@ def _ranges(tree: Tree, first_open: int, amounts: Amounts, block: Block) -> tupl
     slot, slots = _open_slots(tree, first_open, block)
     slot *= amounts(block)[ROWS] > 0
     sizes = np.bincount(slot, minlength=slots)
-    x, starts = block["features"][slot.argsort()], (sizes.cumsum() - sizes)[sizes > 0]
-    low, high = np.full((2, slots, x.shape[1]), [[[np.inf]], [[-np.inf]]])
-    low[sizes > 0], high[sizes > 0] = np.minimum.reduceat(x, starts), np.maximum.reduceat(x, starts)
+    order = slot.astype(np.min_scalar_type(slots)).argsort(kind="stable")
+    columns, starts = np.ascontiguousarray(block["features"].take(order, axis=0).T), (sizes.cumsum() - sizes)[sizes > 0]
+    low, high = np.full((2, slots, len(columns)), [[[np.inf]], [[-np.inf]]])
+    low[sizes > 0], high[sizes > 0] = (end.reduceat(columns, starts, axis=1).T for end in (np.minimum, np.maximum))
     return low[1:], high[1:]
 
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tallyforge.models.families import FAMILIES, gradient_boosting
 from tallyforge.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Tables, configured, samples
@@ -56,3 +57,15 @@ def cluster_like(spark, monkeypatch):
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with configured(spark, settings):
         yield
+
+
+@pytest.fixture(scope="module")
+def short_trials():
+    """Let the boosting trials of a search grow a twentieth of the trees drawn, which spares a thousand scans."""
+
+    def shortened(**settings):
+        return gradient_boosting(**settings | {name: settings[name] // 20 for name in settings.keys() & {"trees"}})
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(FAMILIES, "gradient_boosting", shortened)
+        yield

@@ -59,6 +59,7 @@ def test_validation_stream(spark, tables, tmp_path):
     assert_quarantined(stored(tmp_path / "out", "failed_records"), tables)
 
 
+@pytest.mark.usefixtures("short_trials")
 def test_scoring_stream_equals_scoring_all_at_once(spark, tables, tmp_path):
     model_dir, output = str(tmp_path / "model"), str(tmp_path / "out")
     prepare_service(spark, tables.dir, model_dir, QUICK_BUDGET)
