@@ -50,12 +50,17 @@ def transitions(graph: Graph) -> DataFrame:
     return weighed.selectExpr("source", "target", "weight", "weight / out_weight AS probability")
 
 
-def stationary_distribution(graph: Graph, tolerance: float = 1e-6, max_steps: int = 1000) -> DataFrame:
+def stationary_distribution(
+    graph: Graph, tolerance: float = 1e-6, max_steps: int = 1000, start: str = "1"
+) -> DataFrame:
     """The rows of `connected_components`, each with its `score` in the limit of a walk that starts with 1 everywhere.
 
     A component's scores add up to its size, and one more step would change them by at most `tolerance` times that in
     all. Nodes that the walk leaves for good end near 0. A component that has not settled after `max_steps` joins raises
     `NotConvergedError`. An empty graph gives no rows.
+
+    `start` is a positive expression over the graph's nodes, in proportion to which the walk starts instead. A good
+    guess saves steps. It changes the limit only in a component with several traps, from which there is no way out.
     """
     if not 1e-12 <= tolerance < 1:
         raise ValueError(f"the tolerance must lie in [1e-12, 1), not at {tolerance}")
@@ -65,6 +70,7 @@ def stationary_distribution(graph: Graph, tolerance: float = 1e-6, max_steps: in
         "component",
         "component_size",
         "out_weight",
+        f"double({start}) AS guess",
         "coalesce(try_divide(exit_weight, out_weight), 1) AS restart",
         f"int(n_links DIV {LINKS_PER_PART} + 1) AS parts",
         f"component_links <= {LINKS_PER_TASK} AS is_small",
@@ -87,7 +93,7 @@ def _walk_in_tasks(nodes: DataFrame, moves: DataFrame, tolerance: float) -> Data
         own = own.sort_by("id")
         ids, restart, probability = to_numpy(own["id"]), to_numpy(own["restart"]), to_numpy(links["probability"])
         source, target = (np.searchsorted(ids, to_numpy(links[end])) for end in ("source", "target"))
-        score = np.ones(len(ids))
+        score = to_numpy(own["guess"]) / to_numpy(own["guess"]).mean()
         while True:
             change = np.bincount(target, probability * score[source], len(ids)) + (restart * score).mean() - score
             if np.abs(change).mean() <= tolerance:
@@ -95,7 +101,7 @@ def _walk_in_tasks(nodes: DataFrame, moves: DataFrame, tolerance: float) -> Data
             score += (1 - STAYING_SHARE) * change
 
     links = moves.selectExpr("component AS owner", "source", "target", "probability").groupBy("owner")
-    own = nodes.select("component", "id", "restart").groupBy("component")
+    own = nodes.select("component", "id", "restart", "guess").groupBy("component")
     return own.cogroup(links).applyInArrow(walk, "id bigint, score double")
 
 
@@ -105,9 +111,15 @@ def _walk_by_joins(nodes: DataFrame, moves: DataFrame, tolerance: float, max_ste
     partitions, snapshot = int(spark.conf.get("spark.sql.shuffle.partitions")), snapshots(spark)
     # The cache is backed by a checkpoint, from which a lost executor's share is read again.
     moves = materialize(moves.drop("component", "is_small")).repartition(partitions, "source", "part").persist()
-    walks = sql("SELECT component, min(id) AS walk, avg(restart) AS restarting FROM nodes GROUP BY ALL", nodes=nodes)
+    walks = sql(
+        """
+        SELECT component, min(id) AS walk, avg(guess) AS usual, sum(restart * guess) / sum(guess) AS restarting
+        FROM nodes GROUP BY component
+        """,
+        nodes=nodes,
+    )
     fixed, products = ["id", "walk", "restart", "parts"], defaultdict(lambda: np.zeros((0, 0)))
-    state = lookup(nodes, walks, ["component"], ["id"], "inner").selectExpr(*fixed, "restarting", "1D AS score")
+    state = lookup(nodes, walks, ["component"], ["id"]).selectExpr(*fixed, "restarting", "guess / usual AS score")
     try:
         moves.count()
         for step in range(1, max_steps + 1):

@@ -72,7 +72,8 @@ def word_centrality(
     graph = Graph.of(texts.selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (source, target)"))
     with Outputs(spark, output) as out:
         out.write("word_transitions", markov.transitions(graph))
-        ranked = markov.stationary_distribution(graph, tolerance)
+        # Every word leads to the end of a document, so any start has the same limit, and the counts are close to it.
+        ranked = markov.stationary_distribution(graph, tolerance, start="out_weight")
     share = f"score / {graph.nodes.count() or 1} AS probability"
     return ranked.selectExpr("node AS word", "bigint(out_weight) AS n", "component", "component_size", "score", share)
 
