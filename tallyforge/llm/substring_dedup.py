@@ -29,6 +29,8 @@ MAX_WINDOW = 1 << 16
 
 # A task sorts segments with about this many bytes of windows at once, and no anchor may bring more.
 SORT_BYTES = 3 << 20
+# Nor may an anchor bring more segments than the average task has, unless they are as few as this.
+FEW_SEGMENTS = 200
 
 # At most this many anchors, the commonest, are broadcast, so none of the others holds much of a join's rows.
 BROADCAST_ANCHORS = 100_000
@@ -48,7 +50,7 @@ def remove_repeats(
     Adds `n_bytes`, the maximal removed `spans` from `start` to before `stop`, and the `kept` bytes. All occurrences
     go, even overlapping ones within one text, and no match crosses texts. Null, empty and short texts lose nothing,
     while repeated rows that are long enough lose everything. With `whole_characters`, what is left of a character
-    that a span cuts goes too, so that `kept` is valid UTF-8.
+    that a span cuts goes too, so that `kept` is valid UTF-8. An empty table stays empty.
     """
     if not 1 <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW}, not at {min_bytes}")
@@ -135,7 +137,11 @@ def _repeats(pieces: DataFrame, window: int, gram: int, crowd: int) -> DataFrame
 def _repeats_among_distinct(texts: DataFrame, window: int, gram: int, crowd: int) -> DataFrame:
     with_bytes = segments(texts, window, gram, with_bytes=True)
     counts = segments(texts, window, gram, with_bytes=False).groupBy("anchor").count()
-    if gram == window or not (crowded := LookupTable(counts.where(f"count > {crowd}"), ["anchor"])).bytes:
+    # An anchor lasts for about half of the grams of a window.
+    (n_segments,) = texts.selectExpr(f"sum(2 * (octet_length(data) - {window}) / {window - gram + 2} + 1)").first()
+    per_task = (n_segments or 0) / int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(crowd, max(per_task, FEW_SEGMENTS))
+    if gram == window or not (crowded := LookupTable(counts.where(f"count > {most}"), ["anchor"])).bytes:
         return _sort_by_anchor(with_bytes, window, crowd)
     counted = crowded.attach_to(with_bytes, ["owner", "start"])
     passed_on = counted.where("count IS NOT NULL").select("owner", "start", "stop", "data")
