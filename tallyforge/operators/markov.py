@@ -135,7 +135,7 @@ def _walk_by_joins(nodes: DataFrame, moves: DataFrame, tolerance: float, max_ste
                 mixes.append((own.walk, shares.tolist(), float(shares @ own.restarts)))
             if scales:
                 settled = local_table(spark, scales, "walk bigint, scale double").hint("broadcast")
-                yield stepped.join(settled, "walk").selectExpr("id", "greatest(score, 0) * scale AS score")
+                yield materialize(stepped.join(settled, "walk").selectExpr("id", "greatest(score, 0) * scale AS score"))
             if not mixes:
                 return
             mixing = local_table(spark, mixes, "walk bigint, shares array<double>, restarting double").hint("broadcast")
