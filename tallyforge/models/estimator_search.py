@@ -70,16 +70,17 @@ def grid_search(
     stages, tuned = _stages(estimator), {param.parent for setting in grid for param in setting}
     fixed = list(takewhile(lambda stage: stage.uid not in tuned, stages[:-1]))
 
-    def outside(table: DataFrame, held_out: int | None) -> DataFrame:
-        return table if held_out is None else table.where(f"{quote(fold)} IS DISTINCT FROM {held_out}")
+    def outside(held_out: int | None) -> DataFrame:
+        return rows if held_out is None else rows.where(f"{quote(fold)} IS DISTINCT FROM {held_out}")
 
-    def prepare(held_out: int | None) -> PipelineModel:
-        return Pipeline(stages=fixed).copy().fit(outside(rows, held_out))
+    def prepare(held_out: int | None) -> tuple[PipelineModel, DataFrame]:
+        preparation = Pipeline(stages=fixed).copy().fit(train := outside(held_out))
+        return preparation, materialize(preparation.transform(train))
 
     def fit(held_out: int | None, setting: Setting) -> PipelineModel:
-        train = preparations[held_out].transform(outside(rows, held_out))
+        preparation, train = preparations[held_out]
         rest = Pipeline(stages=stages[len(fixed) :]).copy(dict(setting)).fit(train)
-        return PipelineModel([*preparations[held_out].stages, *rest.stages])
+        return PipelineModel([*preparation.stages, *rest.stages])
 
     def validate(number: int, held_out: int) -> tuple[float, DataFrame]:
         predicted = materialize(fit(held_out, grid[number]).transform(rows.where(f"{quote(fold)} = {held_out}")))
