@@ -1,4 +1,4 @@
-"""Questions about paths on any file system that Spark can read."""
+"""Paths on any file system that Spark can read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,9 +6,24 @@ from pyspark.sql.types import StructType
 from tallyforge.runtime import local_table
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path in that form."""
+    parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
 def _matches(spark: SparkSession, pattern: str) -> list:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ())
+    system, parsed = _located(spark, pattern)
+    return list(system.globStatus(parsed) or ())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free, so that nothing is lost."""
+    (system, old), (_, new) = _located(spark, source), _located(spark, target)
+    if system.exists(new):
+        raise FileExistsError(target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

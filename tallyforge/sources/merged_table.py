@@ -1,5 +1,6 @@
 """A Parquet table that numbered batches of changes keep current."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ class MergedTable:
 
     A batch is written as a folder of its own, so its cost does not depend on the size of the table. Once
     `max_parts` folders make up the table, the next batch is merged with them into a snapshot. Only finished
-    folders count, and none is ever changed, so readers are not disturbed and a stopped writer leaves no trace.
+    folders count, and every attempt writes a new one, so readers are not disturbed and nothing is ever deleted.
     Folders older than the latest snapshot are no longer read and may be archived.
     """
 
@@ -39,12 +40,17 @@ class MergedTable:
             return
         if len(parts) >= self.max_parts:
             rows, kind = rows.unionByName(files.read_tables(rows.sparkSession, parts, rows.schema)), "snapshot"
-        self.merge(rows).write.parquet(f"{self.folder}/{batch_no:012d}-{kind}", mode="overwrite")
+        self.merge(rows).write.parquet(f"{self.folder}/{batch_no:012d}.{uuid.uuid4().hex}-{kind}")
 
     def _parts(self) -> list[str]:
-        parts = files.complete_tables(self.spark, f"{self.folder}/*")
+        """The folders that make up the table. If two attempts at a batch both finished, only one counts."""
+        parts = list({_batch_no(part): part for part in files.complete_tables(self.spark, f"{self.folder}/*")}.values())
         return parts[max((i for i, part in enumerate(parts) if part.endswith("-snapshot")), default=0) :]
 
     @staticmethod
     def _newest(parts: list[str]) -> int:
-        return int(parts[-1].rpartition("/")[2].partition("-")[0]) if parts else -1
+        return _batch_no(parts[-1]) if parts else -1
+
+
+def _batch_no(part: str) -> int:
+    return int(part.rpartition("/")[2][:12])

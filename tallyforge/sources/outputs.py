@@ -1,8 +1,10 @@
 """The output folder of a job."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -11,18 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.functions.literals import quote
 from tallyforge.runtime import scratch_folder
+from tallyforge.sources import files
 
 log = logging.getLogger(__name__)
 
 CONCURRENT_WRITES = 4
+# The underscore hides this folder from Spark's readers.
+HISTORY = "_history"
 
 
 class Outputs:
     """Named tables, reports and models under one folder.
 
     Use it as a context manager: side outputs are written while the job goes on, and leaving the block waits
-    for them and raises if one failed. Writing a name again replaces that one table, so jobs can be rerun;
-    nothing else in the folder is touched. Without a folder, a new one under `spark.checkpoint.dir` is used.
+    for them and raises if one failed. Without a folder, a new one under `spark.checkpoint.dir` is used.
+
+    Jobs can be rerun, and nothing is ever deleted. A name that is written again passes to the new version once that
+    is complete, and the earlier one is kept for good as `_history/<time>/<name>`. A write that fails changes no name.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -51,7 +58,7 @@ class Outputs:
 
     def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         """Write a Parquet table now and return what it holds, so that later steps do not compute it again."""
-        df.write.save(self.path(name), "parquet", "overwrite", list(partition_by) or None, **options)
+        self._publish(name, lambda path: df.write.save(path, "parquet", "error", list(partition_by) or None, **options))
         stored = self.spark.read.schema(df.schema).parquet(self.path(name))
         return stored.selectExpr(*map(quote, df.columns)) if partition_by else stored
 
@@ -60,7 +67,7 @@ class Outputs:
     ) -> None:
         """Write a table in the background."""
         partitions = list(partition_by) or None
-        self._start(lambda: df.write.save(self.path(name), file_format, "overwrite", partitions, **options))
+        self._start(name, lambda path: df.write.save(path, file_format, "error", partitions, **options))
 
     def report(self, name: str, df: DataFrame) -> None:
         """Write figures meant for people as JSON lines under `reports/`, in the background."""
@@ -68,12 +75,23 @@ class Outputs:
 
     def save(self, name: str, model: MLWritable) -> None:
         """Save a fitted stage or pipeline in the background."""
-        self._start(lambda: model.write().overwrite().save(self.path(name)))
+        self._start(name, model.save)
 
     def save_and_reload[Stage: MLWritable](self, name: str, model: Stage) -> Stage:
         """Save a fitted stage now and return the copy read back, which is what later users will get."""
-        model.write().overwrite().save(self.path(name))
+        self._publish(name, model.save)
         return type(model).load(self.path(name))
 
-    def _start(self, write: Callable[[], None]) -> None:
-        self._pending.append(self._pool.submit(inheritable_thread_target(self.spark)(write)))
+    def _start(self, name: str, write: Callable[[str], None]) -> None:
+        self._pending.append(self._pool.submit(inheritable_thread_target(self.spark)(self._publish), name, write))
+
+    def _publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Call `write` with a free path, and see that what it wrote ends up under `name`."""
+        if not files.exists(self.spark, self.path(name)):
+            write(self.path(name))
+            return
+        version = self.path(f"{HISTORY}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}")
+        write(draft := f"{version}/_draft")
+        files.move(self.spark, self.path(name), f"{version}/{name}")
+        files.move(self.spark, draft, self.path(name))
+        self.spark.catalog.refreshByPath(self.path(name))

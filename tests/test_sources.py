@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.feature import Binarizer
 
 from tallyforge import cli
 from tallyforge.plans import biopsies, passengers
@@ -86,6 +87,38 @@ def test_a_merged_table_compacts_and_ignores_repeated_and_unfinished_batches(spa
     assert_rows(table.read(docking.SCORE_SCHEMA), [("m", 0.0, 9, 3)])
 
 
+def test_a_batch_that_is_tried_again_counts_once_and_spares_the_first_attempt(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), docking.latest_scores)
+    table.add(0, rows := local_table(spark, [("m", -1.0, 9, 1)], docking.SCORE_SCHEMA))
+    (marker,) = tmp_path.glob("*/_SUCCESS")
+    marker.unlink()
+    unfinished = set(tmp_path.rglob("*"))
+    table.add(0, rows)
+    assert unfinished < set(tmp_path.rglob("*"))
+    marker.touch()
+    assert_rows(table.read(docking.SCORE_SCHEMA), [("m", -1.0, 9, 1)])
+
+
+def test_a_rerun_keeps_the_earlier_table_and_a_failed_one_leaves_it_in_place(spark, tmp_path):
+    for size in (3, 5):
+        with Outputs(spark, str(tmp_path)) as out:
+            assert out.store("results/ids", spark.range(size)).count() == size
+    (version,) = (tmp_path / "_history").iterdir()
+    assert spark.read.parquet(str(version / "results/ids")).count() == 3
+    with pytest.raises(PySparkException, match="made up"), Outputs(spark, str(tmp_path)) as out:
+        out.write("results/ids", spark.range(1).selectExpr("string(raise_error('failure made up for the test')) AS x"))
+    assert len(stored(tmp_path, "results/ids")) == 5
+
+
+def test_a_table_or_a_model_can_be_replaced_by_one_made_from_it(spark, tmp_path):
+    with Outputs(spark, str(tmp_path)) as out:
+        assert_rows(out.store("ids", out.store("ids", spark.range(3)).where("id > 1")), [(2,)])
+        first = out.save_and_reload("stage", Binarizer(threshold=1.0))
+        assert out.save_and_reload("stage", first.setThreshold(2.0)).getThreshold() == 2
+    (earlier,) = tmp_path.glob("_history/*/stage")
+    assert Binarizer.load(str(earlier)).getThreshold() == 1
+
+
 def test_outputs_leave_other_files_alone_and_raise_when_a_write_fails(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(PySparkException, match="made up"), Outputs(spark, str(tmp_path)) as out:
