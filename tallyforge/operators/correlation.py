@@ -1,14 +1,14 @@
 """Pearson and Spearman correlation over pairwise complete rows."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, permutations
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import array, leading, literal, names, quote
 from tallyforge.functions.numeric import finite, is_finite
 from tallyforge.operators.ordering import running_totals
-from tallyforge.runtime import materialize, sql
+from tallyforge.runtime import concurrently, materialize, sql
 
 # A value is frequent if it holds more than one in this many of a column's rows, so a column has fewer such values.
 FREQUENT_VALUES = 1000
@@ -23,62 +23,75 @@ def pearson(x: str, y: str) -> str:
 def correlation_matrix(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per pair of columns of a table with a unique `key`: `col_a`, `col_b`, `n`, `pearson` and `spearman`.
 
-    Only rows where both values are finite count, and ranks are taken anew within those rows, with ties
-    sharing their mean rank. Still each column is sorted only once: its distinct values carry one count per
-    partner column, and the running totals of those counts are its ranks against every partner. The ranks of
-    frequent values are broadcast, so that no value weighs on one task of the join that finds the others.
+    Only rows where both values are finite count, and ranks are taken anew within those rows, with ties sharing their
+    mean rank. Still each column is sorted only once: its distinct values carry one count per pattern of missing
+    partners, and the running totals of those counts are its ranks. So a table without gaps moves one rank per cell. The
+    ranks of frequent values are broadcast, so that no value weighs on one task of the join that finds the others.
     """
     columns = sorted(columns)
-    values = [f"double({quote(column)})" for column in columns]
-    partners = [f"with_{i}" for i in range(len(columns))]
-    cells = df.selectExpr(
-        f"{quote(key)} AS _row",
-        f"{array(map(is_finite, values))} AS present",
-        f"posexplode({array(map(finite, values))}) AS (column_no, value)",
-    ).where("value IS NOT NULL")
-    counts = ", ".join(f"count_if(present[{i}]) AS {partner}" for i, partner in enumerate(partners))
+    values = [f"v{i}" for i in range(len(columns))]
+    usable = (f"{finite(f'double({quote(column)})')} AS {value}" for column, value in zip(columns, values))
+    rows = df.selectExpr(f"{quote(key)} AS _row", *usable)
+    by_value, by_rank = concurrently(
+        df.sparkSession, lambda: materialize(pearson_matrix(df, columns)), lambda: _rank_correlations(rows, values)
+    )
+    named = by_rank.selectExpr(f"{literal(columns)}[i] AS col_a", f"{literal(columns)}[j] AS col_b", "spearman")
+    return by_value.join(named, ["col_a", "col_b"], "left")
+
+
+def missing_patterns(rows: DataFrame, values: Sequence[str]) -> list[int]:
+    """A number from 0 for each column, which it shares with those that are null in exactly the same rows."""
+    pairs = list(combinations(range(len(values)), 2))
+    gaps = rows.selectExpr(*(f"{quote(value)} IS NULL AS gap{i}" for i, value in enumerate(values))).distinct()
+    differ = dict(zip(pairs, gaps.selectExpr(*(f"bool_or(gap{i} != gap{j})" for i, j in pairs)).first()))
+    leaders = [next(i for i in range(j + 1) if not differ.get((i, j))) for j in range(len(values))]
+    return [sorted(set(leaders)).index(leader) for leader in leaders]
+
+
+def _rank_correlations(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The `spearman` correlation of columns number `i` and `j`. Only products need the ranks back in their rows."""
+    patterns = missing_patterns(rows, values)
+    partners = {f"with_{pattern}": value for pattern, value in zip(patterns, values)}
+    cells = rows.selectExpr("*", f"posexplode({array(values)}) AS (column_no, value)").where("value IS NOT NULL")
+    counts = ", ".join(f"count({value}) AS {partner}" for partner, value in partners.items())
     counted = sql(f"SELECT column_no, value, {counts} FROM cells GROUP BY ALL", cells=cells)
-    centred = (f"{partner}_before + ({partner} - {partner}_total) / 2" for partner in partners)
-    own, own_total = (f"{array(partner + suffix for partner in partners)}[column_no]" for suffix in ("", "_total"))
-    ranks = materialize(
-        running_totals(counted, ["column_no"], ["value"], partners).selectExpr(
-            "column_no", "value", f"{array(centred)} AS rank_with", f"{own} * {FREQUENT_VALUES} > {own_total} AS is_hot"
-        )
+    own, own_total = (f"{array(f'with_{own}{suffix}' for own in patterns)}[column_no]" for suffix in ("", "_total"))
+    ranks = running_totals(counted, ["column_no"], ["value"], list(partners)).selectExpr(
+        *counted.columns,
+        f"{array(f'{partner}_before + ({partner} - {partner}_total) / 2' for partner in partners)} AS rank_with",
+        f"{own} * {FREQUENT_VALUES} > {own_total} AS is_hot",
     )
-    pairs = list(combinations(range(len(columns)), 2))
-    products = [f"sum(r{i}[{j}] * r{j}[{i}]) AS p{i}_{j}" for i, j in pairs]
-    squares = [
-        f"sum(r{i}[{j}] * r{i}[{j}]) FILTER (WHERE r{j} IS NOT NULL) AS s{i}_{j}"
-        for i, j in permutations(range(len(columns)), 2)
-    ]
-    results = array(
-        f"""struct({literal(columns[i])} AS col_a, {literal(columns[j])} AS col_b,
-                   try_divide(p{i}_{j}, sqrt(s{i}_{j} * s{j}_{i})) AS spearman)"""
-        for i, j in pairs
+    squares = array(f"sum({partner} * rank_with[{own}] * rank_with[{own}])" for own, partner in enumerate(partners))
+    products = array(
+        f"struct({i} AS i, {j} AS j, sum(r{i}[{patterns[j]}] * r{j}[{patterns[i]}]) AS product)"
+        for i, j in combinations(range(len(values)), 2)
     )
-    by_rank = sql(
+    return sql(
         f"""
         WITH hot AS (
             SELECT column_no, value, rank_with FROM ranks WHERE is_hot
         ), ranked_cells AS (
             SELECT /*+ BROADCAST(hot) */ _row, column_no, rank_with FROM cells JOIN hot USING (column_no, value)
             UNION ALL
-            SELECT _row, column_no, rank_with
+            SELECT /*+ MERGE(ranks) */ _row, column_no, rank_with
             FROM (SELECT /*+ BROADCAST(hot) */ * FROM cells ANTI JOIN hot USING (column_no, value))
             JOIN ranks USING (column_no, value)
         ), ranked_rows AS (
-            SELECT {", ".join(f"by_column[{i}] AS r{i}" for i in range(len(columns)))}
+            SELECT {", ".join(f"by_column[{i}] AS r{i}" for i in range(len(values)))}
             FROM (
-                SELECT map_from_entries(collect_list(struct(column_no, rank_with))) AS by_column
+                SELECT map_from_arrays(collect_list(column_no), collect_list(rank_with)) AS by_column
                 FROM (TABLE ranked_cells DISTRIBUTE BY _row) GROUP BY _row
             )
+        ), spreads AS (
+            SELECT column_no, {squares} AS squares FROM ranks GROUP BY column_no
         )
-        SELECT inline({results}) FROM (SELECT {", ".join(products + squares)} FROM ranked_rows)
+        SELECT i, j, try_divide(product, sqrt(a.squares[pattern[j]] * b.squares[pattern[i]])) AS spearman
+        FROM (SELECT inline(sums), {literal(patterns)} AS pattern FROM (SELECT {products} AS sums FROM ranked_rows))
+        JOIN spreads AS a ON a.column_no = i JOIN spreads AS b ON b.column_no = j
         """,
-        cells=cells,
-        ranks=ranks,
+        cells=cells.drop(*values),
+        ranks=materialize(ranks),
     )
-    return pearson_matrix(df, columns).join(by_rank, ["col_a", "col_b"])
 
 
 def label_correlations(df: DataFrame, value: str, label: str, by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from tallyforge.operators import distributions, graphs, imputation, neighbours, ordering, relational, sampling
 from tallyforge.operators.batches import to_numpy
-from tallyforge.operators.correlation import correlation_matrix, pearson_matrix
+from tallyforge.operators.correlation import correlation_matrix, missing_patterns, pearson_matrix
 from tallyforge.operators.encoding import CategoryEncoder, Standardizer, distinct_levels
 from tallyforge.operators.metrics import class_scores, confusion_counts, overall_scores
 from tallyforge.operators.quantiles import percentile_rank, quantiles
@@ -75,6 +75,18 @@ def test_correlations_of_tied_constant_and_absent_columns(spark):
     assert_rows(pearson_matrix(rows, ["a", "b"]), [("a", "b", 4, pearson)])
 
 
+def test_columns_with_the_same_gaps_share_their_ranks(spark):
+    values = "sin(id)", "if(id % 7 = 0, NULL, id % 5)", "id % 11", "if(id % 7 = 0, NULL, cos(id))", "nullif(id % 9, 2)"
+    rows = spark.range(200).selectExpr("id", *(f"{value} AS {name}" for value, name in zip(values, "abcde")))
+    assert missing_patterns(rows, list("abcde")) == [0, 1, 0, 1, 2]
+    table, matrix = rows.collect(), correlation_matrix(rows, "id", list("abcde")).collect()
+    assert len(matrix) == 10
+    for a, b, n, _, spearman in matrix:
+        x, y = zip(*((row[a], row[b]) for row in table if None not in (row[a], row[b])))
+        assert (n, spearman) == pytest.approx((len(x), correlation(x, y, ranked=True)))
+    assert_rows(correlation_matrix(rows.limit(0), "id", ["a", "b"]), [("a", "b", 0, None, None)])
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 5000])
 def test_split_sizes_are_exact_however_deep_the_search_goes(spark, n, monkeypatch):
     monkeypatch.setattr(sampling, "DIGITS_PER_SCAN", 1)
