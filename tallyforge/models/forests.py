@@ -1,15 +1,15 @@
 """Tree ensembles for 0/1 labels: bagging, extremely randomised trees, gradient boosting and AdaBoost.
 
-The training rows stay partitioned. Each level of a tree is one distributed aggregate, which all folds, trials and
-bagged trees of a search share. Bin edges are exact quantiles of the rows that a fit may see. Chance goes by the seed,
-the tree's number and the row's key, so a model does not depend on partitions, or on what is fitted beside it.
+The training rows stay partitioned. A distributed aggregate, which all folds, trials and bagged trees of a search share,
+gives each tree one or two levels. Bin edges are exact quantiles of the rows that a fit may see. Chance goes by the
+seed, the tree's number and the row's key, so a model does not depend on partitions, or on what is fitted beside it.
 """
 
 from collections import ChainMap, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, count
 
 import numpy as np
 
@@ -36,6 +36,8 @@ ROWS_PER_BLOCK = 4096
 
 # A forest grows this many trees at once, which bounds the sums that one scan returns.
 TREES_PER_SCAN = 20
+# Storing votes caches every block anew, so new trees travel with this many scans before their votes are stored.
+SCANS_PER_UPDATE = 8
 
 
 @storable
@@ -175,15 +177,15 @@ def quantile_grids(data: TrainingSet, binnings: Collection[tuple[int, int]]) ->
 
 
 def _answer_all(scans: Scans[list[Forest]], blocks: Blocks, new_trees: list[tuple[int, Tree]]) -> list[Forest]:
-    """Run one Spark job per batch of questions, after entering the votes of the trees finished since the last."""
+    """Run one Spark job per batch of questions, which see the votes of all trees finished so far."""
     answers = None
     try:
-        while True:
+        for scan_no in count(1):
             questions = scans.send(answers)
-            if new_trees:
+            if new_trees and scan_no % SCANS_PER_UPDATE == 0:
                 blocks.update(partial(_add_votes, new_trees.copy()))
                 new_trees.clear()
-            answers = blocks.reduce(partial(_answer, questions), combine_answers)
+            answers = blocks.reduce(partial(_answer, questions, new_trees.copy()), combine_answers)
     except StopIteration as end:
         return end.value
 
@@ -208,12 +210,15 @@ def _encode(grids: dict[tuple[int, int], Grid], block: Block) -> Block:
 
 
 def _add_votes(new_trees: Sequence[tuple[int, Tree]], block: Block) -> Block:
-    x = block["features"]
-    return {f"vote {number}": block.get(f"vote {number}", 0) + tree.predict(x) for number, tree in new_trees}
+    votes = ChainMap({}, block)
+    for number, tree in new_trees:
+        votes[f"vote {number}"] = votes.get(f"vote {number}", 0) + tree.predict(block["features"])
+    return votes.maps[0]
 
 
-def _answer(questions: Sequence[tuple], block: Block) -> list:
-    """Put each question to the rows that its fit may see."""
+def _answer(questions: Sequence[tuple], new_trees: Sequence[tuple[int, Tree]], block: Block) -> list:
+    """Put each question to the rows that its fit may see, after adding the votes that are not stored yet."""
+    block = block | _add_votes(new_trees, block)
     seen = {held_out: block["fold"] != held_out for _, (held_out, _), _ in questions}
     no_votes, answers = np.zeros(len(block["fold"])), []
     for number, binning, question in questions:

@@ -1,4 +1,4 @@
-"""Decision trees grown a level at a time from sums over partitioned rows.
+"""Decision trees grown one or two levels at a time from sums over partitioned rows.
 
 Growing is written as a generator. It yields the questions that it needs answered about all rows, each a function of
 one block, and is sent the answers combined over the blocks. So any number of trees can share each scan.
@@ -16,6 +16,11 @@ from tallyforge.models.stages import storable
 
 MAX_BUNDLE_CODES = 256
 
+# A scan serves two levels if it can afford a histogram per bin of each feature that an open node may split on. Every
+# such feature costs a pass over the block, and every such bin enlarges the answer.
+MAX_FEATURES_AHEAD = 3
+MAX_BINS_AHEAD = 160
+
 # Gains this close to the best count as equal, so that the order of a sum cannot decide between two splits.
 TIE = 1e-9
 
@@ -41,10 +46,11 @@ class Grid:
         sizes = [len(own) for own in edges]
         return cls(np.concatenate(edges), np.arange(len(sizes)).repeat(sizes), np.cumsum([0, *sizes[:-1]]))
 
-    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows as a few `codes`, in which features with few combinations, such as indicators, share one number.
 
-        A histogram then touches those instead of every feature. The second array says which bins each code holds.
+        A histogram then touches those instead of every feature. The second array says which bins each code holds, and
+        the third has the same as a bin number within each feature, with 0 for the features of other codes.
         """
         edges = np.split(self.values, self.first_bin[1:])
         bins = self.first_bin + np.column_stack([np.searchsorted(own[:-1], column) for own, column in zip(edges, x.T)])
@@ -59,9 +65,11 @@ class Grid:
         starts = np.cumsum([0, *(code.max(initial=0) + 1 for _, code in bundles)])
         codes = np.array([start + code for start, (_, code) in zip(starts, bundles)], np.min_scalar_type(starts[-1]))
         code_bins = np.zeros((starts[-1], len(self.values)), bool)
+        bin_numbers = np.zeros((starts[-1], len(edges)), np.min_scalar_type(len(self.values)))
         for own, (members, _) in zip(codes, bundles):
             code_bins[own[:, None], bins[:, members]] = True
-        return codes, code_bins
+            bin_numbers[own[:, None], members] = bins[:, members] - self.first_bin[members]
+        return codes, code_bins, bin_numbers
 
 
 @dataclass(frozen=True)
@@ -117,34 +125,72 @@ class Sapling:
         self.first_open = 0
 
     def grow(self, grid: Grid | None) -> Scans["Sapling"]:
-        """Grow to the full depth. A level takes one scan over the bins of `grid`, or two with random thresholds."""
+        """Grow to the full depth. A level takes at most one scan over `grid`, or two with random thresholds."""
+        may_vary = np.ones((1, len(grid.first_bin)), bool) if grid else None
         while self.tree.depth < self.rules.depth and self.first_open < len(self.tree.left):
-            yield from self._split_at_random() if self.rules.splitter == "random" else self._split_at_best(grid)
+            if self.rules.splitter == "random":
+                yield from self._split_at_random()
+            else:
+                may_vary = yield from self._split_at_best(grid, may_vary)
         return self
 
-    def _split_at_best(self, grid: Grid) -> Scans[None]:
-        (histogram,) = yield [partial(_histogram, self.tree, self.first_open, self.amounts)]
-        running = histogram.cumsum(axis=2)
+    def _split_at_best(self, grid: Grid, may_vary: np.ndarray) -> Scans[np.ndarray]:
+        """Grow by one scan, given the features that may vary in each open node, and return those of the new ones.
+
+        Where nodes draw few features, their histograms are gathered apart for each bin of the likely ones. Those on
+        either side of a cut add up to the children's, so the next level needs no scan unless a node drew another
+        feature after all. The tree is the same either way.
+        """
+        lots = self.random.random(may_vary.shape)
+        likely = self._draw_features(may_vary, lots)
+        sizes = np.bincount(grid.feature)[likely]
+        if self.tree.depth + 2 > self.rules.depth or len(likely.T) > MAX_FEATURES_AHEAD or sizes.sum() > MAX_BINS_AHEAD:
+            (histogram,) = yield [partial(_histogram, self.tree, self.first_open, self.amounts)]
+            return self._split_by(histogram, grid, lots)
+
+        (by_bin,) = yield [partial(_histogram_by_bin, self.tree, self.first_open, self.amounts, likely, sizes)]
+        pieces, first = iter(np.split(by_bin, sizes.cumsum(), axis=1)), self.first_open
+        parts = [{feature: next(pieces) for feature in own} for own in likely]
+        may_vary = self._split_by(np.stack([next(iter(own.values())).sum(axis=1) for own in parts], axis=1), grid, lots)
+        children = []
+        for own, feature, threshold in zip(parts, self.tree.feature[first:], self.tree.threshold[first:]):
+            if np.isfinite(threshold):
+                if feature not in own:
+                    return may_vary
+                n_left = np.count_nonzero(grid.values[grid.feature == feature] <= threshold)
+                children += [side.sum(axis=1) for side in (own[feature][:, :n_left], own[feature][:, n_left:])]
+        if not children:
+            return may_vary
+        return self._split_by(np.stack(children, axis=1), grid, self.random.random(may_vary.shape))
+
+    def _split_by(self, histogram: np.ndarray, grid: Grid, lots: np.ndarray) -> np.ndarray:
+        """Split the open nodes by their histogram, and return the features that may still vary in each child."""
+        running, first = histogram.cumsum(axis=2), self.first_open
         left = running - (running - histogram)[:, :, grid.first_bin[grid.feature]]
-        total = histogram[:, :, grid.feature == 0].sum(axis=2, keepdims=True)
-        varies = np.logical_or.reduceat((left[ROWS] > 0) & (left[ROWS] < total[ROWS]), grid.first_bin, axis=1)
-        drawn = np.zeros_like(varies)
-        np.put_along_axis(drawn, self._draw_features(varies), True, axis=1)
+        total, filled = histogram[:, :, grid.feature == 0].sum(axis=2, keepdims=True), histogram[ROWS] > 0
+        drawn, varies = np.zeros(lots.shape, bool), np.add.reduceat(filled, grid.first_bin, axis=1, dtype=int) > 1
+        np.put_along_axis(drawn, self._draw_features(varies, lots), True, axis=1)
         self._split(left * drawn[:, grid.feature], total, *np.broadcast_arrays(grid.feature, grid.values, left[0])[:2])
 
+        parents = first + np.flatnonzero(np.isfinite(self.tree.threshold[first:]))
+        is_cut = grid.feature == self.tree.feature[parents, None]
+        is_low = grid.values <= self.tree.threshold[parents, None]
+        possible = filled[parents - first, None] & np.stack([~is_cut | is_low, ~is_cut | ~is_low], axis=1)
+        return np.add.reduceat(possible.reshape(-1, len(grid.values)), grid.first_bin, axis=1, dtype=int) > 1
+
     def _split_at_random(self) -> Scans[None]:
         ((low, high),) = yield [partial(_ranges, self.tree, self.first_open, self.amounts)]
-        features = self._draw_features(low < high)
+        features = self._draw_features(low < high, self.random.random(low.shape))
         low, high = (np.take_along_axis(bound, features, axis=1) for bound in (low, high))
         thresholds = low + self.random.random(low.shape) * (high - low)
         (sums,) = yield [partial(_side_sums, self.tree, self.first_open, self.amounts, features, thresholds)]
         self._split(sums[..., 0], sums[:, :, :1].sum(axis=3), features, thresholds)
 
-    def _draw_features(self, varies: np.ndarray) -> np.ndarray:
-        """The features that each open node may split on. Those that vary there are drawn first."""
+    def _draw_features(self, varies: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """The features that each open node may split on: those with the lowest lots, the ones that vary there first."""
         width, wanted = varies.shape[1], self.rules.features or 1.0
         count = wanted if isinstance(wanted, int) else max(int(wanted * width), 1)
-        return np.sort((self.random.random(varies.shape) - varies).argsort(axis=1)[:, :count])
+        return np.sort((lots - varies).argsort(axis=1)[:, :count])
 
     def _split(self, left: np.ndarray, total: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> None:
         """Give the open nodes their best candidates, whose sums on the `left` are laid out [amount, node, cut]."""
@@ -202,10 +248,28 @@ def _open_slots(tree: Tree, first_open: int, block: Block) -> tuple[np.ndarray,
 
 def _histogram(tree: Tree, first_open: int, amounts: Amounts, block: Block) -> np.ndarray:
     """The amounts as [amount, open node, bin]."""
-    codes, code_bins = block["encoded"]
-    slot, slots = _open_slots(tree, first_open, block)
+    return _binned_sums(*_open_slots(tree, first_open, block), amounts, block)
+
+
+def _histogram_by_bin(
+    tree: Tree, first_open: int, amounts: Amounts, features: np.ndarray, sizes: np.ndarray, block: Block
+) -> np.ndarray:
+    """The amounts as [amount, part, bin]. Each open node has a part for each of the `sizes` bins of its `features`."""
+    (codes, _, bin_numbers), (slot, _) = block["encoded"], _open_slots(tree, first_open, block)
+    starts = sizes.cumsum().reshape(sizes.shape) - sizes + 1
+    parts = [
+        (start[slot - 1] + bin_numbers[codes, feature[slot - 1]].sum(axis=0, dtype=int)) * (slot > 0)
+        for feature, start in zip(features.T, starts.T)
+    ]
+    return _binned_sums(np.array(parts)[:, None], sizes.sum() + 1, amounts, block)
+
+
+def _binned_sums(slot: np.ndarray, slots: int, amounts: Amounts, block: Block) -> np.ndarray:
+    """The amounts as [amount, slot from 1, bin]. The last axis of `slot` runs over the rows, which may have several."""
+    codes, code_bins, _ = block["encoded"]
     index, size = (slot * len(code_bins) + codes).ravel(), slots * len(code_bins)
-    by_code = np.array([np.bincount(index, np.concatenate([amount] * len(codes)), size) for amount in amounts(block)])
+    copies = len(index) // codes.shape[1]
+    by_code = np.array([np.bincount(index, np.concatenate([amount] * copies), size) for amount in amounts(block)])
     return by_code.reshape(3, slots, -1)[:, 1:] @ code_bins.astype(float)
 
 

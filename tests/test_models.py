@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from tallyforge.models import blocks, forests, networks
+from tallyforge.models import blocks, forests, networks, trees
 from tallyforge.models.families import FAMILIES
 from tallyforge.models.linear import MarginLearner, RadialKernel, fit_with_evidence
 from tallyforge.models.moments import Moments, grouped_moments
@@ -157,6 +157,22 @@ def test_gradient_boosting_equals_recursive_trees_on_the_residuals(spark):
     assert model.predict(X) == pytest.approx(1 / (1 + np.exp(-score)))
 
 
+def test_looking_ahead_and_storing_votes_late_save_scans_and_change_no_tree(spark, monkeypatch):
+    x = np.c_[X[:, 0] > 0, X[:, 0] > 2, X[:, 1]].astype(float)
+    learners = [FAMILIES["gradient_boosting"](trees=6, depth=4, min_leaf=5, feature_share=part) for part in (0.4, 0.7)]
+    data, fits = training_set(spark, x=x), [Fit(learner, fold) for learner in learners for fold in (0, 1)]
+    scans, reduce = [], blocks.Blocks.reduce
+    monkeypatch.setattr(blocks.Blocks, "reduce", lambda *given: scans.append(None) or reduce(*given))
+    quick, n_quick = fit_all(data, fits), len(scans)
+    monkeypatch.setattr(trees, "MAX_FEATURES_AHEAD", 0)
+    monkeypatch.setattr(forests, "SCANS_PER_UPDATE", 1)
+    for found, plain in zip(quick, fit_all(data, fits)):
+        for ours, theirs in zip(found.trees, plain.trees, strict=True):
+            assert np.array_equal(ours.feature, theirs.feature) and np.array_equal(ours.threshold, theirs.threshold)
+            assert ours.value == pytest.approx(theirs.value)
+    assert n_quick < 0.7 * (len(scans) - n_quick)
+
+
 def test_extra_trees_draw_thresholds_uniformly_within_each_nodes_true_range(spark):
     x = np.exp(X + np.random.default_rng(1).random(X.shape))
     (model,) = fit_all(training_set(spark, x=x), [Fit(forests.Bagging(SplitRules(3, "gini", "random", 1), trees=40))])
