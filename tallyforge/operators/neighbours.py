@@ -7,7 +7,8 @@ queries with one block of the same cell and returns k rows per query, never all
   which bounds each one's distance to its k-th neighbour, and then sends one packet to every cell, holding just the
   queries that reach it. In many dimensions that is nearly all of them, so cells there are large.
 - The approximate search puts every row in the cells of its few nearest centres, and compares only rows that share
-  one. Each row is shuffled once per centre, and the pairs of blocks of a crowded cell go to different tasks.
+  one. Each row is shuffled once per centre, and the pairs of blocks of a crowded cell go to different tasks. A table
+  that needs more centres than can be broadcast gets a second level of them inside every cell.
 
 Both tables have the columns `id` (unique) and `vector`; the searched one also has a `label`. A row is never its
 own neighbour, and only vectors of equal length are compared.
@@ -16,6 +17,8 @@ own neighbour, and only vectors of equal length are compared.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,8 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.arrays import ordered_list, pad_right
 from tallyforge.functions.literals import quote
-from tallyforge.operators.batches import to_numpy, with_batch_columns
-from tallyforge.operators.relational import LookupTable, top_per_group
+from tallyforge.operators.batches import to_arrow, to_numpy, with_batch_columns
+from tallyforge.operators.relational import LookupTable, concat, top_per_group
 from tallyforge.operators.sampling import fixed_sample
 from tallyforge.runtime import GROUPS_PER_TASK, concurrently, materialize, sql
 
@@ -33,12 +36,14 @@ from tallyforge.runtime import GROUPS_PER_TASK, concurrently, materialize, sql
 CELL_ROWS = 8192
 MANY_DIMENSIONS = 64
 TILE_ROWS = 8192
-QUERIES_PER_STEP = 128
+QUERIES_PER_STEP = 64
+SHORT_LIST_GROUPS = 64
 MAX_DEPTH = 16
 SAMPLE_PER_CELL = 64
 # Cells are drawn in a bounded number of coordinates, which bounds the sample. Distances use all of them.
 MAX_SAMPLE_VALUES = 1 << 25
 ROWS_PER_CENTRE = 256
+MAX_SHARED_CENTRES = 4096
 ROUTED_WIDTH = 256
 REFINEMENTS = 4
 TILE_BYTES = 4 << 20
@@ -47,6 +52,7 @@ CALIBRATION_QUERIES = 400
 TIE_DECIMALS = 9
 TIE_SLACK = 2 * 10.0**-TIE_DECIMALS
 
+FULLEST_BLOCK = "max_by(block, struct(length(block), xxhash64(block)))"
 BLOCK_SCHEMA = "width int, cell bigint, block binary"
 MATCH_SCHEMA = "id bigint, neighbour_id bigint, neighbour_label int, squared double, rounded double"
 
@@ -61,20 +67,21 @@ def nearest_neighbours(queries: DataFrame, searched: DataFrame, k: int, apart: s
     depth = min(math.ceil(math.log2(max(index.size / cell_rows, 1))), MAX_DEPTH)
     sample = index.sample(min(SAMPLE_PER_CELL << depth, 1 << 20), seed=0) if depth else np.zeros((1, 1))
     cells, width = Cells.around(sample, depth), sample.shape[1]
-    asking, offered = index.pack_both(queries, lambda points: cells.home(to_numpy(points))[:, None], width)
+    pack = partial(_pack_by, lambda points: cells.home(_points(points))[:, None], _leading("vector", width))
+    sides = index.shaped(queries), index.rows
+    asking, offered = concurrently(queries.sparkSession, *(partial(pack, rows) for rows in sides))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packed, at_home in (pair for batch in batches for pair in zip(batch["block"], batch["at_home"])):
             block = _unpack(packed)
-            bound = _bounds(block, _unpack(at_home), k) if at_home.is_valid else to_numpy(block["bound"])
-            vectors, block = to_numpy(block["vector"]), block.drop_columns("bound").append_column("bound", [bound])
+            bound = _bounds(block, _unpack(at_home), k) if at_home.is_valid else np.full(block.num_rows, np.inf)
+            vectors, block = _points(block["vector"]), block.append_column("bound", [bound])
             points = np.pad(vectors[:, :width], ((0, 0), (0, max(width - vectors.shape[1], 0))))
             for cell, rows in cells.within(points, bound * (1 + 1e-6)):
                 yield _block_row(vectors.shape[1], cell, block.take(rows))
 
     if depth:
-        fullest = "max_by(block, struct(length(block), xxhash64(block))) AS at_home"
-        homes = sql(f"SELECT width, cell, {fullest} FROM offered GROUP BY ALL", offered=offered)
+        homes = sql(f"SELECT width, cell, {FULLEST_BLOCK} AS at_home FROM offered GROUP BY ALL", offered=offered)
         asking = asking.join(homes, ["width", "cell"], "left").mapInArrow(route, BLOCK_SCHEMA)
     return _report(_match(asking, offered, k), k)
 
@@ -89,31 +96,40 @@ def approximate_neighbours(points: DataFrame, k: int, recall: float = 0.95, seed
     index = _Index(points, k, None)
     if not index.size:
         return nearest_neighbours(points, points, k)
-    width, signs = min(index.width, ROUTED_WIDTH), np.random.default_rng(seed).choice([-1.0, 1.0], index.width)
+    spark, width = points.sparkSession, min(index.width, ROUTED_WIDTH)
+    project = partial(_project, signs=np.random.default_rng(seed).choice([-1.0, 1.0], index.width), width=width)
+    n_wanted = math.ceil(index.size / ROWS_PER_CENTRE)
+    is_nested = n_wanted > MAX_SHARED_CENTRES
+    n_centres = min(math.isqrt(n_wanted), MAX_SHARED_CENTRES) if is_nested else n_wanted
 
     def projected(rows: DataFrame, *columns: str) -> list[np.ndarray]:
         outputs = ", ".join(f"{name} array<double>" for name in columns)
-        short = with_batch_columns(rows, lambda *own: [_project(x, signs, width) for x in own], columns, outputs, [])
-        return [to_numpy(column).reshape(-1, width) for column in short.toArrow().columns]
+        sized = rows.selectExpr("*", "size(vector) AS width")
+        short = with_batch_columns(sized, lambda *own: list(map(project, own)), columns, outputs, ["width"]).toArrow()
+        return [*(to_numpy(short[name]).reshape(-1, width) for name in columns), to_numpy(short["width"])]
 
     def fit_centres() -> np.ndarray:
-        n_centres = math.ceil(index.size / ROWS_PER_CENTRE)
         size = min(SAMPLE_PER_CELL * n_centres, MAX_SAMPLE_VALUES // width)
-        return refined_centres(*projected(fixed_sample(index.rows, "id", size, seed), "vector"), n_centres)
+        return refined_centres(projected(fixed_sample(index.rows, "id", size, seed), "vector")[0], n_centres)
 
-    def true_pairs() -> list[np.ndarray]:
+    def true_pairs() -> _Pairs:
         probes = materialize(fixed_sample(points, "id", CALIBRATION_QUERIES, seed + 1))
-        pairs = index.search_few(probes).join(probes, "id").selectExpr("neighbour_id AS id", "vector AS asker")
-        return projected(index.rows.join(pairs.hint("broadcast"), "id"), "asker", "vector")
-
-    centres, (askers, found) = concurrently(points.sparkSession, fit_centres, true_pairs)
-    joined = centres_needed(askers, found, centres, recall) if len(askers) else 1
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-
-    def nearest_centres(vectors: pa.Array) -> np.ndarray:
-        return _nearest(_project(vectors, signs, width), shared.value, joined)
-
-    return _report(_match(*_tiled(*index.pack_both(points, nearest_centres)), k).repartition("id").distinct(), k)
+        found = index.search_few(probes).join(probes, "id").selectExpr("neighbour_id AS id", "vector AS asker")
+        return _Pairs(*projected(index.rows.join(found.hint("broadcast"), "id"), "asker", "vector"))
+
+    centres, pairs = concurrently(spark, fit_centres, true_pairs)
+    joined = centres_needed(pairs.left, pairs.right, centres, math.sqrt(recall) if is_nested else recall)
+    shared = spark.sparkContext.broadcast(centres)
+    pack = partial(_pack_by, lambda vectors: _nearest(project(vectors), shared.value, joined), "vector")
+    # The indexed rows ask through the very blocks that offer them. Only surplus copies need blocks of their own.
+    surplus = materialize(index.shaped(points).join(index.rows, "id", "left_anti"))
+    sides = [index.rows] if surplus.isEmpty() else [index.rows, surplus]
+    blocks = concurrently(spark, *(partial(pack, rows) for rows in sides))
+    if is_nested:
+        inner = _InnerCentres(blocks[0], project, ROWS_PER_CENTRE * joined)
+        n_inner = inner.needed(pairs, *(_nearest(side, centres, joined) for side in pairs[:2]), recall)
+        blocks = [inner.repack(own, rows, n_inner) for own, rows in zip(blocks, sides)]
+    return _report(_match(*_tiled(concat(*blocks), blocks[0]), k).repartition("id").distinct(), k)
 
 
 def refined_centres(sample: np.ndarray, count: int) -> np.ndarray:
@@ -129,8 +145,7 @@ def refined_centres(sample: np.ndarray, count: int) -> np.ndarray:
 
 def centres_needed(left: np.ndarray, right: np.ndarray, centres: np.ndarray, recall: float) -> int:
     """How many of their nearest centres the rows must join for the share `recall` of these pairs to meet."""
-    ranks = (_remoteness(np.array(pair), centres).argsort().argsort() for pair in zip(left, right))
-    return int(np.quantile([both.max(axis=0).min() for both in ranks], recall, method="higher")) + 1
+    return int(np.quantile(_meeting_depths(left, right, centres), recall, method="higher")) if len(left) else 1
 
 
 def majority_vote(neighbours: DataFrame) -> DataFrame:
@@ -200,11 +215,10 @@ class _Index:
     """The rows that can be neighbours, stored and measured."""
 
     def __init__(self, searched: DataFrame, k: int, apart: str | None):
-        self.k = k
-        self.columns = ["id", "cast(vector AS array<double>) AS vector", f"bigint({quote(apart or 'id')}) AS team"]
+        self.k, self.team = k, f"bigint({quote(apart or 'id')}) AS team"
         # Ties go to the lower id, so only the first few copies of a vector can ever be anyone's neighbour.
         copies_of = ["vector", "team"] if apart else ["vector"]
-        rows = top_per_group(searched.selectExpr(*self.columns, "label"), copies_of, "id", k + 1)
+        rows = top_per_group(self.shaped(searched, "label"), copies_of, "id", k + 1)
         self.rows = materialize(rows.drop("place"))
         self.size, self.width = self.rows.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
 
@@ -213,14 +227,14 @@ class _Index:
         leading = _leading("vector", min(self.width, MAX_SAMPLE_VALUES // size, 1024))
         return to_numpy(fixed_sample(self.rows, "id", size, seed).selectExpr(leading).toArrow()[0])
 
-    def pack_both(self, queries: DataFrame, cells_of: Callable, width: int | None = None) -> list[DataFrame]:
-        """The blocks of the queries and of the searched rows, in the cells given for all or `width` coordinates."""
-        sides = self._unbounded(queries), self.rows
-        return concurrently(queries.sparkSession, *(lambda rows=rows: _pack(rows, cells_of, width) for rows in sides))
+    def shaped(self, rows: DataFrame, *more: str) -> DataFrame:
+        """Rows as blocks hold them. Vectors of single precision travel that way, at half the size."""
+        kind = "float" if dict(rows.dtypes)["vector"] == "array<float>" else "double"
+        return rows.selectExpr("id", f"cast(vector AS array<{kind}>) AS vector", self.team, *more)
 
     def search_few(self, queries: DataFrame) -> DataFrame:
         """The exact neighbours of a bounded number of queries, from one scan that shuffles no vector."""
-        k, shared = self.k, queries.sparkSession.sparkContext.broadcast(self._unbounded(queries).toArrow())
+        k, shared = self.k, queries.sparkSession.sparkContext.broadcast(self.shaped(queries).toArrow())
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for offered in map(pa.table, batches):
@@ -230,8 +244,66 @@ class _Index:
 
         return _report(self.rows.mapInArrow(compare, MATCH_SCHEMA), k)
 
-    def _unbounded(self, queries: DataFrame) -> DataFrame:
-        return queries.selectExpr(*self.columns, "double('inf') AS bound")
+
+class _Pairs(NamedTuple):
+    """A bounded number of true neighbours, projected, and the length that their vectors had."""
+
+    left: np.ndarray
+    right: np.ndarray
+    width: np.ndarray
+
+
+class _InnerCentres:
+    """A second level of centres. Each cell gets one per `rows_per_centre` rows, fitted to its fullest block.
+
+    They form a table that is joined to the blocks, so no process holds all of them.
+    """
+
+    def __init__(self, blocks: DataFrame, project: Callable[[pa.Array], np.ndarray], rows_per_centre: int):
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for width, cell, fullest, n_blocks in (row for batch in batches for row in zip(*batch.columns)):
+                sample = project(_unpack(fullest)["vector"].combine_chunks())
+                count = min(math.ceil(n_blocks.as_py() * len(sample) / rows_per_centre), len(sample))
+                centres = refined_centres(np.random.default_rng(0).permutation(sample), count)
+                yield _block_row(width.as_py(), cell.as_py(), pa.table({"vector": to_arrow(centres)}))
+
+        cells = sql(
+            f"SELECT width, cell, {FULLEST_BLOCK}, sum(length(block)) / max(length(block)) FROM blocks GROUP BY ALL",
+            blocks=blocks,
+        )
+        fitted = cells.toDF("width", "cell", "fullest", "n_blocks").mapInArrow(fit, BLOCK_SCHEMA)
+        self.project, self.table = project, LookupTable(fitted.withColumnRenamed("block", "centres"), ["width", "cell"])
+
+    def needed(self, pairs: _Pairs, left_cells: np.ndarray, right_cells: np.ndarray, recall: float) -> int:
+        """How many inner centres a row must join in each of its cells for the share `recall` of the pairs to meet."""
+        left, right, widths = pairs
+
+        def depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for width, cell, centres in (row for batch in batches for row in zip(*batch.columns)):
+                in_left, in_right = ((cells == cell.as_py()).any(axis=1) for cells in (left_cells, right_cells))
+                own = np.flatnonzero(in_left & in_right & (widths == width.as_py()))
+                found = _meeting_depths(left[own], right[own], _points(_unpack(centres)["vector"]))
+                yield pa.record_batch({"pair": own, "depth": found})
+
+        least = self.table.rows.mapInArrow(depths, "pair bigint, depth bigint").groupBy("pair").min("depth")
+        return max(sorted(depth for _, depth in least.collect())[: math.ceil(recall * len(left))], default=1)
+
+    def repack(self, blocks: DataFrame, rows: DataFrame, joined: int) -> DataFrame:
+        """The `blocks` of some `rows`, packed anew by the `joined` nearest inner centres of each of their cells."""
+        project = self.project
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cell, packed, fitted in (row for batch in batches for row in zip(*batch.columns)):
+                block, centres = _unpack(packed), _points(_unpack(fitted)["vector"])
+                inner = _nearest(project(block["vector"].combine_chunks()), centres, min(joined, len(centres)))
+                yield from block.append_column("cells", to_arrow(cell.as_py() << 32 | inner)).to_batches()
+
+        paired = self.table.attach_to(blocks, ["block"], "inner").select("cell", "block", "centres")
+        return _pack(paired.mapInArrow(route, f"{rows.schema.toNullable().toDDL()}, cells array<bigint>"))
+
+
+def _points(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return to_numpy(vectors).astype(float, copy=False)
 
 
 def _leading(vector: str, width: int) -> str:
@@ -243,6 +315,11 @@ def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.vecdot(centres, centres) - 2 * points @ centres.T
 
 
+def _meeting_depths(left: np.ndarray, right: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each pair of points, how many of their nearest centres both must join in order to share one."""
+    return np.maximum(*(_remoteness(side, centres).argsort().argsort() for side in (left, right))).min(axis=1) + 1
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """The numbers of each point's `count` nearest centres."""
     parts = np.array_split(points, len(points) * len(centres) // (1 << 21) + 1)
@@ -277,8 +354,13 @@ def _tiled(asking: DataFrame, offered: DataFrame) -> list[DataFrame]:
     return [dealt(asking, "rows", "columns"), dealt(offered, "columns", "rows")]
 
 
-def _pack(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], width: int | None) -> DataFrame:
-    """Sort rows into their cells and pack them. The sort is by range, so a crowded cell spreads over many tasks."""
+def _pack_by(cells_of: Callable[[pa.Array], np.ndarray], routed: str, rows: DataFrame) -> DataFrame:
+    """Pack rows into the cells that a function gives for the expression `routed`."""
+    return _pack(with_batch_columns(rows, lambda x: [cells_of(x)], [routed], "cells array<bigint>", None, 1024))
+
+
+def _pack(placed: DataFrame) -> DataFrame:
+    """Sort rows into their `cells` and pack them. The sort is by range, so a crowded cell spreads over many tasks."""
     most = TILE_ROWS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,8 +370,6 @@ def _pack(rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], width: in
                 for part in np.array_split(run, math.ceil(len(run) / most)):
                     yield _block_row(widths[run[0]], cells[run[0]], table.drop_columns(["width", "cell"]).take(part))
 
-    routed = "vector" if width is None else _leading("vector", width)
-    placed = with_batch_columns(rows, lambda x: [cells_of(x)], [routed], "cells array<bigint>", None, 256)
     members = materialize(placed).selectExpr("* EXCEPT (cells)", "size(vector) AS width", "explode(cells) AS cell")
     return materialize(members.orderBy("width", "cell", "id").mapInArrow(pack, BLOCK_SCHEMA))
 
@@ -318,23 +398,29 @@ def _match(asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
 def _best_pairs(asking: pa.Table, offered: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each query's `k` best rows, as far as they are within its bound: their places and exact squared distances.
 
-    A matrix product, with room for its error, makes a short list, and only that is measured exactly.
+    A matrix product, with room for its error, makes a short list, and only that is measured exactly. The list ends at
+    the k-th lowest among the minima of a few groups of rows, which is far cheaper to find than the k-th best row and
+    never below it.
     """
-    queries, teams, bounds = (to_numpy(asking[name]) for name in ("vector", "team", "bound"))
-    points, point_teams, ids = (to_numpy(offered[name]) for name in ("vector", "team", "id"))
+    queries, points = _points(asking["vector"]), _points(offered["vector"])
+    teams, point_teams, ids = to_numpy(asking["team"]), to_numpy(offered["team"]), to_numpy(offered["id"])
     q, p = queries - points[0], points - points[0]
-    q_norms, p_norms, doubled = np.vecdot(q, q), np.vecdot(p, p), -2 * p.T
+    q_norms, p_norms = np.vecdot(q, q), np.vecdot(p, p)
     slack = TIE_SLACK + 1e-12 * (q_norms + p_norms.max())
+    bounds = (to_numpy(asking["bound"]) if "bound" in asking.column_names else np.inf) - q_norms
+    lifted, weights = np.c_[q, np.ones(len(q))], np.vstack([-2 * p.T, p_norms])
+    groups, has_mates = min(max(SHORT_LIST_GROUPS, 4 * k), len(p)), np.isin(teams, point_teams)
     for step in np.array_split(np.arange(len(q)), math.ceil(len(q) / QUERIES_PER_STEP)):
-        # Squared distances less the query's own squared norm; NaN, which passes no comparison, bars a pair.
-        rough = q[step] @ doubled
-        rough += p_norms
-        rough[teams[step, None] == point_teams] = np.nan
-        close = rough <= (bounds - q_norms + slack)[step, None]
-        if (crowded := close.sum(axis=1) > k).any():
-            kth_best = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
-            close[crowded] = rough[crowded] <= (kth_best + slack[step][crowded])[:, None]
-        row, column = np.nonzero(close)
+        # Squared distances less the query's own squared norm; infinity, which is beyond every limit, bars a pair.
+        rough, limit = lifted[step] @ weights, bounds[step]
+        if has_mates[step].any():
+            mates = np.flatnonzero(np.isin(point_teams, teams[step]))
+            rough[:, mates] = np.where(teams[step, None] == point_teams[mates], np.inf, rough[:, mates])
+        if groups >= k:
+            minima = rough[:, : len(p) - len(p) % groups].reshape(len(step), -1, groups).min(axis=1)
+            limit = np.fmin(limit, np.partition(minima, k - 1, axis=1)[:, k - 1])
+        close = rough <= np.minimum(limit + slack[step], np.finfo(float).max)[:, None]
+        row, column = np.divmod(np.flatnonzero(close), len(p))
         squared = ((queries[step[row]] - points[column]) ** 2).sum(axis=1)
         order = np.lexsort((ids[column], squared.round(TIE_DECIMALS), row))
         best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]

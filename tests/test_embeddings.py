@@ -39,6 +39,23 @@ def test_approximate_search_finds_most_neighbours_repeatably(spark, tables, tmp_
     assert_rows(embeddings.approximate_neighbours(spark, backwards.dir), found)
 
 
+@pytest.mark.usefixtures("small_cells")
+def test_a_second_level_of_centres_keeps_the_recall_with_copies_and_odd_lengths(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_SHARED_CENTRES", 4)
+    tiled, tile = [], neighbours._tiled
+    monkeypatch.setattr(neighbours, "_tiled", lambda *sides: tiled.extend(sides) or tile(*sides))
+    points = np.random.default_rng(0).normal(size=(2000, 6)).astype(np.float32)
+    points[:50] = points[0]
+    vectors = pa.array([*points.tolist(), [1.0], [3.0]], pa.list_(pa.float32()))
+    table = pa.table({"id": np.arange(2002), "vector": vectors, "label": np.zeros(2002, np.int32)})
+    found = records(neighbours.approximate_neighbours(spark.createDataFrame(table), 3))
+    third = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 3]
+    assert sum(row["distance"] <= third[row["id"]] + 1e-6 for row in found if row["id"] < 2000) >= 0.9 * 6000
+    assert sorted(row["neighbour_id"] for row in found if row["id"] == 49) == [0, 1, 2]
+    assert all((row["id"] < 2000) == (row["neighbour_id"] < 2000) for row in found)
+    assert tiled[1].select("cell").distinct().count() > 100
+
+
 def test_rows_shuffled_by_the_approximate_search_grow_nearly_linearly():
     def shuffled_rows(n: int) -> int:
         points = np.random.default_rng(n).normal(size=(n, 64)).astype(np.float32)
