@@ -7,13 +7,14 @@ the first level that lacks it is odd. The cascade takes about log2(universe / li
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyforge.llm.arrays import mix
-from tallyforge.runtime import materialize_with_total, sql
+from tallyforge.runtime import concurrently, materialize, materialize_with_total, sql
 
 MAX_LEVELS = 64
 
@@ -29,24 +30,34 @@ def hashed(key: str) -> str:
     return f"named_struct('first', xxhash64(1, {key}), 'second', xxhash64(2, {key}))"
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
-    """The levels for two tables with a string column `key`. The universe may repeat keys and include listed ones.
+def build_cascades(lists: Sequence[DataFrame], universe: DataFrame) -> list[list[Level]]:
+    """The levels for each list; none for an empty one. All tables have a string column `key`.
 
-    The universe is scanned twice and never shuffled: only the keys that pass level 0 leave their tasks.
+    The universe may repeat keys and include listed ones. However many lists there are, it is scanned twice and never
+    shuffled: only the keys that pass the first level of some list leave their tasks.
     """
-    included, n_included = materialize_with_total(_with_hashes(listed.select("key").distinct()))
-    if not n_included:
-        return []
-    n_universe = universe.selectExpr("approx_count_distinct(key)").first()[0]
-    levels = [_build_level(included, n_included, n_included / max(n_universe, 2 * n_included), 0)]
-    positives = _passing(_with_hashes(universe), levels[0], 0).distinct()
-    mistaken, n_mistaken = materialize_with_total(positives.join(included, "key", "left_anti"))
+    together = partial(concurrently, universe.sparkSession)
+    (n_universe,), *stored = together(
+        universe.selectExpr("approx_count_distinct(key)").first,
+        *(partial(materialize_with_total, _with_hashes(listed.select("key").distinct())) for listed in lists),
+    )
+    filled = [(keys, n) for keys, n in stored if n]
+    firsts = together(*(partial(_build_level, keys, n, n / max(n_universe, 2 * n), 0) for keys, n in filled))
+    positives = materialize(_passing(_with_hashes(universe), firsts, 0).distinct())
+    built = iter(together(*(partial(_completed, first, keys, positives) for first, (keys, _) in zip(firsts, filled))))
+    return [next(built) if n else [] for _, n in stored]
+
+
+def _completed(first: Level, included: DataFrame, positives: DataFrame) -> list[Level]:
+    """All levels for the `included` keys, given the `first` and a table with every key that it lets through."""
+    levels = [first]
+    mistaken, n_mistaken = materialize_with_total(_passing(positives, levels, 0).join(included, "key", "left_anti"))
     while n_mistaken:
         depth = len(levels)
         if depth == MAX_LEVELS:
             raise RuntimeError("a listed key and an unlisted one have the same 128-bit hash")
         levels.append(_build_level(mistaken, n_mistaken, LATER_ERROR_RATE, depth))
-        included, (mistaken, n_mistaken) = mistaken, materialize_with_total(_passing(included, levels[-1], depth))
+        included, (mistaken, n_mistaken) = mistaken, materialize_with_total(_passing(included, levels[-1:], depth))
     return levels
 
 
@@ -80,12 +91,16 @@ def _held(level: Level, depth: int, hashes: pa.StructArray) -> np.ndarray:
     return held
 
 
-def _passing(keys: DataFrame, level: Level, depth: int) -> DataFrame:
-    shared = keys.sparkSession.sparkContext.broadcast(level)
+def _passing(keys: DataFrame, levels: Sequence[Level], depth: int) -> DataFrame:
+    """The keys that any of several levels of one depth lets through."""
+    shared = keys.sparkSession.sparkContext.broadcast(levels)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(_held(shared.value, depth, batch["hashes"]))
+            passes = np.zeros(batch.num_rows, bool)
+            for level in shared.value:
+                passes[_held(level, depth, batch["hashes"])] = True
+            yield batch.filter(passes)
 
     return keys.mapInArrow(sift, keys.schema)
 

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import array, is_in, literal, quote
-from tallyforge.llm.bloom_cascade import Level, build_cascade, hashed, is_listed
+from tallyforge.llm.bloom_cascade import Level, build_cascades, hashed, is_listed
 from tallyforge.llm.rows import disclose, enclose, map_column
 from tallyforge.operators.batches import to_lists
-from tallyforge.runtime import collect_at_most, concurrently, materialize, materialize_with_total
+from tallyforge.runtime import collect_at_most, materialize, materialize_with_total
 
 # At most 6 bytes per rule are broadcast, even for a universe of 10^14 keys. Longer lists take several passes.
 RULES_PER_PASS = 8_000_000
@@ -57,7 +57,8 @@ def judge_urls(
     passes = math.ceil(n_rules / rules_per_pass)
     for number in range(passes):
         share = listed.where(f"pmod(xxhash64(key), {passes}) = {number}")
-        cascades = _cascades(share, pages.selectExpr("explode(keys) AS key"))
+        lists = [share.where(f"verdict = '{verdict}'") for verdict in VERDICTS]
+        cascades = build_cascades(lists, pages.selectExpr("explode(keys) AS key"))
         judged = _improve(materialize(judged) if number else judged, cascades)
     rule = f"get(keys, int(best DIV {len(VERDICTS)}))"
     verdict = f"if({rule} IS NULL, {literal(default)}, {literal(VERDICTS)}[best % {len(VERDICTS)}])"
@@ -87,12 +88,6 @@ def _keys(shapes: Sequence[tuple[int, int]]) -> str:
     return f"array_distinct(sort_array({ranked}, false).key)"
 
 
-def _cascades(listed: DataFrame, universe: DataFrame) -> list[list[Level]]:
-    """One cascade for the rules of each verdict."""
-    lists = [listed.where(f"verdict = '{verdict}'") for verdict in VERDICTS]
-    return concurrently(listed.sparkSession, *(lambda keys=keys: build_cascade(keys, universe) for keys in lists))
-
-
 def _improve(pages: DataFrame, cascades: list[list[Level]]) -> DataFrame:
     """Lower `best`, which counts through each page's keys with each verdict, to the first that a cascade lists."""
     shared = pages.sparkSession.sparkContext.broadcast(cascades)

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tallyforge.llm import jobs, jobs_sql
-from tallyforge.llm.bloom_cascade import build_cascade, hashed, is_listed
+from tallyforge.llm.bloom_cascade import build_cascades, hashed, is_listed
 from tallyforge.llm.url_filter import judge_urls
 from tallyforge.runtime import local_table
 from tests.llm.corpus import ascii_lower
@@ -46,7 +46,7 @@ def judged(url: str | None, rules: list[tuple], default: str) -> tuple:
 
 def test_cascade_is_exact_where_one_filter_is_not(spark):
     universe = spark.range(60_000, numPartitions=3).selectExpr("string(id % 30000) AS key")
-    levels = build_cascade(spark.range(0, 36_000, 12, 2).selectExpr("string(id) AS key"), universe)
+    (levels,) = build_cascades([spark.range(0, 36_000, 12, 2).selectExpr("string(id) AS key")], universe)
     hashes = spark.range(30_000).selectExpr(hashed("string(id)")).toArrow().column(0).combine_chunks()
     expected = [key % 12 == 0 for key in range(30_000)]
     assert is_listed(levels, hashes).tolist() == expected
@@ -54,6 +54,23 @@ def test_cascade_is_exact_where_one_filter_is_not(spark):
     assert sum(words.nbytes for _, words in levels) < 2 * 3_000
 
 
+def test_any_number_of_lists_share_two_scans_of_the_universe(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    keys = spark.range(3_000, numPartitions=2).selectExpr("string(id) AS key")
+    lists = [keys.where("key % 5 = 0"), keys.limit(0), keys.where("key % 7 = 0")]
+    fives, none, sevens = build_cascades(lists, keys.mapInArrow(counted, "key string"))
+    hashes = keys.selectExpr(hashed("key")).toArrow().column(0).combine_chunks()
+    for levels, step in ((fives, 5), (sevens, 7)):
+        assert is_listed(levels, hashes).tolist() == [key % step == 0 for key in range(3_000)]
+    assert none == [] and n_read.value == 2 * 3_000
+
+
 def test_odd_urls_and_rules(spark):
     rows = [(url, "old", 0, 0) for url in ODD_URLS * 2]
     pages = local_table(spark, rows, "url string, host string, keys int, best int")
