@@ -56,6 +56,16 @@ def test_a_second_level_of_centres_keeps_the_recall_with_copies_and_odd_lengths(
     assert tiled[1].select("cell").distinct().count() > 100
 
 
+def test_default_settings_find_nine_in_ten_neighbours_of_many_random_directions(spark):
+    points = np.random.default_rng(1).normal(size=(30_000, 64)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = pa.table({"id": np.arange(30_000), "vector": to_arrow(points), "label": np.zeros(30_000, np.int32)})
+    found = neighbours.approximate_neighbours(spark.createDataFrame(table), 3).toArrow().to_pylist()
+    nearest = np.argpartition(points[:500] @ points.T, -4, axis=1)[:, -4:]
+    assert len(found) == 3 * len(points)
+    assert sum(row["neighbour_id"] in nearest[row["id"]] for row in found if row["id"] < 500) >= 0.9 * 1500
+
+
 def test_rows_shuffled_by_the_approximate_search_grow_nearly_linearly():
     def shuffled_rows(n: int) -> int:
         points = np.random.default_rng(n).normal(size=(n, 64)).astype(np.float32)
