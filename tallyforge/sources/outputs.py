@@ -29,7 +29,8 @@ class Outputs:
     for them and raises if one failed. Without a folder, a new one under `spark.checkpoint.dir` is used.
 
     Jobs can be rerun, and nothing is ever deleted. A name that is written again passes to the new version once that
-    is complete, and the earlier one is kept for good as `_history/<time>/<name>`. A write that fails changes no name.
+    is complete, and the earlier one is kept for good as `_history/<time>/<name>`. If the write fails, the earlier
+    version stays where it is.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
