@@ -33,11 +33,18 @@ def screened_lookup(
     measured = LookupTable(table, [key])
     if measured.is_broadcast or (n_keys := measured.rows.count()) > MAX_WORDS * MAX_KEYS_PER_WORD:
         return measured.attach_to(rows, spread_by, how)
-    passed, stopped = screen(rows, measured.rows, key, min(n_keys // KEYS_PER_WORD + 1, MAX_WORDS))
+    passed, stopped = screen(rows, measured.rows, key, _words_for(n_keys))
     joined = measured.attach_to(passed, spread_by, how)
     return joined if how == "inner" else concat(joined, stopped)
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose key a stored `table` holds, and some others. Nothing is shuffled."""
+    if (n_keys := table.count()) > MAX_WORDS * MAX_KEYS_PER_WORD:
+        return rows
+    return screen(rows, table, key, _words_for(n_keys))[0]
+
+
 def screen(rows: DataFrame, table: DataFrame, key: str, n_words: int) -> tuple[DataFrame, DataFrame]:
     """Split the rows, without a shuffle, into those whose key `table` may hold and those whose key it cannot."""
     hashed = f"xxhash64({quote(key)}) AS _hash"
@@ -48,3 +55,7 @@ def screen(rows: DataFrame, table: DataFrame, key: str, n_words: int) -> tuple[D
     probed = probes.join(materialize(words).hint("broadcast"), "_word", "left")
     may_match = "coalesce(_bits, 0) & _mask = _mask"
     return tuple(probed.where(side).drop("_word", "_mask", "_bits") for side in (may_match, f"NOT ({may_match})"))
+
+
+def _words_for(n_keys: int) -> int:
+    return min(n_keys // KEYS_PER_WORD + 1, MAX_WORDS)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.llm.arrays import flat_bytes
 from tallyforge.llm.rows import attach, digest, disclose, enclose, lot, map_column, utf8, whole_groups
-from tallyforge.llm.screened_join import screened_lookup
+from tallyforge.llm.screened_join import likely_matches, screened_lookup
 from tallyforge.llm.suffix_sort import suffix_array
 from tallyforge.llm.winnowing import segments
 from tallyforge.operators.relational import LookupTable, concat, lookup
@@ -96,7 +96,7 @@ def _sieve(rows: DataFrame, window: int, gram: int) -> DataFrame:
         SELECT owner, start, stop - {window - 1} AS stop
         FROM spread LEFT JOIN shared USING (anchor) WHERE is_common OR n > 1
         """,
-        anchors=anchors,
+        anchors=likely_matches(anchors, shared, "anchor"),
         shared=shared,
     )
     return sql(
@@ -181,7 +181,8 @@ def repeated_leads(
     for before in range(shared_before.max() + 1):
         # Suffixes that agree for some length are one interval of a suffix array. Equal windows share both intervals.
         intervals = np.cumsum(shared_after < window - before) * n + np.cumsum(shared_before < before)[backward_place]
-        by_interval = intervals.argsort()
+        # These are nearly in order already, which the stable sort makes use of.
+        by_interval = intervals.argsort(kind="stable")
         twins = np.flatnonzero(np.diff(intervals[by_interval]) == 0)
         repeated = order[by_interval[np.append(twins, twins + 1)]]
         least[repeated[least[repeated] < 0]] = most[repeated] = before

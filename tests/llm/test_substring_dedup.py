@@ -79,6 +79,21 @@ def test_common_anchors_are_split_until_they_fit_a_task(spark, cluster_like, mon
     assert_rows(cleaned, expected_rows(list(range(len(texts))), list(map(utf8, texts)), 24))
 
 
+def test_anchors_that_occur_once_stay_out_of_the_join(spark, monkeypatch):
+    sizes, run = [], substring_dedup.sql
+
+    def counting(query, **frames):
+        sizes.extend(rows.count() for name, rows in frames.items() if name == "anchors")
+        return run(query, **frames)
+
+    monkeypatch.setattr(substring_dedup, "sql", counting)
+    texts = [random.Random(seed).randbytes(1000).hex() for seed in [*range(100), 7]]
+    cleaned = remove_repeats(texts_frame(spark, texts), keep=["doc_id"])
+    assert_rows(cleaned, expected_rows(list(range(len(texts))), list(map(utf8, texts)), 200))
+    counted, joined = sizes
+    assert joined < 0.1 * counted
+
+
 def test_matches_end_with_their_texts_and_need_the_full_length(spark):
     texts = ["..abc", "de..", "abcde", "é12345à", "©12345è", "-1234-"]
     cleaned = remove_repeats(texts_frame(spark, texts), min_bytes=5, whole_characters=True)
