@@ -58,9 +58,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
 
 def piece_round_trip(
-    spark: SparkSession, data_dir: str, model: str | None = None, check_all: bool = False
+    spark: SparkSession, data_dir: str, model: str | None = None, check_all: bool = True
 ) -> DataFrame:
-    """Encode every document with a merge-type SentencePiece model and decode it again."""
+    """Encode every document with a merge-type SentencePiece model and decode it again.
+
+    The `sentencepiece` library confirms both results for every text, or without `check_all` for one per batch.
+    """
     documents = _documents(spark, data_dir)
     return _token_digests(sentence_pieces.round_trip(documents, model, keep=["doc_id"], check_all=check_all))
 

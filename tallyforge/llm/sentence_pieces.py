@@ -110,7 +110,7 @@ class Codec:
         ids = to_lists(packed.view(np.int32), np.diff(ends[np.searchsorted(cuts, offsets)]) // 4)
         checked = slice(None if check_all else 1)
         whole = texts[checked].cast(pa.string()).to_pylist()
-        _require_same(whole, ids[checked].to_pylist(), self.library.encode(whole, num_threads=1))
+        _require_same(whole, _plain_lists(ids[checked]), self.library.encode(whole, num_threads=1))
         return ids
 
     def decode(self, ids: pa.ListArray, check_all: bool = False) -> list[str]:
@@ -124,7 +124,7 @@ class Codec:
             is_control = self.kinds[own] == CONTROL
             text = "".join(map(_readable, self._between_controls(own) if is_control.any() else [spelled]))
             texts.append(text[1:] if text and self.has_prefix[own[is_control.argmin()]] else text)
-        checked = ids[: None if check_all else 1].to_pylist()
+        checked = _plain_lists(ids[: None if check_all else 1])
         _require_same(checked, texts, [self.library.decode(own) if own else "" for own in checked])
         return texts
 
@@ -225,6 +225,11 @@ def _valid_texts(df: DataFrame, text: str, keep: Sequence[str] | None) -> DataFr
     return enclose(df, keep, data=f"binary(make_valid_utf8(coalesce(string({quote(text)}), '')))")
 
 
+def _plain_lists(ids: pa.ListArray) -> list[list[int]]:
+    """Like `to_pylist`, but without an Arrow scalar for every id."""
+    return [own.tolist() for own in ids.to_numpy(zero_copy_only=False)]
+
+
 def _readable(data: bytes) -> str:
     try:
         return data.decode()

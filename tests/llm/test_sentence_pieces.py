@@ -3,6 +3,7 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -108,3 +109,29 @@ def test_the_job_reports_digests_of_the_librarys_results(spark, sample):
         for ids in [LIBRARY.encode(row["text"])]
     ]
     assert_rows(jobs.piece_round_trip(spark, sample.dir, check_all=True), expected)
+
+
+def test_the_job_has_the_library_confirm_every_text_both_ways(spark, tmp_path, monkeypatch):
+    n_encoded, n_decoded = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    class CountingLibrary:
+        def __init__(self, library):
+            self.library = library
+
+        def encode(self, texts, **options):
+            n_encoded.add(len(texts))
+            return self.library.encode(texts, **options)
+
+        def decode(self, ids):
+            n_decoded.add(1)
+            return self.library.decode(ids)
+
+    def counting_codec():
+        codec = Codec(MODEL)
+        codec.library = CountingLibrary(codec.library)
+        return codec
+
+    monkeypatch.setattr(sentence_pieces, "_shared_codec", lambda *_: counting_codec)
+    texts = pa.table({"doc_id": range(500), "text": [f"text number {i}" for i in range(500)]})
+    pq.write_table(texts, tmp_path / "documents.parquet")
+    assert len(jobs.piece_round_trip(spark, str(tmp_path)).collect()) == n_encoded.value == n_decoded.value == 500
