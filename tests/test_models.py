@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
@@ -85,6 +86,17 @@ def test_updated_blocks_survive_the_loss_of_everything_cached(spark, monkeypatch
                 cached.unpersist()
 
 
+def test_bulky_sums_arrive_once_however_many_partitions_there_are(spark, monkeypatch):
+    received, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: received.append(collect(rdd)) or received[-1])
+    monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", X.size / 12)
+    bulk = np.random.default_rng(1).random(50_000)
+    with training_set(spark).blocks(rows=20) as packed:
+        first, second = (packed.reduce(lambda block: bulk * len(block["label"])) for _ in range(2))
+    assert packed.partitions == 12 and np.array_equal(first, second) and np.allclose(second, bulk * len(X))
+    assert sum(len(payload) for _, payload in received[-1]) < 1.1 * bulk.nbytes
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_distributed_epochs_equal_adam_on_one_machine(spark):
     learner = NetworkLearner((4,), "squared", epochs=3, rate=0.01, biased=False, start_range=1.0)
