@@ -1,7 +1,8 @@
 """One large graph as tables of nodes and links, and its connected components.
 
 Everything here is Spark SQL. A node's links are only ever summed or compared, which Spark does in part before it
-shuffles, and facts about nodes reach the links through a `LookupTable`. So a hub weighs on no single task.
+shuffles, and facts about nodes reach the links through a `SkewedLookupTable`. So a hub weighs on no single task, and
+the links of the busiest nodes stay where they are.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from tallyforge.functions.literals import quote
 from tallyforge.operators.ordering import with_position
-from tallyforge.operators.relational import LookupTable, lookup
+from tallyforge.operators.relational import LookupTable, SkewedLookupTable, lookup
 from tallyforge.runtime import materialize, snapshots, sql
 
 
@@ -50,18 +51,19 @@ class Graph:
         nodes = sql(
             """
             SELECT node, sum(sent) AS out_weight, sum(if(target IS NULL, sent, 0)) AS exit_weight,
-                   count_if(sent > 0 AND target IS NOT NULL) AS n_links
+                   count_if(sent > 0 AND target IS NOT NULL) AS n_links, count(*) AS degree
             FROM summed LATERAL VIEW stack(2, source, weight, target, 0D) AS node, sent
             WHERE node IS NOT NULL GROUP BY node
             """,
             summed=summed,
         )
         ids = "bigint(node)" if is_numbered else "monotonically_increasing_id()"
-        nodes = materialize(nodes.selectExpr(f"{ids} AS id", "*"))
+        counted = materialize(nodes.selectExpr(f"{ids} AS id", "*"))
+        nodes = counted.drop("degree")
         edges = summed.where("source IS NOT NULL AND target IS NOT NULL AND weight > 0")
         if is_numbered:
             return cls(nodes, edges, edges.selectExpr("bigint(source) AS source", "bigint(target) AS target", "weight"))
-        numbering = LookupTable(nodes.selectExpr("node AS old", "id AS new"), ["old"])
+        numbering = SkewedLookupTable(counted.selectExpr("node AS old", "id AS new", "degree"), ["old"], "degree")
         return cls(nodes, edges, materialize(_renamed(edges, numbering)))
 
 
@@ -108,22 +110,23 @@ def contractions(links: DataFrame) -> list[LookupTable]:
             return steps
         hooks = sql(
             f"""
-            SELECT old, if(min(lot) < xxhash64({seed}, old), min_by(other, lot), old) AS new
+            SELECT old, if(min(lot) < xxhash64({seed}, old), min_by(other, lot), old) AS new, count(*) AS degree
             FROM (SELECT *, xxhash64({seed}, other) AS lot FROM arcs) GROUP BY old
             """,
             arcs=left.selectExpr("stack(2, source, target, target, source) AS (old, other)"),
         )
-        hooked = LookupTable(hooks, ["old"])
-        steps.append(LookupTable(_followed(hooked.rows, hooked), ["old"]))
+        hooks = materialize(hooks)
+        jumps = _followed(hooks, LookupTable(hooks.drop("degree"), ["old"]), "degree")
+        steps.append(SkewedLookupTable(jumps, ["old"], "degree"))
         joined = _renamed(left, steps[-1]).where("source != target")
         ends = "least(source, target) AS source", "greatest(source, target) AS target"
         left = snapshot(joined.selectExpr(*ends).distinct())
 
 
-def _followed(pointers: DataFrame, further: LookupTable) -> DataFrame:
-    """Each pointer from `old` to `new`, moved on to where `further` leads from there."""
-    reached = further.attach_to(pointers.selectExpr("old AS start", "new AS old"), ["start"])
-    return reached.selectExpr("start AS old", "coalesce(new, old) AS new")
+def _followed(pointers: DataFrame, further: LookupTable, *kept: str) -> DataFrame:
+    """Each pointer from `old` to `new`, moved on to where `further` leads from there, with the `kept` columns."""
+    reached = further.attach_to(pointers.selectExpr("old AS start", "new AS old", *kept), ["start"])
+    return reached.selectExpr("start AS old", "coalesce(new, old) AS new", *kept)
 
 
 def _renamed(edges: DataFrame, renaming: LookupTable) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Row
 from tallyforge.functions.literals import array
 from tallyforge.operators.batches import to_numpy
 from tallyforge.operators.edge_tables import Graph, connected_components
-from tallyforge.operators.relational import concat, lookup
+from tallyforge.operators.relational import SkewedLookupTable, concat, lookup
 from tallyforge.runtime import local_table, materialize, snapshots, sql
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,9 @@ STAYING_SHARE = 0.125
 LINKS_PER_TASK = 1 << 15
 # The links of a hub are dealt to parts of about this size, each of which gets a copy of its score.
 LINKS_PER_PART = 1 << 10
+# In each step a partition of links sends one sum per target, so there are few partitions, of up to this many links.
+LINKS_PER_PARTITION = 1 << 23
+MIN_PARTITIONS = 8
 # A few sums per component are collected in each step, so about this many large components walk at a time.
 COMPONENTS_PER_WAVE = 50_000
 MIXED_RESULTS = 5
@@ -45,8 +48,8 @@ class NotConvergedError(RuntimeError):
 
 def transitions(graph: Graph) -> DataFrame:
     """The graph's `edges`, each with the `probability` that a walk at its source takes it. Exits get what is left."""
-    totals = graph.nodes.where("n_links > 0").selectExpr("node AS source", "out_weight")
-    weighed = lookup(graph.edges, totals, ["source"], ["target"], "inner")
+    totals = graph.nodes.where("n_links > 0").selectExpr("node AS source", "out_weight", "n_links")
+    weighed = SkewedLookupTable(totals, ["source"], "n_links").attach_to(graph.edges, ["target"], "inner")
     return weighed.selectExpr("source", "target", "weight", "weight / out_weight AS probability")
 
 
@@ -70,13 +73,15 @@ def stationary_distribution(
         "component",
         "component_size",
         "out_weight",
+        "n_links",
         f"double({start}) AS guess",
         "coalesce(try_divide(exit_weight, out_weight), 1) AS restart",
         f"int(n_links DIV {LINKS_PER_PART} + 1) AS parts",
         f"component_links <= {LINKS_PER_TASK} AS is_small",
     )
-    senders = nodes.selectExpr("id AS source", "component", "out_weight", "parts", "is_small")
-    moves = lookup(graph.links, senders, ["source"], ["target"], "inner").selectExpr(
+    senders = nodes.selectExpr("id AS source", "component", "out_weight", "parts", "is_small", "n_links")
+    moves = SkewedLookupTable(senders, ["source"], "n_links").attach_to(graph.links, ["target"], "inner")
+    moves = moves.selectExpr(
         "* EXCEPT (weight, out_weight, parts)",
         "weight / out_weight AS probability",
         "int(pmod(xxhash64(target), parts)) AS part",
@@ -108,7 +113,9 @@ def _walk_in_tasks(nodes: DataFrame, moves: DataFrame, tolerance: float) -> Data
 def _walk_by_joins(nodes: DataFrame, moves: DataFrame, tolerance: float, max_steps: int) -> Iterator[DataFrame]:
     """The scores of the components, as they settle. The links are shuffled once, and after that only scores."""
     spark = nodes.sparkSession
-    partitions, snapshot = int(spark.conf.get("spark.sql.shuffle.partitions")), snapshots(spark)
+    (n_links,) = nodes.selectExpr("coalesce(sum(n_links), 0)").first()
+    at_once = max(spark.sparkContext.defaultParallelism, MIN_PARTITIONS)
+    partitions, snapshot = at_once * (n_links // (at_once * LINKS_PER_PARTITION) + 1), snapshots(spark)
     # The cache is backed by a checkpoint, from which a lost executor's share is read again.
     moves = materialize(moves.drop("component", "is_small")).repartition(partitions, "source", "part").persist()
     walks = sql(

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyforge.operators import edge_tables, markov
+from tallyforge.operators import edge_tables, markov, relational
 from tallyforge.operators.edge_tables import Graph, connected_components, contractions, with_component_numbers
 from tallyforge.runtime import local_table
 from tests.by_hand.graphs import components, walk_limit
@@ -53,6 +53,25 @@ def test_the_links_of_a_star_spread_over_the_tasks(spark):
     assert largest_share(graph.links) < 0.2 and largest_share(at_hub) < 0.3
 
 
+def test_too_many_nodes_to_broadcast_leave_the_links_of_busy_ones_in_place(spark, monkeypatch):
+    numbered = tangle(4, range(10), 300) + [(leaf % 10, leaf, 1.0) for leaf in range(10, 200)]
+    numbered += [(leaf, leaf % 7, 1.0) for leaf in range(10, 200)] + TWO_TRAPS
+    edges = [(f"n{source}", f"n{target}", weight) for source, target, weight in numbered]
+    salted, attach_to = [], relational.LookupTable.attach_to
+
+    def noting(table, rows, *more):
+        salted.extend([] if table.is_broadcast else rows.columns)
+        return attach_to(table, rows, *more)
+
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 3000)
+    monkeypatch.setattr(relational.LookupTable, "attach_to", noting)
+    graph = graph_of(spark, edges, "string")
+    found = markov.stationary_distribution(graph, tolerance=1e-10)
+    assert_rows(found.select("node", "score"), walk_limit(edges).items(), tolerance=1e-6)
+    assert_rows(markov.transitions(graph).select("source", "target"), {edge[:2] for edge in edges})
+    assert not {"source", "target"} & set(salted)
+
+
 def test_transitions_leave_the_rest_to_exits(spark):
     found = markov.transitions(graph_of(spark, TWO_TRAPS[:3] + ODD))
     assert_rows(found, [(300, 301, 3.0, 0.75), (300, 302, 1.0, 0.25), (301, 301, 1.0, 1.0), (400, 406, 2.0, 1 / 3)])
