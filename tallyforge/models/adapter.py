@@ -5,7 +5,7 @@ epoch is a fixed number of steps, each a Spark job over its own share of the exa
 mini-batch Adam steps from the shared adapter, and the results are averaged (Zinkevich et al., 2010).
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.models.blocks import Block, Blocks
 from tallyforge.models.language_model import LanguageModel
-from tallyforge.models.networks import LOSSES, Adam
+from tallyforge.models.networks import Adam
 from tallyforge.operators.batches import to_numpy, with_batch_columns
 from tallyforge.operators.encoding import FittedStage
 from tallyforge.operators.inference import apply_model
@@ -54,12 +54,11 @@ def with_examples(df: DataFrame, model: LanguageModel, earlier: str, target: str
     """Add the state after the expression `earlier` as `start`, and the `n_tokens` packed `target_ids` of `target`."""
 
     def load() -> Callable[..., list]:
-        tokenise = model.tokeniser()
+        tokenise, states_after = model.tokeniser(), model.reader()
 
         def read(before: pa.Array, targets: pa.Array) -> list:
             ids = [np.array(tokenise(text), np.int32) for text in targets.to_pylist()]
-            starts = model.states_after(list(map(tokenise, before.to_pylist())))
-            return [starts, [own.tobytes() for own in ids], list(map(len, ids))]
+            return [states_after(before.to_pylist()), [own.tobytes() for own in ids], list(map(len, ids))]
 
         return read
 
@@ -72,15 +71,15 @@ def with_losses(examples: DataFrame, models: dict[str, LanguageModel], keep: Seq
     The models may differ in their output weights and biases only.
     """
 
-    def mean_loss(model: LanguageModel, states: np.ndarray, ids: np.ndarray) -> float:
-        *_, outputs, bias = model.table.value
+    def mean_loss(outputs: np.ndarray, bias: np.ndarray, states: np.ndarray, ids: np.ndarray) -> float:
         parts = (slice(start, start + TOKENS_PER_SLICE) for start in range(0, len(ids), TOKENS_PER_SLICE))
-        total = sum(LOSSES["softmax"].value(states[part] @ outputs.T + bias, ids[part]).sum() for part in parts)
-        return total / max(len(ids), 1)
+        return sum(_loss_and_odds(states[part] @ outputs, bias, ids[part])[0] for part in parts) / max(len(ids), 1)
 
     def measure(starts: pa.Array, packed: pa.Array) -> list[list[float]]:
-        unrolled = list(_unrolled(next(iter(models.values())), to_numpy(starts), packed.to_pylist()))
-        return [[mean_loss(model, *example) for example in unrolled] for model in models.values()]
+        states, ids, sizes = _unrolled(next(iter(models.values())), to_numpy(starts), packed.to_pylist())
+        unrolled = list(zip(*(np.split(values, sizes.cumsum()[:-1]) for values in (states, ids))))
+        heads = ((np.ascontiguousarray(model.table.value[3].T), model.table.value[4]) for model in models.values())
+        return [[mean_loss(*head, *example) for example in unrolled] for head in heads]
 
     outputs = ", ".join(f"{name} double" for name in models)
     return with_batch_columns(examples, measure, ["start", "target_ids"], outputs, keep, batch_rows=64)
@@ -106,30 +105,45 @@ def loss_and_gradient(
 ) -> tuple[float, np.ndarray]:
     """The summed loss of some tokens, and its gradient by the `factors`: `up` stacked on the transposed `down`."""
     up, down = np.split(factors, [len(outputs)])
-    scores = states @ outputs.T + (reduced := states @ down) @ up.T + bias
+    scores = states @ outputs.T
+    scores += (reduced := states @ down) @ up.T
+    loss, error, totals = _loss_and_odds(scores, bias, ids)
+    # A row of errors is too large by its total, which is divided out of the narrower arrays that it multiplies.
+    error[np.arange(len(ids)), ids] -= totals[:, 0]
+    return loss, np.vstack([error.T @ (reduced / totals), states.T @ (error @ up / totals)])
+
+
+def _loss_and_odds(scores: np.ndarray, bias: np.ndarray, ids: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed loss of the tokens `ids`, all tokens' odds, which overwrite `scores`, and their total per row."""
+    scores += bias
     scores -= scores.max(axis=1, keepdims=True)
-    error, wanted = np.exp(scores), (np.arange(len(ids)), ids)
-    totals = error.sum(axis=1, keepdims=True)
-    error /= totals
-    error[wanted] -= 1
-    return np.log(totals).sum() - scores[wanted].sum(), np.vstack([error.T @ reduced, states.T @ (error @ up)])
+    wanted = scores[np.arange(len(ids)), ids]
+    totals = np.exp(scores, out=scores) @ np.ones(len(bias))
+    return (np.log(totals) - wanted).sum(), scores, totals[:, None]
 
 
-def _unrolled(model: LanguageModel, starts: np.ndarray, packed: Sequence[bytes]) -> Iterator[tuple]:
-    """For each example, the state before every token of its target, and those tokens."""
+def _unrolled(model: LanguageModel, starts: np.ndarray, packed: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+    """The state before every token of some targets, those tokens, and their number per target.
+
+    All targets take each step together, the longest first.
+    """
     _, decay, inputs, *_ = model.table.value
-    for start, ids in zip(starts, (np.frombuffer(own, np.int32) for own in packed)):
-        states = np.vstack([start, inputs[ids]])
-        for before, after, kept in zip(states, states[1:], decay[ids]):
-            after += before * kept
-        yield states[:-1], ids
+    ids, sizes = np.frombuffer(b"".join(packed), np.int32), np.array(list(map(len, packed)), int) // 4
+    order, states = (-sizes).argsort(), np.empty((len(ids), decay.shape[1]))
+    firsts, current = (sizes.cumsum() - sizes)[order], starts[order]
+    for step, running in enumerate(np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)))):
+        places, current = firsts[:running] + step, current[:running]
+        states[places], read = current, ids[places]
+        current *= decay.take(read, axis=0)
+        current += inputs.take(read, axis=0)
+    return states, ids, sizes
 
 
 def _train(model: LanguageModel, tuning: Tuning, step: int, state: Adam, block: Block) -> tuple:
     own = slice(step, None, tuning.steps)
-    if not (unrolled := list(_unrolled(model, block["start"][own], block["target_ids"][own]))):
+    if not len(block["start"][own]):
         return 0, 0.0, [0.0] * len(state)
-    (states, ids), total = map(np.concatenate, zip(*unrolled)), 0.0
+    (states, ids, _), total = _unrolled(model, block["start"][own], block["target_ids"][own]), 0.0
     order = np.random.default_rng([tuning.seed, step]).permutation(len(ids))
     for first in range(0, len(ids), tuning.batch_tokens):
         batch = order[first : first + tuning.batch_tokens]

@@ -1,10 +1,12 @@
 """Text generation with a supplied recurrent language model, for a batch of prompts at a time."""
 
 import hashlib
+import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import lru_cache
+from itertools import chain, groupby
 
 import numpy as np
 from pyspark import Broadcast
@@ -78,13 +80,27 @@ class LanguageModel:
 
     def tokeniser(self) -> Callable[[str], list[int]]:
         """A function that cuts a text into the longest tokens from the left. Other text is skipped."""
-        tokens = self.table.value[0]
-        ids = {token: number for number, token in enumerate(tokens)}
-        by_initial = groupby(sorted(tokens, key=lambda token: (token[0], -len(token))), lambda token: token[0])
-        branches = (f"{re.escape(first)}(?:{'|'.join(re.escape(t[1:]) for t in own)})" for first, own in by_initial)
-        pattern = re.compile("|".join(branches))
+        ids, pattern = {token: number for number, token in enumerate(self.table.value[0])}, self._pattern()
         return lambda text: list(map(ids.get, pattern.findall(text)))
 
+    def reader(self) -> Callable[[Sequence[str]], np.ndarray]:
+        """A function that gives the state after each of some texts, and reads an opening that they share only once."""
+        tokens, decay, *_ = self.table.value
+        tokenise, pattern, longest = self.tokeniser(), self._pattern(), max(map(len, tokens))
+
+        @lru_cache(1)
+        def opening(shared: str) -> tuple[int, np.ndarray]:
+            # A token that starts near the end of the shared text may turn out longer in some of the texts.
+            ends = (found.end() for found in pattern.finditer(shared) if found.start() + longest <= len(shared))
+            cut = max(ends, default=0)
+            return cut, self._advanced(np.zeros(decay.shape[1]), [tokenise(shared[:cut])])[0]
+
+        def read(texts: Sequence[str]) -> np.ndarray:
+            cut, state = opening(os.path.commonprefix(texts))
+            return self._advanced(state, [tokenise(text[cut:]) for text in texts])
+
+        return read
+
     def states_after(self, sequences: Sequence[list[int]]) -> np.ndarray:
         """The state after each sequence of tokens."""
         _, decay, inputs, *_ = self.table.value
@@ -94,5 +110,23 @@ class LanguageModel:
                 state += inputs[backwards[0]] + (decay[backwards[:-1]].cumprod(axis=0) * inputs[backwards[1:]]).sum(0)
         return states
 
+    def _advanced(self, start: np.ndarray, sequences: Sequence[list[int]]) -> np.ndarray:
+        """The state that each sequence leads to from `start`. All of them take each step together."""
+        _, decay, inputs, *_ = self.table.value
+        ids, sizes = np.fromiter(chain.from_iterable(sequences), int), np.array(list(map(len, sequences)), int)
+        order, states = (-sizes).argsort(), np.tile(start, (len(sizes), 1))
+        firsts = (sizes.cumsum() - sizes)[order]
+        for step, running in enumerate(np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)))):
+            read = ids[firsts[:running] + step]
+            states[:running] *= decay[read]
+            states[:running] += inputs[read]
+        return states[order.argsort()]
+
+    def _pattern(self) -> re.Pattern:
+        tokens = sorted(self.table.value[0], key=lambda token: (token[0], -len(token)))
+        by_initial = groupby(tokens, lambda token: token[0])
+        branches = (f"{re.escape(first)}(?:{'|'.join(re.escape(t[1:]) for t in own)})" for first, own in by_initial)
+        return re.compile("|".join(branches))
+
     def _random(self, prompt: str) -> np.random.Generator:
         return np.random.default_rng([self.sampling.seed, int.from_bytes(hashlib.sha256(prompt.encode()).digest())])

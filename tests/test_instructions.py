@@ -8,7 +8,7 @@ import pytest
 
 from tallyforge import cli
 from tallyforge.models import adapter
-from tallyforge.models.language_model import Sampling
+from tallyforge.models.language_model import LanguageModel, Sampling
 from tallyforge.plans import instructions
 from tests.by_hand import questions as by_hand
 from tests.support import assert_rows, records, report, stored
@@ -133,6 +133,19 @@ def target_loss(model: list[dict], earlier: str, target: str) -> tuple[int, floa
     return len(losses), np.mean(losses)
 
 
+def test_a_shared_opening_is_read_once_and_changes_no_state(spark, monkeypatch):
+    tokens, random = ["a", "b", "ab", "abab", "ba"], np.random.default_rng(0)
+    weights = (random.uniform(0.9, 1, (5, 3)), *random.normal(size=(2, 5, 3)), np.zeros(5))
+    model = LanguageModel(spark.sparkContext.broadcast((tokens, *weights)), Sampling())
+    opening, tokenise, seen = "ba?abab" * 100 + "aba", model.tokeniser(), []
+    texts = [opening + end for end in ("", "b", "a", "?b", "babab")]
+    monkeypatch.setattr(LanguageModel, "tokeniser", lambda _: lambda text: seen.append(text) or tokenise(text))
+    together = model.reader()(texts)
+    assert sum(map(len, seen)) < 1.2 * len(opening)
+    assert together == pytest.approx(model.states_after(list(map(tokenise, texts))))
+    assert np.array_equal(together, model.reader()(["", *texts])[1:])
+
+
 def test_the_adapters_gradient():
     random = np.random.default_rng(0)
     factors, outputs, bias, states = (random.normal(size=shape) for shape in ((8, 2), (5, 3), 5, (9, 3)))
