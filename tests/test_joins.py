@@ -68,6 +68,16 @@ def test_a_term_that_all_vectors_share_makes_no_candidates():
     assert np.transpose(similarity_join._Tile(tile).candidates(0.3)).tolist() == [[7, n]]
 
 
+@pytest.mark.parametrize("threshold", [0, 0.3])
+def test_many_small_groups_share_a_search_and_stay_apart(spark, monkeypatch, threshold):
+    searches, tile = spark.sparkContext.accumulator(0), similarity_join._Tile
+    monkeypatch.setattr(similarity_join, "_Tile", lambda *given: searches.add(1) or tile(*given))
+    rows = vectors(600, [f"group {number}" for number in range(200)])
+    found = similar_pairs(table_of(spark, rows), "lot", "cell", threshold, within=["scope"])
+    assert_rows(found, all_similar(rows, threshold))
+    assert searches.value <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_no_vectors_give_no_pairs(spark):
     assert similar_pairs(table_of(spark, []), "lot", "cell", 0.3).isEmpty()
 
