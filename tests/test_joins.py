@@ -107,6 +107,25 @@ def test_a_value_that_a_third_of_both_sides_have_spreads_over_the_tasks(spark):
     assert found.count() == 1000**2 + 2000 and largest_share(found) < 0.2
 
 
+def rows_shuffled(plan) -> int:
+    """How many rows the shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(rows_shuffled(children.apply(number)) for number in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_wide_bands_do_not_shuffle_a_row_per_pair(spark):
+    left, right = (spark.range(n).selectExpr("id", "id % 50 AS value") for n in (50, 4000))
+    total = band_join(left, right, [], ("value", "value"), ("id", "id"), -50, 50).selectExpr("count(*)")
+    assert total.collect()[0][0] == 50 * 4000
+    assert 0 < rows_shuffled(total._jdf.queryExecution().executedPlan()) < 0.15 * 50 * 4000
+
+
 def test_an_empty_side_and_an_empty_band(spark):
     sides = spark.range(5), spark.range(0)
     assert band_join(*sides, [], ("id", "id"), ("id", "id")).isEmpty()
