@@ -2,7 +2,8 @@
 
 It scores like `CrossValidator` with a `foldCol`, and takes the same grids and evaluators. Beyond that it keeps each
 fold's score and every held-out prediction, fits folds side by side, and fits the leading stages of a pipeline that the
-grid leaves alone once per fold instead of once per fold and setting.
+grid leaves alone once per fold instead of once per fold and setting. On large tables, `GBTClassifier` is fitted on a
+tally of all rows by their bins, which gives the same trees.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.literals import quote
 from tallyforge.models.selection import mean_and_deviation
+from tallyforge.models.tallied_boosting import TalliedTable
 from tallyforge.operators.relational import concat
 from tallyforge.runtime import collect_at_most, concurrently, materialize
 
@@ -73,13 +75,14 @@ def grid_search(
     def outside(held_out: int | None) -> DataFrame:
         return rows if held_out is None else rows.where(f"{quote(fold)} IS DISTINCT FROM {held_out}")
 
-    def prepare(held_out: int | None) -> tuple[PipelineModel, DataFrame]:
+    def prepare(held_out: int | None) -> tuple[PipelineModel, TalliedTable]:
         preparation = Pipeline(stages=fixed).copy().fit(train := outside(held_out))
-        return preparation, materialize(preparation.transform(train))
+        prepared = materialize(preparation.transform(train))
+        return preparation, TalliedTable(prepared, prepared.count())
 
     def fit(held_out: int | None, setting: Setting) -> PipelineModel:
         preparation, train = preparations[held_out]
-        rest = Pipeline(stages=stages[len(fixed) :]).copy(dict(setting)).fit(train)
+        rest = train.fit(Pipeline(stages=stages[len(fixed) :]).copy(dict(setting)))
         return PipelineModel([*preparation.stages, *rest.stages])
 
     def validate(number: int, held_out: int) -> tuple[float, DataFrame]:
