@@ -97,6 +97,17 @@ def test_bulky_sums_arrive_once_however_many_partitions_there_are(spark, monkeyp
     assert sum(len(payload) for _, payload in received[-1]) < 1.1 * bulk.nbytes
 
 
+def test_small_sums_are_merged_too_once_many_have_arrived(spark, monkeypatch):
+    received, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: received.append(collect(rdd)) or received[-1])
+    monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", X.size / 6)
+    monkeypatch.setattr(blocks, "MAX_UNMERGED_TOTAL", 60_000)
+    small = np.random.default_rng(1).random(1000)
+    with training_set(spark).blocks(rows=20) as packed:
+        sums = [packed.reduce(lambda block: small * len(block["label"])) for _ in range(4)]
+    assert list(map(len, received)) == [6, 6, 1, 1] and all(np.array_equal(own, sums[0]) for own in sums)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_distributed_epochs_equal_adam_on_one_machine(spark):
     learner = NetworkLearner((4,), "squared", epochs=3, rate=0.01, biased=False, start_range=1.0)
