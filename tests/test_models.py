@@ -108,6 +108,22 @@ def test_small_sums_are_merged_too_once_many_have_arrived(spark, monkeypatch):
     assert list(map(len, received)) == [6, 6, 1, 1] and all(np.array_equal(own, sums[0]) for own in sums)
 
 
+def test_bulky_sums_arrive_once_from_more_partitions_than_meet_in_one_place(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", X.size / 12)
+    monkeypatch.setattr(blocks, "FAN_IN", 4)
+    bulk, added_here = np.random.default_rng(1).random(50_000), []
+
+    def combine(left, right):
+        added_here.append(None)
+        return left + right
+
+    with training_set(spark).blocks(rows=20) as packed:
+        first = packed.reduce(lambda block: bulk * len(block["label"]), combine)
+        added_here.clear()
+        second = packed.reduce(lambda block: bulk * len(block["label"]), combine)
+    assert not added_here and np.array_equal(first, second) and np.allclose(second, bulk * len(X))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_distributed_epochs_equal_adam_on_one_machine(spark):
     learner = NetworkLearner((4,), "squared", epochs=3, rate=0.01, biased=False, start_range=1.0)
