@@ -5,7 +5,8 @@ score and then from the left. The best pair is merged, its two new pairs join th
 made stale are skipped when their turn comes. Characters that are no piece fall back on their bytes.
 
 No merge can cross two bytes that stand side by side in no piece, so an Arrow batch is first cut at all such places.
-Only its distinct stretches need the agenda, and a worker remembers a bounded number of them. Nothing is shuffled.
+Only its distinct stretches need the agenda, and a worker remembers a bounded number of them. The short ones work off
+their agendas side by side, in `piece_pairs`. Nothing is shuffled.
 
 Each batch is checked against the `sentencepiece` library: the ids of every stretch that is new to the worker, and the
 encoding and decoding of whole texts. A difference fails the task, so it cannot reach a training set.
@@ -13,10 +14,11 @@ encoding and decoding of whole texts. A difference fails the task, so it cannot
 
 import hashlib
 import os
-from array import array
+from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import groupby
+from itertools import filterfalse, groupby
 from operator import add
 from pathlib import Path
 
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.literals import quote
 from tallyforge.llm.arrays import cut_bytes, flat_bytes
 from tallyforge.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, without_prefix
+from tallyforge.llm.piece_pairs import PiecePairs
 from tallyforge.llm.rows import disclose, enclose, map_column
 from tallyforge.operators.batches import to_lists
 from tallyforge.operators.inference import once_per_worker
@@ -45,6 +48,9 @@ SLICE_TOKENS = 1 << 19
 KNOWN_STRETCHES = 1 << 19
 KNOWN_BYTES = 8 << 20
 
+# Stretches of up to this many bytes are merged side by side. A longer one gets a heap of its own.
+SHORT_BYTES = 128
+
 # Python's stand-ins for bytes that are not UTF-8, each of which is shown as one replacement character.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -95,6 +101,11 @@ class Codec:
         self.has_prefix = np.array([model.adds_prefix and piece.startswith(SPACE_MARK) for piece in model.pieces])
         self.known, self.known_bytes = {}, 0
 
+    @cached_property
+    def pairs(self) -> PiecePairs:
+        """The pairs that spell a piece, which only encoding needs."""
+        return PiecePairs(self.ids, self.ranks, self.byte_ids)
+
     def encode(self, texts: pa.Array, check_all: bool = False) -> pa.ListArray:
         """The ids of texts that are given as valid UTF-8. The library checks the first text, or all."""
         spaced = texts.cast(pa.binary())
@@ -106,11 +117,11 @@ class Codec:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = cut_bytes(data, cuts).dictionary_encode()
-        packed, ends = flat_bytes(self._packed_ids(stretches.dictionary.to_pylist()).take(stretches.indices))
+        packed, ends = flat_bytes(self._packed_ids(_plain_bytes(stretches.dictionary)).take(stretches.indices))
         ids = to_lists(packed.view(np.int32), np.diff(ends[np.searchsorted(cuts, offsets)]) // 4)
         checked = slice(None if check_all else 1)
         whole = texts[checked].cast(pa.string()).to_pylist()
-        _require_same(whole, _plain_lists(ids[checked]), self.library.encode(whole, num_threads=1))
+        _require_same_ids(whole, ids[checked], self.library)
         return ids
 
     def decode(self, ids: pa.ListArray, check_all: bool = False) -> list[str]:
@@ -136,11 +147,13 @@ class Codec:
         """The ids of distinct stretches, each as the raw bytes of 32-bit integers."""
         if len(self.known) > KNOWN_STRETCHES or self.known_bytes > KNOWN_BYTES:
             self.known, self.known_bytes = {}, 0
-        if new := [stretch for stretch in stretches if stretch not in self.known]:
-            texts = list(map(bytes.decode, new))
-            found = list(map(self._merged_ids, texts))
-            _require_same(texts, found, self.stretch_library.encode(texts, num_threads=1))
-            self.known.update(zip(new, (array("i", ids).tobytes() for ids in found)))
+        if new := sorted(filterfalse(self.known.__contains__, stretches), key=len):
+            texts, n_short = list(map(bytes.decode, new)), bisect_right(new, SHORT_BYTES, key=len)
+            short = self.pairs.encode(texts[:n_short])
+            found = pa.concat_arrays([short, pa.array(map(self._merged_ids, texts[n_short:]), short.type)])
+            _require_same_ids(texts, found, self.stretch_library)
+            packed = cut_bytes(found.values.to_numpy().view(np.uint8), 4 * found.offsets.to_numpy().astype(np.int64))
+            self.known.update(zip(new, _plain_bytes(packed)))
             self.known_bytes += sum(map(len, new))
         return pa.array(list(map(self.known.get, stretches)), pa.large_binary())
 
@@ -230,6 +243,11 @@ def _plain_lists(ids: pa.ListArray) -> list[list[int]]:
     return [own.tolist() for own in ids.to_numpy(zero_copy_only=False)]
 
 
+def _plain_bytes(values: pa.Array) -> list[bytes]:
+    """Like `to_pylist`, but without an Arrow scalar for every value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _readable(data: bytes) -> str:
     try:
         return data.decode()
@@ -237,6 +255,12 @@ def _readable(data: bytes) -> str:
         return data.decode(errors="surrogateescape").translate(STRAY_BYTES)
 
 
+def _require_same_ids(texts: list[str], ids: pa.ListArray, library: sentencepiece.SentencePieceProcessor) -> None:
+    expected = library.encode(texts, num_threads=1)
+    if not ids.equals(pa.array(expected, ids.type)):
+        _require_same(texts, _plain_lists(ids), expected)
+
+
 def _require_same(inputs: Sequence, found: Sequence, expected: Sequence) -> None:
     for given, ours, theirs in zip(inputs, found, expected):
         if ours != theirs:

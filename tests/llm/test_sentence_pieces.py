@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyforge.llm import jobs, sentence_pieces
 from tallyforge.llm.piece_model import PieceModel, without_prefix
+from tallyforge.llm.piece_pairs import PiecePairs
 from tallyforge.llm.sentence_pieces import Codec, merge_by_score
 from tallyforge.runtime import local_table
 from tests.llm.corpus import frame, sha256
@@ -35,6 +36,27 @@ def test_the_agenda_always_merges_the_best_and_then_leftmost_pair(text, ranks):
     assert merge_by_score(text, ranks) == symbols
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.text("ab é語", max_size=14)),
+    st.dictionaries(st.text("ab é", min_size=1, max_size=3), st.integers(0, 3), min_size=10),
+)
+def test_texts_that_merge_side_by_side_get_the_pieces_of_their_own_heaps(texts, ranks):
+    ids = {piece: number for number, piece in enumerate(ranks, 256)}
+    expected = [
+        [i for symbol in merge_by_score(text, ranks) for i in ([ids[symbol]] if symbol in ids else symbol.encode())]
+        for text in texts
+    ]
+    assert PiecePairs(ids, ranks, {byte: byte for byte in range(256)}).encode(texts).to_pylist() == expected
+
+
+def test_only_long_stretches_are_merged_one_by_one(monkeypatch):
+    alone, long_word = [], "therein" * 100
+    monkeypatch.setattr(sentence_pieces, "merge_by_score", lambda *own: alone.append(own[0]) or merge_by_score(*own))
+    texts = ["several distinct words, naïve 語 and 🦩", f"{long_word} and so on"]
+    assert encoded(texts, Codec(MODEL)) == LIBRARY.encode(texts) and alone == [f"▁{long_word}"]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.text(" ▁\n\tthein.=-1é語<s>"), min_size=1))
 def test_any_text_is_encoded_like_the_library_does(texts):
