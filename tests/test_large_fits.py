@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from tallyforge.models import blocks, forests, networks
 from tallyforge.models.families import FAMILIES
@@ -20,6 +21,20 @@ def assert_same_trees(found, expected):
             assert ours.value == pytest.approx(theirs.value)
 
 
+@pytest.fixture
+def received(monkeypatch) -> list[int]:
+    """The size in bytes of every result that a scan of blocks hands to the application."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        parts = collect(rdd)
+        sizes.extend(len(payload) for _, payload in parts)
+        return parts
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
 def test_row_sets_are_cut_and_measured_like_their_rows():
     random = np.random.default_rng(0)
     x = np.c_[random.normal(size=700), random.integers(0, 2, 700), np.full(700, 3.0), np.arange(700) % 256]
@@ -61,6 +76,19 @@ def test_boosting_scans_a_tally_and_grows_the_same_trees(spark, monkeypatch):
     assert len(sizes) == 1 and sizes[0] <= 2 * 2 * (4**3 + 3**3) < len(X)
 
 
+def test_splits_are_chosen_on_an_executor_and_give_the_same_trees(spark, monkeypatch, received):
+    data = training_set(spark, x=X + np.random.default_rng(1).random(X.shape))
+    fits = [Fit(forests.GradientBoosting(SplitRules(3, "squared_error", features=2), trees=2), held_out=0)]
+    monkeypatch.setattr(forests, "ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", X.size / 3)
+    chosen_here = fit_all(data, fits)
+    assert max(received) > 4000
+    received.clear()
+    monkeypatch.setattr(blocks, "MAX_UNMERGED_BYTES", 0)
+    assert_same_trees(fit_all(data, fits), chosen_here)
+    assert max(received) < 2000
+
+
 @pytest.mark.parametrize(("loss", "outputs"), [("logistic", 1), ("softmax", 2)])
 def test_networks_that_step_as_a_stack_learn_what_each_learns_alone(spark, monkeypatch, loss, outputs):
     learner = NetworkLearner((5, 4), loss, 3, 0.01, outputs, penalty=0.01, batch_rows=64)
