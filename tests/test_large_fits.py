@@ -89,6 +89,15 @@ def test_splits_are_chosen_on_an_executor_and_give_the_same_trees(spark, monkeyp
     assert max(received) < 2000
 
 
+def test_the_hessians_of_a_kernel_fit_arrive_once_from_the_first_step_on(spark, monkeypatch, received):
+    data, fits = training_set(spark), [Fit(FAMILIES["gaussian_process"](iterations=1), fold) for fold in range(3)]
+    monkeypatch.setattr(blocks, "MAX_PARTITION_VALUES", X.size / 4)
+    packed = data.blocks(rows=150)
+    monkeypatch.setattr(data, "blocks", lambda effort: packed)
+    fit_all(data, fits)
+    assert packed.partitions == 4 and len(received) == 2
+
+
 @pytest.mark.parametrize(("loss", "outputs"), [("logistic", 1), ("softmax", 2)])
 def test_networks_that_step_as_a_stack_learn_what_each_learns_alone(spark, monkeypatch, loss, outputs):
     learner = NetworkLearner((5, 4), loss, 3, 0.01, outputs, penalty=0.01, batch_rows=64)
